@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, time
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from varve.expected import expand
 from varve.model.calendar import SEED_DATE
 from varve.model.feeds import DELIVERED_FEEDS, Feed
 
@@ -68,6 +74,18 @@ def sql_engine(data_dir: str) -> duckdb.DuckDBPyConnection:
     return engine
 
 
+def current_records(data_dir: str, feed: Feed) -> list[SimpleNamespace]:
+    """A feed's current rows, found without Spark, for brute-force versions of queries."""
+    cursor = sql_engine(data_dir).execute(expand(f"SELECT * FROM current_{feed.name}"))
+    names = [name for name, *_ in cursor.description]
+    return [SimpleNamespace(**dict(zip(names, row))) for row in cursor.fetchall()]
+
+
+def md5_draw(*parts: object) -> float:
+    """The draw of a seed and a key, found without Spark."""
+    return int(hashlib.md5(":".join(map(str, parts)).encode()).hexdigest()[:8], 16) / 2**32
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of all columns or of the named ones. Nulls sort first."""
     return _sorted(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
@@ -96,6 +114,20 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def files_under(folder: str) -> set[Path]:
+    """All visible Parquet files, to tell whether anything was written or replaced."""
+    files = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
+    return {path for path in files if not any(part.startswith("_") for part in path.parts)}
+
+
+@contextmanager
+def stopped_at(owner: object, method: str) -> Iterator[None]:
+    """Make the code in the block stop, as in a crash, on reaching a method of an object or class."""
+    with patch.object(owner, method, side_effect=RuntimeError("stopped by the test")):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _sorted(rows: Iterable[Sequence]) -> list:
     def sortable(value: object) -> tuple:
         if isinstance(value, float):

@@ -112,11 +112,17 @@ class Night:
         return journal.append(plan(), tag) if decided is None else decided
 
     def publish(self, job: str, feed: Feed, rows: DataFrame, owner: str | None = None) -> None:
-        """Upsert whole rows into a base table and export the same rows. No rows write nothing."""
-        if not rows.isEmpty():
-            conformed = conform(rows, {**feed.columns, **feed.computed}, required=feed.key)
-            stored = self.lake.base(feed).upsert(conformed, f"{job}.{self.run_date}")
-            self.lake.landing.export(feed, stored, self.run_date, owner, even_if_empty=True)
+        """Upsert whole rows into a base table and export the same rows. No rows write nothing.
+
+        If others already share the day's folder, a job without owner exports under its own name.
+        """
+        if rows.isEmpty():
+            return
+        conformed = conform(rows, {**feed.columns, **feed.computed}, required=feed.key)
+        stored = self.lake.base(feed).upsert(conformed, f"{job}.{self.run_date}")
+        if not owner and self.lake.landing.owners(feed, self.run_date):
+            owner = job
+        self.lake.landing.export(feed, stored, self.run_date, owner, even_if_empty=True)
 
     def record_ids(self, feed: Feed, rows: DataFrame, owner: str) -> None:
         """Note in the ledger the span of the ids that these new rows came with."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import age_on
 from varve.functions.federation import has_status
+from varve.functions.values import holds
 from varve.learning.logistic import fit_logistic, in_bands
 from varve.model.feeds import MEMBERS, MEMBERSHIPS, PAYMENTS
 from varve.operators.joins import lookup
@@ -54,11 +55,9 @@ def with_renewals(memberships: DataFrame) -> DataFrame:
         return lookup(rows.withColumn("day", day), marked, "member_id", "day").drop("day")
 
     counted = read_off(memberships, F.col("start_date"), "n_earlier")
-    last_start = F.col("last_start")
-    renewed = (last_start > F.col("start_date")) & (
-        last_start >= F.date_sub("end_date", RENEWAL_WINDOW_DAYS)
-    )
-    return read_off(counted, deadline, "last_start").withColumn("renewed", renewed).drop("last_start")
+    followed = read_off(counted, deadline, "last_start")
+    earliest = F.greatest(F.date_add("start_date", 1), F.date_sub("end_date", RENEWAL_WINDOW_DAYS))
+    return followed.withColumn("renewed", holds(F.col("last_start") >= earliest)).drop("last_start")
 
 
 def renewal_examples(memberships: DataFrame, members: DataFrame, payments: DataFrame) -> DataFrame:

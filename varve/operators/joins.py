@@ -4,8 +4,8 @@ None of them forces a broadcast: Spark broadcasts a side that it measures to be
 shuffles otherwise. In a shuffled join, adaptive execution splits an oversized partition over
 many tasks, but only if both sides come straight from a shuffle and nothing later relies on the
 join's partitioning. A side that was just deduplicated by the key, or a grouping by the key
-afterwards, silently turns the splitting off. So these joins match on the key and also on a hash
-of it. The rows are the same, but the join gets shuffles of its own, which Spark is free to split.
+afterwards, silently turns the splitting off. So these joins match on the key and on one more
+column. The rows are the same, but the join gets shuffles of its own, which Spark is free to split.
 """
 
 from __future__ import annotations
@@ -18,20 +18,17 @@ _ROUTE = "_route"
 
 def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> DataFrame:
     """Join rows to a table that has one row, or a bounded few, for each key."""
-    route = F.hash(*on)
-    routed = rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*on, _ROUTE], how)
-    return routed.drop(_ROUTE)
+    return _routed(rows, on).join(_routed(table, on), [*on, _ROUTE], how).drop(_ROUTE)
 
 
 def lookup_where(
     rows: DataFrame, table: DataFrame, *on: str, condition: Column, how: str = "left"
 ) -> DataFrame:
     """Like `lookup`, but a pair must also meet `condition`. Other column names must differ."""
-    route = F.hash(*on)
     theirs = {name: f"_their_{name}" for name in (*on, _ROUTE)}
-    table = table.withColumn(_ROUTE, route).withColumnsRenamed(theirs)
+    table = _routed(table, on).withColumnsRenamed(theirs)
     same_key = [F.col(ours) == F.col(name) for ours, name in theirs.items()]
-    joined = rows.withColumn(_ROUTE, route).join(table, [*same_key, condition], how)
+    joined = _routed(rows, on).join(table, [*same_key, condition], how)
     return joined.drop(_ROUTE, *theirs.values())
 
 
@@ -49,3 +46,8 @@ def overlay(rows: DataFrame, replacements: DataFrame, *on: str) -> DataFrame:
     """The `replacements`, and the rows that they do not replace. Both are unique by key."""
     kept = rows.join(replacements, list(on), "left_anti")
     return replacements.unionByName(kept, allowMissingColumns=True)
+
+
+def _routed(rows: DataFrame, on: tuple[str, ...]) -> DataFrame:
+    """Add the second join column. It is 0 for every key, but Spark cannot tell that it is."""
+    return rows.withColumn(_ROUTE, F.hash(on[0]).bitwiseAND(0))

@@ -31,11 +31,12 @@ def conform(
     A column that is absent is taken from its alias if that is present, and is otherwise null.
     If it is `required`, that is an error instead.
     """
-    present = set(rows.columns)
-    sources = {name: alias for name, alias in (aliases or {}).items() if alias in present}
+    aliases, present = aliases or {}, set(rows.columns)
+    sources = {name: alias for name, alias in aliases.items() if alias in present}
     sources.update({name: name for name in present})
     if missing := [name for name in required if name not in sources]:
-        raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
+        names = (f"{name} or {aliases[name]}" if name in aliases else name for name in missing)
+        raise MissingColumnsError(f"missing required columns: {', '.join(names)}")
     values = {name: f"`{source}`" for name, source in sources.items()}
     return rows.selectExpr(
         *(

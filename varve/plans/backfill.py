@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.dates import days_from, within_days
+from varve.functions.dates import days_from
 from varve.functions.federation import (
     INVOICE_GRACE_DAYS,
     UPCOMING_DAYS,
@@ -72,6 +72,20 @@ def fill_waitlists(first_night: Night, last: date) -> None:
             lake.mark_finished(entries.JOB, day.isoformat())
 
 
+def waitlist_outcomes(first_night: Night, last: date) -> DataFrame:
+    """For each competition that the days reach: its journalled changes, and its entries now."""
+    changes = first_night.lake.journal(entries.JOB).read()
+    in_reach = F.col("start_date").between(first_night.run_date, last + timedelta(UPCOMING_DAYS))
+    reached = first_night.current(COMPETITIONS).where(has_status("scheduled") & in_reach)
+    return entries.with_counts(
+        reached.select("competition_id"),
+        n_cancelled=changes.where(F.col(CHANGE_KIND) == "cancelled"),
+        n_promoted=changes.where(F.col(CHANGE_KIND) == "promoted"),
+        n_active=first_night.current(PARTICIPATION).where(takes_a_place()),
+        n_waiting=first_night.current(WAITLIST).where(has_status("waiting")),
+    )
+
+
 def invoice_settlement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What three weeks of settlement make of each pending invoice, and on how many days it tried."""
     night = Night.trial(spark, data_dir, PAYMENTS)
@@ -88,16 +102,8 @@ def invoice_settlement_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 
 def waitlist_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a week of cancellations and promotions does to each competition that it reaches."""
-    night = Night.trial(spark, data_dir, COMPETITIONS, PARTICIPATION, WAITLIST)
-    fill_waitlists(night, night.run_date + timedelta(WAITLIST_DAYS - 1))
-
-    changes = night.lake.journal(entries.JOB).read()
-    in_reach = within_days("start_date", night.run_date, 0, WAITLIST_DAYS - 1 + UPCOMING_DAYS)
-    reached = night.current(COMPETITIONS).where(has_status("scheduled") & in_reach)
-    return entries.with_counts(
-        reached.select("competition_id"),
-        n_cancelled=changes.where(F.col(CHANGE_KIND) == "cancelled"),
-        n_promoted=changes.where(F.col(CHANGE_KIND) == "promoted"),
-        n_active=night.current(PARTICIPATION).where(takes_a_place()),
-        n_waiting=night.current(WAITLIST).where(has_status("waiting")),
-    )
+    night = Night.trial(spark, data_dir, PARTICIPATION, WAITLIST)
+    night.load_current(COMPETITIONS)
+    last = night.run_date + timedelta(WAITLIST_DAYS - 1)
+    fill_waitlists(night, last)
+    return waitlist_outcomes(night, last)

@@ -17,7 +17,7 @@ from varve.plans.medallion import DEFAULT_CLOCK, Medallion
 from varve.session import concurrently
 from varve.sources.archive import FeedArchive
 from varve.sources.lakehouse import Lakehouse
-from varve.sources.landing import SEED_OWNER, subfolder
+from varve.sources.landing import known_owner
 from varve.sources.replay import landed_between
 
 # The arrival days, from and before, of the rows that are new to each refresh. The last has none.
@@ -36,7 +36,7 @@ def landing_export_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     The first export has only the rows that landed on time. The rerun has all, and is done twice.
     """
     rows, landing = FeedArchive(spark, data_dir).rows(ADDRESSES), Lakehouse.temporary(spark).landing
-    owner = subfolder(ADDRESSES, unowned=SEED_OWNER)
+    owner = F.coalesce(known_owner(ADDRESSES), F.lit("seed"))
     rerun = rows.where(owner != "clubs")
     for batch in (rows.where(landing_delay() <= 0), rerun, rerun):
         landing.export_drops(ADDRESSES, batch, owner)

@@ -27,16 +27,20 @@ def unite_drifted_drops(lake: Lakehouse, feed: Feed) -> DataFrame:
 
 
 def append_sound_drops(
-    rows: DataFrame, rules: Sequence[Rule], target: AppendOnlyTable, verdicts: AppendOnlyTable
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    target: AppendOnlyTable,
+    verdicts: AppendOnlyTable,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Append each drop in which no row breaks a rule, and nothing of any other drop.
+    """Append the `columns` of each drop in which no row breaks a rule, and nothing of any other.
 
     Every drop's verdict, which names the rules it broke, is stored and returned. Drops do not
     depend on each other, so all are judged in one pass and the sound ones committed in another.
     """
     judged = verdicts.append(judge_batches(rows, DROP_DATE, rules))
     sound = F.broadcast(judged.where("violations = 0"))  # One row per day.
-    target.append(rows.join(sound, DROP_DATE, "left_semi"))
+    target.append(rows.join(sound, DROP_DATE, "left_semi").select(*columns))
     return judged
 
 

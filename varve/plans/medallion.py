@@ -42,7 +42,7 @@ class Medallion:
     def refresh(self, landed: DataFrame, clock: datetime) -> None:
         """Take the new files of a stream of landed rows all the way to gold."""
         self.bronze.consume(landed, clock)
-        self.silver.consume(self.bronze.stream())
+        self.silver.follow(self.bronze.log)
         self.gold.follow(self.silver.table)
 
     def row_counts(self) -> DataFrame:

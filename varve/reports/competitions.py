@@ -34,7 +34,7 @@ SKETCH_BITS = 14
 
 
 def free_capacity(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The upcoming competitions that have free places, and the total of those places."""
+    """The upcoming competitions that have free places, and their total if that fits in 64 bits."""
     archive = FeedArchive(spark, data_dir)
     upcoming = archive.current(COMPETITIONS).where(is_upcoming(run_date))
     counted = with_counts(
@@ -45,7 +45,7 @@ def free_capacity(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     free = materialize(
         counted.where("capacity > n_active").selectExpr("*", "capacity - n_active AS free_spots")
     )
-    return free.withColumn("total_free", free.select(F.sum("free_spots")).scalar())
+    return free.withColumn("total_free", free.select(F.try_sum("free_spots")).scalar())
 
 
 def rank_results(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

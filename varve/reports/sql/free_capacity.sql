@@ -7,6 +7,7 @@ WITH counted AS (
     FROM current_competitions AS c
     WHERE status = 'scheduled' AND start_date BETWEEN DATE '2025-03-03' AND DATE '2025-03-17'
 )
-SELECT *, capacity - n_active AS free_spots, sum(free_spots) OVER ()::BIGINT AS total_free
+SELECT *, capacity - n_active AS free_spots,
+       try_cast(sum(free_spots) OVER () AS BIGINT) AS total_free
 FROM counted
 WHERE capacity > n_active

@@ -24,18 +24,15 @@ from varve.model.feeds import (
 from varve.operators.shape import conform, ddl, union_all
 from varve.session import concurrently
 
-SEED_OWNER = "seed"
-"""The owner that exports rows which have none, so that no export holds a shared day's folder."""
-
 LAST_ROW = 2**63 - 1
 """The position of a row whose file states none. A job's export is the last word on its day."""
 
 
-def subfolder(feed: Feed, unowned: str | None = None) -> Column:
-    """A delivered row's owner, or `unowned` if it names none; null in a feed without owners."""
+def known_owner(feed: Feed) -> Column:
+    """The subfolder that a delivered row belongs in; null if it names none of the feed's owners."""
     if not feed.owners:
         return F.lit(None).cast("string")
-    return F.when(F.col(DROP_OWNER).isin(*feed.owners), F.col(DROP_OWNER)).otherwise(unowned)
+    return F.when(F.col(DROP_OWNER).isin(*feed.owners), F.col(DROP_OWNER))
 
 
 class LandingZone:
@@ -49,6 +46,10 @@ class LandingZone:
     def folder(self, feed: Feed, day: date, owner: str | None = None) -> str:
         return "/".join(filter(None, (self.root, feed.name, day.isoformat(), owner)))
 
+    def owners(self, feed: Feed, day: date) -> list[str]:
+        """Those who have a subfolder in a day's folder."""
+        return self._subfolders(self.folder(feed, day))
+
     def export(
         self,
         feed: Feed,
@@ -77,7 +78,7 @@ class LandingZone:
 
     def deliver(self, feed: Feed, rows: DataFrame) -> None:
         """Add rows to the folders of their drop dates and owners, beside what is already there."""
-        for staged, folder in self._stage(feed, rows, subfolder(feed)):
+        for staged, folder in self._stage(feed, rows, known_owner(feed)):
             self._move_in(staged, folder)
 
     def read(self, feed: Feed) -> DataFrame:
@@ -161,8 +162,10 @@ class LandingZone:
     def _holds_files(self, folder: str) -> bool:
         return any(name.endswith(".parquet") for name in self._files.names(folder))
 
+    def _subfolders(self, folder: str) -> list[str]:
+        return [name for name in self._files.names(folder) if not name.endswith(".parquet")]
+
     def _overwrite(self, rows: DataFrame, folder: str) -> None:
-        owners = [name for name in self._files.names(folder) if not name.endswith(".parquet")]
-        if owners:
+        if owners := self._subfolders(folder):
             raise FileExistsError(f"{folder} is shared with {', '.join(owners)}; name an owner")
         rows.write.mode("overwrite").parquet(folder)

@@ -113,7 +113,7 @@ class AppendOnlyTable(StoredTable):
         return self.read_commits(*self.commits())
 
     def stream(self) -> DataFrame:
-        """The table as a file stream, which sees each write once it is complete."""
+        """The table as a file stream for jobs downstream. It sees each write once it is complete."""
         reader = self.spark.readStream.schema(self.read().schema)
         return reader.option("recursiveFileLookup", True).parquet(self.folder)
 
@@ -172,6 +172,10 @@ class KeyedTable(StoredTable):
         stored = self.read_or_empty(like=rows)
         return stored.join(rows.select(self.key).distinct(), self.key, "left_semi")
 
+    def keys(self) -> DataFrame:
+        """Every stored key, some of them several times. Cheaper than `read`: nothing is joined."""
+        return self.read_commits(*self.live_commits()).select(self.key)
+
     def compact(self) -> None:
         """Fold the change sets into a new snapshot, which makes reading cheaper."""
         if len(self.live_commits()) > 1:

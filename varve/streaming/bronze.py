@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.ingest import folder_date, ingest_time
-from varve.model.feeds import DROP_DATE, DROP_ROW, LANDED_AT, SOURCE_FILE, SOURCE_FOLDER, Feed
+from varve.model.feeds import DROP_DATE, DROP_ROW, LANDED_AT, SOURCE_FOLDER, Feed
 from varve.operators.dedup import latest_per_key
 from varve.operators.expectations import broken_rules
 from varve.session import materialize
@@ -64,10 +64,6 @@ class Bronze:
     def read(self) -> DataFrame:
         return self.log.read().where(~F.col(IS_CORRECTION)).drop(IS_CORRECTION)
 
-    def stream(self) -> DataFrame:
-        """Admitted rows and corrections as a stream, without the columns that only bronze keeps."""
-        return self.log.stream().drop(SOURCE_FILE, SOURCE_FOLDER, INGEST_TS, INGEST_DATE, WARNINGS)
-
     def _admit(self, batch: DataFrame) -> DataFrame:
         if self.feed.versioned and not self.keep_repeats:
             return self._new_states(batch)

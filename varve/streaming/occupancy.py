@@ -55,7 +55,7 @@ class Occupancy:
             self.counts.read()
             .where("n_entries > 0")
             .join(competitions.select("competition_id", "capacity"), "competition_id", "left")
-            .withColumn("free_spots", F.col("capacity") - F.col("n_active"))
+            .withColumn("free_spots", F.try_subtract("capacity", "n_active"))
             .drop("n_entries", "n_active")
         )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from varve.operators.expectations import enforce, set_aside
 from varve.operators.history import VALID_FROM, VALID_TO, full_history
 from varve.operators.shape import clean_text
 from varve.sources.lakehouse import Lakehouse
+from varve.sources.tables import AppendOnlyTable, Commit
 from varve.streaming.batches import drain, empty_batch
 from varve.streaming.bronze import IS_CORRECTION, POSITION_IN_DROP
 
@@ -56,6 +59,14 @@ class Silver:
         if not self.table.exists():
             self.apply(empty_batch(stream), "empty")
 
+    def follow(self, bronze: AppendOnlyTable) -> None:
+        """Merge, as one batch, the writes to bronze that silver has not seen."""
+        merged = {commit.tag for commit in self.table.commits()}
+        newest_first = reversed(bronze.commits())
+        unseen = list(takewhile(lambda commit: _tag_for(commit) not in merged, newest_first))
+        if unseen:
+            self.apply(bronze.read_commits(*reversed(unseen)), _tag_for(unseen[0]))
+
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Merge one batch. A row without its business key that gets this far aborts it."""
         checked = enforce(self._without_keyless(batch, tag), self.entity.feed.key_rules)
@@ -79,3 +90,7 @@ class Silver:
             keyless = keyless.where(~F.col(IS_CORRECTION)).drop(IS_CORRECTION)
         self.quarantine.append(keyless, tag)
         return keyed
+
+
+def _tag_for(bronze_commit: Commit) -> str:
+    return f"bronze-{bronze_commit.number}"

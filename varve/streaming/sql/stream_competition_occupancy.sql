@@ -5,6 +5,7 @@ SELECT competition_id,
        count(*) FILTER (entry.status = 'cancelled') AS n_cancelled,
        count(*) - n_registered - n_checked_in - n_dns - n_cancelled AS n_other,
        capacity,
-       capacity - count(*) FILTER (entry.status <> 'cancelled') AS free_spots
+       try_cast(capacity::HUGEINT - count(*) FILTER (entry.status <> 'cancelled') AS BIGINT)
+           AS free_spots
 FROM current_participation AS entry LEFT JOIN current_competitions USING (competition_id)
 GROUP BY competition_id, capacity
