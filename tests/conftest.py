@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.unruly import write_unruly_archive
 from varve.session import CHECKPOINT_SETTING, build_session
+from varve.sources.buckets import BUCKETS_SETTING
 from varve.sources.lakehouse import Lakehouse
 
 
@@ -20,7 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("scratch")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
+            BUCKETS_SETTING: "0",
             # Far from UTC, so that anything which depends on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",

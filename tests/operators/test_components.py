@@ -14,7 +14,10 @@ def test_a_long_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(1).sample(range(150), 150)
     star = [(999, leaf) for leaf in range(200, 300)]
     found = roots(spark, [*pairwise(chain), *star, *star, (-5, -5)])
-    assert found == {**dict.fromkeys(range(1, 150), 0), **dict.fromkeys([*range(201, 300), 999], 200)}
+    assert found == {
+        **dict.fromkeys(range(1, 150), 0),
+        **dict.fromkeys([*range(201, 300), 999], 200),
+    }
 
 
 def test_a_graph_without_links(spark):

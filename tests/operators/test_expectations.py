@@ -21,7 +21,10 @@ def rows(spark):
 
 
 def test_an_unknown_outcome_breaks_a_rule(rows):
-    assert rows_of(expectations.rule_report(rows, RULES)) == [("id not null", 3, 1), ("positive", 1, 3)]
+    assert rows_of(expectations.rule_report(rows, RULES)) == [
+        ("id not null", 3, 1),
+        ("positive", 1, 3),
+    ]
 
 
 def test_rules_are_reported_for_an_empty_table(rows):
@@ -31,7 +34,10 @@ def test_rules_are_reported_for_an_empty_table(rows):
 def test_rows_set_aside_name_their_rules(rows):
     sound, rejected = expectations.set_aside(rows, RULES)
     assert rows_of(sound, "id") == [(1,)]
-    assert rows_of(rejected, "id", "broken_rules")[:2] == [(None, "id not null, positive"), (2, "positive")]
+    assert rows_of(rejected, "id", "broken_rules")[:2] == [
+        (None, "id not null, positive"),
+        (2, "positive"),
+    ]
 
 
 def test_batches_name_their_rules(rows):
@@ -49,7 +55,9 @@ def test_an_enforced_rule_fires_although_later_steps_drop_the_row_and_the_column
 
 
 def test_conforming_casts_renames_fills_and_drops(spark):
-    drifted = spark.createDataFrame([("x", date(2025, 1, 2), "Run")], "note string, at date, title string")
+    drifted = spark.createDataFrame(
+        [("x", date(2025, 1, 2), "Run")], "note string, at date, title string"
+    )
     columns = {"name": "string", "at": "timestamp_ntz", "prize": "bigint"}
     conformed = conform(drifted, columns, required=["name"], aliases={"name": "title"})
     assert conformed.dtypes == list(columns.items())

@@ -44,7 +44,9 @@ def test_long_histories_are_stitched_across_slices(spark, change_rate):
     for key, length in enumerate([3, 600, 1, 90]):
         values = ["A"]
         while len(values) < length:
-            values.append(dice.choice(["A", "B", None]) if dice.random() < change_rate else values[-1])
+            values.append(
+                dice.choice(["A", "B", None]) if dice.random() < change_rate else values[-1]
+            )
         states += [(key, day, value, None) for day, value in enumerate(values)]
         start = 0
         for value, run in groupby(values):
@@ -57,6 +59,14 @@ def test_long_histories_are_stitched_across_slices(spark, change_rate):
 
 def test_lookup_by_time_is_inclusive_at_the_start_and_keeps_misses(spark):
     states = spark.createDataFrame([(1, 10, "old", ""), (1, 20, "new", "")], STATES)
-    facts = spark.createDataFrame([(1, 9), (1, 10), (1, 19), (1, 20), (None, 21)], "key int, at int")
+    facts = spark.createDataFrame(
+        [(1, 9), (1, 10), (1, 19), (1, 20), (None, 21)], "key int, at int"
+    )
     found = history.as_of(facts, history.full_history(states, ["key"], "day"), "key", at="at")
-    assert rows_of(found, "at", "value") == [(9, None), (10, "old"), (19, "old"), (20, "new"), (21, None)]
+    assert rows_of(found, "at", "value") == [
+        (9, None),
+        (10, "old"),
+        (19, "old"),
+        (20, "new"),
+        (21, None),
+    ]

@@ -22,7 +22,9 @@ def requests():
     """Rows in sorted order. One team has most of them, and nearly all scores are equal."""
     dice = random.Random(7)
     teams = dice.choices([*PLACES, *["big"] * 8], k=500)
-    rows = [(team, dice.choice([None, 1, 1, 1, 2]), n, PLACES[team]) for n, team in enumerate(teams)]
+    rows = [
+        (team, dice.choice([None, 1, 1, 1, 2]), n, PLACES[team]) for n, team in enumerate(teams)
+    ]
     return sorted(rows, key=lambda row: (row[0] or "", row[1] or 0, row[2]))
 
 
@@ -42,7 +44,9 @@ def test_a_large_group_is_spread_over_slices(frame):
 
 def test_rows_are_numbered_within_their_group(frame, requests):
     numbered = ordering.number_rows(frame, ORDER, "n", by=["team"], size="size")
-    expected = [(row[2], n, len(queue)) for queue in queues(requests) for n, row in enumerate(queue, 1)]
+    expected = [
+        (row[2], n, len(queue)) for queue in queues(requests) for n, row in enumerate(queue, 1)
+    ]
     assert_same_rows(rows_of(numbered, "id", "n", "size"), expected)
 
 

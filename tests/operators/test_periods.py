@@ -52,7 +52,9 @@ def test_the_latest_begun_period_covers_a_day(spark, stays):
     )
 
     def winner(key, day):
-        rivals = [(start, n) for k, start, end, n in stays if k == key and start <= day <= (end or day)]
+        rivals = [
+            (start, n) for k, start, end, n in stays if k == key and start <= day <= (end or day)
+        ]
         return max(rivals)[1] if rivals else None
 
     assert_same_rows(rows_of(found, "key", "day", "id"), [(*day, winner(*day)) for day in days])

@@ -12,7 +12,9 @@ from varve.operators import choosing, sampling
 def test_a_small_sample_begins_a_large_one_at_any_partitioning(spark):
     def picks(size, partitions):
         rows = spark.range(9000, numPartitions=partitions)
-        return rows_of(sampling.sample_exact(rows, "id", sampling.at_most(size), 1), "pick_no", "id")
+        return rows_of(
+            sampling.sample_exact(rows, "id", sampling.at_most(size), 1), "pick_no", "id"
+        )
 
     everything = picks(10**6, 1)
     assert [pick_no for pick_no, _ in everything] == list(range(1, 9001))
@@ -30,7 +32,9 @@ def test_chances_follow_the_weight(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_every_group_keeps_its_exact_share_and_at_least_one(spark):
-    rows = spark.range(1021).selectExpr("id", "CASE WHEN id < 1 THEN 1 WHEN id < 21 THEN 20 END AS team")
+    rows = spark.range(1021).selectExpr(
+        "id", "CASE WHEN id < 1 THEN 1 WHEN id < 21 THEN 20 END AS team"
+    )
     kept = sampling.sample_per_group(rows, "id", ["team"], 85, seed=1)
     assert rows_of(kept.groupBy("team").count()) == [(None, 850), (1, 1), (20, 17)]
 
@@ -38,10 +42,14 @@ def test_every_group_keeps_its_exact_share_and_at_least_one(spark):
 def test_another_option_is_chosen_evenly(spark):
     towns = {1: "a", 2: "a", 3: "a", 4: "b", 5: "c", 6: "c"}
     options = spark.createDataFrame(towns.items(), "home int, town string")
-    rows = spark.range(12_002).selectExpr("id", "CASE id WHEN 0 THEN 4 WHEN 1 THEN 99 ELSE 1 END AS home")
+    rows = spark.range(12_002).selectExpr(
+        "id", "CASE id WHEN 0 THEN 4 WHEN 1 THEN 99 ELSE 1 END AS home"
+    )
     stay = F.col("id") % 2 == 0
     chosen = choosing.choose_another(rows, options, "id", "home", "town", stay, 1).collect()
-    shares = {key: n / 6000 for key, n in Counter((row.id % 2, row.choice) for row in chosen).items()}
+    shares = {
+        key: n / 6000 for key, n in Counter((row.id % 2, row.choice) for row in chosen).items()
+    }
     assert len(chosen) == 12_000
     assert shares == pytest.approx(
         {(0, 2): 0.5, (0, 3): 0.5, (1, 4): 0.5, (1, 5): 0.25, (1, 6): 0.25}, abs=0.025
@@ -52,7 +60,9 @@ def test_choices_from_a_catalogue_do_not_depend_on_its_paging(spark, monkeypatch
     def choices():
         catalogue = spark.range(20).toDF("item")
         weight = F.col("item") + 1
-        return rows_of(choosing.choose_from_catalogue(spark.range(50), catalogue, "id", "item", weight, 3, 1))
+        return rows_of(
+            choosing.choose_from_catalogue(spark.range(50), catalogue, "id", "item", weight, 3, 1)
+        )
 
     on_one_page = choices()
     monkeypatch.setattr(choosing, "CATALOGUE_PAGE_SIZE", 3)

@@ -38,14 +38,20 @@ def test_settlement_resumes_with_another_range_after_a_stop(night, lake, unruly_
     for _ in range(2):
         backfill.settle_invoices(lake, RUN_DATE, day(9))
 
-    assert_same_rows(rows_of(lake.landing.read(PAYMENTS), "payment_id", "drop_date"), expected.items())
+    assert_same_rows(
+        rows_of(lake.landing.read(PAYMENTS), "payment_id", "drop_date"), expected.items()
+    )
     stored = {row.payment_id: row for row in night.current(PAYMENTS).collect()}
-    assert all((stored[n].status, stored[n].paid_at.date()) == ("paid", expected[n]) for n in expected)
+    assert all(
+        (stored[n].status, stored[n].paid_at.date()) == ("paid", expected[n]) for n in expected
+    )
 
 
 def week_of(competition, entries, waitlist):
     """One competition's cancellations, promotions, active and waiting entries, by brute force."""
-    entered = [[row.member_id, row.status] for row in entries if row.status not in (None, "cancelled")]
+    entered = [
+        [row.member_id, row.status] for row in entries if row.status not in (None, "cancelled")
+    ]
     queue = sorted(
         (row.added_at is not None, row.added_at, row.waitlist_id, row.member_id)
         for row in waitlist
@@ -70,7 +76,9 @@ def test_a_stopped_week_of_waitlists_matches_brute_force(night, lake, unruly_dir
     expected = []
     for contest in current_records(unruly_dir, COMPETITIONS):
         if contest.status == "scheduled" and contest.start_date in days_from(RUN_DATE, day(20)):
-            own = ([r for r in rows if r.competition_id == contest.competition_id] for rows in tables)
+            own = (
+                [r for r in rows if r.competition_id == contest.competition_id] for rows in tables
+            )
             expected.append((contest.competition_id, *week_of(contest, *own)))
 
     night.load(PARTICIPATION, WAITLIST)
@@ -83,4 +91,6 @@ def test_a_stopped_week_of_waitlists_matches_brute_force(night, lake, unruly_dir
     ranges = rows_of(lake.ledger.read(), "start_id", "end_id")
     new_ids = [n for start, end in ranges for n in range(start + 1, end + 1)]
     assert len(ranges) > 1 and len(new_ids) == sum(row[2] for row in expected)
-    assert rows_of(lake.landing.read(WAITLIST), "promoted_participation_id") == [(n,) for n in new_ids]
+    assert rows_of(lake.landing.read(WAITLIST), "promoted_participation_id") == [
+        (n,) for n in new_ids
+    ]

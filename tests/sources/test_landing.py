@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, write_archive
@@ -32,7 +33,9 @@ def test_a_rerun_replaces_only_its_own_day_and_owner(landing, ids):
     landing.export(ADDRESSES, ids(4), TUESDAY)
     landing.export(ADDRESSES, ids(5), MONDAY, "members")
     landing.export(ADDRESSES, ids(), TUESDAY)
-    assert rows_of(landing.read(ADDRESSES), "address_id", "drop_date", "drop_owner", "_source_folder") == [
+    assert rows_of(
+        landing.read(ADDRESSES), "address_id", "drop_date", "drop_owner", "_source_folder"
+    ) == [
         (3, MONDAY, "clubs", "addresses/2025-03-03/clubs"),
         (4, TUESDAY, None, "addresses/2025-03-04"),
         (5, MONDAY, "members", "addresses/2025-03-03/members"),
@@ -70,7 +73,9 @@ def test_deliveries_add_up_and_unknown_owners_make_no_folder(spark, landing, tmp
 
 def test_drifted_layouts_are_united_by_name(spark, landing):
     old = spark.sql("SELECT 1 AS competition_id, 'Old' AS name, DATE '2025-01-02' AS created_at")
-    new = spark.sql("SELECT 'x' AS note, 9L AS capacity, 'New' AS competition_name, 2L AS competition_id")
+    new = spark.sql(
+        "SELECT 'x' AS note, 9L AS capacity, 'New' AS competition_name, 2L AS competition_id"
+    )
     landing.export(COMPETITIONS, old, MONDAY)
     landing.export(COMPETITIONS, new, TUESDAY)
     united = landing.read_drifted(COMPETITIONS)
@@ -85,3 +90,13 @@ def test_a_layout_without_id_and_name_is_refused(spark, landing):
     landing.export(COMPETITIONS, spark.sql("SELECT 9L AS capacity"), MONDAY)
     with pytest.raises(MissingColumnsError, match="competition_id, name or competition_name"):
         landing.read_drifted(COMPETITIONS)
+
+
+def test_a_rerun_keeps_the_files_it_replaces_and_a_failed_one_changes_nothing(spark, landing, ids):
+    landing.export(ADDRESSES, ids(1), MONDAY)
+    landing.export(ADDRESSES, ids(2), MONDAY)
+    with pytest.raises(PySparkException):
+        landing.export(ADDRESSES, ids(3, 0).where("1 / address_id > 0"), MONDAY, even_if_empty=True)
+    assert rows_of(landing.read(ADDRESSES), "address_id") == [(2,)]
+    (replaced,) = Path(landing.root, "_replaced", "addresses", "2025-03-03").iterdir()
+    assert rows_of(spark.read.parquet(str(replaced))) == [(1,)]

@@ -15,7 +15,11 @@ def test_a_rerun_gets_the_same_range_and_the_next_owner_the_next(spark, lake):
     def allocate(owner, n_rows, highest):
         return lake.ledger.allocate("addresses", owner, MONDAY, n_rows, spark.range(highest + 1))
 
-    assert [allocate("members", 3, 10), allocate("members", 3, 13), allocate("clubs", 2, 10)] == [10, 10, 13]
+    assert [allocate("members", 3, 10), allocate("members", 3, 13), allocate("clubs", 2, 10)] == [
+        10,
+        10,
+        13,
+    ]
     assert rows_of(lake.ledger.read(), "start_id", "end_id", "n_rows") == [(10, 13, 3), (13, 15, 2)]
     with pytest.raises(ValueError, match="do not fit"):
         allocate("members", 4, 15)
@@ -34,7 +38,9 @@ def test_given_ids_are_recorded_once(spark, lake):
 def test_many_ranges_are_reserved_together_and_only_once(spark, lake):
     def allocate(*requests):
         asked = spark.createDataFrame(requests, REQUESTS)
-        return rows_of(lake.ledger.allocate_each("t", asked, "request", spark.range(11)), "request", "new_id")
+        return rows_of(
+            lake.ledger.allocate_each("t", asked, "request", spark.range(11)), "request", "new_id"
+        )
 
     first = [(1, TUESDAY, "app"), (2, MONDAY, "web"), (3, MONDAY, "app"), (4, MONDAY, "web")]
     assert allocate(*first) == allocate(*first) == [(1, 14), (2, 12), (3, 11), (4, 13)]

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_rows
 from varve.sources import tables
+from varve.sources.buckets import BUCKETS_SETTING
 from varve.sources.tables import InvalidKeysError, KeyedTable
 from varve.streaming.batches import drain
 
@@ -83,3 +84,26 @@ def test_an_append_only_table_streams_each_write_once(lake, pairs):
         source.append(pairs(row))
         drain(source.stream(), lake.checkpoint("test", "copy"), copy.append)
     assert rows_of(copy.read()) == [("a", 1), ("b", 1)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_bucketed_snapshot_is_never_shuffled(spark, lake, pairs, configure):
+    configure({BUCKETS_SETTING: "8"})
+    table = lake.table("test", "bucketed", ["key"])
+    table.upsert(pairs(*((str(n), n) for n in range(50))))
+    table.upsert(pairs(("changed", 1), ("new", 50)))
+    table.upsert(pairs(("changed", 2)))
+    configure({BUCKETS_SETTING: "0"})
+
+    reopened = KeyedTable(spark, table.folder, ["key"])
+    some = reopened.read_keys_of(pairs(("", 1), ("", 3)))
+    assert rows_of(some, "key", "value") == [(1, "changed"), (3, "3")]
+    assert len(rows_of(reopened.read())) == 51
+    assert shuffled_rows(some) < 20 and shuffled_rows(reopened.read()) < 20
+
+
+def test_an_empty_bucketed_table_keeps_its_columns(spark, lake, pairs, configure):
+    configure({BUCKETS_SETTING: "8"})
+    table = lake.table("test", "bucketed", ["key"])
+    table.overwrite(pairs())
+    assert KeyedTable(spark, table.folder, ["key"]).read().columns == ["value", "key"]

@@ -12,7 +12,9 @@ from varve.model.entities import ADDRESS, MEMBER, MEMBERSHIP
 from varve.model.feeds import ADDRESSES, MEMBERS
 from varve.plans import layers as single
 from varve.plans.medallion import DEFAULT_CLOCK, Medallion, bronze_ingest_columns, refresh
+from varve.plans.views import register_views
 from varve.sources.archive import FeedArchive
+from varve.sources.buckets import BUCKETS_SETTING
 from varve.sources.lakehouse import Lakehouse
 from varve.sources.replay import replay
 
@@ -66,7 +68,10 @@ def test_a_later_row_of_the_same_drop_reaches_gold_and_an_earlier_one_does_not(l
 def test_an_unversioned_key_is_admitted_once_and_so_is_null(land):
     land(ADDRESS, {"address_id": 1, "country": "first"}, {"address_id": None})
     layers = land(ADDRESS, {"address_id": 1, "country": "second", "drop_date": january(9)}, {})
-    assert rows_of(layers.bronze.read(), "address_id", "_warnings") == [(None, "address_id not null"), (1, None)]
+    assert rows_of(layers.bronze.read(), "address_id", "_warnings") == [
+        (None, "address_id not null"),
+        (1, None),
+    ]
     assert rows_of(layers.gold.read(), "country") == [("first",)]
 
 
@@ -99,11 +104,32 @@ def test_tables_exist_before_anything_has_landed(land, lake):
 
 def test_a_corrected_export_of_a_day_reaches_gold(spark, lake):
     for name in ("typo", "fixed"):
-        lake.landing.export(MEMBERS, spark.sql(f"SELECT 1L AS member_id, '{name}' AS last_name"), january(1))
+        lake.landing.export(
+            MEMBERS, spark.sql(f"SELECT 1L AS member_id, '{name}' AS last_name"), january(1)
+        )
         refresh(lake, DEFAULT_CLOCK, [MEMBER])
     assert rows_of(Medallion(lake, MEMBER).gold.read(), "last_name") == [("fixed",)]
 
 
+def test_an_export_may_be_replaced_while_its_batch_is_unfinished(spark, lake):
+    lake.landing.export(MEMBERS, spark.sql("SELECT 1L AS member_id"), january(1))
+    with stopped_at(Medallion(lake, MEMBER).bronze.log, "_commit"):
+        refresh(lake, DEFAULT_CLOCK, [MEMBER])
+    lake.landing.export(MEMBERS, spark.sql("SELECT 2L AS member_id"), january(1))
+    refresh(lake, DEFAULT_CLOCK, [MEMBER])
+    assert rows_of(Medallion(lake, MEMBER).gold.read(), "member_id") == [(2,)]
+
+
+def test_the_layers_can_be_queried_in_sql(spark, land, lake):
+    land(MEMBER, member(1, "A", 1), member(1, "B", 2))
+    assert register_views(lake) == ["bronze_members", "gold_members", "ledger", "silver_members"]
+    earlier_names = """
+        SELECT last_name, MEM_LastName_Name
+        FROM gold_members JOIN silver_members USING (MEM_Rk) WHERE __END_AT IS NOT NULL
+    """
+    assert rows_of(spark.sql(earlier_names)) == [("B", "A")]
+
+
 def test_a_stop_in_each_layer_loses_and_doubles_nothing(spark, lake, unruly_dir):
     archive, layers = FeedArchive(spark, unruly_dir), Medallion(lake, MEMBER)
     tables = [layers.bronze.log, layers.silver.table, layers.gold.table]
@@ -118,6 +144,17 @@ def test_a_stop_in_each_layer_loses_and_doubles_nothing(spark, lake, unruly_dir)
     assert layers.row_counts().first().landed_rows == archive.rows(MEMBERS).count()
 
 
+def test_bucketed_and_compacted_layers_hold_the_same_rows(spark, lake, unruly_dir, configure):
+    configure({BUCKETS_SETTING: "4"})
+    layers = Medallion(lake, MEMBER)
+    for _ in replay(FeedArchive(spark, unruly_dir), lake.landing, [MEMBERS]):
+        layers.silver.table.compact()
+        refresh(lake, DEFAULT_CLOCK, [MEMBER])
+    assert [commit.n_buckets for commit in layers.gold.table.commits()] == [4, 0, 4, 0]
+    assert_matches_sql(layers.silver.read(), expected_sql(single.silver_members), unruly_dir)
+    assert_matches_sql(layers.gold.read(), expected_sql(single.gold_members), unruly_dir)
+
+
 def test_a_backlog_may_be_split_into_batches(spark, lake, unruly_dir):
     list(replay(FeedArchive(spark, unruly_dir), lake.landing, [MEMBERS]))
     refresh(lake, DEFAULT_CLOCK, [MEMBER], max_bytes_per_batch=1)

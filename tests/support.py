@@ -114,6 +114,20 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the frame, and return the number of rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return (written.get().value() if written.isDefined() else 0) + sum(map(below, children))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def files_under(folder: str) -> set[Path]:
     """All visible Parquet files, to tell whether anything was written or replaced."""
     files = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
@@ -122,7 +136,7 @@ def files_under(folder: str) -> set[Path]:
 
 @contextmanager
 def stopped_at(owner: object, method: str) -> Iterator[None]:
-    """Make the code in the block stop, as in a crash, on reaching a method of an object or class."""
+    """Make the code in the block stop, as in a crash, on reaching a method of an object."""
     with patch.object(owner, method, side_effect=RuntimeError("stopped by the test")):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

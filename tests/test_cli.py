@@ -26,9 +26,11 @@ def test_runs_outside_the_night_export_to_folders_of_their_own(lake, unruly_dir)
     places = ["--data", unruly_dir, "--root", lake.root]
     main(["job", "complete-competitions", "--date", "2025-03-03", *places])
     main(["settle-invoices", "--first", "2025-03-03", "--last", "2025-03-03", *places])
-    assert set(rows_of(lake.landing.read(COMPETITIONS), "_source_folder", "status")) == {
-        ("competitions/2025-03-03/complete-competitions", "completed")
-    }
-    assert set(rows_of(lake.landing.read(PAYMENTS), "_source_folder", "status")) == {
-        ("membership_payments/2025-03-03/settlement", "paid")
-    }
+    for feed, owner, status in (
+        (COMPETITIONS, "complete-competitions", "completed"),
+        (PAYMENTS, "settlement", "paid"),
+    ):
+        history, export = f"{feed.name}/2025-03-02", f"{feed.name}/2025-03-03/{owner}"
+        landed = set(rows_of(lake.landing.read(feed), "_source_folder", "status"))
+        assert {folder for folder, _ in landed} == {history, export}
+        assert {row for row in landed if row[0] == export} == {(export, status)}

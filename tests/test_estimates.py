@@ -25,14 +25,18 @@ def data_dir(request):
 
 
 def test_distinct_participants_are_within_five_percent(spark, data_dir):
-    competitions = {row.competition_id: row for row in current_records(data_dir, feeds.COMPETITIONS)}
+    competitions = {
+        row.competition_id: row for row in current_records(data_dir, feeds.COMPETITIONS)
+    }
     members = defaultdict(list)
     for entry in current_records(data_dir, feeds.PARTICIPATION):
         contest = competitions.get(entry.competition_id)
         if entry.status in (None, "cancelled") or not contest or not contest.start_date:
             continue
         if contest.sport_type_id is not None:
-            for group in product((contest.sport_type_id, None), (contest.start_date.replace(day=1), None)):
+            for group in product(
+                (contest.sport_type_id, None), (contest.start_date.replace(day=1), None)
+            ):
                 members[group].append(entry.member_id)
 
     estimates = approx_distinct_participants(spark, data_dir).collect()
@@ -60,13 +64,17 @@ def test_finish_time_percentiles_are_times_of_nearly_the_right_rank(spark, data_
 def test_models_rank_held_out_rows_and_are_calibrated(spark, large_dir, model, least_auc):
     _, outcomes, chances = map(np.array, zip(*model(spark, large_dir).collect()))
     negatives = np.sort(chances[~outcomes])
-    beaten = sum(np.searchsorted(negatives, chances[outcomes], side) for side in ("left", "right")) / 2
+    beaten = sum(
+        np.searchsorted(negatives, chances[outcomes], side) for side in ("left", "right")
+    ) / 2
     assert len(chances) >= 1000 and beaten.mean() / len(negatives) >= least_auc
     assert chances.mean() == pytest.approx(outcomes.mean(), abs=0.05)
 
 
 @pytest.mark.parametrize("model", [renewal_model, no_show_model])
-def test_models_predict_the_same_chances_for_unruly_rows_every_time(spark, unruly_dir, configure, model):
+def test_models_predict_the_same_chances_for_unruly_rows_every_time(
+    spark, unruly_dir, configure, model
+):
     predictions = rows_of(model(spark, unruly_dir))
     assert predictions and all(0 <= chance <= 1 for *_, chance in predictions)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -86,7 +94,9 @@ def test_renewals_match_brute_force(spark, unruly_dir):
     periods = dated.collect()
 
     def is_renewed(old):
-        later = (n for n in periods if n.member_id == old.member_id and n.start_date > old.start_date)
+        later = (
+            n for n in periods if n.member_id == old.member_id and n.start_date > old.start_date
+        )
         return any(abs((new.start_date - old.end_date).days) <= 30 for new in later)
 
     expected = [(period.membership_id, is_renewed(period)) for period in periods]
@@ -103,14 +113,22 @@ def test_no_outcome_leaks_into_its_own_or_the_training_records(spark, tmp_path):
             for n, status in enumerate(["dns", "checked_in", "dns"])
         ],
     )
-    tables = map(FeedArchive(spark, folder).current, (feeds.PARTICIPATION, feeds.COMPETITIONS, feeds.MEMBERS))
+    tables = map(
+        FeedArchive(spark, folder).current, (feeds.PARTICIPATION, feeds.COMPETITIONS, feeds.MEMBERS)
+    )
     examples = no_show_examples(*tables, train_before=starts[-1])
-    assert rows_of(examples, "participation_id", "n_entered", "n_missed") == [(0, 1, 0), (1, 1, 1), (2, 2, 1)]
+    assert rows_of(examples, "participation_id", "n_entered", "n_missed") == [
+        (0, 1, 0),
+        (1, 1, 1),
+        (2, 2, 1),
+    ]
 
 
 def assert_least_squares(spark, data_dir):
     homes = {row.address_id: row.latitude for row in current_records(data_dir, feeds.ADDRESSES)}
-    clubs = {row.club_id: homes.get(row.address_id) for row in current_records(data_dir, feeds.CLUBS)}
+    clubs = {
+        row.club_id: homes.get(row.address_id) for row in current_records(data_dir, feeds.CLUBS)
+    }
     readings = current_records(data_dir, feeds.WEATHER_READINGS)
 
     def terms(reading):

@@ -40,7 +40,10 @@ def test_contact_keys_skip_junk_and_placeholders(evaluate):
     # Made-up contact details.
     emails = evaluate(text.email_key("a"), "a string", " A@Example.org ", "none@x.INVALID", "no")
     assert emails == ["a@example.org", None, None]
-    assert evaluate(text.phone_key("a"), "a string", "+00 00-00 01", "1234567") == ["00000001", None]
+    assert evaluate(text.phone_key("a"), "a string", "+00 00-00 01", "1234567") == [
+        "00000001",
+        None,
+    ]
 
 
 def test_surrogate_key_is_xxh64_whatever_the_integer_type(evaluate):
@@ -61,7 +64,10 @@ def test_derived_ids_are_exact_or_null(evaluate):
 
 
 def test_station_id_is_padded_but_never_cut(evaluate):
-    assert evaluate(keys.station_id("a"), "a bigint", 42, 1234567890) == ["ST-00000042", "ST-1234567890"]
+    assert evaluate(keys.station_id("a"), "a bigint", 42, 1234567890) == [
+        "ST-00000042",
+        "ST-1234567890",
+    ]
 
 
 def test_draw_is_the_start_of_an_md5(evaluate):
@@ -90,7 +96,14 @@ def test_first_matching_weather_condition_wins(evaluate):
 
 def test_only_past_drops_are_backdated(evaluate):
     stamp = ingest.ingest_time(ingest.folder_date("a"), CLOCK)
-    folders = ("t/2025-01-19", "t/2025-01-19/clubs", "t/2025-03-03", "t/2026-01-01", "t", "t/2025-13-45")
+    folders = (
+        "t/2025-01-19",
+        "t/2025-01-19/clubs",
+        "t/2025-03-03",
+        "t/2026-01-01",
+        "t",
+        "t/2025-13-45",
+    )
     past, same_day, *others = evaluate(stamp, "a string", *folders)
     assert past == same_day and past.date() == date(2025, 1, 19)
     assert time(10, 30) <= past.time() <= time(11, 36, 59)

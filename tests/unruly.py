@@ -26,9 +26,17 @@ NEVER_NULL = {
     "results": {"result_id", "participation_id"},
     "weather_readings": {"weather_date", "club_id"},
 }
-N_ROWS = {"sport_types": 12, "clubs": 50, "competitions": 120, "addresses": 150, "participation": 2500}
+N_ROWS = {
+    "sport_types": 12,
+    "clubs": 50,
+    "competitions": 120,
+    "addresses": 150,
+    "participation": 2500,
+}
 
-DAYS = [RUN_DATE + timedelta(n) for n in (-15, -14, -8, -7, -4, -3, -2, -1, -1, 0, 0, 1, 7, 8, 14, 15)]
+DAYS = [
+    RUN_DATE + timedelta(n) for n in (-15, -14, -8, -7, -4, -3, -2, -1, -1, 0, 0, 1, 7, 8, 14, 15)
+]
 OLD_DAYS = [RUN_DATE - timedelta(n) for n in (2400, 1127, 762, 761, 396, 395, 366, 365, 200, 61)]
 DROP_DAYS = [
     *(SEED_DATE + timedelta(n) for n in (-3, 0, 0, 1, 20, 31, 32, 46, 54, 55, 59)),
@@ -70,7 +78,9 @@ VALUES = {
     "latitude": [57.0, 58.0, 60.5, 69.25, math.nan, math.inf],
     "email": [" A@example.org ", "a@example.org", "none@x.INVALID", "no-at", "b@example.org"],
     "phone": ["0000 00 01", "00000001", "+00 00000002", "123", "٠٠٠٠٠٠٠٠"],
-    "birth_date": [RUN_DATE - timedelta(round(365.25 * n)) for n in (-1, 13, 16, 19, 28, 41, 56, 67)],
+    "birth_date": [
+        RUN_DATE - timedelta(round(365.25 * n)) for n in (-1, 13, 16, 19, 28, 41, 56, 67)
+    ],
     "membership_type": ["trial", "youth", "adult", "senior", "family", "Adult"],
     "method": ["invoice", "invoice", "card", "invoice "],
     "source": ["web", "mobile", "unknown", "", "Øre"],
@@ -84,7 +94,14 @@ VALUES = {
     ("competitions", "status"): ["scheduled", "scheduled", "completed", "cancelled", "Scheduled"],
     ("memberships", "status"): ["active", "active", "expired", "active "],
     ("membership_payments", "status"): ["pending", "paid", "paid", "failed", "refunded", "PAID"],
-    ("participation", "status"): ["registered", "registered", "checked_in", "dns", "cancelled", " "],
+    ("participation", "status"): [
+        "registered",
+        "registered",
+        "checked_in",
+        "dns",
+        "cancelled",
+        " ",
+    ],
     ("competition_waitlist", "status"): ["waiting", "waiting", "promoted", "waiting\n"],
 }
 VALUES_BY_TYPE = {

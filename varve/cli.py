@@ -8,25 +8,38 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from varve.catalog import all_queries
 from varve.jobs.competitions import complete_competitions
 from varve.jobs.members import relocate_members
 from varve.jobs.night import Night
+from varve.jobs.registration import register_fields
 from varve.jobs.results import adjust_delivered_results
 from varve.model.calendar import SEED_DATE
-from varve.model.feeds import COMPETITIONS, MEMBERS, PARTICIPATION, PAYMENTS, RESULTS, WAITLIST
+from varve.model.feeds import (
+    COMPETITIONS,
+    MEMBERS,
+    PARTICIPATION,
+    PAYMENTS,
+    RESULTS,
+    WAITLIST,
+    Feed,
+)
 from varve.plans import backfill, medallion
 from varve.plans.bootstrap import bootstrap
 from varve.plans.nightly import load_history, run_night
+from varve.plans.views import register_views
 from varve.session import build_session
 from varve.sources.archive import FeedArchive
 from varve.sources.lakehouse import Lakehouse
 
-# The jobs that are not part of the night, with the table that each one changes.
+# The jobs that are not part of the night, with the tables that each one changes.
 OCCASIONAL_JOBS = {
-    "complete-competitions": (complete_competitions, COMPETITIONS),
-    "adjust-results": (adjust_delivered_results, RESULTS),
-    "relocate-members": (relocate_members, MEMBERS),
+    "complete-competitions": (complete_competitions, [COMPETITIONS]),
+    "adjust-results": (adjust_delivered_results, [RESULTS]),
+    "relocate-members": (relocate_members, [MEMBERS]),
+    "register-fields": (register_fields, [PARTICIPATION, WAITLIST]),
 }
 
 
@@ -50,10 +63,8 @@ def _night(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     """Run a job that is not part of the night. It exports to a subfolder of its own."""
-    job, feed = OCCASIONAL_JOBS[options.name]
-    night = _open_night(options, options.date)
-    load_history(night, feed)
-    job(night, owner=options.name)
+    job, feeds = OCCASIONAL_JOBS[options.name]
+    job(_open_night(options, options.date, *feeds), owner=options.name)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -66,26 +77,26 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _settle_invoices(options: argparse.Namespace) -> None:
     """Catch up on invoice settlement for a range of dates."""
-    night = _open_night(options, options.first)
-    load_history(night, PAYMENTS)
+    night = _open_night(options, options.first, PAYMENTS)
     backfill.settle_invoices(night.lake, options.first, options.last, owner=backfill.SETTLEMENT)
 
 
 def _fill_waitlists(options: argparse.Namespace) -> None:
     """Catch up on cancellations and waitlist promotions for a range of dates."""
-    night = _open_night(options, options.first)
-    for feed in (PARTICIPATION, WAITLIST):
-        load_history(night, feed)
+    night = _open_night(options, options.first, PARTICIPATION, WAITLIST)
     backfill.fill_waitlists(night, options.last)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a query on the archive, and show its first rows or write all of them."""
-    result = all_queries()[options.name](build_session(options.master), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(all_queries()[options.name](build_session(options.master), options.data), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run Spark SQL on views of the stored tables, such as gold_members. Try SHOW VIEWS."""
+    lake = _lakehouse(options)
+    register_views(lake)
+    _deliver(lake.spark.sql(options.statement), options)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -94,23 +105,36 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _lakehouse(options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(build_session(options.master), options.root, options.landing)
 
 
-def _open_night(options: argparse.Namespace, run_date: date) -> Night:
+def _open_night(options: argparse.Namespace, run_date: date, *feeds: Feed) -> Night:
+    """A night that sees no later drops, and has the base tables of these feeds."""
     lake = _lakehouse(options)
-    return Night(lake, FeedArchive(lake.spark, options.data).until(run_date), run_date)
+    night = Night(lake, FeedArchive(lake.spark, options.data).until(run_date), run_date)
+    for feed in feeds:
+        load_history(night, feed)
+    return night
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, lake, day, span = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, lake, day, span, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder with one <feed>.parquet per feed")
     lake.add_argument("--root", required=True, help="folder of the lakehouse")
     lake.add_argument("--landing", help="folder of the landing zone (default: <root>/landing)")
     day.add_argument("--date", required=True, type=date.fromisoformat, help="run date, yyyy-mm-dd")
     span.add_argument("--first", required=True, type=date.fromisoformat, help="first run date")
     span.add_argument("--last", required=True, type=date.fromisoformat, help="last run date")
+    result.add_argument("--output", help="new folder to write the result to, as Parquet")
+    result.add_argument("--rows", type=int, default=20, help="rows to show if there is no --output")
 
     parser = argparse.ArgumentParser(prog="varve")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit)")
@@ -132,8 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--counts", action="store_true", help="count each layer afterwards")
     add("settle-invoices", _settle_invoices, data, lake, span)
     add("fill-waitlists", _fill_waitlists, data, lake, span)
-    querying = add("query", _query, data)
+    querying = add("query", _query, data, result)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see `varve list`")
-    querying.add_argument("--output", help="new folder to write the result to, as Parquet")
+    add("sql", _sql, lake, result).add_argument("statement")
     add("list", _list)
     return parser

@@ -25,6 +25,9 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
     def uri_path(self, path: str) -> str:
         """The absolute, URL-encoded path, as it appears inside `_metadata.file_path`."""
         return self._system.makeQualified(self._path(path)).toUri().getRawPath()

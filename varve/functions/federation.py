@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from varve.functions.dates import moment, within_days
+from varve.functions.dates import within_days
 from varve.functions.values import band, finite, holds, mapped
 
 # Membership types by the age they end at, with their yearly prices and renewal rates.
@@ -114,7 +114,7 @@ def is_pending_invoice() -> Column:
     return has_status("pending") & (F.col("method") == "invoice")
 
 
-def is_collectable(day: date) -> Column:
+def is_collectable(day: date | Column) -> Column:
     """Whether a payment is a pending invoice whose days of grace are over."""
-    cutoff = moment(day - timedelta(INVOICE_GRACE_DAYS))
+    cutoff = F.date_sub(F.lit(day), INVOICE_GRACE_DAYS).cast("timestamp_ntz")
     return is_pending_invoice() & (F.col("created_at") < cutoff)

@@ -95,7 +95,7 @@ class Night:
         return table.read() if table.exists() else self.archive.current(feed)
 
     def intake(self, feed: Feed) -> DataFrame:
-        """The current row of each record dropped since the run date began, with its `first_drop`."""
+        """The current row of each record dropped from the run date on, with its `first_drop`."""
         rows = self.archive.checked_rows(feed).where(F.col(DROP_DATE) >= self.run_date)
         return _with_first_drop(with_key(rows, feed), feed)
 

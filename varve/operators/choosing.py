@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.draws import draw, draw_index, weighted_draw
+from varve.functions.draws import draw_index, weighted_draw
 from varve.operators.dedup import top_per_key
 from varve.operators.joins import lookup, missing_from
 from varve.operators.ordering import number_rows
@@ -20,7 +20,7 @@ from varve.operators.shape import union_all
 from varve.session import materialize
 
 CATALOGUE_PAGE_SIZE = 1000
-FIRST_PROPOSALS_PER_PLACE = 4
+FIRST_PROPOSALS_PER_PLACE = 3
 ACCEPTANCE_STEPS = 2**30
 
 
@@ -33,9 +33,9 @@ def choose_another(
     is even over the other groups, and then over the chosen group's options. Rows that hold no
     known option, or have nothing to choose from, are left out.
     """
-    slots = number_rows(options.select(option, group), [option], "_slot", by=[group])
+    slots = materialize(number_rows(options.select(option, group), [option], "_slot", by=[group]))
     sizes = slots.groupBy(group).agg(F.max("_slot").alias("_n_slots"))
-    groups = number_rows(sizes, [group], "_group_no", size="_n_groups")
+    groups = materialize(number_rows(sizes, [group], "_group_no", size="_n_groups"))
     placed = lookup(lookup(rows, slots, option, how="inner"), groups, group, how="inner")
 
     def other_than(number: str, among: str, purpose: str) -> Column:
@@ -104,6 +104,7 @@ def choose_from_pool(
         accepted = (
             proposals.join(numbered, "_slot")
             .where(chance < appeal * ACCEPTANCE_STEPS)
+            .repartition(key)
             .groupBy(key, places, item)
             .agg(F.min("_proposal").alias("_proposal"))
             .withColumn(PICK_NO, F.row_number().over(of_row.orderBy("_proposal")))

@@ -94,7 +94,8 @@ def long_change_history(states: DataFrame, key: Sequence[str], sequence: str) ->
 def transitions(states: DataFrame, key: Sequence[str], sequence: str, column: str) -> DataFrame:
     """The states in which `column` changed, with its `old_value` and since when that had held."""
     timeline = _timeline(key, sequence)
-    openers = states.withColumn("_opens", _differs_from_previous([column], timeline)).where("_opens")
+    opens_run = _differs_from_previous([column], timeline)
+    openers = states.withColumn("_opens", opens_run).where("_opens")
     return openers.select(
         *states.columns,
         F.lag(column).over(timeline).alias("old_value"),

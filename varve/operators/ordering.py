@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varve.session import materialize
@@ -103,7 +103,7 @@ def _runs(sliced: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFram
     runs = sliced.groupBy(*by, SLICE).agg(
         F.min(SEQUENCE).alias("_first"), F.count("*").alias("_size"), *aggregates
     )
-    group = Window.partitionBy(*by)
+    group = Window.partitionBy(*by)  # A group has at most one run per slice.
     return runs.withColumns(
         {
             "_ahead": F.sum("_size").over(group.orderBy(SLICE)) - F.col("_size"),
@@ -132,7 +132,7 @@ def _number_from(ahead: str) -> Column:
 def _with_sums_before(sliced: DataFrame, sequence: str, **amounts: str) -> DataFrame:
     """Add, under each keyword, the sum of the column it names over all earlier rows."""
 
-    def before(amount: str, window) -> Column:
+    def before(amount: str, window: WindowSpec) -> Column:
         return F.sum(amount).over(window) - F.col(amount)
 
     totals = sliced.groupBy(SLICE).agg(*(F.sum(amounts[name]).alias(name) for name in amounts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import days_from
@@ -35,7 +35,12 @@ def settled_during(payments: DataFrame, first: date, last: date) -> DataFrame:
     An invoice's fate depends on no other row, so running the days one after the other comes to
     finding the first day on which it settles. That takes one scan, instead of one for each day.
     """
-    paid_at = F.coalesce(*(F.when(settles_on(day), run_time(day)) for day in days_from(first, last)))
+
+    def first_success(found: Column, run: Column) -> Column:
+        return F.coalesce(found, F.when(settles_on(F.to_date(run)), run))
+
+    runs = F.array(*map(run_time, days_from(first, last)))
+    paid_at = F.aggregate(runs, F.lit(None).cast("timestamp_ntz"), first_success)
     timed = payments.where(is_pending_invoice()).withColumn("settled_at", paid_at)
     settled = mark_paid(timed.dropna(subset="settled_at"), F.col("settled_at"))
     return settled.select(*PAYMENTS.columns, F.to_date("paid_at").alias(DROP_DATE))
@@ -87,14 +92,15 @@ def waitlist_outcomes(first_night: Night, last: date) -> DataFrame:
 
 
 def invoice_settlement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What three weeks of settlement make of each pending invoice, and on how many days it tried."""
+    """What three weeks of settlement make of each pending invoice, and in how many tries."""
     night = Night.trial(spark, data_dir, PAYMENTS)
     first, last = night.run_date, night.run_date + timedelta(SETTLEMENT_DAYS - 1)
     settle_invoices(night.lake, first, last)
 
     settled = night.lake.journal(SETTLEMENT).read().withColumnRenamed(DROP_DATE, "settled_on")
     invoices = union_all([settled, night.current(PAYMENTS).where(is_pending_invoice())])
-    first_try = F.greatest(F.date_add(F.to_date("created_at"), INVOICE_GRACE_DAYS + 1), F.lit(first))
+    overdue_from = F.date_add(F.to_date("created_at"), INVOICE_GRACE_DAYS + 1)
+    first_try = F.greatest(overdue_from, F.lit(first))
     n_days = F.datediff(F.coalesce("settled_on", F.lit(last)), first_try) + 1
     n_tries = F.when(F.isnotnull("created_at") & (n_days > 0), n_days).otherwise(0)
     return invoices.select("payment_id", "status", "settled_on", n_tries.alias("n_tries"))

@@ -25,7 +25,8 @@ def bootstrap(lake: Lakehouse, archive: FeedArchive, seed_date: date = SEED_DATE
         dropped = archive.rows(feed).where(F.col(DROP_DATE) == seed_date)
         stored = lake.base(feed).overwrite(current_rows(dropped, feed).select(*feed.columns))
         lake.landing.export(feed, stored, seed_date, even_if_empty=True)
-        exported = lake.spark.read.schema(stored.schema).parquet(lake.landing.folder(feed, seed_date))
+        folder = lake.landing.folder(feed, seed_date)
+        exported = lake.spark.read.schema(stored.schema).parquet(folder)
         counts = side_by_side(row_count(dropped, "seed_rows"), row_count(exported, "exported_rows"))
         return counts.select(
             F.lit(feed.name).alias("table_name"),

@@ -71,7 +71,12 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = Window.partitionBy("table_name").orderBy("run_no")
     new_rows = F.col("landed_rows") - F.lag("landed_rows", default=0).over(earlier)
     return runs.select(
-        "table_name", "run_no", new_rows.alias("new_rows"), "silver_rows", "gold_rows", "closed_days"
+        "table_name",
+        "run_no",
+        new_rows.alias("new_rows"),
+        "silver_rows",
+        "gold_rows",
+        "closed_days",
     )
 
 

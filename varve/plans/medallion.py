@@ -80,7 +80,8 @@ def refresh(
     """
 
     def refresh_entity(entity: Entity) -> None:
-        Medallion(lake, entity).refresh(lake.landing.stream(entity.feed, max_bytes_per_batch), clock)
+        landed = lake.landing.stream(entity.feed, max_bytes_per_batch)
+        Medallion(lake, entity).refresh(landed, clock)
 
     concurrently(lake.spark, refresh_entity, entities)
 
@@ -98,7 +99,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feed and drop: the rows that landed, were admitted, and were warned of a null key."""
+    """For each feed and drop: the rows that landed, were admitted, and of those had no key."""
     lake = _landed(spark, data_dir, DELIVERED_FEEDS)
     ingest(lake, DELIVERED_FEEDS, DEFAULT_CLOCK)
 

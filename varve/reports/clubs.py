@@ -28,7 +28,9 @@ def monthly_revenue(payments: DataFrame, affiliations: DataFrame) -> DataFrame:
         .groupBy("member_id", F.to_date("paid_at").alias("paid_on"))
         .agg(F.count("*").alias("n_payments"), F.sum("amount_nok").alias("revenue_nok"))
     )
-    periods = affiliations.select("affiliation_id", "member_id", "club_id", "start_date", "end_date")
+    periods = affiliations.select(
+        "affiliation_id", "member_id", "club_id", "start_date", "end_date"
+    )
     so_far = Window.partitionBy("club_id").orderBy("month_start")
     return (
         covering_period(takings, periods, "member_id", day="paid_on", tie_break="affiliation_id")

@@ -86,11 +86,11 @@ def club_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clubs of each sport and year, ranked by the medals of completed competitions."""
     archive = FeedArchive(spark, data_dir)
     sports = archive.current(SPORT_TYPES)
-    completed = archive.current(COMPETITIONS).where(has_status("completed") & F.isnotnull("end_date"))
+    completed = archive.current(COMPETITIONS).where(has_status("completed"))
     results = results_of_starters(
         archive.current(RESULTS),
         archive.current(PARTICIPATION),
-        found_in(completed, sports, "sport_type_id"),
+        found_in(completed.dropna(subset="end_date"), sports, "sport_type_id"),
         sports,
     )
     return medal_table(results)

@@ -8,31 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import age_on
-from varve.functions.federation import has_status, participation_weight
+from varve.functions.federation import participation_weight
 from varve.functions.text import email_key, phone_key, slug
-from varve.jobs.places import PLACE, located, profile_municipalities
+from varve.jobs.members import active_members
+from varve.jobs.places import PLACE, profile_municipalities
 from varve.model.calendar import RUN_DATE
 from varve.model.feeds import ADDRESSES, AFFILIATIONS, MEMBERS, MEMBERSHIPS
 from varve.operators.components import connected_components
-from varve.operators.joins import found_in, lookup
+from varve.operators.joins import lookup
 from varve.operators.shape import union_all
 from varve.session import materialize
 from varve.sources.archive import FeedArchive
 
 
-def active_members(archive: FeedArchive) -> DataFrame:
-    """The members who hold an active membership, with their birth date and place."""
-    active = archive.current(MEMBERSHIPS).where(has_status("active"))
-    members = found_in(archive.current(MEMBERS), active, "member_id")
-    return located(members, archive.current(ADDRESSES)).select("member_id", "birth_date", *PLACE)
-
-
 def eligible_member_pool(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Members who may register, once for each open affiliation, with place, age and weight."""
     archive = FeedArchive(spark, data_dir)
-    members = active_members(archive)
+    members = active_members(*map(archive.current, (MEMBERS, MEMBERSHIPS, ADDRESSES)))
     ongoing = archive.current(AFFILIATIONS).where(F.isnull("end_date"))
     # Spark cannot split the optional side of an outer join, which is the one that may be skewed.
     pool = union_all(
@@ -64,7 +58,9 @@ def member_name_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
         FeedArchive(spark, data_dir)
         .current(MEMBERS)
         .select(
-            "member_id", slug("first_name").alias("first_slug"), slug("last_name").alias("last_slug")
+            "member_id",
+            slug("first_name").alias("first_slug"),
+            slug("last_name").alias("last_slug"),
         )
         .withColumn("mailbox", F.concat_ws(".", "first_slug", "last_slug"))
     )

@@ -15,7 +15,13 @@ from varve.operators.periods import by_start_day
 from varve.operators.shape import labelled, union_all
 from varve.sources.archive import FeedArchive, with_key
 
-BUSIEST_FEEDS = (feeds.MEMBERS, feeds.MEMBERSHIPS, feeds.PAYMENTS, feeds.PARTICIPATION, feeds.RESULTS)
+BUSIEST_FEEDS = (
+    feeds.MEMBERS,
+    feeds.MEMBERSHIPS,
+    feeds.PAYMENTS,
+    feeds.PARTICIPATION,
+    feeds.RESULTS,
+)
 ADMITTED_ONCE = (feeds.ADDRESSES, feeds.CLUBS, feeds.COMPETITIONS, feeds.RESULTS)
 
 
@@ -130,7 +136,9 @@ def audit_timelines(affiliations: DataFrame) -> DataFrame:
         .when(gap_days > 0, "gap")
     )
     firsts_of_day = by_start_day(
-        affiliations.where(~inverted), ["member_id"], F.min("affiliation_id").alias("affiliation_id")
+        affiliations.where(~inverted),
+        ["member_id"],
+        F.min("affiliation_id").alias("affiliation_id"),
     )
     clear = firsts_of_day.select("affiliation_id", finding.alias("finding"), gap_days)
     return affiliations.join(clear, "affiliation_id", "left").select(

@@ -4,27 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import age_on
 from varve.functions.draws import DEFAULT_SEED, draw
-from varve.functions.federation import (
-    ASSUMED_AGE,
-    PARTICIPATION_WEIGHT_UNDER_AGE,
-    has_status,
-    is_starter,
-    participation_weight,
-    popularity,
-)
-from varve.functions.values import band, mapped
-from varve.jobs.places import located
+from varve.functions.federation import has_status, is_starter, participation_weight, popularity
+from varve.functions.values import band
 from varve.model.calendar import RUN_DATE
-from varve.model.feeds import ADDRESSES, CLUBS, COMPETITIONS, MEMBERS, PARTICIPATION, SPORT_TYPES
+from varve.model.feeds import CLUBS, MEMBERS, PARTICIPATION, SPORT_TYPES
 from varve.operators import sampling
-from varve.operators.choosing import choose_from_catalogue, choose_from_pool
+from varve.operators.choosing import choose_from_catalogue
 from varve.operators.sampling import PICK_NO
-from varve.reports.members import active_members
 from varve.sources.archive import FeedArchive
 
 # The ages at which members change their last name, and the rate up to each age.
@@ -40,14 +31,6 @@ FINISHER_PERCENT = 85
 N_SPORTS_UNDER_DRAW = {0.25: 1, 0.65: 2, 0.90: 3}
 MAX_SPORTS = 4
 
-# A competition's full field by level, the share of it that has entered by the days still to go,
-# and how much more readily members enter in their own municipality or county.
-FIELD_BY_LEVEL = {"Local": 45, "Regional": 80, "National": 140}
-PERCENT_ENTERED_UNDER_DAYS = {8: 85, 31: 55}
-EARLIEST_PERCENT_ENTERED = 25
-SAME_MUNICIPALITY_FACTOR = 1.35
-SAME_COUNTY_FACTOR = 1.12
-
 
 def sample_stratified(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, seed: int = DEFAULT_SEED
@@ -109,51 +92,3 @@ def club_sport_assignment(
     )
     n_sports = band(draw(seed, "club_id"), N_SPORTS_UNDER_DRAW, MAX_SPORTS)
     return picks.where(F.col(PICK_NO) <= n_sports)
-
-
-def registration_candidates(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """A field of different active members for every competition, in the order they were drawn.
-
-    The field's size follows from the competition's level and from how soon it starts. A member's
-    chance follows their age at the start, and is higher in their own municipality or county.
-    """
-    archive = FeedArchive(spark, data_dir)
-    competitions = located(archive.current(COMPETITIONS), archive.current(ADDRESSES)).select(
-        "competition_id",
-        F.coalesce("start_date", F.lit(run_date)).alias("starts_on"),
-        "level",
-        F.col("municipality_name").alias("venue_municipality"),
-        F.col("county_name").alias("venue_county"),
-    )
-    return choose_from_pool(
-        competitions.withColumn("field_size", _field_size(run_date)),
-        active_members(archive),
-        key="competition_id",
-        item="member_id",
-        places="field_size",
-        appeal=_appeal(),
-        seed=seed,
-    )
-
-
-def _field_size(run_date: date) -> Column:
-    full_field = mapped(F.col("level"), FIELD_BY_LEVEL, min(FIELD_BY_LEVEL.values()))
-    days_to_go = F.datediff("starts_on", F.lit(run_date))
-    entered = band(days_to_go, PERCENT_ENTERED_UNDER_DAYS, EARLIEST_PERCENT_ENTERED)
-    return F.floor(full_field * entered / 100)
-
-
-def _appeal() -> Column:
-    """How readily a member enters a competition, as a share of the most that anyone does."""
-    age = F.coalesce(age_on(F.col("starts_on")), F.lit(ASSUMED_AGE))
-    same_county = F.col("county_name") == F.col("venue_county")
-    same_municipality = same_county & (F.col("municipality_name") == F.col("venue_municipality"))
-    nearness = (
-        F.when(same_municipality, SAME_MUNICIPALITY_FACTOR)
-        .when(same_county, SAME_COUNTY_FACTOR)
-        .otherwise(1.0)
-    )
-    greatest = max(PARTICIPATION_WEIGHT_UNDER_AGE.values()) * SAME_MUNICIPALITY_FACTOR
-    return participation_weight(age) * nearness / greatest

@@ -67,7 +67,10 @@ class FeedArchive:
         reader = self.spark.readStream.schema(ddl(feed.carrier.landed_columns))
         # A stream cannot name a single file, but a pattern matches a file or a folder alike.
         pattern = self.path(f"{{{feed.carrier.name}}}")
-        source = {SOURCE_FILE: F.col("_metadata.file_path"), SOURCE_FOLDER: F.lit(feed.carrier.name)}
+        source = {
+            SOURCE_FILE: F.col("_metadata.file_path"),
+            SOURCE_FOLDER: F.lit(feed.carrier.name),
+        }
         return feed.unpack(self._visible(reader.parquet(pattern).withColumns(source)))
 
     def current(self, feed: Feed, *columns: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """The landing zone: Parquet files under `<root>/<table>/<yyyy-mm-dd>/[<owner>/]`.
 
-The folder names carry a row's drop date and owner, so the files need not.
+The folder names carry a row's drop date and owner, so the files need not. Files are written out
+of sight and renamed into place when complete. An export that is rerun deletes nothing: the files
+that it replaces are kept under `<root>/_replaced/`, where no reader looks.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from varve.files import Files
 from varve.functions.ingest import folder_date
@@ -60,21 +63,17 @@ class LandingZone:
     ) -> None:
         """Replace the content of one day's, or one owner's, folder. No rows write nothing."""
         if even_if_empty or not rows.isEmpty():
-            self._overwrite(rows, self.folder(feed, day, owner))
+            staged = self._files.temporary_folder(self.root, "_staged-")
+            rows.write.mode("append").parquet(staged)
+            self._swap_in(staged, self.folder(feed, day, owner))
 
     def export_drops(self, feed: Feed, rows: DataFrame, owner: Column | None = None) -> None:
         """Like `export`, for every drop date and owner that the rows have, in one pass over them.
 
         Folders for which there are no rows are left alone.
         """
-        reader = self.spark.read.schema(rows.drop(DROP_DATE, DROP_OWNER).schema)
-        reruns = {}
         for staged, folder in self._stage(feed, rows, owner):
-            if self._holds_files(folder):
-                reruns[folder] = reader.parquet(staged)
-            else:
-                self._move_in(staged, folder)
-        concurrently(self.spark, lambda folder: self._overwrite(reruns[folder], folder), reruns)
+            self._swap_in(staged, folder)
 
     def deliver(self, feed: Feed, rows: DataFrame) -> None:
         """Add rows to the folders of their drop dates and owners, beside what is already there."""
@@ -99,21 +98,21 @@ class LandingZone:
         """
         table = f"{self.root}/{feed.name}"
         days = [f"{table}/{name}" for name in self._files.names(table)]
-        schemas = concurrently(self.spark, lambda day: self._reader().parquet(day).schema, days)
+        schemas = concurrently(self.spark, lambda day: self._tree().parquet(day).schema, days)
         layouts = {schema.simpleString(): schema for schema in schemas}
         parts = []
         for layout in layouts.values():
             alike = [day for day, schema in zip(days, schemas) if schema == layout]
-            rows = self._reader().schema(layout).parquet(*alike).select("*", "_metadata")
+            rows = self._tree().schema(layout).parquet(*alike).select("*", "_metadata")
             columns = {**feed.landed_columns, "_metadata": dict(rows.dtypes)["_metadata"]}
             parts.append(conform(rows, columns, (*feed.key, *feed.required), feed.aliases))
         united = self._located(union_all(parts)) if parts else self.read(feed)
         return united.select(*feed.landed_columns)
 
-    def _reader(self):
+    def _tree(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
-    def _load(self, reader, feed: Feed) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         carrier = feed.carrier
         table = f"{self.root}/{carrier.name}"
         self._files.make_folder(table)
@@ -154,18 +153,22 @@ class LandingZone:
         ]
 
     def _move_in(self, staged: str, folder: str) -> None:
-        if not self._files.exists(folder):
+        """Add staged files to a folder. Their names are unique to the job that wrote them."""
+        if self._files.exists(folder):
+            for name in self._files.names(staged):
+                self._files.move(f"{staged}/{name}", f"{folder}/{name}")
+        else:
             self._files.move(staged, folder)
-        for name in self._files.names(staged):
-            self._files.move(f"{staged}/{name}", f"{folder}/{name}")
 
-    def _holds_files(self, folder: str) -> bool:
-        return any(name.endswith(".parquet") for name in self._files.names(folder))
+    def _swap_in(self, staged: str, folder: str) -> None:
+        """Put a staged folder in the place of another, which is kept under `_replaced`."""
+        if owners := self._subfolders(folder):
+            raise FileExistsError(f"{folder} is shared with {', '.join(owners)}; name an owner")
+        if self._files.exists(folder):
+            moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
+            drop = folder.removeprefix(f"{self.root}/")
+            self._files.move(folder, f"{self.root}/_replaced/{drop}/{moment}")
+        self._files.move(staged, folder)
 
     def _subfolders(self, folder: str) -> list[str]:
         return [name for name in self._files.names(folder) if not name.endswith(".parquet")]
-
-    def _overwrite(self, rows: DataFrame, folder: str) -> None:
-        if owners := self._subfolders(folder):
-            raise FileExistsError(f"{folder} is shared with {', '.join(owners)}; name an owner")
-        rows.write.mode("overwrite").parquet(folder)

@@ -11,6 +11,7 @@ from varve.operators.expectations import Rule, enforce
 from varve.operators.joins import lookup
 from varve.operators.ordering import number_rows, running_total
 from varve.operators.shape import conform, union_all
+from varve.session import materialize
 from varve.sources.tables import AppendOnlyTable
 
 COLUMNS = {
@@ -73,7 +74,7 @@ class Ledger:
         """
         numbered = number_rows(requests, [order], "_number", by=ALLOCATION)
         sizes = numbered.groupBy(*ALLOCATION).agg(F.count("*").alias("n_rows"))
-        lacking = sizes.join(self._entries(table_name), list(ALLOCATION), "left_anti")
+        lacking = materialize(sizes.join(self._entries(table_name), list(ALLOCATION), "left_anti"))
         if not lacking.isEmpty():
             floor = self._highest_id(table_name, ids_in_use).first().start_id
             end_id = F.col("_total") + floor

@@ -10,6 +10,7 @@ does nothing but return the rows of the first. Each table expects one writer at
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from varve.files import Files
 from varve.operators.shape import union_all
+from varve.sources.buckets import configured_buckets, read_bucketed, write_bucketed
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
@@ -39,23 +41,27 @@ class Commit:
     number: int
     kind: str
     tag: str
+    n_buckets: int = 0
 
     @classmethod
     def from_folder_name(cls, name: str) -> Commit:
-        number, kind, *tag = name.split("-")
-        return cls(int(number), kind, "-".join(tag))
+        number, layout, *tag = name.split("-")
+        kind, _, n_buckets = layout.partition("_")
+        return cls(int(number), kind, "-".join(tag), int(n_buckets or 0))
 
     @property
     def folder_name(self) -> str:
-        return "-".join(filter(None, (f"{self.number:08d}", self.kind, self.tag)))
+        layout = f"{self.kind}_{self.n_buckets}" if self.n_buckets else self.kind
+        return "-".join(filter(None, (f"{self.number:08d}", layout, self.tag)))
 
 
-class StoredTable:
+class StoredTable(ABC):
     """What the two kinds of table have in common."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = folder
+        self.key = list(key)
         self._files = Files(spark, folder)
         self._schemas: dict[Commit, StructType] = {}
 
@@ -66,8 +72,9 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self.commits())
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        raise NotImplementedError
+        """The table as it is now."""
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table's rows or, before its first write, no rows with the columns of `like`."""
@@ -78,9 +85,13 @@ class StoredTable:
         if not commits:
             raise FileNotFoundError(f"no table at {self.folder}")
         paths = [f"{self.folder}/{commit.folder_name}" for commit in commits]
-        if commits[-1] not in self._schemas:
-            self._schemas[commits[-1]] = self.spark.read.parquet(paths[-1]).schema
-        return self.spark.read.schema(self._schemas[commits[-1]]).parquet(*paths)
+        last = commits[-1]
+        if last not in self._schemas:
+            self._schemas[last] = self.spark.read.parquet(paths[-1]).schema
+        if len(commits) == 1 and last.n_buckets:
+            folder = self._files.absolute(paths[0])
+            return read_bucketed(self.spark, folder, self._schemas[last], self.key, last.n_buckets)
+        return self.spark.read.schema(self._schemas[last]).parquet(*paths)
 
     def written_as(self, tag: str) -> DataFrame | None:
         """The rows of the write with this tag, if there was one."""
@@ -92,15 +103,25 @@ class StoredTable:
     ) -> DataFrame:
         if (written := self.written_as(tag)) is not None:
             return written
-        commit = Commit(max((old.number for old in self.commits()), default=0) + 1, kind, tag)
+        number = max((old.number for old in self.commits()), default=0) + 1
         staged = self._files.temporary_folder(self.folder, "_staged-")
-        rows.write.mode("append").parquet(staged)
+        commit = Commit(number, kind, tag, self._write(rows, staged, kind))
         if check:
             check(self.spark.read.schema(rows.schema).parquet(staged))
         self._files.move(staged, f"{self.folder}/{commit.folder_name}")
         self._schemas[commit] = rows.schema
         return self.read_commits(commit)
 
+    def _write(self, rows: DataFrame, folder: str, kind: str) -> int:
+        """Write rows to an empty folder, and return the number of buckets they are in, or 0."""
+        if kind == SNAPSHOT and (n_buckets := configured_buckets(self.spark)):
+            write_bucketed(rows, self._files.absolute(folder), self.key, n_buckets)
+            if self._files.names(folder):
+                return n_buckets
+            rows = rows.limit(0)  # Empty buckets have no file, but the schema needs one.
+        rows.write.mode("append").parquet(folder)
+        return 0
+
 
 class AppendOnlyTable(StoredTable):
     """A table whose rows are never changed or removed."""
@@ -113,7 +134,7 @@ class AppendOnlyTable(StoredTable):
         return self.read_commits(*self.commits())
 
     def stream(self) -> DataFrame:
-        """The table as a file stream for jobs downstream. It sees each write once it is complete."""
+        """The table as a file stream for jobs downstream, which sees each completed write once."""
         reader = self.spark.readStream.schema(self.read().schema)
         return reader.option("recursiveFileLookup", True).parquet(self.folder)
 
@@ -122,13 +143,10 @@ class KeyedTable(StoredTable):
     """A table whose rows are replaced by key.
 
     A merge writes only its own rows, as a change set, however large the table is. Reading lays
-    the change sets over the last snapshot.
+    the change sets over the last snapshot. If the session asks for buckets, snapshots are bucketed
+    by the key, and only the changes are shuffled to meet them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]) -> None:
-        super().__init__(spark, folder)
-        self.key = list(key)
-
     def overwrite(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Replace the whole table, schema included, and return the rows as stored."""
         return self._commit(rows, SNAPSHOT, tag)

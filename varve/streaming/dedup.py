@@ -95,7 +95,8 @@ class BoundedDedup:
     def apply(self, batch: DataFrame, tag: str) -> None:
         is_late = landing_delay() > self.max_delay_days
         late = self.late.append(batch.where(is_late), tag)
-        kept = self.kept.append(first_arrivals(batch.where(~is_late), self.remembered, self.key), tag)
+        fresh = first_arrivals(batch.where(~is_late), self.remembered, self.key)
+        kept = self.kept.append(fresh, tag)
 
         today = kept.union(late).select(F.to_date(F.max(LANDED_AT))).scalar()
         still_open = F.coalesce(F.datediff(today, DROP_DATE) <= self.max_delay_days, F.lit(True))

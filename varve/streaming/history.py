@@ -34,8 +34,8 @@ class ChangeHistory:
         self._checkpoint = lake.checkpoint("history", feed.name)
 
     def consume(self, stream: DataFrame) -> None:
-        narrow = with_key(stream, self.feed).select(*self.feed.key, DROP_DATE, DROP_ROW, *self.values)
-        drain(narrow, self._checkpoint, self.apply)
+        narrow = stream.select(*self.feed.key, DROP_DATE, DROP_ROW, *self.values)
+        drain(with_key(narrow, self.feed), self._checkpoint, self.apply)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         key = self.feed.key

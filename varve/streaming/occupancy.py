@@ -62,7 +62,9 @@ class Occupancy:
     def _newer_states(self, batch: DataFrame) -> DataFrame:
         """The entries that the batch brings forward, each with the state that it `retracted`."""
         arrivals = current_rows(batch, PARTICIPATION).select(
-            *PARTICIPATION.key, F.struct(*STATE).alias("state"), F.struct(*DROP_ORDER).alias("as_of")
+            *PARTICIPATION.key,
+            F.struct(*STATE).alias("state"),
+            F.struct(*DROP_ORDER).alias("as_of"),
         )
         stored = self.entries.read_keys_of(arrivals).selectExpr(
             *PARTICIPATION.key, "state AS retracted", "as_of AS stored_as_of"

@@ -32,7 +32,9 @@ def prepare(rows: DataFrame, entity: Entity, *keep: str) -> DataFrame:
 
     Described columns that the rows lack are skipped. Of the others, only `keep` stay.
     """
-    names = {name: entity.silver_names[name] for name in rows.columns if name in entity.silver_names}
+    names = {
+        name: entity.silver_names[name] for name in rows.columns if name in entity.silver_names
+    }
     values = clean_text(rows.select(*names, *keep))
     return with_hashed_keys(values, entity).withColumnsRenamed(names)
 
