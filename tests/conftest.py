@@ -14,13 +14,15 @@ from varve.session import CHECKPOINT_SETTING, build_session
 from varve.sources.buckets import BUCKETS_SETTING
 from varve.sources.lakehouse import Lakehouse
 
+# Tests run thousands of tiny plans, for which the JVM's optimising compiler never pays.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
-            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             BUCKETS_SETTING: "0",
@@ -28,10 +30,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny plans, for which optimising compilation never pays.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
         },
     )
+    if not session.conf.get(CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from tests.support import rows_of, shuffled_rows
 from varve.sources import tables
 from varve.sources.buckets import BUCKETS_SETTING
-from varve.sources.tables import InvalidKeysError, KeyedTable
+from varve.sources.tables import ConcurrentWriteError, InvalidKeysError, KeyedTable
 from varve.streaming.batches import drain
 
 
@@ -47,6 +47,14 @@ def test_a_failed_write_shows_nothing_and_can_be_tried_again(table, pairs):
     assert rows_of(table.read()) == [("b", 2), ("x", 1), ("y", 0)]
 
 
+def test_a_write_that_another_one_overtook_is_refused(spark, table, pairs, monkeypatch):
+    rival = KeyedTable(spark, table.folder, ["key"])
+    monkeypatch.setattr(table, "_refuse_invalid_keys", lambda _: rival.upsert(pairs(("won", 1))))
+    with pytest.raises(ConcurrentWriteError):
+        table.upsert(pairs(("lost", 1)))
+    assert rows_of(table.read()) == [("b", 2), ("won", 1)]
+
+
 def test_a_repeated_tag_returns_the_first_write(table, pairs):
     table.upsert(pairs(("first", 1)), "2025-03-03")
     assert rows_of(table.upsert(pairs(("second", 1)), "2025-03-03")) == [("first", 1)]

@@ -120,6 +120,13 @@ def test_an_export_may_be_replaced_while_its_batch_is_unfinished(spark, lake):
     assert rows_of(Medallion(lake, MEMBER).gold.read(), "member_id") == [(2,)]
 
 
+def test_facts_find_the_silver_version_of_their_day(spark, land):
+    silver = land(MEMBER, member(1, "A", 2), member(1, "B", 4)).silver
+    facts = spark.createDataFrame([(1, january(n)) for n in (1, 3, 4)], "payer bigint, day date")
+    found = silver.look_up(facts, "payer", "day", "MEM_LastName_Name")
+    assert rows_of(found) == [(1, january(1), None), (1, january(3), "A"), (1, january(4), "B")]
+
+
 def test_the_layers_can_be_queried_in_sql(spark, land, lake):
     land(MEMBER, member(1, "A", 1), member(1, "B", 2))
     assert register_views(lake) == ["bronze_members", "gold_members", "ledger", "silver_members"]

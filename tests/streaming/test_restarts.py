@@ -59,9 +59,7 @@ def test_late_rows_split_and_merge_stored_versions(spark, lake):
         rows = [(1, date(2025, 1, day), row, address) for day, row, address in states]
         schema = "member_id bigint, drop_date date, drop_row bigint, address_id bigint"
         job.apply(spark.createDataFrame(rows, schema), tag)
-        return [
-            (start.day, home) for start, home in rows_of(job.versions.read(), "valid_from", "address_id")
-        ]
+        return rows_of(job.versions.read().select(F.day("valid_from"), "address_id"))
 
     assert versions_after("first", (1, 1, 10), (5, 1, 10)) == [(1, 10)]
     assert versions_after("late", (3, 1, 20)) == [(1, 10), (3, 20), (5, 10)]

@@ -11,7 +11,8 @@ from varve.session import CHECKPOINT_SETTING, concurrently, materialize, scratch
 def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     rows = materialize(spark.range(20).select(F.expr("uuid()").alias("token")))
     assert sorted(rows.collect()) == sorted(rows.repartition(3).collect())
-    assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in rows.inputFiles())
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    assert all(shared.removeprefix("file:") in path for path in rows.inputFiles())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -11,7 +11,7 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -44,9 +44,9 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def temporary_folder(self, parent: str, prefix: str) -> str:
+    def temporary_folder(self, parent: str) -> str:
         """Create a uniquely named folder that is removed again when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}{uuid4().hex}"
+        folder = f"{parent.rstrip('/')}/varve-{uuid4().hex}"
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder

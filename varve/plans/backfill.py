@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -19,8 +20,10 @@ from varve.functions.federation import (
 from varve.jobs import entries
 from varve.jobs.night import CHANGE_KIND, Night, run_time
 from varve.jobs.payments import mark_paid, settles_on
-from varve.model.feeds import COMPETITIONS, DROP_DATE, PARTICIPATION, PAYMENTS, WAITLIST
+from varve.model.feeds import COMPETITIONS, DROP_DATE, PARTICIPATION, PAYMENTS, WAITLIST, Feed
+from varve.operators.joins import found_in
 from varve.operators.shape import union_all
+from varve.session import concurrently, materialize
 from varve.sources.lakehouse import Lakehouse
 
 SETTLEMENT = "settlement"
@@ -69,21 +72,32 @@ def settle_invoices(lake: Lakehouse, first: date, last: date, owner: str | None
 
 
 def fill_waitlists(first_night: Night, last: date) -> None:
-    """Run cancellations and promotions day by day, each day on the tables the one before left."""
+    """Run cancellations and promotions day by day, each day on the tables the one before left.
+
+    Only competitions within reach of these days can change, so their rows are picked out once.
+    """
     lake = first_night.lake
+    competitions = materialize(_within_reach(first_night, last))
+
+    def part_in_reach(feed: Feed) -> Callable[[], DataFrame]:
+        part = found_in(lake.base(feed).read(), competitions, "competition_id")
+        return lake.base(feed).keep_current(materialize(part))
+
+    entered, waiting = concurrently(lake.spark, part_in_reach, (PARTICIPATION, WAITLIST))
     for day in days_from(first_night.run_date, last):
         if day.isoformat() not in lake.finished(entries.JOB):
-            entries.update_entries(replace(first_night, run_date=day), entries.cancel_by_chance)
+            night = replace(first_night, run_date=day)
+            entries.cancel_and_promote(
+                night, competitions, entered(), waiting(), entries.cancel_by_chance
+            )
             lake.mark_finished(entries.JOB, day.isoformat())
 
 
 def waitlist_outcomes(first_night: Night, last: date) -> DataFrame:
     """For each competition that the days reach: its journalled changes, and its entries now."""
     changes = first_night.lake.journal(entries.JOB).read()
-    in_reach = F.col("start_date").between(first_night.run_date, last + timedelta(UPCOMING_DAYS))
-    reached = first_night.current(COMPETITIONS).where(has_status("scheduled") & in_reach)
     return entries.with_counts(
-        reached.select("competition_id"),
+        _within_reach(first_night, last).select("competition_id"),
         n_cancelled=changes.where(F.col(CHANGE_KIND) == "cancelled"),
         n_promoted=changes.where(F.col(CHANGE_KIND) == "promoted"),
         n_active=first_night.current(PARTICIPATION).where(takes_a_place()),
@@ -109,7 +123,12 @@ def invoice_settlement_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 def waitlist_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a week of cancellations and promotions does to each competition that it reaches."""
     night = Night.trial(spark, data_dir, PARTICIPATION, WAITLIST)
-    night.load_current(COMPETITIONS)
     last = night.run_date + timedelta(WAITLIST_DAYS - 1)
     fill_waitlists(night, last)
     return waitlist_outcomes(night, last)
+
+
+def _within_reach(first_night: Night, last: date) -> DataFrame:
+    """The competitions that are upcoming on at least one of the days."""
+    in_reach = F.col("start_date").between(first_night.run_date, last + timedelta(UPCOMING_DAYS))
+    return first_night.current(COMPETITIONS).where(has_status("scheduled") & in_reach)

@@ -50,7 +50,7 @@ def scratch_folder(spark: SparkSession) -> str:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Files(spark, shared).temporary_folder(shared, "varve-")
+    return Files(spark, shared).temporary_folder(shared)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

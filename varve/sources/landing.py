@@ -63,7 +63,7 @@ class LandingZone:
     ) -> None:
         """Replace the content of one day's, or one owner's, folder. No rows write nothing."""
         if even_if_empty or not rows.isEmpty():
-            staged = self._files.temporary_folder(self.root, "_staged-")
+            staged = self._files.temporary_folder(f"{self.root}/_staging")
             rows.write.mode("append").parquet(staged)
             self._swap_in(staged, self.folder(feed, day, owner))
 
@@ -142,7 +142,7 @@ class LandingZone:
 
         Rebalancing gives a small drop one file and spreads a large one over many tasks.
         """
-        staging = self._files.temporary_folder(self.root, "_staged-")
+        staging = self._files.temporary_folder(f"{self.root}/_staging")
         drop = F.concat_ws("+", F.col(DROP_DATE).cast("string"), F.lit(owner))
         labelled = rows.withColumn("drop", drop).drop(DROP_DATE, DROP_OWNER)
         labelled.hint("rebalance", "drop").write.mode("append").partitionBy("drop").parquet(staging)

@@ -34,6 +34,10 @@ class InvalidKeysError(ValueError):
     """Rows to be upserted have a key twice, or a null in a key."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer finished a write to the table while this one was under way."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One completed write."""
@@ -103,11 +107,14 @@ class StoredTable(ABC):
     ) -> DataFrame:
         if (written := self.written_as(tag)) is not None:
             return written
-        number = max((old.number for old in self.commits()), default=0) + 1
-        staged = self._files.temporary_folder(self.folder, "_staged-")
+        earlier = self.commits()
+        number = earlier[-1].number + 1 if earlier else 1
+        staged = self._files.temporary_folder(f"{self.folder}/_staging")
         commit = Commit(number, kind, tag, self._write(rows, staged, kind))
         if check:
             check(self.spark.read.schema(rows.schema).parquet(staged))
+        if self.commits() != earlier:
+            raise ConcurrentWriteError(f"{self.folder} was written to in the meantime")
         self._files.move(staged, f"{self.folder}/{commit.folder_name}")
         self._schemas[commit] = rows.schema
         return self.read_commits(commit)
@@ -171,19 +178,15 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         live = self.live_commits()
-        if len(live) <= 1:
-            return self.read_commits(*live)
-        snapshot, *change_sets = live
-        changes = union_all(
-            self.read_commits(commit).selectExpr("*", f"{commit.number} AS _commit")
-            for commit in change_sets
-        )
-        last_change = changes.groupBy(*self.key).agg(F.max("_commit").alias("_commit"))
-        if len(change_sets) > 1:
-            changes = changes.join(last_change, [*self.key, "_commit"], "left_semi")
-        stored = self.read_commits(snapshot)
-        untouched = stored.join(last_change, self.key, "left_anti").select(stored.columns)
-        return union_all([untouched, changes.drop("_commit")])
+        return self._with_changes(self.read_commits(*live[:1]), live[1:])
+
+    def keep_current(self, part: DataFrame) -> Callable[[], DataFrame]:
+        """Given some of the table's rows, a function that lays all later merges over them.
+
+        A run of many steps on a small part of a table thus scans the whole table only once.
+        """
+        known = len(self.commits())
+        return lambda: self._with_changes(part, self.commits()[known:])
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `rows`."""
@@ -199,6 +202,21 @@ class KeyedTable(StoredTable):
         if len(self.live_commits()) > 1:
             self.overwrite(self.read())
 
+    def _with_changes(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        change_sets = [
+            self.read_commits(commit).selectExpr("*", f"{commit.number} AS _commit")
+            for commit in commits
+            if commit.kind == CHANGES
+        ]
+        if not change_sets:
+            return rows
+        changes = standing = union_all(change_sets)
+        if len(change_sets) > 1:
+            last_change = changes.groupBy(*self.key).agg(F.max("_commit").alias("_commit"))
+            standing = changes.join(last_change, [*self.key, "_commit"], "left_semi")
+        untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
+        return union_all([untouched, standing.drop("_commit")])
+
     def _merge(
         self, rows: DataFrame, tag: str, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:

@@ -12,7 +12,7 @@ from varve.model.entities import END_AT, START_AT, Entity
 from varve.model.feeds import DROP_DATE
 from varve.operators.dedup import latest_per_key
 from varve.operators.expectations import enforce, set_aside
-from varve.operators.history import VALID_FROM, VALID_TO, full_history
+from varve.operators.history import VALID_FROM, VALID_TO, as_of, full_history
 from varve.operators.shape import clean_text
 from varve.sources.lakehouse import Lakehouse
 from varve.sources.tables import AppendOnlyTable, Commit
@@ -49,8 +49,8 @@ class Silver:
 
     def __init__(self, lake: Lakehouse, entity: Entity) -> None:
         self.entity = entity
-        # The business key rides along, so that two composite keys with one hash stay apart.
-        key = [entity.surrogate_key, *(entity.silver_names[name] for name in entity.feed.key)]
+        # The business key keeps files in the order of ids, and composite keys with one hash apart.
+        key = [*(entity.silver_names[name] for name in entity.feed.key), entity.surrogate_key]
         self.table = lake.table("silver", entity.name, key)
         self.quarantine = lake.log("quarantine", entity.name)
         self._checkpoint = lake.checkpoint("silver", entity.name)
@@ -67,14 +67,21 @@ class Silver:
         newest_first = reversed(bronze.commits())
         unseen = list(takewhile(lambda commit: _tag_for(commit) not in merged, newest_first))
         if unseen:
-            self.apply(bronze.read_commits(*reversed(unseen)), _tag_for(unseen[0]))
+            batch = bronze.read_commits(*reversed(unseen))
+            self.apply(batch, _tag_for(unseen[0]), few_repeats=True)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        """Merge one batch. A row without its business key that gets this far aborts it."""
+    def apply(self, batch: DataFrame, tag: str, few_repeats: bool = False) -> None:
+        """Merge one batch. A row without its business key that gets this far aborts it.
+
+        Repeats of a key within a drop are normally cut down in a shuffle of their own. If there
+        are known to be `few_repeats`, as after bronze, one shuffle by key does everything.
+        """
         checked = enforce(self._without_keyless(batch, tag), self.entity.feed.key_rules)
         arrivals = prepare(checked, self.entity, DROP_DATE, *POSITION_IN_DROP)
         arrivals = arrivals.withColumnRenamed(DROP_DATE, START_AT)
         candidates = arrivals.unionByName(self.table.read_keys_of(arrivals).drop(END_AT))
+        if few_repeats:
+            candidates = candidates.repartition(*self.table.key)
         states = latest_per_key(candidates, [*self.table.key, START_AT], POSITION_IN_DROP)
         versions = full_history(states, self.table.key, START_AT)
         self.table.replace_groups(
@@ -84,6 +91,16 @@ class Silver:
     def read(self) -> DataFrame:
         return self.table.read().drop(*POSITION_IN_DROP)
 
+    def look_up(self, rows: DataFrame, by: str, at: str, *columns: str) -> DataFrame:
+        """Add silver `columns` of the record whose id is in `by`, as it was on the date in `at`."""
+        versions = self.read().selectExpr(
+            f"{self.entity.silver_names[self.entity.feed.id]} AS {by}",
+            f"{START_AT} AS {VALID_FROM}",
+            f"{END_AT} AS {VALID_TO}",
+            *columns,
+        )
+        return as_of(rows, versions, by, at=at).drop(VALID_FROM, VALID_TO)
+
     def _without_keyless(self, batch: DataFrame, tag: str) -> DataFrame:
         if not self.entity.feed.key_may_be_null:
             return batch
