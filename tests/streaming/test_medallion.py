@@ -1,7 +1,9 @@
 """Bronze, silver and gold across batches, restarts and bad rows. All names are made up."""
 
+import os
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -89,6 +91,14 @@ def test_a_null_key_that_reaches_silver_aborts_the_whole_batch(land):
     assert rows_of(layers.silver.read(), "MEM_Member_Id") == [(1,)]
 
 
+def test_a_late_file_is_read_however_old_it_claims_to_be(spark, land, lake):
+    land(MEMBER, member(1, "A", 9))
+    lake.landing.export(MEMBERS, spark.sql("SELECT 2L AS member_id"), january(1))
+    for file in Path(lake.landing.folder(MEMBERS, january(1))).iterdir():
+        os.utime(file, (0, datetime(2020, 1, 1).timestamp()))
+    assert rows_of(land(MEMBER).gold.read(), "member_id") == [(1,), (2,)]
+
+
 def test_a_refresh_without_new_files_writes_nothing(land, lake):
     land(MEMBER, member(1, "A", 1))
     before = files_under(lake.root)

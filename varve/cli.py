@@ -24,6 +24,7 @@ from varve.model.feeds import (
     PAYMENTS,
     RESULTS,
     WAITLIST,
+    WEATHER_EXPORTS,
     Feed,
 )
 from varve.plans import backfill, medallion
@@ -71,6 +72,7 @@ def _refresh(options: argparse.Namespace) -> None:
     """Carry newly landed files through bronze and silver to gold."""
     lake = _lakehouse(options)
     medallion.refresh(lake, datetime.now(), max_bytes_per_batch=options.max_bytes_per_batch)
+    medallion.ingest(lake, WEATHER_EXPORTS, datetime.now(), options.max_bytes_per_batch)
     if options.counts:
         medallion.layer_counts(lake).show(truncate=False)
 

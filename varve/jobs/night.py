@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from varve.sources.lakehouse import Lakehouse
 
 CHANGE_KIND = "change_kind"
 
+# The feeds whose drop of the run date is taken in by a job: as a whole, or just its new records.
 JOB_APPLIES_WHOLE_DROP = (MEMBERS, RESULTS, WEATHER_READINGS)
 JOB_ADDS_NEW_RECORDS = (ADDRESSES, CLUBS, COMPETITIONS)
 
@@ -78,6 +79,12 @@ class Night:
         """Make a base table hold all of the archive's records, the day's own included."""
         self.lake.base(feed).overwrite(self.archive.current(feed))
 
+    def opening_drops(self, feed: Feed) -> DataFrame:
+        """A feed's delivered rows up to the run date, without a drop that a job is to take in."""
+        has_job = feed in JOB_APPLIES_WHOLE_DROP + JOB_ADDS_NEW_RECORDS
+        last_drop = self.run_date - timedelta(1) if has_job else self.run_date
+        return self.archive.until(last_drop).checked_rows(feed)
+
     def opening_rows(self, feed: Feed) -> DataFrame:
         """A feed's current records, without whatever is left for tonight's job to bring in."""
         rows = with_key(self.archive.checked_rows(feed), feed)

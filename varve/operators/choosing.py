@@ -20,6 +20,7 @@ from varve.operators.shape import union_all
 from varve.session import materialize
 
 CATALOGUE_PAGE_SIZE = 1000
+MAX_BROADCAST_PAGES = 100
 FIRST_PROPOSALS_PER_PLACE = 3
 ACCEPTANCE_STEPS = 2**30
 
@@ -60,8 +61,8 @@ def choose_from_catalogue(
     """For each key, `n` different items of a short catalogue, by weight, numbered by `pick_no`.
 
     Each key draws a lot for every item, which makes its choice independent of how items are
-    numbered. The catalogue is counted and packed into pages of limited size, so a key joins one
-    row per page and only its best `n` lots leave the task. For many options use
+    numbered. The catalogue is counted and packed into pages, which are broadcast if they are few
+    and shuffled if not. Only a key's best `n` lots leave the task. For many options use
     `choose_from_pool`.
     """
     items = materialize(catalogue.select(item, weight.alias("_weight")))
@@ -69,6 +70,8 @@ def choose_from_catalogue(
     pages = items.groupBy(F.pmod(F.hash(item), F.lit(n_pages)).alias("_page")).agg(
         F.collect_list(F.struct(item, "_weight")).alias("_items")
     )
+    if n_pages <= MAX_BROADCAST_PAGES:
+        pages = F.broadcast(pages)
     readers = rows.select(key, F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))).alias("_page"))
     lots = (
         lookup(readers, pages, "_page", how="inner")

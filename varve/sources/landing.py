@@ -30,6 +30,9 @@ from varve.session import concurrently
 LAST_ROW = 2**63 - 1
 """The position of a row whose file states none. A job's export is the last word on its day."""
 
+MAX_FILE_AGE = "36500d"
+"""By default a stream skips files a week older than its newest, as a late drop may well be."""
+
 
 def known_owner(feed: Feed) -> Column:
     """The subfolder that a delivered row belongs in; null if it names none of the feed's owners."""
@@ -86,32 +89,28 @@ class LandingZone:
 
     def stream(self, feed: Feed, max_bytes_per_batch: int | None = None) -> DataFrame:
         """Like `read`, as a stream that sees each file once, oldest first."""
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return self._load(reader, feed)
 
     def read_drifted(self, feed: Feed) -> DataFrame:
-        """All landed rows in the feed's schema, whatever columns and types each day was given.
+        """All landed rows in the feed's schema, whatever columns and types each folder was given.
 
-        One file footer is read for each day. Days with the same layout are scanned together.
+        One file footer is read for each folder. Folders with the same layout are scanned together.
         """
-        table = f"{self.root}/{feed.name}"
-        days = [f"{table}/{name}" for name in self._files.names(table)]
-        schemas = concurrently(self.spark, lambda day: self._tree().parquet(day).schema, days)
-        layouts = {schema.simpleString(): schema for schema in schemas}
+        folders = self._folders_with_files(f"{self.root}/{feed.name}")
+        schemas = concurrently(self.spark, lambda one: self.spark.read.parquet(one).schema, folders)
+        layouts = {schema.json(): schema for schema in schemas}
         parts = []
         for layout in layouts.values():
-            alike = [day for day, schema in zip(days, schemas) if schema == layout]
-            rows = self._tree().schema(layout).parquet(*alike).select("*", "_metadata")
+            alike = [folder for folder, schema in zip(folders, schemas) if schema == layout]
+            rows = self.spark.read.schema(layout).parquet(*alike).select("*", "_metadata")
             columns = {**feed.landed_columns, "_metadata": dict(rows.dtypes)["_metadata"]}
             parts.append(conform(rows, columns, (*feed.key, *feed.required), feed.aliases))
         united = self._located(union_all(parts)) if parts else self.read(feed)
         return united.select(*feed.landed_columns)
 
-    def _tree(self) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", True)
-
     def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         carrier = feed.carrier
         table = f"{self.root}/{carrier.name}"
@@ -170,5 +169,12 @@ class LandingZone:
             self._files.move(folder, f"{self.root}/_replaced/{drop}/{moment}")
         self._files.move(staged, folder)
 
+    def _folders_with_files(self, folder: str) -> list[str]:
+        subfolders = self._subfolders(folder)
+        found = [folder] if self._files.names(folder) != subfolders else []
+        for name in subfolders:
+            found += self._folders_with_files(f"{folder}/{name}")
+        return found
+
     def _subfolders(self, folder: str) -> list[str]:
         return [name for name in self._files.names(folder) if not name.endswith(".parquet")]

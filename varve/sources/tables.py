@@ -73,6 +73,18 @@ class StoredTable(ABC):
         """All writes, oldest first."""
         return [Commit.from_folder_name(name) for name in self._files.names(self.folder)]
 
+    def live_commits(self) -> list[Commit]:
+        """The writes that are still read: all but those before the last snapshot."""
+        commits = self.commits()
+        last = max((commit.number for commit in commits if commit.kind == SNAPSHOT), default=0)
+        return [commit for commit in commits if commit.number >= last]
+
+    def unseen_by(self, follower: StoredTable) -> list[tuple[Commit, str]]:
+        """The live writes that a derived table lacks, each with the tag to write it under."""
+        seen = {commit.tag for commit in follower.commits()}
+        tagged = ((commit, f"from-{commit.number}") for commit in self.live_commits())
+        return [(commit, tag) for commit, tag in tagged if tag not in seen]
+
     def exists(self) -> bool:
         return bool(self.commits())
 
@@ -170,12 +182,6 @@ class KeyedTable(StoredTable):
         """Like `upsert`, but a key may have several rows, which together replace its old ones."""
         return self._merge(rows, tag)
 
-    def live_commits(self) -> list[Commit]:
-        """The last snapshot and the change sets since. Earlier writes are no longer read."""
-        commits = self.commits()
-        last = max((commit.number for commit in commits if commit.kind == SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= last]
-
     def read(self) -> DataFrame:
         live = self.live_commits()
         return self._with_changes(self.read_commits(*live[:1]), live[1:])

@@ -35,10 +35,10 @@ class Gold:
         A snapshot of silver replaces the gold table. A change set holds the whole history of its
         keys, so their open versions replace just those keys.
         """
-        for commit in silver.live_commits():
+        for commit, tag in silver.unseen_by(self.table):
             rows = open_versions(silver.read_commits(commit), self.entity)
             write = self.table.overwrite if commit.kind == SNAPSHOT else self.table.replace_groups
-            write(rows, f"silver-{commit.number}")
+            write(rows, tag)
 
     def read(self) -> DataFrame:
         return self.table.read()

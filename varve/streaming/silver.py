@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import takewhile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from varve.operators.expectations import enforce, set_aside
 from varve.operators.history import VALID_FROM, VALID_TO, as_of, full_history
 from varve.operators.shape import clean_text
 from varve.sources.lakehouse import Lakehouse
-from varve.sources.tables import AppendOnlyTable, Commit
+from varve.sources.tables import AppendOnlyTable
 from varve.streaming.batches import drain, empty_batch
 from varve.streaming.bronze import IS_CORRECTION, POSITION_IN_DROP
 
@@ -62,13 +60,9 @@ class Silver:
             self.apply(empty_batch(stream), "empty")
 
     def follow(self, bronze: AppendOnlyTable) -> None:
-        """Merge, as one batch, the writes to bronze that silver has not seen."""
-        merged = {commit.tag for commit in self.table.commits()}
-        newest_first = reversed(bronze.commits())
-        unseen = list(takewhile(lambda commit: _tag_for(commit) not in merged, newest_first))
-        if unseen:
-            batch = bronze.read_commits(*reversed(unseen))
-            self.apply(batch, _tag_for(unseen[0]), few_repeats=True)
+        """Merge each write to bronze that silver has not seen."""
+        for commit, tag in bronze.unseen_by(self.table):
+            self.apply(bronze.read_commits(commit), tag, few_repeats=True)
 
     def apply(self, batch: DataFrame, tag: str, few_repeats: bool = False) -> None:
         """Merge one batch. A row without its business key that gets this far aborts it.
@@ -109,7 +103,3 @@ class Silver:
             keyless = keyless.where(~F.col(IS_CORRECTION)).drop(IS_CORRECTION)
         self.quarantine.append(keyless, tag)
         return keyed
-
-
-def _tag_for(bronze_commit: Commit) -> str:
-    return f"bronze-{bronze_commit.number}"
