@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +38,9 @@ def mapped(value: Column, outcomes: Mapping[str, Literal], otherwise: Literal) -
 def sum_or_zero(amount: Column | str) -> Column:
     """An aggregate sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0))
+
+
+def nth(numbers: Iterable[int], index: str) -> Column:
+    """The number at the place, from 0, that the column `index` holds."""
+    literals = ", ".join(f"{number}L" for number in numbers) or "0L"
+    return F.expr(f"array({literals})[{index}]")

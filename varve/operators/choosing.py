@@ -36,7 +36,7 @@ def choose_another(
     """
     slots = materialize(number_rows(options.select(option, group), [option], "_slot", by=[group]))
     sizes = slots.groupBy(group).agg(F.max("_slot").alias("_n_slots"))
-    groups = materialize(number_rows(sizes, [group], "_group_no", size="_n_groups"))
+    groups = number_rows(sizes, [group], "_group_no", size="_n_groups")
     placed = lookup(lookup(rows, slots, option, how="inner"), groups, group, how="inner")
 
     def other_than(number: str, among: str, purpose: str) -> Column:
@@ -91,23 +91,26 @@ def choose_from_pool(
     is weighted sampling without replacement, at a cost that follows the places and not the pool.
     Rows left short propose more, until they are full or hold the whole pool.
     """
-    numbered = materialize(number_rows(pool, [item], "_slot"))
+    numbered = number_rows(pool, [item], "_slot")
     pool_size = F.lit(numbered.count())
     unfilled = materialize(rows.withColumn(places, F.least(F.zeroifnull(places), pool_size)))
     unfilled = unfilled.where(F.col(places) > 0)
     slot = draw_index(pool_size, f"{seed}:propose", key, "_proposal") + 1
     chance = draw_index(F.lit(ACCEPTANCE_STEPS), f"{seed}:accept", key, "_proposal")
     of_row = Window.partitionBy(key)
+    # Few rows make many proposals, so they are spread more widely than their size would suggest.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     filled = []
     effort = FIRST_PROPOSALS_PER_PLACE
     while not filled or not unfilled.isEmpty():
         numbers = F.explode(F.sequence(F.lit(1), F.col(places) * effort))
-        proposals = unfilled.withColumn("_proposal", numbers).withColumn("_slot", slot)
+        proposals = unfilled.repartition(n_tasks, key).withColumn("_proposal", numbers)
         accepted = (
-            proposals.join(numbered, "_slot")
+            proposals.withColumn("_slot", slot)
+            .join(numbered, "_slot")
             .where(chance < appeal * ACCEPTANCE_STEPS)
-            .repartition(key)
+            .repartition(n_tasks, key)
             .groupBy(key, places, item)
             .agg(F.min("_proposal").alias("_proposal"))
             .withColumn(PICK_NO, F.row_number().over(of_row.orderBy("_proposal")))

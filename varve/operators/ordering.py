@@ -11,10 +11,12 @@ The order given must tell all rows of a group apart, or the outcome among equals
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions.values import nth
 from varve.session import materialize
 
 Order = Sequence[Column | str]
@@ -39,10 +41,11 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group from 1 in column `name`; `size` gets the group's row count."""
     sliced = in_slices(rows, [*by, *order])
+    placed = _join_runs(sliced, _runs(sliced, by), by) if by else _as_one_group(sliced)
     numbers = [_number_from("_ahead").alias(name)]
     if size:
         numbers.append(F.col("_group_size").alias(size))
-    return _join_runs(sliced, _runs(sliced, by), by).select(*rows.columns, *numbers)
+    return placed.select(*rows.columns, *numbers)
 
 
 def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
@@ -112,12 +115,22 @@ def _runs(sliced: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFram
     )
 
 
+def _as_one_group(sliced: DataFrame) -> DataFrame:
+    """Give each row the columns of its run when all rows form one group, without a join."""
+    firsts, sizes = _per_slice(sliced, F.min(SEQUENCE), F.count("*"))
+    return sliced.withColumns(
+        {
+            "_first": nth(firsts, SLICE),
+            "_ahead": nth(accumulate(sizes, initial=0), SLICE),
+            "_group_size": F.lit(sum(sizes)).cast("bigint"),
+        }
+    )
+
+
 def _join_runs(
     sliced: DataFrame, runs: DataFrame, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Give each row the columns of its run. Null is a group like any other."""
-    if not by:
-        return sliced.join(F.broadcast(runs), SLICE, how)  # One run per slice.
     run = F.struct(*by, SLICE)
     return sliced.withColumn("_run", run).join(
         runs.withColumn("_run", run).drop(*by, SLICE), "_run", how
@@ -131,13 +144,20 @@ def _number_from(ahead: str) -> Column:
 
 def _with_sums_before(sliced: DataFrame, sequence: str, **amounts: str) -> DataFrame:
     """Add, under each keyword, the sum of the column it names over all earlier rows."""
+    totals = _per_slice(sliced, *map(F.sum, amounts.values()))
+    in_slice = Window.partitionBy(SLICE).orderBy(sequence)
+    sums = {}
+    for (name, amount), by_slice in zip(amounts.items(), totals):
+        in_earlier_slices = nth(accumulate(by_slice, initial=0), SLICE)
+        sums[name] = in_earlier_slices + F.sum(amount).over(in_slice) - F.col(amount)
+    return sliced.withColumns(sums)
 
-    def before(amount: str, window: WindowSpec) -> Column:
-        return F.sum(amount).over(window) - F.col(amount)
 
-    totals = sliced.groupBy(SLICE).agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
-    offsets = totals.withColumns({name: before(name, Window.orderBy(SLICE)) for name in amounts})
-    in_slice = Window.partitionBy(SLICE).orderBy(sequence)
-    return sliced.join(F.broadcast(offsets), SLICE).withColumns(  # One offset per slice.
-        {name: F.col(name) + before(amount, in_slice) for name, amount in amounts.items()}
-    )
+def _per_slice(sliced: DataFrame, *aggregates: Column) -> list[list[int]]:
+    """Collect each aggregate as a list by slice, 0 for an empty one.
+
+    There are no more slices than shuffle partitions, however many rows there are.
+    """
+    found = {number: row for number, *row in sliced.groupBy(SLICE).agg(*aggregates).collect()}
+    numbers = range(max(found, default=0) + 1)
+    return [[found[n][i] if n in found else 0 for n in numbers] for i in range(len(aggregates))]
