@@ -15,7 +15,7 @@ from varve.sources.buckets import BUCKETS_SETTING
 from varve.sources.lakehouse import Lakehouse
 
 # Tests run thousands of tiny plans, for which the JVM's optimising compiler never pays.
-QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
         },
     )
     if not session.conf.get(CHECKPOINT_SETTING, None):

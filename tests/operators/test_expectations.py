@@ -41,7 +41,7 @@ def test_rows_set_aside_name_their_rules(rows):
 
 
 def test_batches_name_their_rules(rows):
-    assert rows_of(expectations.judge_batches(rows, "batch", RULES)) == [
+    assert rows_of(expectations.check_batches(rows, "batch", RULES)) == [
         ("a", 1, 0, []),
         ("b", 2, 2, ["positive"]),
         ("c", 1, 1, ["id not null", "positive"]),

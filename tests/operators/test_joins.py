@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import final_plan, rows_of
+from tests.support import plan_of, rows_of
 from varve.operators.dedup import latest_per_key
 from varve.operators.joins import found_in, lookup, missing_from, overlay
 
@@ -14,7 +14,7 @@ def skewed(spark):
 
 
 def test_a_hot_key_is_cut_down_before_the_shuffle(skewed):
-    plan = final_plan(latest_per_key(skewed, ["key"], ["id"]))
+    plan = plan_of(latest_per_key(skewed, ["key"], ["id"]))
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
 
 
@@ -28,7 +28,8 @@ def test_a_hot_key_is_split_even_between_a_deduplication_and_a_grouping(skewed,
     )
     latest = latest_per_key(skewed, ["key"], ["id"]).withColumnRenamed("id", "latest")
     totals = lookup(skewed, latest, "key").groupBy("key").sum("id", "latest")
-    assert "skew=true" in final_plan(totals)
+    totals.collect()
+    assert "skew=true" in plan_of(totals)
 
 
 def test_null_keys_match_nothing_and_repeats_match_once(spark):

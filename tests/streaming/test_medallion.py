@@ -8,12 +8,26 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_matches_sql, files_under, rows_of, stopped_at, write_archive
-from varve.expected import expected_sql
-from varve.model.entities import ADDRESS, MEMBER, MEMBERSHIP
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    files_under,
+    rows_of,
+    sql_engine,
+    stopped_at,
+    write_archive,
+)
+from varve.expected import expand, expected_sql
+from varve.model.entities import ADDRESS, ENTITIES, MEMBER, MEMBERSHIP
 from varve.model.feeds import ADDRESSES, MEMBERS
 from varve.plans import layers as single
-from varve.plans.medallion import DEFAULT_CLOCK, Medallion, bronze_ingest_columns, refresh
+from varve.plans.medallion import (
+    DEFAULT_CLOCK,
+    ENTITY_FEEDS,
+    Medallion,
+    bronze_ingest_columns,
+    refresh,
+)
 from varve.plans.views import register_views
 from varve.sources.archive import FeedArchive
 from varve.sources.buckets import BUCKETS_SETTING
@@ -180,6 +194,29 @@ def test_a_backlog_may_be_split_into_batches(spark, lake, unruly_dir):
     assert_matches_sql(layers.silver.read(), expected_sql(single.silver_members), unruly_dir)
 
 
+def test_every_entity_is_published_with_its_own_values_and_its_parents_keys(spark, lake, small_dir):
+    list(replay(FeedArchive(spark, small_dir), lake.landing, ENTITY_FEEDS, waves=1))
+    refresh(lake, DEFAULT_CLOCK)
+    gold = {entity: Medallion(lake, entity).gold.read().collect() for entity in ENTITIES}
+
+    def cleaned(value):
+        return value.strip(" ") or None if isinstance(value, str) else value
+
+    for entity, rows in gold.items():
+        for column, parent in entity.parents.items():
+            keys = {None: None} | {row[parent.feed.id]: row[0] for row in gold[parent]}
+            pointers = [(row[column], row[entity.foreign_keys[column]]) for row in rows]
+            assert all(keys[parent_id] == key for parent_id, key in pointers if parent_id in keys)
+        if entity.feed in ENTITY_FEEDS:
+            columns = [name for name in entity.silver_names if name in entity.feed.columns]
+            source = f"{'current' if entity.feed.versioned else 'first'}_{entity.name}"
+            sql = expand(f"SELECT {', '.join(columns)} FROM {source}")
+            assert_same_rows(
+                ([row[entity.gold_name(name)] for name in columns] for row in rows),
+                (list(map(cleaned, row)) for row in sql_engine(small_dir).execute(sql).fetchall()),
+            )
+
+
 def test_every_row_is_stamped_from_its_folder(spark, unruly_dir):
     delivered = FeedArchive(spark, unruly_dir).rows(ADDRESSES).collect()
     by_position = {row.drop_row: row for row in delivered}

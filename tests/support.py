@@ -108,9 +108,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(map(tuple, frame.collect()), engine.execute(sql).fetchall())
 
 
-def final_plan(frame: DataFrame) -> str:
-    """Run the frame, and return the physical plan that adaptive execution ended up with."""
-    frame.collect()
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan: once the frame has been collected, the one that it ended up with."""
     return frame._jdf.queryExecution().executedPlan().toString()
 
 

@@ -45,12 +45,6 @@ def run_time(run_date: date) -> Column:
     return moment(end_of_day(run_date))
 
 
-def final_rows(changes: DataFrame, feed: Feed, precedence: Sequence[str]) -> DataFrame:
-    """One row per key. If several changes hit a key, the kind listed first in `precedence` wins."""
-    rank = F.array_position(F.lit(list(precedence)), F.col(CHANGE_KIND))
-    return first_per_key(changes, feed.key, [rank, *feed.columns])
-
-
 @dataclass(frozen=True)
 class Night:
     """The run of the daily jobs for one date."""
@@ -118,13 +112,24 @@ class Night:
         decided = journal.written_as(tag)
         return journal.append(plan(), tag) if decided is None else decided
 
-    def publish(self, job: str, feed: Feed, rows: DataFrame, owner: str | None = None) -> None:
+    def publish(
+        self,
+        job: str,
+        feed: Feed,
+        rows: DataFrame,
+        owner: str | None = None,
+        precedence: Sequence[str] = (),
+    ) -> None:
         """Upsert whole rows into a base table and export the same rows. No rows write nothing.
 
+        If several changes may hit one key, `precedence` lists their kinds, the winner first.
         If others already share the day's folder, a job without owner exports under its own name.
         """
         if rows.isEmpty():
             return
+        if precedence:
+            rank = F.array_position(F.lit(list(precedence)), F.col(CHANGE_KIND))
+            rows = first_per_key(rows, feed.key, [rank, *feed.columns])
         conformed = conform(rows, {**feed.columns, **feed.computed}, required=feed.key)
         stored = self.lake.base(feed).upsert(conformed, f"{job}.{self.run_date}")
         if not owner and self.lake.landing.owners(feed, self.run_date):

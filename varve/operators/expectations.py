@@ -69,7 +69,7 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.where(F.when(passes_all(rules), True).otherwise(F.raise_error(message)))
 
 
-def judge_batches(rows: DataFrame, batch: str, rules: Sequence[Rule]) -> DataFrame:
+def check_batches(rows: DataFrame, batch: str, rules: Sequence[Rule]) -> DataFrame:
     """For each value of `batch`: its `batch_rows`, `violations` and `broken_rules`, if any."""
     names = (F.when(~F.bool_and(rule.passes()), rule.name) for rule in rules)
     return rows.groupBy(batch).agg(

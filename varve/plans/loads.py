@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from varve.model.calendar import SEED_DATE
 from varve.model.feeds import DROP_DATE, DROP_ORDER, MEMBERSHIPS, PARTICIPATION, PAYMENTS, Feed
 from varve.operators.dedup import first_per_key
-from varve.operators.expectations import Rule, judge_batches
+from varve.operators.expectations import Rule, check_batches
 from varve.operators.shape import union_all
 from varve.session import concurrently
 from varve.sources.archive import FeedArchive, current_rows
@@ -36,12 +36,12 @@ def append_sound_drops(
     """Append the `columns` of each drop in which no row breaks a rule, and nothing of any other.
 
     Every drop's verdict, which names the rules it broke, is stored and returned. Drops do not
-    depend on each other, so all are judged in one pass and the sound ones committed in another.
+    depend on each other, so all are checked in one pass and the sound ones committed in another.
     """
-    judged = verdicts.append(judge_batches(rows, DROP_DATE, rules))
-    sound = F.broadcast(judged.where("violations = 0"))  # One row per day.
+    checked = verdicts.append(check_batches(rows, DROP_DATE, rules))
+    sound = F.broadcast(checked.where("violations = 0"))  # One row per day.
     target.append(rows.join(sound, DROP_DATE, "left_semi").select(*columns))
-    return judged
+    return checked
 
 
 def expectation_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,9 @@ def expectation_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load(feed: Feed) -> DataFrame:
         target, verdicts = lake.log("gated", feed.name), lake.log("verdicts", feed.name)
-        judged = append_sound_drops(archive.rows(feed), feed.key_rules, target, verdicts)
+        checked = append_sound_drops(archive.rows(feed), feed.key_rules, target, verdicts)
         stored = target.read().groupBy(DROP_DATE).agg(F.count("*").alias("stored_rows"))
-        return judged.join(stored, DROP_DATE, "left").withColumn("table_name", F.lit(feed.name))
+        return checked.join(stored, DROP_DATE, "left").withColumn("table_name", F.lit(feed.name))
 
     drops = union_all(concurrently(spark, load, (MEMBERSHIPS, PAYMENTS))).fillna(0, ["stored_rows"])
     so_far = Window.partitionBy("table_name").orderBy(DROP_DATE)

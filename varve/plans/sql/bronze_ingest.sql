@@ -34,7 +34,7 @@ WITH landed (table_name, id, key_day, drop_date, drop_row, landed_at) AS (
     UNION ALL
     SELECT 'weather_readings', club_id, weather_date, drop_date, drop_row, landed_at
     FROM weather_readings
-), judged AS (
+), checked AS (
     SELECT *, row_number() OVER (
         PARTITION BY table_name, id, key_day ORDER BY landed_at, drop_date, drop_row
     ) = 1 AS kept
@@ -44,5 +44,5 @@ SELECT table_name, drop_date,
        count(*) AS landed_rows,
        count(*) FILTER (kept) AS bronze_rows,
        count(*) FILTER (kept AND id IS NULL) AS warned_rows
-FROM judged
+FROM checked
 GROUP BY table_name, drop_date

@@ -2,7 +2,7 @@ WITH tries AS (
     SELECT payment_id, created_at, DATE '2025-03-03' + unnest(range(21))::INT AS day
     FROM current_membership_payments
     WHERE status = 'pending' AND method = 'invoice'
-), judged AS (
+), checked AS (
     SELECT payment_id, day, created_at < day - 2 AS eligible,
            min(day) FILTER (
                eligible
@@ -12,5 +12,5 @@ WITH tries AS (
 )
 SELECT payment_id, if(settled_on IS NULL, 'pending', 'paid') AS status, settled_on,
        count(*) FILTER (eligible AND day <= coalesce(settled_on, day))::INT AS n_tries
-FROM judged
+FROM checked
 GROUP BY payment_id, settled_on
