@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from tests.support import rows_of
@@ -22,6 +24,13 @@ def test_a_query_is_written_as_parquet(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 17
 
 
+def test_a_report_can_be_asked_for_another_date(spark, small_dir, capsys):
+    main(["query", "club_daily_headcount", "--data", small_dir, "--date", "2019-12-31"])
+    assert set(re.findall(r"(\d{4})-\d\d-\d\d", capsys.readouterr().out)) == {"2019"}
+    with pytest.raises(SystemExit, match="takes no --date"):
+        main(["query", "gold_clubs", "--data", small_dir, "--date", "2019-12-31"])
+
+
 def test_runs_outside_the_night_export_to_folders_of_their_own(lake, unruly_dir):
     places = ["--data", unruly_dir, "--root", lake.root]
     main(["job", "complete-competitions", "--date", "2025-03-03", *places])

@@ -117,7 +117,8 @@ VALUES_BY_TYPE = {
 }
 
 
-def write_unruly_archive(folder: Path, seed: int) -> str:
+def write_unruly_archive(folder: Path, seed: int, **extra_rows: list[dict]) -> str:
+    """Write random rows of every feed, and any `extra_rows` under the feed's name."""
     dice = random.Random(seed)
     events = [
         {
@@ -128,7 +129,8 @@ def write_unruly_archive(folder: Path, seed: int) -> str:
         }
         for _ in range(600)
     ]
-    write_archive(folder, **{feed.name: _rows(feed, dice) for feed in DELIVERED_FEEDS})
+    rows = {feed.name: _rows(feed, dice) for feed in DELIVERED_FEEDS}
+    write_archive(folder, **{name: rows[name] + extra_rows.get(name, []) for name in rows})
     pq.write_table(pa.Table.from_pylist(events), folder / "events.parquet")
     return str(folder)
 

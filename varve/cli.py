@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -91,7 +92,12 @@ def _fill_waitlists(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a query on the archive, and show its first rows or write all of them."""
-    _deliver(all_queries()[options.name](build_session(options.master), options.data), options)
+    query = all_queries()[options.name]
+    if options.date:
+        if "run_date" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} takes no --date")
+        query = partial(query, run_date=options.date)
+    _deliver(query(build_session(options.master), options.data), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -142,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master (default: that of spark-submit)")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(
+        name: str, command: Callable[[argparse.Namespace], None], *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(
             name, parents=shared, help=command.__doc__, description=command.__doc__
         )
@@ -160,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     add("fill-waitlists", _fill_waitlists, data, lake, span)
     querying = add("query", _query, data, result)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see `varve list`")
+    querying.add_argument("--date", type=date.fromisoformat, help="for reports that depend on one")
     add("sql", _sql, lake, result).add_argument("statement")
     add("list", _list)
     return parser

@@ -69,10 +69,12 @@ def no_show_features() -> dict[str, Column]:
     }
 
 
-def no_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For this year's entries, the chance of not starting, learnt from earlier competitions."""
+def no_show_model(
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+) -> DataFrame:
+    """For recent entries, the chance of not starting, learnt from earlier competitions."""
     tables = map(FeedArchive(spark, data_dir).current, (PARTICIPATION, COMPETITIONS, MEMBERS))
-    examples = no_show_examples(*tables, TRAIN_BEFORE)
+    examples = no_show_examples(*tables, train_before)
     model = fit_logistic(examples.where("is_training"), "no_show", no_show_features())
     held_out = examples.where("NOT is_training")
     return held_out.select("participation_id", "no_show", model.probability().alias("p_no_show"))

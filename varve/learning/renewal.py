@@ -86,11 +86,16 @@ def renewal_features() -> dict[str, Column]:
     }
 
 
-def renewal_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def renewal_model(
+    spark: SparkSession,
+    data_dir: str,
+    train_before: date = TRAIN_BEFORE,
+    predict_between: tuple[date, date] = PREDICT_BETWEEN,
+) -> DataFrame:
     """For recently ended memberships, the chance of renewal learnt from older ones."""
     tables = map(FeedArchive(spark, data_dir).current, (MEMBERSHIPS, MEMBERS, PAYMENTS))
     examples = materialize(renewal_examples(*tables))
-    training = examples.where(F.col("end_date") < TRAIN_BEFORE)
+    training = examples.where(F.col("end_date") < train_before)
     model = fit_logistic(training, "renewed", renewal_features())
-    held_out = examples.where(F.col("end_date").between(*PREDICT_BETWEEN))
+    held_out = examples.where(F.col("end_date").between(*predict_between))
     return held_out.select("membership_id", "renewed", model.probability().alias("p_renew"))

@@ -48,7 +48,7 @@ class FeedArchive:
 
     def until(self, day: date) -> FeedArchive:
         """The archive without the drops after `day`."""
-        return replace(self, last_drop=day)
+        return replace(self, last_drop=min(day, self.last_drop or day))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -37,12 +37,12 @@ MAX_DELAY_DAYS = 7
 def stored_matches(arrivals: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that share a key with `arrivals`, where null matches null.
 
-    If the key includes the drop date, only the days of the arrivals are read. When the arrivals
-    are few, Spark broadcasts their keys and the stored rows are not shuffled.
+    Only stored files within the arrivals' range of days and ids are read. When the arrivals are
+    few, Spark broadcasts their keys and the stored rows are not shuffled.
     """
-    if DROP_DATE in key:
-        days = [day for (day,) in arrivals.select(DROP_DATE).distinct().collect()]
-        stored = stored.where(F.col(DROP_DATE).isin(days))
+    ranges = arrivals.agg(*(F.struct(F.min(name), F.max(name)) for name in key)).first()
+    for name, (least, greatest) in zip(key, ranges):
+        stored = stored.where(F.col(name).between(least, greatest) | F.isnull(name))
     identity = F.struct(*key).alias("_key")
     return stored.select("*", identity).join(arrivals.select(identity), "_key", "left_semi")
 
