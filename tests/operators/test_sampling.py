@@ -66,6 +66,7 @@ def test_choices_from_a_catalogue_do_not_depend_on_its_paging(spark, monkeypatch
 
     on_one_page = choices()
     monkeypatch.setattr(choosing, "CATALOGUE_PAGE_SIZE", 3)
+    monkeypatch.setattr(choosing, "MAX_BROADCAST_OPTIONS", 3)
     assert len(on_one_page) == 150 and choices() == on_one_page
 
 
@@ -77,7 +78,9 @@ def test_choices_from_a_pool_follow_their_appeal(spark):
     assert sum(row.item % 2 == row.id % 2 for row in chosen) / 4000 == pytest.approx(0.8, abs=0.025)
 
 
-def test_a_pool_that_is_too_small_is_taken_whole(spark):
+@pytest.mark.parametrize("max_broadcast", [3, 1000])
+def test_a_pool_that_is_too_small_is_taken_whole(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(choosing, "MAX_BROADCAST_OPTIONS", max_broadcast)
     rows = spark.createDataFrame([(1, 100), (2, 0), (3, None)], "id int, places int")
     pool = spark.range(12).toDF("item")
     chosen = choosing.choose_from_pool(rows, pool, "id", "item", "places", F.lit(0.2), 1)

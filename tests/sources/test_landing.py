@@ -33,9 +33,8 @@ def test_a_rerun_replaces_only_its_own_day_and_owner(landing, ids):
     landing.export(ADDRESSES, ids(4), TUESDAY)
     landing.export(ADDRESSES, ids(5), MONDAY, "members")
     landing.export(ADDRESSES, ids(), TUESDAY)
-    assert rows_of(
-        landing.read(ADDRESSES), "address_id", "drop_date", "drop_owner", "_source_folder"
-    ) == [
+    columns = ("address_id", "drop_date", "drop_owner", landing.source_folder(ADDRESSES))
+    assert rows_of(landing.read(ADDRESSES), *columns) == [
         (3, MONDAY, "clubs", "addresses/2025-03-03/clubs"),
         (4, TUESDAY, None, "addresses/2025-03-04"),
         (5, MONDAY, "members", "addresses/2025-03-03/members"),
@@ -63,7 +62,7 @@ def test_deliveries_add_up_and_unknown_owners_make_no_folder(spark, landing, tmp
     delivered = FeedArchive(spark, write_archive(tmp_path / "data", addresses=rows)).rows(ADDRESSES)
     landing.deliver(ADDRESSES, delivered)
     landing.deliver(ADDRESSES, delivered)
-    assert rows_of(landing.read(ADDRESSES).groupBy("_source_folder").count()) == [
+    assert rows_of(landing.read(ADDRESSES).groupBy(landing.source_folder(ADDRESSES)).count()) == [
         ("addresses/2024-12-31", 2),
         ("addresses/2024-12-31/clubs", 2),
     ]

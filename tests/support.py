@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from varve.expected import expand
 from varve.model.calendar import SEED_DATE
@@ -86,7 +86,7 @@ def md5_draw(*parts: object) -> float:
     return int(hashlib.md5(":".join(map(str, parts)).encode()).hexdigest()[:8], 16) / 2**32
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(frame: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows as sorted tuples, of all columns or of the named ones. Nulls sort first."""
     return _sorted(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 

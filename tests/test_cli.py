@@ -40,6 +40,6 @@ def test_runs_outside_the_night_export_to_folders_of_their_own(lake, unruly_dir)
         (PAYMENTS, "settlement", "paid"),
     ):
         history, export = f"{feed.name}/2025-03-02", f"{feed.name}/2025-03-03/{owner}"
-        landed = set(rows_of(lake.landing.read(feed), "_source_folder", "status"))
+        landed = set(rows_of(lake.landing.read(feed), lake.landing.source_folder(feed), "status"))
         assert {folder for folder, _ in landed} == {history, export}
         assert {row for row in landed if row[0] == export} == {(export, status)}

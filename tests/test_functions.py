@@ -95,16 +95,10 @@ def test_first_matching_weather_condition_wins(evaluate):
 
 
 def test_only_past_drops_are_backdated(evaluate):
-    stamp = ingest.ingest_time(ingest.folder_date("a"), CLOCK)
-    folders = (
-        "t/2025-01-19",
-        "t/2025-01-19/clubs",
-        "t/2025-03-03",
-        "t/2026-01-01",
-        "t",
-        "t/2025-13-45",
-    )
-    past, same_day, *others = evaluate(stamp, "a string", *folders)
+    stamp = ingest.ingest_time(ingest.folder_date(F.col("a")), CLOCK)
+    folders = ("2025-01-19/", "2025-01-19/clubs/", "2025-03-03/", "2026-01-01/", "", "2025-13-45/")
+    paths = (f"{folder}part.parquet" for folder in (*folders, "2020/"))
+    past, same_day, *others = evaluate(stamp, "a string", *paths)
     assert past == same_day and past.date() == date(2025, 1, 19)
     assert time(10, 30) <= past.time() <= time(11, 36, 59)
-    assert others == [CLOCK] * 4
+    assert others == [CLOCK] * 5

@@ -14,9 +14,10 @@ BACKDATED_WINDOW_OPENS = timedelta(hours=10, minutes=30)
 BACKDATED_WINDOW_SECONDS = 4020
 
 
-def folder_date(folder: Column | str) -> Column:
-    """The first yyyy-mm-dd folder name in a relative path, as a date; null if there is none."""
-    return F.regexp_extract(folder, r"/(\d{4}-\d\d-\d\d)(/|$)", 1).try_cast("date")
+def folder_date(path: Column) -> Column:
+    """The date of a path, below its table's folder, that begins with yyyy-mm-dd; else null."""
+    name = F.substring_index(path, "/", 1)
+    return F.when(F.octet_length(name) == len("yyyy-mm-dd"), name.try_cast("date"))
 
 
 def ingest_time(drop_day: Column, clock: datetime) -> Column:
@@ -24,8 +25,8 @@ def ingest_time(drop_day: Column, clock: datetime) -> Column:
 
     The time of a past day depends on the day alone, so loading history twice stamps it alike.
     """
-    seconds = F.pmod(F.hash(drop_day.cast("string")), F.lit(BACKDATED_WINDOW_SECONDS))
-    since_midnight = F.make_dt_interval(secs=seconds + BACKDATED_WINDOW_OPENS.seconds)
+    seconds = F.pmod(F.hash(drop_day), F.lit(BACKDATED_WINDOW_SECONDS))
+    since_midnight = seconds * timedelta(seconds=1) + BACKDATED_WINDOW_OPENS
     backdated = drop_day.cast("timestamp_ntz") + since_midnight
     return F.when(drop_day < clock.date(), backdated).otherwise(moment(clock))
 

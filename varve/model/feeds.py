@@ -18,7 +18,7 @@ DROP_ROW = "drop_row"
 LANDED_AT = "landed_at"
 DROP_OWNER = "drop_owner"
 SOURCE_FILE = "_source_file"
-SOURCE_FOLDER = "_source_folder"
+FOLDER_DATE = "_folder_date"
 
 DROP_ORDER = (DROP_DATE, DROP_ROW)
 """The order of history. A key's current row is its last in this order."""

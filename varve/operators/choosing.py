@@ -20,7 +20,7 @@ from varve.operators.shape import union_all
 from varve.session import materialize
 
 CATALOGUE_PAGE_SIZE = 1000
-MAX_BROADCAST_PAGES = 100
+MAX_BROADCAST_OPTIONS = 250_000
 FIRST_PROPOSALS_PER_PLACE = 3
 ACCEPTANCE_STEPS = 2**30
 
@@ -66,15 +66,14 @@ def choose_from_catalogue(
     `choose_from_pool`.
     """
     items = materialize(catalogue.select(item, weight.alias("_weight")))
-    n_pages = max(1, math.ceil(items.count() / CATALOGUE_PAGE_SIZE))
+    n_items = items.count()
+    n_pages = max(1, math.ceil(n_items / CATALOGUE_PAGE_SIZE))
     pages = items.groupBy(F.pmod(F.hash(item), F.lit(n_pages)).alias("_page")).agg(
         F.collect_list(F.struct(item, "_weight")).alias("_items")
     )
-    if n_pages <= MAX_BROADCAST_PAGES:
-        pages = F.broadcast(pages)
     readers = rows.select(key, F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))).alias("_page"))
     lots = (
-        lookup(readers, pages, "_page", how="inner")
+        lookup(readers, _join_side(pages, n_items), "_page", how="inner")
         .select(key, F.inline("_items"))
         .withColumn("_lot", weighted_draw(F.col("_weight"), seed, key, item))
     )
@@ -92,7 +91,8 @@ def choose_from_pool(
     Rows left short propose more, until they are full or hold the whole pool.
     """
     numbered = number_rows(pool, [item], "_slot")
-    pool_size = F.lit(numbered.count())
+    n_items = numbered.count()
+    pool_size = F.lit(n_items)
     unfilled = materialize(rows.withColumn(places, F.least(F.zeroifnull(places), pool_size)))
     unfilled = unfilled.where(F.col(places) > 0)
     slot = draw_index(pool_size, f"{seed}:propose", key, "_proposal") + 1
@@ -108,7 +108,7 @@ def choose_from_pool(
         proposals = unfilled.repartition(n_tasks, key).withColumn("_proposal", numbers)
         accepted = (
             proposals.withColumn("_slot", slot)
-            .join(numbered, "_slot")
+            .join(_join_side(numbered, n_items), "_slot")
             .where(chance < appeal * ACCEPTANCE_STEPS)
             .repartition(n_tasks, key)
             .groupBy(key, places, item)
@@ -121,3 +121,11 @@ def choose_from_pool(
         unfilled = materialize(missing_from(unfilled, filled[-1], key))
         effort *= 4
     return union_all(filled)
+
+
+def _join_side(options: DataFrame, n_options: int) -> DataFrame:
+    """Broadcast the options if they were counted to be few, and otherwise shuffle both sides.
+
+    Spark does not see how much an `explode` adds, and might choose to broadcast the other side.
+    """
+    return options.hint("broadcast" if n_options <= MAX_BROADCAST_OPTIONS else "merge")

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _distinct_links(
             _replace_by_root(_replace_by_root(links, "node", roots), "root", roots)
         )
-    return labels
+    return materialize(labels)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from varve.functions.ingest import landing_delay
 from varve.functions.values import sum_or_zero
 from varve.model import entities
 from varve.model.entities import END_AT, START_AT, Entity
-from varve.model.feeds import ADDRESSES, LANDED_AT, SOURCE_FOLDER
+from varve.model.feeds import ADDRESSES, LANDED_AT
 from varve.operators.shape import labelled, row_count, side_by_side, union_all
 from varve.plans.medallion import DEFAULT_CLOCK, Medallion
 from varve.session import concurrently
@@ -42,7 +42,7 @@ def landing_export_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
         landing.export_drops(ADDRESSES, batch, owner)
     return (
         landing.read(ADDRESSES)
-        .groupBy(F.col(SOURCE_FOLDER).alias("folder"))
+        .groupBy(landing.source_folder(ADDRESSES).alias("folder"))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("address_id").alias("n_ids"),

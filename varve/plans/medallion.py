@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from varve.functions.values import sum_or_zero
 from varve.model.calendar import RUN_DATE, end_of_day
 from varve.model.entities import ENTITIES, Entity
-from varve.model.feeds import ADDRESSES, DELIVERED_FEEDS, DROP_DATE, DROP_ROW, SOURCE_FOLDER, Feed
+from varve.model.feeds import ADDRESSES, DELIVERED_FEEDS, DROP_DATE, DROP_ROW, Feed
 from varve.operators.expectations import passes_all
 from varve.operators.shape import labelled, row_count, side_by_side, union_all
 from varve.session import concurrently
@@ -124,9 +124,8 @@ def bronze_ingest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _landed(spark, data_dir, [ADDRESSES])
     bronze = Bronze(lake, ADDRESSES, keep_repeats=True)
     bronze.consume(lake.landing.stream(ADDRESSES), DEFAULT_CLOCK)
-    return bronze.read().select(
-        "address_id", DROP_ROW, F.col(SOURCE_FOLDER).alias("source_folder"), INGEST_DATE, INGEST_TS
-    )
+    folder = lake.landing.source_folder(ADDRESSES).alias("source_folder")
+    return bronze.read().select("address_id", DROP_ROW, folder, INGEST_DATE, INGEST_TS)
 
 
 def _landed(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Lakehouse:

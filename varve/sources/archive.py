@@ -12,9 +12,9 @@ from varve.model.feeds import (
     DROP_DATE,
     DROP_ORDER,
     DROP_ROW,
+    FOLDER_DATE,
     LANDING_ORDER,
     SOURCE_FILE,
-    SOURCE_FOLDER,
     Feed,
 )
 from varve.operators.dedup import latest_per_key
@@ -63,13 +63,13 @@ class FeedArchive:
         return self._visible(conform_to_feed(self.spark.read.parquet(self.path(feed.name)), feed))
 
     def stream(self, feed: Feed) -> DataFrame:
-        """Like `rows`, as a file stream that names each row's source file and folder."""
+        """Like `rows`, as a file stream with each row's source file. Its folder has no date."""
         reader = self.spark.readStream.schema(ddl(feed.carrier.landed_columns))
         # A stream cannot name a single file, but a pattern matches a file or a folder alike.
         pattern = self.path(f"{{{feed.carrier.name}}}")
         source = {
             SOURCE_FILE: F.col("_metadata.file_path"),
-            SOURCE_FOLDER: F.lit(feed.carrier.name),
+            FOLDER_DATE: F.lit(None).cast("date"),
         }
         return feed.unpack(self._visible(reader.parquet(pattern).withColumns(source)))
 

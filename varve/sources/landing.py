@@ -19,9 +19,9 @@ from varve.model.feeds import (
     DROP_DATE,
     DROP_OWNER,
     DROP_ROW,
+    FOLDER_DATE,
     LANDED_AT,
     SOURCE_FILE,
-    SOURCE_FOLDER,
     Feed,
 )
 from varve.operators.shape import conform, ddl, union_all
@@ -56,6 +56,11 @@ class LandingZone:
         """Those who have a subfolder in a day's folder."""
         return self._subfolders(self.folder(feed, day))
 
+    def source_folder(self, feed: Feed) -> Column:
+        """The folder of a row's source file, below the root, such as addresses/2025-01-19/clubs."""
+        path = F.concat(F.lit(f"{feed.name}/"), self._below_table(feed))
+        return F.regexp_extract(path, "^(.*)/", 1)
+
     def export(
         self,
         feed: Feed,
@@ -84,7 +89,7 @@ class LandingZone:
             self._move_in(staged, folder)
 
     def read(self, feed: Feed) -> DataFrame:
-        """All landed rows of a feed, with their landing columns, source file and source folder."""
+        """All landed rows of a feed, with their landing columns, source file and folder date."""
         return self._load(self.spark.read, feed)
 
     def stream(self, feed: Feed, max_bytes_per_batch: int | None = None) -> DataFrame:
@@ -108,7 +113,7 @@ class LandingZone:
             rows = self.spark.read.schema(layout).parquet(*alike).select("*", "_metadata")
             columns = {**feed.landed_columns, "_metadata": dict(rows.dtypes)["_metadata"]}
             parts.append(conform(rows, columns, (*feed.key, *feed.required), feed.aliases))
-        united = self._located(union_all(parts)) if parts else self.read(feed)
+        united = self._located(union_all(parts), feed) if parts else self.read(feed)
         return united.select(*feed.landed_columns)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
@@ -116,26 +121,30 @@ class LandingZone:
         table = f"{self.root}/{carrier.name}"
         self._files.make_folder(table)
         reader = reader.schema(ddl({**carrier.landed_columns, **carrier.computed}))
-        return feed.unpack(self._located(reader.option("recursiveFileLookup", True).parquet(table)))
+        rows = reader.option("recursiveFileLookup", True).parquet(table)
+        return feed.unpack(self._located(rows, carrier))
 
-    def _located(self, rows: DataFrame) -> DataFrame:
+    def _located(self, rows: DataFrame, feed: Feed) -> DataFrame:
         """Take from a row's path and file whatever landing columns the file does not state."""
-        prefix = f"{self._files.uri_path(self.root)}/"
-        path = F.col("_metadata.file_path")
-        start = F.instr(path, prefix) + len(prefix)
-        folder = F.substring(path, start, F.length(path) - F.length("_metadata.file_name") - start)
         arrived = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-        located = rows.withColumns(
-            {SOURCE_FILE: path, SOURCE_FOLDER: folder, LANDED_AT: F.coalesce(LANDED_AT, arrived)}
+        located = (
+            rows.withColumn(LANDED_AT, F.coalesce(LANDED_AT, arrived))
+            .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+            .withColumn(FOLDER_DATE, folder_date(self._below_table(feed)))
         )
         stated = {
-            DROP_DATE: F.coalesce(DROP_DATE, folder_date(SOURCE_FOLDER), F.to_date(LANDED_AT)),
+            DROP_DATE: F.coalesce(DROP_DATE, FOLDER_DATE, F.to_date(LANDED_AT)),
             DROP_ROW: F.coalesce(DROP_ROW, F.lit(LAST_ROW)),
         }
-        if DROP_OWNER in rows.columns:
-            stated[DROP_OWNER] = F.coalesce(DROP_OWNER, F.get(F.split(SOURCE_FOLDER, "/"), 2))
+        if feed.owners:
+            subfolder = F.get(F.split(self.source_folder(feed), "/"), 2)
+            stated[DROP_OWNER] = F.coalesce(DROP_OWNER, subfolder)
         return located.withColumns(stated)
 
+    def _below_table(self, feed: Feed) -> Column:
+        table = self._files.uri_path(f"{self.root}/{feed.name}")
+        return F.substring_index(SOURCE_FILE, f"{table}/", -1)
+
     def _stage(self, feed: Feed, rows: DataFrame, owner: Column | None) -> list[tuple[str, str]]:
         """Write the rows out of sight; return each staged folder and the folder it is meant for.
 

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.ingest import folder_date, ingest_time
-from varve.model.feeds import DROP_DATE, DROP_ROW, LANDED_AT, SOURCE_FOLDER, Feed
+from varve.functions.ingest import ingest_time
+from varve.model.feeds import DROP_DATE, DROP_ROW, FOLDER_DATE, LANDED_AT, Feed
 from varve.operators.dedup import latest_per_key
 from varve.operators.expectations import broken_rules
 from varve.session import materialize
@@ -27,7 +27,7 @@ POSITION_IN_DROP = (DROP_ROW, LANDED_AT)
 
 def with_ingest_columns(rows: DataFrame, clock: datetime) -> DataFrame:
     """Stamp landed rows with the time and date of their ingest, which follow from their folder."""
-    stamped = rows.withColumn(INGEST_TS, ingest_time(folder_date(SOURCE_FOLDER), clock))
+    stamped = rows.withColumn(INGEST_TS, ingest_time(F.col(FOLDER_DATE), clock)).drop(FOLDER_DATE)
     return stamped.withColumn(INGEST_DATE, F.to_date(INGEST_TS))
 
 
