@@ -36,6 +36,14 @@ class Files:
         if not self._system.mkdirs(self._path(folder)):
             raise OSError(f"cannot create {folder}")
 
+    def write(self, path: str, content: bytes) -> None:
+        """Write a file under a name that is not yet taken."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not yet taken."""
         if self.exists(target):
