@@ -66,7 +66,7 @@ def rows():
     [(Similarity(), TileSize()), (Similarity(), TINY_TILES), (Similarity(2, 50), TINY_TILES)],
 )
 def test_components_and_link_counts_equal_brute_force(spark, rows, similarity, tile):
-    linked = link_documents(documents(spark, rows), similarity, tile)
+    linked = link_documents(documents(spark, rows + rows[::7]), similarity, tile)
     found = rows_of(linked, "doc_id", "n_shingles", "component_id", "n_links")
     assert found == brute_force(rows, similarity)
 

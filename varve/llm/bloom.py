@@ -5,10 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.llm.sharing import broadcast
+
 BITS_PER_HASH = 64
+MIN_USEFUL_BITS_PER_HASH = 4
 MAX_BITS = 1 << 28
 # Each probe takes its bit number from the hash, shifted right by one of these.
 PROBE_SHIFTS = (0, 12, 24, 36)
@@ -37,3 +41,23 @@ class BloomFilter:
             bits = (hashes[found] >> by) & (64 * len(self.words) - 1)
             found = found[(self.words[bits >> 6] >> (bits & 63)) & 1 == 1]
         return found
+
+
+def may_be_in(keys: DataFrame, *on: str) -> Column:
+    """A flag that holds for every row whose columns `on` are in the stored `keys`, and few others.
+
+    Wide rows that fail it need not be shuffled for a join. If there are too many keys for the
+    largest filter to be of use, it holds for all rows.
+    """
+    if keys.count() * MIN_USEFUL_BITS_PER_HASH > MAX_BITS:
+        return F.lit(True)
+    hashed = F.xxhash64(*on).alias("hash")
+    sieve = broadcast(keys.sparkSession, BloomFilter.of(keys.select(hashed), "hash"))
+
+    @F.arrow_udf("boolean")
+    def passes(hashes: pa.Array) -> pa.Array:
+        flags = np.zeros(len(hashes), bool)
+        flags[sieve.value.find(hashes.to_numpy().view(np.uint64))] = True
+        return pa.array(flags)
+
+    return passes(hashed)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from varve.llm.arrays import Ragged
+from varve.llm.bloom import may_be_in
 from varve.llm.documents import text_hash, texts_of
 from varve.llm.sharing import store
 from varve.llm.shingles import FINGERPRINT, Similarity, count_unshared, describe_sets, prefixed_sets
@@ -148,7 +149,9 @@ def _candidates(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     # The count of an id with several rows may be that of another of its texts.
     still_open = (F.zeroifnull("n_unshared") <= similarity.slack()) | (F.col("n_rows") > 1)
     undecided = store(screened.where(still_open).select("doc_id", "text_hash", "n_copies"))
-    chosen = lookup(texts, undecided, "doc_id", "text_hash", how="left_semi")
+    key = ["doc_id", "text_hash"]
+    likely = texts.where(may_be_in(undecided, *key)).dropDuplicates(key)
+    chosen = likely.join(undecided, key, "left_semi")
     return store(prefixed_sets(chosen, similarity).join(undecided.drop("text_hash"), "doc_id"))
 
 
