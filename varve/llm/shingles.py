@@ -81,23 +81,32 @@ def count_unshared(texts: DataFrame, n_shingles: int, similarity: Similarity) ->
             sets = similarity.shingles(chunk["text"])
             sets = sets.where(sets.values >> 32 < share * 2**32)
             sets = sets.where(_among_first_two(sets.values))
-            buckets = (sets.values >> 32).view(np.int64) % n_buckets
-            order = np.argsort(buckets, kind="stable")
-            numbers, sizes = np.unique(buckets, return_counts=True)
-            columns = (sets.values.astype(np.int32), sets.spread(chunk["doc_id"].to_numpy()))
-            lists = (Ragged.of_lengths(column[order], sizes).to_arrow() for column in columns)
-            yield pa.record_batch([numbers, *lists], ["bucket", "shingles", "holders"])
+            yield _in_buckets(
+                (sets.values >> 32).view(np.int64) % n_buckets,
+                shingles=sets.values.astype(np.int32),
+                holders=sets.spread(chunk["doc_id"].to_numpy()),
+            )
 
     def count(bucket: pa.Table) -> pa.Table:
         shingles, holders = (Ragged.of_arrow(bucket[n]).values for n in ("shingles", "holders"))
         alone = ~pd.Series(shingles).duplicated(keep=False).to_numpy()
-        return pa.table(list(np.unique(holders[alone], return_counts=True)), ["doc_id", "count"])
-
-    dealt = texts.where(F.isnotnull("doc_id")).mapInArrow(
-        deal, "bucket bigint, shingles array<int>, holders array<bigint>"
+        holders, counts = np.unique(holders[alone], return_counts=True)
+        by_holder = mix(holders.view(np.uint64)).view(np.int64) % n_buckets
+        return pa.table(_in_buckets(by_holder, holders=holders, counts=counts.astype(np.int32)))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        holders, counts = (Ragged.of_arrow(bucket[name]).values for name in ("holders", "counts"))
+        totals = pd.Series(counts, dtype=np.int64).groupby(holders).sum()
+        return pa.table({"doc_id": totals.index, "n_unshared": totals})
+
+    return (
+        texts.where(F.isnotnull("doc_id"))
+        .mapInArrow(deal, "bucket bigint, shingles array<int>, holders array<bigint>")
+        .groupBy("bucket")
+        .applyInArrow(count, "bucket bigint, holders array<bigint>, counts array<int>")
+        .groupBy("bucket")
+        .applyInArrow(add_up, "doc_id bigint, n_unshared bigint")
     )
-    counts = dealt.groupBy("bucket").applyInArrow(count, "doc_id bigint, count bigint")
-    return counts.groupBy("doc_id").agg(F.sum("count").alias("n_unshared"))
 
 
 def prefixed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -127,6 +136,14 @@ def prefixed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return sized.withColumn("n_prefix", n_prefix.cast("int")).where("n_prefix > 0")
 
 
+def _in_buckets(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row of lists for each `bucket`, which is cheaper to shuffle than a row for each value."""
+    order = np.argsort(buckets, kind="stable")
+    numbers, sizes = np.unique(buckets, return_counts=True)
+    lists = {n: Ragged.of_lengths(values[order], sizes).to_arrow() for n, values in columns.items()}
+    return pa.record_batch({"bucket": numbers} | lists)
+
+
 def _among_first_two(values: np.ndarray) -> np.ndarray:
     """Whether each value occurs for the first or the second time; two show that it is shared."""
     again = np.flatnonzero(pd.Series(values).duplicated())
