@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.llm.bloom import may_be_in
+from varve.llm.sharing import store
 from varve.operators.joins import lookup
 
 
@@ -42,21 +44,32 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
+def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Join each document, packed into the column `row`, to what was decided about it.
 
     `decisions` has at most one row for each `doc_id` and `text_hash`.
     """
-
-    def key(hashed: Column) -> Column:
-        return F.struct(F.col("doc_id").cast("bigint").alias("id"), hashed.alias("hash"))
-
-    rows = docs.select(F.struct("*").alias("row"), key(text_hash()).alias("key"))
-    keyed = decisions.withColumn("key", key(F.col("text_hash"))).drop("doc_id", "text_hash")
-    return lookup(rows, keyed, "key", how=how).drop("key")
+    keyed = decisions.withColumn("key", _key(F.col("text_hash"))).drop("doc_id", "text_hash")
+    return lookup(_packed(docs), keyed, "key").drop("key")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, whose `doc_id` and `text_hash` are not in `rejected`."""
-    keys = rejected.select("doc_id", "text_hash").distinct()
-    return with_decisions(docs, keys, "left_anti").select("row.*")
+    keys = store(rejected.select(_key(F.col("text_hash"))).distinct())
+    return except_keys(_packed(docs), keys, "key").select("row.*")
+
+
+def except_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """An anti-join with stored `keys` that shuffles only the rows that could match one."""
+    in_doubt = may_be_in(keys, on)
+    cleared = lookup(rows.where(in_doubt), keys, on, how="left_anti")
+    return rows.where(~in_doubt).unionByName(cleared)
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"), _key(text_hash()))
+
+
+def _key(hashed: Column) -> Column:
+    """Unlike its fields, a struct matches in a join even where they are null."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("id"), hashed.alias("hash")).alias("key")

@@ -117,15 +117,18 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = NEAR_COPIES, tile: TileSize = DEFAULT_TILE
 ) -> DataFrame:
     """One row, unchanged, of the first document of each component, and all rows without an id."""
-    firsts = link_documents(docs, similarity, tile).where("doc_id = component_id")
-    firsts = store(firsts.select("doc_id", "text_hash", "n_rows"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash().alias("text_hash"))
-    single, repeated = (
-        lookup(rows, firsts.where(how_often), "doc_id", "text_hash", how="left_semi")
-        for how_often in ("n_rows = 1", "n_rows > 1")
+    linked = link_documents(docs, similarity, tile)
+    affected = store(linked.where("doc_id != component_id OR n_rows > 1"))
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("bigint"), text_hash().alias("text_hash")
     )
-    once = first_per_key(repeated, ["doc_id"], [F.col("row").cast("string")])
-    return single.unionByName(once).unionByName(rows.where(F.isnull("doc_id"))).select("row.*")
+    kept = except_keys(rows, affected, "doc_id")
+    repeated_firsts = affected.where("doc_id = component_id")
+    if not repeated_firsts.isEmpty():
+        likely = rows.where(may_be_in(repeated_firsts, "doc_id"))
+        repeats = lookup(likely, repeated_firsts, "doc_id", "text_hash", how="left_semi")
+        kept = kept.unionByName(first_per_key(repeats, ["doc_id"], [F.col("row").cast("string")]))
+    return kept.select("row.*")
 
 
 def _documents_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
