@@ -32,6 +32,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
+            # Without its native library, Hadoop starts a process for each checksum file and rename.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpointFileManagerClass": "org.apache.spark.sql.execution"
+            ".streaming.checkpointing.FileSystemBasedCheckpointFileManager",
         },
     )
     if not session.conf.get(CHECKPOINT_SETTING, None):

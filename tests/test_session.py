@@ -5,7 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from varve.session import CHECKPOINT_SETTING, concurrently, materialize, scratch_folder
+from varve.files import Files
+from varve.session import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 
 
 def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
@@ -15,6 +22,15 @@ def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_materialized_within_it(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        file = materialize(outer).inputFiles()[0]
+        assert Files(spark, file).exists(file)
+    assert not Files(spark, file).exists(file)
+    assert materialize(outer).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

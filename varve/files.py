@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,10 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all the files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
@@ -52,9 +57,11 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def temporary_folder(self, parent: str) -> str:
-        """Create a uniquely named folder that is removed again when the application ends."""
+    def temporary_folder(self, parent: str, until: ExitStack | None = None) -> str:
+        """Create a uniquely named folder that goes when `until` closes or the application ends."""
         folder = f"{parent.rstrip('/')}/varve-{uuid4().hex}"
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
+        if until is not None:
+            until.callback(self._system.delete, self._path(folder), True)
         return folder

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +18,9 @@ Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
+
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,13 +49,21 @@ def build_session(
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that every executor can reach, kept until the application ends."""
+    """A new folder that every executor can reach, kept at most until the application ends."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Files(spark, shared).temporary_folder(shared)
+    return Files(spark, shared).temporary_folder(shared, _scratch_scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread made within it."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

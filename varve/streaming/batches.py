@@ -8,6 +8,7 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 
 from varve.operators.shape import conform
+from varve.session import scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -18,12 +19,18 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
     A batch that was interrupted comes again with the same rows and the same tag, so a handler
     that tags its writes applies each batch exactly once. The tag includes the checkpoint's
     identity: batches of a replaced checkpoint are not mistaken for ones already written.
+    Whatever a handler materializes is removed again when it returns.
     """
     stream_id: Future[str] = Future()
+
+    def handle_numbered(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, f"batch-{number}-{stream_id.result()}")
+
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}-{stream_id.result()}"))
+        .foreachBatch(handle_numbered)
         .start()
     )
     stream_id.set_result(query.id)
