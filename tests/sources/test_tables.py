@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import rows_of, shuffled_rows
+from tests.support import rows_of, scanned_rows, shuffled_rows
 from varve.sources import tables
 from varve.sources.buckets import BUCKETS_SETTING
 from varve.sources.tables import ConcurrentWriteError, InvalidKeysError, KeyedTable
@@ -77,10 +77,44 @@ def test_change_sets_are_folded_without_forgetting_their_tags(table, pairs, monk
     table.upsert(pairs(("c", 1)), "one")
     table.upsert(pairs(("d", 1)), "two")
     table.upsert(pairs(("c", 1)), "one")
-    assert len(table.live_commits()) == 1
+    assert [commit.kind for commit in table.live_commits()] == [tables.SNAPSHOT, tables.FOLDED]
     assert rows_of(table.read()) == [("b", 2), ("d", 1)]
 
 
+def test_a_table_is_compacted_only_once_a_good_share_has_changed(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_COMPACTION_BYTES", 0)
+    table = lake.table("test", "numbers", ["id"])
+    for n_rows, n_live in ((20_000, 1), (10, 2), (10_000, 1)):
+        table.upsert(spark.range(n_rows, numPartitions=1).selectExpr("id", f"{n_rows} AS value"))
+        table.compact_if_due()
+        assert len(table.live_commits()) == n_live
+    assert rows_of(table.read().groupBy("value").count()) == [(10_000, 10_000), (20_000, 10_000)]
+
+
+def test_a_few_scattered_keys_are_read_from_a_small_part_of_a_table(spark, lake):
+    table = lake.table("test", "numbers", ["id"])
+    table.overwrite(spark.range(-1_000_000, 1_000_000).repartition(2, "id"))
+    wanted = spark.createDataFrame([(-900_000,), (5,), (None,), (950_000,)], "id bigint")
+    found = table.read_keys_of(wanted)
+    assert scanned_rows(found) < 200_000
+    assert rows_of(found) == [(-900_000,), (5,), (950_000,)]
+
+
+def test_more_scattered_keys_than_ranges_are_all_found(spark, lake):
+    keys = [(sign * (2**power - 1),) for power in range(1, 64) for sign in (-1, 1)] + [(-(2**63),)]
+    table = lake.table("test", "numbers", ["id"])
+    stored = table.upsert(spark.createDataFrame(keys, "id bigint"))
+    assert rows_of(table.read_keys_of(stored)) == sorted(keys)
+
+
+def test_a_table_can_be_read_in_plain_sql(spark, table, pairs):
+    table.upsert(pairs(("c", 2), ("d", 3)).selectExpr("*", "true AS extra"))
+    table.upsert(pairs(("e", 3)))
+    stated = spark.newSession().sql(table.as_sql())
+    assert stated.dtypes == table.read().dtypes
+    assert rows_of(stated) == [("a", 1, None), ("c", 2, True), ("e", 3, None)]
+
+
 def test_a_missing_table_cannot_be_read(lake):
     with pytest.raises(FileNotFoundError):
         lake.table("test", "missing", ["key"]).read()

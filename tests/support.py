@@ -115,13 +115,21 @@ def plan_of(frame: DataFrame) -> str:
 
 def shuffled_rows(frame: DataFrame) -> int:
     """Run the frame, and return the number of rows that all its shuffles wrote."""
+    return _measured(frame, "Exchange", "shuffleRecordsWritten")
 
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Run the frame, and return the number of rows that it read from Parquet files."""
+    return _measured(frame, "Scan parquet", "numOutputRows")
+
+
+def _measured(frame: DataFrame, step: str, metric: str) -> int:
     def below(node) -> int:
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        written = node.metrics().get("shuffleRecordsWritten")
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(step) else 0
         children = (node.children().apply(n) for n in range(node.children().size()))
-        return (written.get().value() if written.isDefined() else 0) + sum(map(below, children))
+        return own + sum(map(below, children))
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan().executedPlan())

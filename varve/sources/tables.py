@@ -19,15 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.files import Files
+from varve.operators.pruning import near_keys_of
 from varve.operators.shape import union_all
 from varve.sources.buckets import configured_buckets, read_bucketed, write_bucketed
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 APPENDED = "appended"
+# Writes that change no row: a table's change sets as one, and the whole table as a new snapshot.
+FOLDED = "folded"
+COMPACTED = "compacted"
 
 MAX_CHANGE_SETS = 10
-"""How many change sets may pile up on a snapshot before they are folded into a new one."""
+"""How many change sets may pile up on a snapshot before they are folded into one."""
+
+# Rewriting a table pays once its changes come to this share of its snapshot, and to this size.
+COMPACTION_SHARE = 0.25
+MIN_COMPACTION_BYTES = 16 << 20
 
 
 class InvalidKeysError(ValueError):
@@ -74,16 +82,19 @@ class StoredTable(ABC):
         return [Commit.from_folder_name(name) for name in self._files.names(self.folder)]
 
     def live_commits(self) -> list[Commit]:
-        """The writes that are still read: all but those before the last snapshot."""
-        commits = self.commits()
-        last = max((commit.number for commit in commits if commit.kind == SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= last]
+        """The writes that are still read: the last snapshot, if any, and the changes on top."""
+        live = _since_last(self.commits(), SNAPSHOT, COMPACTED)
+        return live[:1] + _since_last(live[1:], FOLDED)
 
     def unseen_by(self, follower: StoredTable) -> list[tuple[Commit, str]]:
-        """The live writes that a derived table lacks, each with the tag to write it under."""
-        seen = {commit.tag for commit in follower.commits()}
-        tagged = ((commit, f"from-{commit.number}") for commit in self.live_commits())
-        return [(commit, tag) for commit, tag in tagged if tag not in seen]
+        """The writes that a derived table lacks, each with the tag to write it under.
+
+        Only a new follower is given writes that changed no row, to start from.
+        """
+        tags = (commit.tag.partition("from-") for commit in follower.commits())
+        seen = max((int(number) for start, _, number in tags if number and not start), default=0)
+        commits = _originals(_since_last(self.commits(), SNAPSHOT)) if seen else self.live_commits()
+        return [(commit, f"from-{commit.number}") for commit in commits if commit.number > seen]
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -117,9 +128,11 @@ class StoredTable(ABC):
     def _commit(
         self, rows: DataFrame, kind: str, tag: str, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
-        if (written := self.written_as(tag)) is not None:
-            return written
         earlier = self.commits()
+        if same_tag := [commit for commit in earlier if tag and commit.tag == tag]:
+            return self.read_commits(*same_tag)
+        if kind == CHANGES and not earlier:
+            kind = SNAPSHOT
         number = earlier[-1].number + 1 if earlier else 1
         staged = self._files.temporary_folder(f"{self.folder}/_staging")
         commit = Commit(number, kind, tag, self._write(rows, staged, kind))
@@ -133,11 +146,15 @@ class StoredTable(ABC):
 
     def _write(self, rows: DataFrame, folder: str, kind: str) -> int:
         """Write rows to an empty folder, and return the number of buckets they are in, or 0."""
-        if kind == SNAPSHOT and (n_buckets := configured_buckets(self.spark)):
+        if kind in (SNAPSHOT, COMPACTED) and (n_buckets := configured_buckets(self.spark)):
             write_bucketed(rows, self._files.absolute(folder), self.key, n_buckets)
             if self._files.names(folder):
                 return n_buckets
             rows = rows.limit(0)  # Empty buckets have no file, but the schema needs one.
+        elif kind in (FOLDED, COMPACTED):
+            rows = rows.repartitionByRange(*self.key)
+        if self.key:
+            rows = rows.sortWithinPartitions(*self.key)
         rows.write.mode("append").parquet(folder)
         return 0
 
@@ -162,8 +179,9 @@ class KeyedTable(StoredTable):
     """A table whose rows are replaced by key.
 
     A merge writes only its own rows, as a change set, however large the table is. Reading lays
-    the change sets over the last snapshot. If the session asks for buckets, snapshots are bucketed
-    by the key, and only the changes are shuffled to meet them.
+    the change sets over the last snapshot. Every file is sorted by the key, so that a read of a few
+    keys skips most of it. If the session asks for buckets, snapshots are bucketed by the key, and
+    only the changes are shuffled to meet them.
     """
 
     def overwrite(self, rows: DataFrame, tag: str = "") -> DataFrame:
@@ -186,33 +204,55 @@ class KeyedTable(StoredTable):
         live = self.live_commits()
         return self._with_changes(self.read_commits(*live[:1]), live[1:])
 
+    def as_sql(self) -> str:
+        """A statement over the table's folders that gives the rows of `read` in any session."""
+        live, columns = self.live_commits(), self.read().columns
+        paths = (self._files.absolute(f"{self.folder}/{commit.folder_name}") for commit in live)
+        sources = [f"parquet.`{path.replace('`', '``')}`" for path in paths]
+        same_key = " AND ".join(f"later.`{name}` = own.`{name}`" for name in self.key)
+        parts = []
+        for number, commit in enumerate(live):
+            held = self.read_commits(commit).columns
+            values = (f"`{name}`" if name in held else f"NULL AS `{name}`" for name in columns)
+            unless = (f" ANTI JOIN {later} later ON {same_key}" for later in sources[number + 1 :])
+            parts.append(f"SELECT {', '.join(values)} FROM {sources[number]} own{''.join(unless)}")
+        return "\nUNION ALL\n".join(parts)
+
     def keep_current(self, part: DataFrame) -> Callable[[], DataFrame]:
         """Given some of the table's rows, a function that lays all later merges over them.
 
         A run of many steps on a small part of a table thus scans the whole table only once.
         """
         known = len(self.commits())
-        return lambda: self._with_changes(part, self.commits()[known:])
+        return lambda: self._with_changes(part, _originals(self.commits()[known:]))
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`."""
-        stored = self.read_or_empty(like=rows)
-        return stored.join(rows.select(self.key).distinct(), self.key, "left_semi")
+        """The stored rows whose key occurs in `rows`. Only the ranges around those are scanned."""
+        if not self.exists():
+            return rows.limit(0)
+        nearby = self.read().where(near_keys_of(rows, self.key[0]))
+        return nearby.join(rows.select(self.key).distinct(), self.key, "left_semi")
 
     def keys(self) -> DataFrame:
         """Every stored key, some of them several times. Cheaper than `read`: nothing is joined."""
         return self.read_commits(*self.live_commits()).select(self.key)
 
     def compact(self) -> None:
-        """Fold the change sets into a new snapshot, which makes reading cheaper."""
+        """Rewrite the table as one snapshot in the order of its keys, which is cheaper to read."""
         if len(self.live_commits()) > 1:
-            self.overwrite(self.read())
+            self._commit(self.read(), COMPACTED, "")
+
+    def compact_if_due(self) -> None:
+        """Compact if a good share of the table has changed. Call this between batches."""
+        folders = (f"{self.folder}/{commit.folder_name}" for commit in self.live_commits())
+        snapshot, *change_sets = list(map(self._files.size, folders)) or [0]
+        if sum(change_sets) >= max(COMPACTION_SHARE * snapshot, MIN_COMPACTION_BYTES):
+            self.compact()
 
     def _with_changes(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         change_sets = [
             self.read_commits(commit).selectExpr("*", f"{commit.number} AS _commit")
             for commit in commits
-            if commit.kind == CHANGES
         ]
         if not change_sets:
             return rows
@@ -226,9 +266,10 @@ class KeyedTable(StoredTable):
     def _merge(
         self, rows: DataFrame, tag: str, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
-        stored = self._commit(rows, CHANGES if self.exists() else SNAPSHOT, tag, check)
-        if len(self.live_commits()) > 1 + MAX_CHANGE_SETS:
-            self.compact()
+        stored = self._commit(rows, CHANGES, tag, check)
+        _, *change_sets = self.live_commits()
+        if len(change_sets) > MAX_CHANGE_SETS:
+            self._commit(self._with_changes(stored.limit(0), change_sets), FOLDED, "")
         return stored
 
     def _refuse_invalid_keys(self, rows: DataFrame) -> None:
@@ -236,3 +277,11 @@ class KeyedTable(StoredTable):
         counts = rows.groupBy(*self.key).agg(F.count("*").alias("_rows"))
         if offender := counts.where(f"_rows > 1 OR {has_null}").drop("_rows").first():
             raise InvalidKeysError(f"repeated or null key for {self.folder}: {offender.asDict()}")
+
+
+def _since_last(commits: list[Commit], *kinds: str) -> list[Commit]:
+    return commits[max((n for n, each in enumerate(commits) if each.kind in kinds), default=0) :]
+
+
+def _originals(commits: list[Commit]) -> list[Commit]:
+    return [commit for commit in commits if commit.kind not in (FOLDED, COMPACTED)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from varve.model.entities import END_AT, Entity
 from varve.sources.lakehouse import Lakehouse
-from varve.sources.tables import SNAPSHOT, KeyedTable
+from varve.sources.tables import COMPACTED, SNAPSHOT, KeyedTable
 
 
 def open_versions(history: DataFrame, entity: Entity) -> DataFrame:
@@ -33,12 +33,12 @@ class Gold:
         """Catch up with the writes to silver that gold has not seen.
 
         A snapshot of silver replaces the gold table. A change set holds the whole history of its
-        keys, so their open versions replace just those keys.
+        keys, so their open versions replace just those keys. Compacting silver costs gold nothing.
         """
         for commit, tag in silver.unseen_by(self.table):
             rows = open_versions(silver.read_commits(commit), self.entity)
-            write = self.table.overwrite if commit.kind == SNAPSHOT else self.table.replace_groups
-            write(rows, tag)
+            is_whole = commit.kind in (SNAPSHOT, COMPACTED)
+            (self.table.overwrite if is_whole else self.table.replace_groups)(rows, tag)
 
     def read(self) -> DataFrame:
         return self.table.read()

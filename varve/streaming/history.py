@@ -36,6 +36,8 @@ class ChangeHistory:
     def consume(self, stream: DataFrame) -> None:
         narrow = stream.select(*self.feed.key, DROP_DATE, DROP_ROW, *self.values)
         drain(with_key(narrow, self.feed), self._checkpoint, self.apply)
+        for table in (self.states, self.versions):
+            table.compact_if_due()
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         key = self.feed.key

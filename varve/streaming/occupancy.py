@@ -31,6 +31,8 @@ class Occupancy:
 
     def consume(self, stream: DataFrame) -> None:
         drain(stream.select(*PARTICIPATION.key, *STATE, *DROP_ORDER), self._checkpoint, self.apply)
+        for table in (self.entries, self.counts):
+            table.compact_if_due()
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         moved = self.entries.replace_groups(self._newer_states(batch), tag)

@@ -11,6 +11,7 @@ from varve.functions.federation import has_status
 from varve.model.feeds import LANDING_ORDER, MEMBERSHIPS, PAYMENTS
 from varve.operators.dedup import first_per_key
 from varve.operators.joins import lookup
+from varve.operators.pruning import near_keys_of
 from varve.operators.shape import union_all
 from varve.session import materialize
 from varve.sources.archive import FeedArchive, with_key
@@ -42,17 +43,21 @@ class PaymentMatch:
         paid = with_key(payments, PAYMENTS).where(has_status("paid") & F.isnotnull("paid_at"))
         both = union_all([memberships.select(*PURCHASE), paid.select(*RECEIPT)])
         drain(with_key(both, MEMBERSHIPS), self._checkpoint, self.apply)
+        for table in (self.purchases, self.matches):
+            table.compact_if_due()
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         is_receipt = F.isnotnull("payment_id")
-        receipts = self.receipts.append(batch.where(is_receipt).select(*RECEIPT), tag)
+        paid = batch.where(is_receipt).select(*RECEIPT)
+        receipts = self.receipts.append(paid.sortWithinPartitions(MEMBERSHIPS.id), tag)
         bought = batch.where(~is_receipt).select(*PURCHASE)
         candidates = bought.unionByName(self.purchases.read_keys_of(bought))
         purchases = first_per_key(candidates, MEMBERSHIPS.key, LANDING_ORDER)
         purchases = self.purchases.replace_groups(purchases, tag)
 
-        touched = self.purchases.read_keys_of(union_all([purchases, receipts]))
-        self.matches.replace_groups(match_payments(materialize(touched), self.receipts.read()), tag)
+        touched = materialize(self.purchases.read_keys_of(union_all([purchases, receipts])))
+        nearby = self.receipts.read().where(near_keys_of(touched, MEMBERSHIPS.id))
+        self.matches.replace_groups(match_payments(touched, nearby), tag)
 
     def read(self) -> DataFrame:
         priced = self.matches.read().where("price_nok > 0 AND created_at IS NOT NULL")
