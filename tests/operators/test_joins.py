@@ -5,6 +5,8 @@ import pytest
 from tests.support import plan_of, rows_of
 from varve.operators.dedup import latest_per_key
 from varve.operators.joins import found_in, lookup, missing_from, overlay
+from varve.reports.competitions import surrogate_key_star_join
+from varve.sources.buckets import BUCKETS_SETTING
 
 
 @pytest.fixture
@@ -32,6 +34,18 @@ def test_a_hot_key_is_split_even_between_a_deduplication_and_a_grouping(skewed,
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_without_hot_keys_a_bucketed_side_is_not_shuffled(spark, lake, configure):
+    configure({BUCKETS_SETTING: "8"})
+    bucketed = lake.table("test", "bucketed", ["id"]).overwrite(spark.range(100))
+    assert plan_of(lookup(spark.range(50), bucketed, "id", hot=False)).count("Exchange") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_star_join_reuses_the_shuffles_that_find_current_rows(spark, small_dir):
+    assert plan_of(surrogate_key_star_join(spark, small_dir)).count("Exchange") <= 13
+
+
 def test_null_keys_match_nothing_and_repeats_match_once(spark):
     rows = spark.createDataFrame([(1,), (2,), (None,)], "key bigint")
     others = spark.createDataFrame([(1,), (1,), (None,)], "key bigint")

@@ -15,8 +15,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from varve.operators.joins import lookup_where
+from varve.operators.joins import lookup
 from varve.operators.ordering import SLICE, in_slices
+from varve.operators.shape import union_all
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -138,8 +139,23 @@ def valid_at(time: str) -> Column:
 
 
 def as_of(rows: DataFrame, history: DataFrame, *on: str, at: str) -> DataFrame:
-    """Give each row its key's version that was valid at its own time, or nulls if none was."""
-    return lookup_where(rows, history, *on, condition=valid_at(at))
+    """Give each row its key's version that was valid at its own time, or nulls if none was.
+
+    No row is compared with versions. Each key's different times are sorted in among its versions
+    and take the last one before them, and the rows then find their answer by an equi-join.
+    """
+    columns = [name for name in history.columns if name not in on]
+    starts = history.select(*on, F.col(VALID_FROM).alias(at), F.struct(*columns).alias("_version"))
+    asked = rows.select(*on, at).dropna().distinct().withColumn("_asked", F.lit(True))
+    so_far = Window.partitionBy(*on).orderBy(at, "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    answers = (
+        union_all([starts, asked])
+        .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
+        .where("_asked")
+        .select(*on, at, "_version.*")
+        .where(valid_at(at))
+    )
+    return lookup(rows, answers, *on, at).select(*rows.columns, *columns)
 
 
 def snapshots(history: DataFrame, days: Sequence[date]) -> DataFrame:

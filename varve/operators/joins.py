@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 _ROUTE = "_route"
 
 
-def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> DataFrame:
-    """Join rows to a table that has one row, or a bounded few, for each key."""
+def lookup(
+    rows: DataFrame, table: DataFrame, *on: str, how: str = "left", hot: bool = True
+) -> DataFrame:
+    """Join rows to a table that has one row, or a bounded few, for each key.
+
+    Where the rows are nearly unique by the key too, say that none is `hot`. A side that is already
+    partitioned or bucketed by the key is then not shuffled again.
+    """
+    if not hot:
+        return rows.join(table, list(on), how)
     return _routed(rows, on).join(_routed(table, on), [*on, _ROUTE], how).drop(_ROUTE)
 
 

@@ -14,12 +14,19 @@ from varve.jobs.results import rank, results_of_starters
 from varve.model import entities
 from varve.model.calendar import RUN_DATE
 from varve.model.entities import Entity
-from varve.model.feeds import COMPETITIONS, PARTICIPATION, RESULTS, SPORT_TYPES, WAITLIST
-from varve.operators.dedup import top_per_key
+from varve.model.feeds import (
+    COMPETITIONS,
+    DROP_ORDER,
+    PARTICIPATION,
+    RESULTS,
+    SPORT_TYPES,
+    WAITLIST,
+)
+from varve.operators.dedup import latest_per_key, top_per_key
 from varve.operators.joins import found_in, lookup
 from varve.operators.shape import clean_text
 from varve.session import materialize
-from varve.sources.archive import FeedArchive
+from varve.sources.archive import FeedArchive, with_key
 from varve.streaming.silver import with_hashed_keys
 
 MEDALS = ("n_gold", "n_silver", "n_bronze")
@@ -100,21 +107,24 @@ def surrogate_key_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result with its member, club, competition and sport, joined by hashed keys alone."""
     archive = FeedArchive(spark, data_dir)
 
-    def keyed(entity: Entity) -> DataFrame:
-        return with_hashed_keys(archive.current(entity.feed), entity)
+    def dimension(entity: Entity, known_as: str, *columns: str) -> DataFrame:
+        """Current rows, found by the hashed key so that a join on it needs no further shuffle."""
+        rows = with_hashed_keys(with_key(archive.rows(entity.feed), entity.feed), entity)
+        current = latest_per_key(rows, [entity.surrogate_key], DROP_ORDER)
+        return clean_text(current.selectExpr(f"{entity.surrogate_key} AS {known_as}", *columns))
 
-    def follow(rows: DataFrame, foreign_key: str, parent: Entity, *columns: str) -> DataFrame:
-        parents = keyed(parent).selectExpr(f"{parent.surrogate_key} AS {foreign_key}", *columns)
-        return lookup(rows, clean_text(parents), foreign_key).drop(foreign_key)
-
-    entry = entities.ENTRY
-    wide = keyed(entities.RESULT).select("result_id", "score", "time_seconds", "RES_PART_Rk")
     ids = ("member_id", "club_id", "competition_id")
-    wide = follow(wide, "RES_PART_Rk", entry, *ids, *entry.foreign_keys.values())
-    wide = follow(wide, "PART_MEM_Rk", entities.MEMBER, "last_name")
-    wide = follow(wide, "PART_CLB_Rk", entities.CLUB, "club_name")
-    wide = follow(wide, "PART_COMP_Rk", entities.COMPETITION, "name", "start_date", "COMP_SPTP_Rk")
-    wide = follow(wide, "COMP_SPTP_Rk", entities.SPORT_TYPE, "sport_type_name")
+    entries = dimension(entities.ENTRY, "RES_PART_Rk", *ids, *entities.ENTRY.foreign_keys.values())
+    members = dimension(entities.MEMBER, "PART_MEM_Rk", "last_name")
+    clubs = dimension(entities.CLUB, "PART_CLB_Rk", "club_name")
+    sports = dimension(entities.SPORT_TYPE, "COMP_SPTP_Rk", "sport_type_name")
+    contests = dimension(entities.COMPETITION, "PART_COMP_Rk", "name", "start_date", "COMP_SPTP_Rk")
+
+    wide = dimension(entities.RESULT, "RES_Rk", "result_id", "score", "time_seconds", "RES_PART_Rk")
+    wide = lookup(wide, entries, "RES_PART_Rk", hot=False)
+    wide = lookup(wide, members, "PART_MEM_Rk", hot=False)
+    wide = lookup(wide, clubs, "PART_CLB_Rk")
+    wide = lookup(wide, contests.join(sports, "COMP_SPTP_Rk", "left"), "PART_COMP_Rk")
     return wide.selectExpr(
         "result_id",
         "score",
@@ -160,7 +170,7 @@ def approx_finish_time_percentiles(spark: SparkSession, data_dir: str) -> DataFr
     quantiles = [percentile / 100 for percentile in FINISH_PERCENTILES]
     estimates = F.percentile_approx("time_seconds", quantiles, PERCENTILE_ACCURACY)
     return (
-        lookup(times, entries, "participation_id", how="inner")
+        lookup(times, entries, "participation_id", how="inner", hot=False)
         .groupBy("competition_id")
         .agg(
             F.count("*").alias("n_finishers"),
