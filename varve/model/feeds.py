@@ -40,6 +40,7 @@ class Feed:
         required: columns beside the key that a delivery must have.
         aliases: for a column, another name under which it may be delivered.
         computed: columns that a daily job adds to the rows it exports.
+        may_widen: int columns whose values may outgrow that type. They stay bigint once they are.
         checks: rules to warn about, beside the one that the key is not null.
     """
 
@@ -52,6 +53,7 @@ class Feed:
     required: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
     computed: Mapping[str, str] = field(default_factory=dict)
+    may_widen: tuple[str, ...] = ()
     checks: tuple[Rule, ...] = ()
 
     @property
@@ -67,6 +69,11 @@ class Feed:
         landing = {DROP_DATE: "date", DROP_ROW: "bigint", LANDED_AT: "timestamp_ntz"}
         return {**self.columns, **owner, **landing}
 
+    def stored_columns(self, rows: DataFrame) -> dict[str, str]:
+        """The record's own and computed columns, in the types that `rows` are to be stored in."""
+        wide = {name: "bigint" for name in self.may_widen if (name, "bigint") in rows.dtypes}
+        return {**self.columns, **self.computed, **wide}
+
     @property
     def key_rules(self) -> tuple[Rule, ...]:
         return tuple(not_null(column) for column in self.key)
@@ -98,10 +105,25 @@ class NestedFeed(Feed):
 
     def unpack(self, rows: DataFrame) -> DataFrame:
         element = f"explode({self.list_column}) AS {self.key[-1]}"
-        technical = [name for name in rows.columns if name not in self.parent.columns]
+        technical = [f"`{name}`" for name in rows.columns if name not in self.parent.columns]
         return rows.selectExpr(*self.parent.key, element, *technical)
 
 
+@dataclass(frozen=True, eq=False, kw_only=True)
+class FilteredFeed(Feed):
+    """A feed of those rows of another feed that meet a SQL condition."""
+
+    parent: Feed
+    condition: str
+
+    @property
+    def carrier(self) -> Feed:
+        return self.parent
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.condition)
+
+
 DATES_IN_ORDER = Rule("dates in order", "end_date >= start_date")
 
 SPORT_TYPES = Feed(
@@ -321,6 +343,16 @@ RESULTS = Feed(
     },
     required=("participation_id",),
     computed={"position": "int", "is_official": "boolean"},
+    may_widen=("score", "time_seconds"),
+)
+
+RANKED_RESULTS = FilteredFeed(
+    name="ranked_results",
+    key=RESULTS.key,
+    columns={**RESULTS.columns, **RESULTS.computed},
+    versioned=True,
+    parent=RESULTS,
+    condition="is_official IS NOT NULL",
 )
 
 WEATHER_READINGS = Feed(
