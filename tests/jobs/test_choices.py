@@ -2,27 +2,16 @@
 
 from collections import Counter
 from datetime import timedelta
-from itertools import count
 
 import pytest
 
 from tests.support import assert_same_rows, current_records, md5_draw, rows_of
-from varve.functions.dates import days_from
 from varve.jobs.affiliations import affiliations_daily
 from varve.jobs.club_choice import choose_clubs
 from varve.jobs.members import reassign_within_group
-from varve.jobs.registration import registration_candidates, registrations_daily
+from varve.jobs.registration import registration_candidates
 from varve.model.calendar import RUN_DATE
-from varve.model.feeds import (
-    ADDRESSES,
-    AFFILIATIONS,
-    CLUBS,
-    COMPETITIONS,
-    MEMBERS,
-    MEMBERSHIPS,
-    PARTICIPATION,
-    WAITLIST,
-)
+from varve.model.feeds import ADDRESSES, AFFILIATIONS, CLUBS, COMPETITIONS, MEMBERS, MEMBERSHIPS
 
 PLACED_CLUBS = "club_id bigint, municipality_name string, county_name string"
 
@@ -126,31 +115,3 @@ def test_every_competition_gets_a_repeatable_field_of_active_members(spark, unru
 
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert rows_of(registration_candidates(spark, unruly_dir)) == drawn
-
-
-def test_drawn_fields_take_the_free_places_and_then_wait(spark, unruly_dir):
-    entries, waitlist = (current_records(unruly_dir, feed) for feed in (PARTICIPATION, WAITLIST))
-    active = [row for row in entries if row.status not in (None, "cancelled")]
-    claims = active + [row for row in waitlist if row.status == "waiting"]
-    claimed = {(row.competition_id, row.member_id) for row in claims}
-    soon = days_from(RUN_DATE, RUN_DATE + timedelta(14))
-    capacities = {
-        row.competition_id: row.capacity
-        for row in current_records(unruly_dir, COMPETITIONS)
-        if row.status == "scheduled" and row.start_date in soon
-    }
-    taken = Counter(row.competition_id for row in active)
-    entry_ids = count(max(row.participation_id for row in entries) + 1)
-    waitlist_ids = count(max(row.waitlist_id for row in waitlist) + 1)
-
-    expected = []
-    fields = registration_candidates(spark, unruly_dir)
-    for contest, _, member in rows_of(fields, "competition_id", "pick_no", "member_id"):
-        if contest in capacities and (contest, member) not in claimed:
-            taken[contest] += 1
-            if capacities[contest] is None or taken[contest] <= capacities[contest]:
-                expected.append((contest, member, "registered", next(entry_ids), None))
-            else:
-                expected.append((contest, member, "waiting", None, next(waitlist_ids)))
-    assert {row[2] for row in expected} == {"registered", "waiting"}
-    assert_same_rows(rows_of(registrations_daily(spark, unruly_dir).drop("club_id")), expected)

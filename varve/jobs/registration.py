@@ -17,8 +17,8 @@ from varve.functions.federation import (
     participation_weight,
     takes_a_place,
 )
-from varve.functions.values import band, mapped
-from varve.jobs.entries import as_entries_and_waitlist, with_counts
+from varve.functions.values import band, holds, mapped
+from varve.jobs.entries import PROMOTION_SOURCE, with_counts
 from varve.jobs.members import active_members
 from varve.jobs.night import Night, run_time
 from varve.jobs.places import located
@@ -35,9 +35,9 @@ from varve.model.feeds import (
 from varve.operators.choosing import choose_from_pool
 from varve.operators.dedup import latest_per_key
 from varve.operators.joins import lookup, missing_from
-from varve.operators.ordering import share_out
+from varve.operators.ordering import number_rows, share_out
 from varve.operators.sampling import PICK_NO
-from varve.operators.shape import labelled
+from varve.operators.shape import union_all
 from varve.session import materialize
 from varve.sources.archive import FeedArchive
 
@@ -84,51 +84,91 @@ def draw_fields(
     )
 
 
+def is_open(day: date) -> Column:
+    """Whether a competition is upcoming, and its deadline for entering, if any, has not passed."""
+    return is_upcoming(day) & ~holds(F.col("registration_deadline") < day)
+
+
 def queue_candidates(
     candidates: DataFrame, competitions: DataFrame, entries: DataFrame, waitlist: DataFrame
 ) -> DataFrame:
-    """The candidates who are neither entered nor waiting, with their share of the free places."""
-    claims = {
-        "entered": entries.where(takes_a_place()),
-        "waiting": waitlist.where(has_status("waiting")),
-    }
+    """Share out the free places, first to those who already wait and then to the candidates.
+
+    Candidates who are entered or waiting are left out. The others have no `waitlist_id`.
+    """
     contests = competitions.select("competition_id", "capacity")
-    claimed = lookup(labelled("claim", claims), contests, "competition_id", how="left_semi")
-    claimed = materialize(claimed.select("claim", "competition_id", "member_id"))
-    free = with_counts(contests, n_active=claimed.where("claim = 'entered'")).selectExpr(
+    entered, waiting = (
+        materialize(lookup(rows, contests, "competition_id", how="left_semi"))
+        for rows in (entries.where(takes_a_place()), waitlist.where(has_status("waiting")))
+    )
+    free = with_counts(contests, n_active=entered).selectExpr(
         "competition_id", "if(capacity < n_active, 0, capacity - n_active) AS free_spots"
     )
-    fresh = missing_from(candidates, claimed, "competition_id", "member_id")
+    fresh = missing_from(candidates, union_all([entered, waiting]), "competition_id", "member_id")
+    queue = waiting.select("competition_id", "member_id", "club_id", "waitlist_id", "added_at")
     return share_out(
-        lookup(fresh, free, "competition_id"), ["competition_id"], [PICK_NO], "free_spots"
+        lookup(union_all([queue, fresh]), free, "competition_id"),
+        by=["competition_id"],
+        order=[F.asc_nulls_first(PICK_NO), "added_at", "waitlist_id"],
+        places="free_spots",
     )
 
 
 def register_fields(night: Night, owner: str | None = None) -> DataFrame:
-    """Enter the fields of upcoming competitions, for the members' own clubs; the overflow waits.
+    """Fill the open competitions from their waitlists, and then from their drawn fields.
 
-    Stores and exports the new rows of both tables, and returns them by `outcome`.
+    Newcomers enter for their own clubs, and the overflow waits. Stores and exports the changes to
+    both tables, and returns them by `outcome`: 'promoted', 'registered' or 'waiting'.
     """
 
     def plan() -> DataFrame:
-        upcoming = materialize(night.current(COMPETITIONS).where(is_upcoming(night.run_date)))
+        contests = materialize(night.current(COMPETITIONS).where(is_open(night.run_date)))
         pool = map(night.current, (MEMBERS, MEMBERSHIPS, ADDRESSES))
-        candidates = draw_fields(upcoming, *pool, night.run_date)
-        claims = map(night.current, (PARTICIPATION, WAITLIST))
         ongoing = night.current(AFFILIATIONS).where(F.isnull("end_date"))
         clubs = latest_per_key(ongoing, ["member_id"], ["start_date", "affiliation_id"])
-        queued = queue_candidates(candidates, upcoming, *claims)
-        return lookup(queued, clubs.select("member_id", "club_id"), "member_id").withColumns(
-            {"requested_at": run_time(night.run_date), "source": F.lit(SOURCE)}
+        candidates = draw_fields(contests, *pool, night.run_date)
+        candidates = lookup(candidates, clubs.select("member_id", "club_id"), "member_id")
+        claims = map(night.current, (PARTICIPATION, WAITLIST))
+        changes = queue_candidates(candidates, contests, *claims).where(
+            "admitted OR waitlist_id IS NULL"
         )
-
-    added = as_entries_and_waitlist(night.decide(JOB, plan))
-    for feed, rows in added.items():
-        if n_rows := rows.count():
-            start_id = night.allocate_ids(feed, n_rows, JOB, night.lake.base(feed).keys())
-            added[feed] = rows.withColumn(feed.id, F.col(feed.id) + start_id)
-            night.publish(JOB, feed, added[feed], owner)
-    return labelled("outcome", {"registered": added[PARTICIPATION], "waiting": added[WAITLIST]})
+        order = ["competition_id", "queue_no"]
+        return number_rows(changes.drop("serial_no"), order, "serial_no", by=["admitted"])
+
+    changes = night.decide(JOB, plan)
+
+    def new_id(feed: Feed, is_new: Column) -> Column:
+        n_rows = changes.where(is_new).count()
+        start_id = n_rows and night.allocate_ids(feed, n_rows, JOB, night.lake.base(feed).keys())
+        return F.when(is_new, F.col("serial_no") + start_id)
+
+    admitted, waited, now = F.col("admitted"), F.isnull(PICK_NO), run_time(night.run_date)
+    changes = changes.withColumns(
+        {
+            "outcome": F.when(waited, "promoted").when(admitted, "registered").otherwise("waiting"),
+            "participation_id": new_id(PARTICIPATION, admitted),
+            "waitlist_id": F.coalesce("waitlist_id", new_id(WAITLIST, ~admitted)),
+        }
+    )
+    entries = changes.where(admitted).withColumns(
+        {
+            "status": F.lit("registered"),
+            "source": F.when(waited, PROMOTION_SOURCE).otherwise(SOURCE),
+            "registered_at": now,
+            "status_updated_at": now,
+        }
+    )
+    waitlist = changes.where(waited | ~admitted).withColumns(
+        {
+            "status": F.col("outcome"),
+            "added_at": F.when(waited, F.col("added_at")).otherwise(now),
+            "promoted_participation_id": F.col("participation_id"),
+            "updated_at": now,
+        }
+    )
+    night.publish(JOB, PARTICIPATION, entries, owner)
+    night.publish(JOB, WAITLIST, waitlist, owner)
+    return changes
 
 
 def registration_candidates(
@@ -140,7 +180,7 @@ def registration_candidates(
 
 
 def registrations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new entries and waitlist entries that the drawn fields of upcoming competitions make."""
+    """Who gets a place in the open competitions, from waitlist or drawn field, and who waits."""
     return register_fields(Night.trial(spark, data_dir, PARTICIPATION, WAITLIST)).select(
         "competition_id", "member_id", "club_id", "outcome", "participation_id", "waitlist_id"
     )
