@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from tests.support import assert_same_rows, rows_of, write_archive
+from tests.support import assert_same_rows, rows_of, stopped_at, write_archive
 from varve.jobs.entries import queue_requests, write_shared_out
 from varve.model.calendar import SEED_DATE
 from varve.model.feeds import ADDRESSES, COMPETITIONS, MEMBERSHIPS, PARTICIPATION, WAITLIST
 from varve.plans.bootstrap import bootstrap
-from varve.plans.loads import append_sound_drops
+from varve.plans.loads import append_sound_drops, unite_drifted_drops
 from varve.sources.archive import FeedArchive
 
 
@@ -35,6 +35,26 @@ def test_one_keyless_row_aborts_its_drop_even_if_the_key_is_not_written(spark, l
     assert rows_of(aborted, "drop_date", "broken_rules") == [(days[1], ["membership_id not null"])]
 
 
+def test_the_gate_commits_each_drop_once_through_a_stop_and_retries(spark, lake, tmp_path):
+    rows = [{"membership_id": n, "drop_date": date(2025, 1, n)} for n in (1, 2)]
+    landed = FeedArchive(spark, write_archive(tmp_path, memberships=rows)).rows(MEMBERSHIPS)
+    target, verdicts = lake.log("test", "target"), lake.log("test", "verdicts")
+    with stopped_at(target, "_commit"):
+        append_sound_drops(landed.where("drop_row = 1"), MEMBERSHIPS.key_rules, target, verdicts)
+    for _ in range(2):
+        append_sound_drops(landed, MEMBERSHIPS.key_rules, target, verdicts)
+        assert rows_of(target.read(), "membership_id") == [(1,), (2,)]
+
+
+def test_drifted_drops_are_stored_in_the_schema_of_their_feed(spark, lake):
+    for day, values in enumerate(["'Old' AS name", "'New' AS competition_name, 'x' AS note"], 1):
+        rows = spark.sql(f"SELECT {values}, {day} AS competition_id")
+        lake.landing.export(COMPETITIONS, rows, date(2025, 1, day))
+    united = unite_drifted_drops(lake, COMPETITIONS)
+    assert united.dtypes == list(COMPETITIONS.landed_columns.items())
+    assert rows_of(united, "competition_id", "name") == [(1, "Old"), (2, "New")]
+
+
 def test_shared_out_places_get_dense_ids_in_both_tables(spark, lake, unruly_dir):
     tables = map(FeedArchive(spark, unruly_dir).current, (COMPETITIONS, PARTICIPATION, WAITLIST))
     queued = queue_requests(*tables)

@@ -16,9 +16,10 @@ from varve.operators.shape import union_all
 from varve.session import concurrently
 from varve.sources.archive import FeedArchive, current_rows
 from varve.sources.lakehouse import Lakehouse
-from varve.sources.tables import AppendOnlyTable
+from varve.sources.tables import AppendOnlyTable, KeyedTable
 
 MERGE_FROM = date(2025, 2, 24)
+MERGE_ACTION = "merge_action"
 
 
 def unite_drifted_drops(lake: Lakehouse, feed: Feed) -> DataFrame:
@@ -37,13 +38,28 @@ def append_sound_drops(
 
     Every drop's verdict, which names the rules it broke, is stored and returned. Drops do not
     depend on each other, so all are checked in one pass and the sound ones committed in another.
+    A drop that was once found sound is not checked or appended again, so the call can be retried.
     """
-    checked = verdicts.append(check_batches(rows, DROP_DATE, rules))
-    sound = F.broadcast(checked.where("violations = 0"))  # One row per day.
-    target.append(rows.join(sound, DROP_DATE, "left_semi").select(*columns))
+
+    def sound(checked: DataFrame) -> DataFrame:
+        return F.broadcast(checked.where("violations = 0"))  # One row per day.
+
+    pending = rows
+    if verdicts.exists():
+        pending = rows.join(sound(verdicts.read()), DROP_DATE, "left_anti")
+    checked = verdicts.append(check_batches(pending, DROP_DATE, rules))
+    for commit, tag in verdicts.unseen_by(target):
+        passed = rows.join(sound(verdicts.read_commits(commit)), DROP_DATE, "left_semi")
+        target.append(passed.select(*columns), tag)
     return checked
 
 
+def merge_labelled(table: KeyedTable, source: DataFrame, tag: str) -> None:
+    """Upsert rows with a `merge_action` that says whether each was 'updated' or 'inserted'."""
+    known = table.read_keys_of(source).select(*table.key, F.lit("updated").alias(MERGE_ACTION))
+    table.upsert(source.join(known, table.key, "left").fillna("inserted", [MERGE_ACTION]), tag)
+
+
 def expectation_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which drops of memberships and payments are committed, and which abort on a null key."""
     archive, lake = FeedArchive(spark, data_dir), Lakehouse.temporary(spark)
@@ -72,14 +88,13 @@ def upsert_merge(spark: SparkSession, data_dir: str, merge_from: date = MERGE_FR
     rows = FeedArchive(spark, data_dir).rows(PARTICIPATION)
     is_recent = F.col(DROP_DATE) >= merge_from
     table = Lakehouse.temporary(spark).base(PARTICIPATION)
-    before, merged = (
-        table.upsert(current_rows(rows.where(part), PARTICIPATION).select(*PARTICIPATION.columns))
+    target, source = (
+        current_rows(rows.where(part), PARTICIPATION).select(*PARTICIPATION.columns)
         for part in (~is_recent, is_recent)
     )
-    key = PARTICIPATION.id
-    updated = before.join(merged, key, "left_semi").selectExpr(key, "'updated' AS merge_action")
-    actions = merged.select(key).join(updated, key, "left").fillna("inserted")
-    return table.read().join(actions, key, "left").fillna("kept", ["merge_action"])
+    table.upsert(target)
+    merge_labelled(table, source, f"since.{merge_from}")
+    return table.read().fillna("kept", [MERGE_ACTION])
 
 
 def allocate_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
