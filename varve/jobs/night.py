@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,12 +73,6 @@ class Night:
         """Make a base table hold all of the archive's records, the day's own included."""
         self.lake.base(feed).overwrite(self.archive.current(feed))
 
-    def opening_drops(self, feed: Feed) -> DataFrame:
-        """A feed's delivered rows up to the run date, without a drop that a job is to take in."""
-        has_job = feed in JOB_APPLIES_WHOLE_DROP + JOB_ADDS_NEW_RECORDS
-        last_drop = self.run_date - timedelta(1) if has_job else self.run_date
-        return self.archive.until(last_drop).checked_rows(feed)
-
     def opening_rows(self, feed: Feed) -> DataFrame:
         """A feed's current records, without whatever is left for tonight's job to bring in."""
         rows = with_key(self.archive.checked_rows(feed), feed)
@@ -130,7 +124,7 @@ class Night:
         if precedence:
             rank = F.array_position(F.lit(list(precedence)), F.col(CHANGE_KIND))
             rows = first_per_key(rows, feed.key, [rank, *feed.columns])
-        conformed = conform(rows, {**feed.columns, **feed.computed}, required=feed.key)
+        conformed = conform(rows, feed.stored_columns(rows), required=feed.key)
         stored = self.lake.base(feed).upsert(conformed, f"{job}.{self.run_date}")
         if not owner and self.lake.landing.owners(feed, self.run_date):
             owner = job

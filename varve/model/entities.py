@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from varve.model import feeds
 from varve.model.feeds import Feed
@@ -21,6 +21,10 @@ class Entity:
         silver_names: the silver name of each source column, in the order of gold's columns.
         parents: for each source column that points at another entity, that entity.
         business_names: the gold names that differ from the source's.
+        untracked: source columns that are overwritten without opening a version. If there are
+            any, only a change in another column opens one; otherwise every drop does.
+        looked_up: those of the `parents` that are looked up in their stored history when a row
+            arrives. The foreign key is then null unless the parent had a version on that day.
     """
 
     feed: Feed
@@ -28,6 +32,8 @@ class Entity:
     silver_names: Mapping[str, str]
     parents: Mapping[str, Entity] = field(default_factory=dict)
     business_names: Mapping[str, str] = field(default_factory=dict)
+    untracked: tuple[str, ...] = ()
+    looked_up: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -45,6 +51,15 @@ class Entity:
             for column, parent in self.parents.items()
         }
 
+    @property
+    def depth(self) -> int:
+        """How many generations of looked-up parents must be refreshed before this entity."""
+        return max((self.parents[column].depth + 1 for column in self.looked_up), default=0)
+
+    def parent_since(self, column: str) -> str:
+        """The silver column with the start of the version that a looked-up column points at."""
+        return f"{self.prefix}_{self.parents[column].prefix}_ValidFrom_Dt"
+
     def gold_name(self, column: str) -> str:
         return self.business_names.get(column, column)
 
@@ -268,6 +283,13 @@ RESULT = Entity(
     parents={"participation_id": ENTRY},
 )
 
+RANKED_RESULT = replace(
+    RESULT,
+    feed=feeds.RANKED_RESULTS,
+    untracked=("participation_id", "notes", "recorded_at", "corrected_at"),
+)
+"""Results as they were published, with a version for each change of outcome, rank or standing."""
+
 ENTITIES = (
     SPORT_TYPE,
     ADDRESS,

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.jobs.intake import last_arrivals, taken_in
 from varve.model.calendar import SEED_DATE
 from varve.model.feeds import DELIVERED_FEEDS, DROP_DATE, Feed
 from varve.operators.shape import row_count, side_by_side, union_all
@@ -25,6 +26,7 @@ def bootstrap(lake: Lakehouse, archive: FeedArchive, seed_date: date = SEED_DATE
         dropped = archive.rows(feed).where(F.col(DROP_DATE) == seed_date)
         stored = lake.base(feed).overwrite(current_rows(dropped, feed).select(*feed.columns))
         lake.landing.export(feed, stored, seed_date, even_if_empty=True)
+        taken_in(lake, feed).overwrite(last_arrivals(dropped))
         folder = lake.landing.folder(feed, seed_date)
         exported = lake.spark.read.schema(stored.schema).parquet(folder)
         counts = side_by_side(row_count(dropped, "seed_rows"), row_count(exported, "exported_rows"))

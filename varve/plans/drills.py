@@ -61,9 +61,9 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             if arrivals:
                 lake.landing.deliver(feed, archive.rows(feed).where(landed_between(*arrivals)))
             if run_no == INTERRUPTED_RUN:
-                Medallion(lake, entity).bronze.consume(lake.landing.stream(feed), DEFAULT_CLOCK)
+                Medallion(lake, entity).bronze.ingest(DEFAULT_CLOCK)
             layers = Medallion(lake, entity)
-            layers.refresh(lake.landing.stream(feed), DEFAULT_CLOCK)
+            layers.refresh(DEFAULT_CLOCK)
             outcomes[run_no] = _state_of(layers)
         return labelled("run_no", outcomes).withColumn("table_name", F.lit(entity.name))
 

@@ -14,7 +14,8 @@ from varve.sources.lakehouse import Lakehouse
 def build_layers(spark: SparkSession, data_dir: str, entity: Entity) -> Medallion:
     """Stream an entity's archived feed through all three layers of a temporary lakehouse."""
     layers = Medallion(Lakehouse.temporary(spark), entity)
-    layers.refresh(FeedArchive(spark, data_dir).stream(entity.feed), DEFAULT_CLOCK)
+    layers.bronze.consume(FeedArchive(spark, data_dir).stream(entity.feed), DEFAULT_CLOCK)
+    layers.follow_bronze()
     return layers
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.values import sum_or_zero
@@ -39,11 +39,16 @@ class Medallion:
         self.silver = Silver(lake, entity)
         self.gold = Gold(lake, entity)
 
-    def refresh(self, landed: DataFrame, clock: datetime) -> None:
-        """Take the new files of a stream of landed rows all the way to gold."""
-        self.bronze.consume(landed, clock)
+    def refresh(self, clock: datetime, max_bytes_per_batch: int | None = None) -> None:
+        """Take the landing zone's new files all the way to gold."""
+        self.bronze.ingest(clock, max_bytes_per_batch)
+        self.follow_bronze()
+
+    def follow_bronze(self) -> None:
         self.silver.follow(self.bronze.log)
         self.gold.follow(self.silver.table)
+        for table in filter(None, (self.silver.states, self.silver.table, self.gold.table)):
+            table.compact_if_due()
 
     def row_counts(self) -> DataFrame:
         """One row that accounts for every landed row, counted from the stored tables."""
@@ -63,7 +68,7 @@ def ingest(
     """Bring the feeds' bronze tables up to date with the landing zone."""
 
     def ingest_feed(feed: Feed) -> None:
-        Bronze(lake, feed).consume(lake.landing.stream(feed, max_bytes_per_batch), clock)
+        Bronze(lake, feed).ingest(clock, max_bytes_per_batch)
 
     concurrently(lake.spark, ingest_feed, feeds)
 
@@ -76,14 +81,26 @@ def refresh(
 ) -> None:
     """Bring all layers up to date with the landing zone.
 
-    Foreign keys are hashed and not looked up, so no entity waits for another.
+    Foreign keys are hashed, so an entity waits only for the parents that it looks up.
     """
 
     def refresh_entity(entity: Entity) -> None:
-        landed = lake.landing.stream(entity.feed, max_bytes_per_batch)
-        Medallion(lake, entity).refresh(landed, clock)
+        Medallion(lake, entity).refresh(clock, max_bytes_per_batch)
+
+    for depth in sorted({entity.depth for entity in entities}):
+        concurrently(lake.spark, refresh_entity, [each for each in entities if each.depth == depth])
+
+
+def deliver_and_refresh(
+    lake: Lakehouse, archive: FeedArchive, which: Column, entities: Sequence[Entity] = ENTITIES
+) -> None:
+    """Let some of the entities' archived rows land in the folders of their drops, and refresh."""
+
+    def deliver(feed: Feed) -> None:
+        lake.landing.deliver(feed, archive.rows(feed).where(which))
 
-    concurrently(lake.spark, refresh_entity, entities)
+    concurrently(lake.spark, deliver, {entity.feed.carrier for entity in entities})
+    refresh(lake, DEFAULT_CLOCK, entities)
 
 
 def layer_counts(lake: Lakehouse, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -123,7 +140,7 @@ def bronze_ingest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed address row, with its source folder and the ingest time that its path gives."""
     lake = _landed(spark, data_dir, [ADDRESSES])
     bronze = Bronze(lake, ADDRESSES, keep_repeats=True)
-    bronze.consume(lake.landing.stream(ADDRESSES), DEFAULT_CLOCK)
+    bronze.ingest(DEFAULT_CLOCK)
     folder = lake.landing.source_folder(ADDRESSES).alias("source_folder")
     return bronze.read().select("address_id", DROP_ROW, folder, INGEST_DATE, INGEST_TS)
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.dates import moment
 from varve.model.feeds import (
     DROP_DATE,
     DROP_ORDER,
     DROP_ROW,
     FOLDER_DATE,
+    LANDED_AT,
     LANDING_ORDER,
     SOURCE_FILE,
     Feed,
@@ -40,16 +42,21 @@ def conform_to_feed(rows: DataFrame, feed: Feed) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeedArchive:
-    """All delivered versions of all records, or just those dropped up to `last_drop`."""
+    """All delivered versions, or those up to a day of dropping or of arrival."""
 
     spark: SparkSession
     folder: str
     last_drop: date | None = None
+    last_arrival: date | None = None
 
     def until(self, day: date) -> FeedArchive:
         """The archive without the drops after `day`."""
         return replace(self, last_drop=min(day, self.last_drop or day))
 
+    def landed_by(self, day: date) -> FeedArchive:
+        """The archive without the rows that arrived after `day`."""
+        return replace(self, last_arrival=min(day, self.last_arrival or day))
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -87,6 +94,8 @@ class FeedArchive:
         return full_history(self.daily_states(feed, *columns), feed.key, DROP_DATE)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
+        if self.last_arrival:
+            rows = rows.where(F.col(LANDED_AT) < moment(self.last_arrival + timedelta(1)))
         return rows.where(F.col(DROP_DATE) <= self.last_drop) if self.last_drop else rows
 
 

@@ -7,6 +7,7 @@ that it replaces are kept under `<root>/_replaced/`, where no reader looks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -24,8 +25,8 @@ from varve.model.feeds import (
     SOURCE_FILE,
     Feed,
 )
-from varve.operators.shape import conform, ddl, union_all
-from varve.session import concurrently
+from varve.operators.shape import ddl, union_all
+from varve.sources.layouts import Layout, find_layouts
 
 LAST_ROW = 2**63 - 1
 """The position of a row whose file states none. A job's export is the last word on its day."""
@@ -33,6 +34,8 @@ LAST_ROW = 2**63 - 1
 MAX_FILE_AGE = "36500d"
 """By default a stream skips files a week older than its newest, as a late drop may well be."""
 
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def known_owner(feed: Feed) -> Column:
     """The subfolder that a delivered row belongs in; null if it names none of the feed's owners."""
@@ -85,43 +88,54 @@ class LandingZone:
 
     def deliver(self, feed: Feed, rows: DataFrame) -> None:
         """Add rows to the folders of their drop dates and owners, beside what is already there."""
-        for staged, folder in self._stage(feed, rows, known_owner(feed)):
+        for staged, folder in self._stage(feed, rows, known_owner(feed), DROP_OWNER):
             self._move_in(staged, folder)
 
-    def read(self, feed: Feed) -> DataFrame:
-        """All landed rows of a feed, with their landing columns, source file and folder date."""
-        return self._load(self.spark.read, feed)
+    def read(self, feed: Feed, since: date | None = None) -> DataFrame:
+        """The landed rows of a feed, with their landing columns, source file and folder date.
+
+        Files are read in the feed's declared schema. `since` leaves out earlier days' folders.
+        """
+        folders = [table := self._table_folder(feed)]
+        if since:
+            folders = [f"{table}/{day}" for day in self._files.names(table) if day >= str(since)]
+        return self._load(self.spark.read, feed, folders)
+
+    def stream(self, feed: Feed) -> DataFrame:
+        """Like `read`, as a stream that sees each file once."""
+        return self._load(self._stream_reader(), feed, [self._table_folder(feed)])
+
+    def new_files(self, feed: Feed) -> DataFrame:
+        """A stream that gives the `path` and `length` of each of a feed's files once."""
+        return self._list(self._stream_reader(), feed)
 
-    def stream(self, feed: Feed, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """Like `read`, as a stream that sees each file once, oldest first."""
-        reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return self._load(reader, feed)
+    def unite(self, feed: Feed, layouts: Sequence[Layout]) -> DataFrame:
+        """Like `read`, for the files of these layouts, whatever columns and types they have."""
+        parts = [self._located(layout.conformed(feed.carrier), feed.carrier) for layout in layouts]
+        return feed.unpack(union_all(parts)) if parts else self._load(self.spark.read, feed, [])
 
     def read_drifted(self, feed: Feed) -> DataFrame:
-        """All landed rows in the feed's schema, whatever columns and types each folder was given.
+        """All landed rows in the feed's schema, whatever columns and types each file was given."""
+        paths = [file.path for file in self._list(self.spark.read, feed).collect()]
+        return self.unite(feed, find_layouts(self.spark, paths)).select(*feed.landed_columns)
 
-        One file footer is read for each folder. Folders with the same layout are scanned together.
-        """
-        folders = self._folders_with_files(f"{self.root}/{feed.name}")
-        schemas = concurrently(self.spark, lambda one: self.spark.read.parquet(one).schema, folders)
-        layouts = {schema.json(): schema for schema in schemas}
-        parts = []
-        for layout in layouts.values():
-            alike = [folder for folder, schema in zip(folders, schemas) if schema == layout]
-            rows = self.spark.read.schema(layout).parquet(*alike).select("*", "_metadata")
-            columns = {**feed.landed_columns, "_metadata": dict(rows.dtypes)["_metadata"]}
-            parts.append(conform(rows, columns, (*feed.key, *feed.required), feed.aliases))
-        united = self._located(union_all(parts), feed) if parts else self.read(feed)
-        return united.select(*feed.landed_columns)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
+    def _table_folder(self, feed: Feed) -> str:
+        self._files.make_folder(folder := f"{self.root}/{feed.carrier.name}")
+        return folder
+
+    def _stream_reader(self) -> DataStreamReader:
+        return self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+
+    def _list(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
+        reader = reader.schema(FILE_COLUMNS).option("recursiveFileLookup", True)
+        return reader.load(self._table_folder(feed), "binaryFile").select("path", "length")
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, feed: Feed, folders: Sequence[str]
+    ) -> DataFrame:
         carrier = feed.carrier
-        table = f"{self.root}/{carrier.name}"
-        self._files.make_folder(table)
         reader = reader.schema(ddl({**carrier.landed_columns, **carrier.computed}))
-        rows = reader.option("recursiveFileLookup", True).parquet(table)
+        rows = reader.option("recursiveFileLookup", True).parquet(*folders)
         return feed.unpack(self._located(rows, carrier))
 
     def _located(self, rows: DataFrame, feed: Feed) -> DataFrame:
@@ -138,21 +152,24 @@ class LandingZone:
         }
         if feed.owners:
             subfolder = F.get(F.split(self.source_folder(feed), "/"), 2)
-            stated[DROP_OWNER] = F.coalesce(DROP_OWNER, subfolder)
+            owner = F.when(subfolder.isin(*feed.owners), subfolder)
+            stated[DROP_OWNER] = F.coalesce(DROP_OWNER, owner)
         return located.withColumns(stated)
 
     def _below_table(self, feed: Feed) -> Column:
         table = self._files.uri_path(f"{self.root}/{feed.name}")
         return F.substring_index(SOURCE_FILE, f"{table}/", -1)
 
-    def _stage(self, feed: Feed, rows: DataFrame, owner: Column | None) -> list[tuple[str, str]]:
+    def _stage(
+        self, feed: Feed, rows: DataFrame, owner: Column | None, *left_out: str
+    ) -> list[tuple[str, str]]:
         """Write the rows out of sight; return each staged folder and the folder it is meant for.
 
         Rebalancing gives a small drop one file and spreads a large one over many tasks.
         """
         staging = self._files.temporary_folder(f"{self.root}/_staging")
         drop = F.concat_ws("+", F.col(DROP_DATE).cast("string"), F.lit(owner))
-        labelled = rows.withColumn("drop", drop).drop(DROP_DATE, DROP_OWNER)
+        labelled = rows.withColumn("drop", drop).drop(DROP_DATE, *left_out)
         labelled.hint("rebalance", "drop").write.mode("append").partitionBy("drop").parquet(staging)
         table = f"{self.root}/{feed.name}"
         return [
@@ -178,12 +195,5 @@ class LandingZone:
             self._files.move(folder, f"{self.root}/_replaced/{drop}/{moment}")
         self._files.move(staged, folder)
 
-    def _folders_with_files(self, folder: str) -> list[str]:
-        subfolders = self._subfolders(folder)
-        found = [folder] if self._files.names(folder) != subfolders else []
-        for name in subfolders:
-            found += self._folders_with_files(f"{folder}/{name}")
-        return found
-
     def _subfolders(self, folder: str) -> list[str]:
         return [name for name in self._files.names(folder) if not name.endswith(".parquet")]

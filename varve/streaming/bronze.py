@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+import math
+from datetime import date, datetime
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +14,10 @@ from varve.functions.ingest import ingest_time
 from varve.model.feeds import DROP_DATE, DROP_ROW, FOLDER_DATE, LANDED_AT, Feed
 from varve.operators.dedup import latest_per_key
 from varve.operators.expectations import broken_rules
+from varve.operators.shape import union_all
 from varve.session import materialize
 from varve.sources.lakehouse import Lakehouse
+from varve.sources.layouts import Drift, Layout, find_layouts
 from varve.streaming.batches import drain, empty_batch
 from varve.streaming.dedup import first_arrivals, stored_matches
 
@@ -24,6 +29,8 @@ IS_CORRECTION = "_is_correction"
 POSITION_IN_DROP = (DROP_ROW, LANDED_AT)
 """Of a key's rows in one drop, the last in this order holds. A re-exported drop lands later."""
 
+log = logging.getLogger(__name__)
+
 
 def with_ingest_columns(rows: DataFrame, clock: datetime) -> DataFrame:
     """Stamp landed rows with the time and date of their ingest, which follow from their folder."""
@@ -40,6 +47,9 @@ class Bronze:
 
     A row may land that supersedes the one admitted for its drop. Admitted rows never change, so
     it is appended as a correction, which silver follows and `read` leaves out.
+
+    Files may rename, retype, lose and gain columns. Each such change is noted in `drift`, and a new
+    column is added to the table, null in the rows that are already there.
     """
 
     def __init__(self, lake: Lakehouse, feed: Feed, keep_repeats: bool = False) -> None:
@@ -47,10 +57,36 @@ class Bronze:
         self.keep_repeats = keep_repeats
         self.log = lake.log("bronze", feed.name)
         self.receipts = lake.log("receipts", feed.name)
+        self.drift = lake.log("drift", feed.name)
+        self._landing = lake.landing
         self._checkpoint = lake.checkpoint("bronze", feed.name)
 
+    def ingest(self, clock: datetime, max_bytes_per_batch: int | None = None) -> None:
+        """Ingest the landing zone's new files. The table is created even if there are none.
+
+        A large backlog is split between days of arrival, and never by file, since a file may hold
+        rows that landed on many days. So the rows that are admitted do not depend on the split.
+        """
+
+        def take(listed: DataFrame, tag: str) -> None:
+            sizes = dict(listed.coalesce(1).collect())
+            layouts = find_layouts(self._landing.spark, list(sizes))
+            rows = self._landing.unite(self.feed, layouts)
+            self._report_drift(layouts, tag)
+            n_parts = math.ceil(sum(sizes.values()) / (max_bytes_per_batch or math.inf))
+            if (n_parts := min(n_parts, len(sizes))) <= 1:
+                self.apply(rows, tag, clock)
+                return
+            for first, last in _arrival_spans(rows, n_parts):
+                part = rows.where(F.to_date(LANDED_AT).between(first, last))
+                self.apply(part, f"{tag}-{first}-{last}", clock)
+
+        drain(self._landing.new_files(self.feed), self._checkpoint, take)
+        if not self.log.exists():
+            self.apply(self._landing.unite(self.feed, []), "empty", clock)
+
     def consume(self, stream: DataFrame, clock: datetime) -> None:
-        """Ingest the stream's new files. The table is created even if there are none."""
+        """Like `ingest`, for a stream of rows from elsewhere, in the feed's own schema."""
         drain(stream, self._checkpoint, lambda batch, tag: self.apply(batch, tag, clock))
         if not self.log.exists():
             self.apply(empty_batch(stream), "empty", clock)
@@ -59,11 +95,23 @@ class Bronze:
         """Append a batch's new rows, and a receipt that counts all its rows by drop date."""
         self.receipts.append(batch.groupBy(DROP_DATE).agg(F.count("*").alias("landed_rows")), tag)
         warned = self._admit(batch).withColumn(WARNINGS, broken_rules(self.feed.rules))
-        self.log.append(with_ingest_columns(warned, clock), tag)
+        stamped = with_ingest_columns(warned, clock)
+        if commits := self.log.commits():
+            # The table is read in the schema of its last write, so that must never narrow.
+            stamped = union_all([self.log.read_commits(commits[-1]).limit(0), stamped])
+        self.log.append(stamped, tag)
 
     def read(self) -> DataFrame:
         return self.log.read().where(~F.col(IS_CORRECTION)).drop(IS_CORRECTION)
 
+    def _report_drift(self, layouts: list[Layout], tag: str) -> None:
+        changes = [drift for layout in layouts for drift in layout.drift(self.feed.carrier)]
+        for file, column, change, _ in changes:
+            log.warning("%s: column %s is %s in %s", self.feed.name, column, change, file)
+        if changes:
+            schema = ", ".join(f"{name} string" for name in Drift._fields)
+            self.drift.append(self._landing.spark.createDataFrame(changes, schema).coalesce(1), tag)
+
     def _admit(self, batch: DataFrame) -> DataFrame:
         if self.feed.versioned and not self.keep_repeats:
             return self._new_states(batch)
@@ -87,3 +135,12 @@ class Bronze:
             .where(F.isnull("_position") | (position > F.col("_position")))
             .select(*states.columns, F.isnotnull("_position").alias(IS_CORRECTION))
         )
+
+
+def _arrival_spans(rows: DataFrame, n_parts: int) -> list[tuple[date, date]]:
+    """The first and last day of up to `n_parts` spans in which about as many rows arrived."""
+    by_day = sorted(rows.groupBy(F.to_date(LANDED_AT)).count().collect())
+    *ahead, n_rows = accumulate((count for _, count in by_day), initial=0)
+    parts = {day: n_parts * before // n_rows for (day, _), before in zip(by_day, ahead)}
+    spans = (list(days) for _, days in groupby(parts, parts.get))
+    return [(days[0], days[-1]) for days in spans]

@@ -10,8 +10,10 @@ from varve.model.entities import END_AT, START_AT, Entity
 from varve.model.feeds import DROP_DATE
 from varve.operators.dedup import latest_per_key
 from varve.operators.expectations import enforce, set_aside
-from varve.operators.history import VALID_FROM, VALID_TO, as_of, full_history
+from varve.operators.history import VALID_FROM, VALID_TO, as_of, change_history, full_history
+from varve.operators.pruning import near_keys_of
 from varve.operators.shape import clean_text
+from varve.session import materialize
 from varve.sources.lakehouse import Lakehouse
 from varve.sources.tables import AppendOnlyTable
 from varve.streaming.batches import drain, empty_batch
@@ -43,6 +45,9 @@ class Silver:
     A version lasts from its drop date, `__START_AT`, until the key's next one, `__END_AT`. A
     batch rebuilds the versions of the keys that it holds and writes no others, so drops may come
     late, twice and in any order.
+
+    If the entity has untracked columns, drops that change nothing else share a version. A late row
+    can then split a version or join two, so each drop's state is kept in a table of its own.
     """
 
     def __init__(self, lake: Lakehouse, entity: Entity) -> None:
@@ -50,7 +55,9 @@ class Silver:
         # The business key keeps files in the order of ids, and composite keys with one hash apart.
         key = [*(entity.silver_names[name] for name in entity.feed.key), entity.surrogate_key]
         self.table = lake.table("silver", entity.name, key)
+        self.states = lake.table("silver_states", entity.name, key) if entity.untracked else None
         self.quarantine = lake.log("quarantine", entity.name)
+        self._parents = {name: Silver(lake, entity.parents[name]) for name in entity.looked_up}
         self._checkpoint = lake.checkpoint("silver", entity.name)
 
     def consume(self, stream: DataFrame) -> None:
@@ -68,16 +75,19 @@ class Silver:
         """Merge one batch. A row without its business key that gets this far aborts it.
 
         Repeats of a key within a drop are normally cut down in a shuffle of their own. If there
-        are known to be `few_repeats`, as after bronze, one shuffle by key does everything.
+        are known to be `few_repeats`, as after bronze, one shuffle does everything, and on a first
+        load leaves each file with a range of keys of its own.
         """
         checked = enforce(self._without_keyless(batch, tag), self.entity.feed.key_rules)
         arrivals = prepare(checked, self.entity, DROP_DATE, *POSITION_IN_DROP)
-        arrivals = arrivals.withColumnRenamed(DROP_DATE, START_AT)
-        candidates = arrivals.unionByName(self.table.read_keys_of(arrivals).drop(END_AT))
+        arrivals = self._with_parents(arrivals.withColumnRenamed(DROP_DATE, START_AT))
+        known = (self.states or self.table).read_keys_of(arrivals).drop(END_AT)
+        candidates = arrivals.unionByName(known, allowMissingColumns=True)
         if few_repeats:
-            candidates = candidates.repartition(*self.table.key)
+            deal = candidates.repartition if self.table.exists() else candidates.repartitionByRange
+            candidates = deal(*self.table.key)
         states = latest_per_key(candidates, [*self.table.key, START_AT], POSITION_IN_DROP)
-        versions = full_history(states, self.table.key, START_AT)
+        versions = self._versions(states, tag)
         self.table.replace_groups(
             versions.withColumnsRenamed({VALID_FROM: START_AT, VALID_TO: END_AT}), tag
         )
@@ -87,14 +97,37 @@ class Silver:
 
     def look_up(self, rows: DataFrame, by: str, at: str, *columns: str) -> DataFrame:
         """Add silver `columns` of the record whose id is in `by`, as it was on the date in `at`."""
-        versions = self.read().selectExpr(
-            f"{self.entity.silver_names[self.entity.feed.id]} AS {by}",
+        own_id = self.entity.silver_names[self.entity.feed.id]
+        nearby = self.read().where(near_keys_of(rows.select(F.col(by).alias(own_id)), own_id))
+        versions = nearby.selectExpr(
+            f"{own_id} AS {by}",
             f"{START_AT} AS {VALID_FROM}",
             f"{END_AT} AS {VALID_TO}",
             *columns,
         )
         return as_of(rows, versions, by, at=at).drop(VALID_FROM, VALID_TO)
 
+    def _with_parents(self, arrivals: DataFrame) -> DataFrame:
+        """Look up the parents' versions of each row's day, and clear the keys that find none."""
+        for column, parent in self._parents.items():
+            since, key = self.entity.parent_since(column), self.entity.foreign_keys[column]
+            by = self.entity.silver_names[column]
+            found = parent.look_up(arrivals, by, START_AT, f"{START_AT} AS {since}")
+            arrivals = materialize(found.withColumn(key, F.when(F.isnotnull(since), F.col(key))))
+        return arrivals
+
+    def _versions(self, states: DataFrame, tag: str) -> DataFrame:
+        if self.states is None:
+            return full_history(states, self.table.key, START_AT)
+        entity, untracked = self.entity, list(POSITION_IN_DROP)
+        for column in entity.untracked:
+            untracked.append(entity.silver_names[column])
+            untracked += [entity.foreign_keys[column]] if column in entity.parents else []
+        untracked += map(entity.parent_since, entity.looked_up)
+        stored = self.states.replace_groups(states, tag)
+        versions = change_history(stored, self.table.key, START_AT, untracked)
+        return versions.select(*stored.withColumnRenamed(START_AT, VALID_FROM).columns, VALID_TO)
+
     def _without_keyless(self, batch: DataFrame, tag: str) -> DataFrame:
         if not self.entity.feed.key_may_be_null:
             return batch
