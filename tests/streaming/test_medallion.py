@@ -1,25 +1,29 @@
 """Bronze, silver and gold across batches, restarts and bad rows. All names are made up."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     files_under,
     rows_of,
+    scanned_rows,
     sql_engine,
     stopped_at,
     write_archive,
 )
 from varve.expected import expand, expected_sql
-from varve.model.entities import ADDRESS, ENTITIES, MEMBER, MEMBERSHIP
-from varve.model.feeds import ADDRESSES, MEMBERS
+from varve.model.entities import ADDRESS, COMPETITION, ENTITIES, MEMBER, MEMBERSHIP, RESULT
+from varve.model.feeds import ADDRESSES, COMPETITIONS, MEMBERS, RESULTS
+from varve.operators.shape import conform
 from varve.plans import layers as single
 from varve.plans.medallion import (
     DEFAULT_CLOCK,
@@ -28,11 +32,13 @@ from varve.plans.medallion import (
     bronze_ingest_columns,
     refresh,
 )
-from varve.plans.views import register_views
+from varve.plans.views import publish_gold, register_views
 from varve.sources.archive import FeedArchive
 from varve.sources.buckets import BUCKETS_SETTING
 from varve.sources.lakehouse import Lakehouse
 from varve.sources.replay import replay
+from varve.streaming.gold import Gold
+from varve.streaming.silver import prepare
 
 VERSIONS = ("MEM_Member_Id", "__START_AT", "__END_AT", "MEM_LastName_Name")
 
@@ -181,7 +187,7 @@ def test_bucketed_and_compacted_layers_hold_the_same_rows(spark, lake, unruly_di
     for _ in replay(FeedArchive(spark, unruly_dir), lake.landing, [MEMBERS]):
         layers.silver.table.compact()
         refresh(lake, DEFAULT_CLOCK, [MEMBER])
-    assert [commit.n_buckets for commit in layers.gold.table.commits()] == [4, 0, 4, 0]
+    assert [commit.n_buckets for commit in layers.gold.table.commits()] == [4, 0, 0]
     assert_matches_sql(layers.silver.read(), expected_sql(single.silver_members), unruly_dir)
     assert_matches_sql(layers.gold.read(), expected_sql(single.gold_members), unruly_dir)
 
@@ -194,6 +200,93 @@ def test_a_backlog_may_be_split_into_batches(spark, lake, unruly_dir):
     assert_matches_sql(layers.silver.read(), expected_sql(single.silver_members), unruly_dir)
 
 
+def test_the_first_landed_row_is_admitted_at_any_batch_size(spark, lake, unruly_dir):
+    lake.landing.deliver(RESULTS, FeedArchive(spark, unruly_dir).rows(RESULTS))
+    refresh(lake, DEFAULT_CLOCK, [RESULT], max_bytes_per_batch=10_000)
+    layers = Medallion(lake, RESULT)
+    assert len(layers.bronze.log.commits()) > 3
+    assert layers.row_counts().first().landed_rows == lake.landing.read(RESULTS).count()
+    gold = layers.gold.read().drop(*RESULTS.computed)
+    assert_matches_sql(gold, expected_sql(single.gold_results), unruly_dir)
+
+
+def test_tiny_merges_read_little_and_rewrite_neither_silver_nor_gold(spark, lake, configure):
+    def members(first, last, day):
+        rows = spark.range(first, last).selectExpr("id AS member_id", f"'{day}' AS last_name")
+        return conform(rows.withColumn("drop_date", F.lit(january(day))), MEMBERS.landed_columns)
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lake.landing.export(MEMBERS, members(0, 8000, day=1), january(1))
+    layers = Medallion(lake, MEMBER)
+    layers.refresh(DEFAULT_CLOCK)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    for day in range(2, 14):
+        layers.silver.apply(members(day, day + 2, day), f"day-{day}")
+        layers.follow_bronze()
+
+    for table in (layers.silver.table, layers.gold.table):
+        assert table.live_commits()[0].number == 1 and len(table.live_commits()) < 5
+        assert table.read_commits(*table.commits()[1:]).count() < 200
+    expected = [(n, str(min(n, 13)) if 2 <= n <= 14 else "1") for n in range(8000)]
+    assert rows_of(layers.gold.read(), "member_id", "last_name") == expected
+    narrow = prepare(members(5000, 5002, day=14), MEMBER)
+    assert scanned_rows(layers.silver.table.read_keys_of(narrow)) < 2000
+
+    layers.silver.table.compact()
+    rebuilt = Gold(Lakehouse(spark, f"{lake.root}/other"), MEMBER)
+    rebuilt.follow(layers.silver.table)
+    assert len(rebuilt.table.commits()) == 1
+    assert rows_of(rebuilt.read(), "member_id", "last_name") == expected
+
+
+def test_drifted_layouts_pass_through_one_refresh_and_are_reported(spark, lake):
+    def land(day, values, *left_out):
+        full = conform(spark.range(1), COMPETITIONS.columns).drop("competition_id", *left_out)
+        lake.landing.export(COMPETITIONS, full.selectExpr("*", *values), january(day))
+
+    land(1, ["1L AS competition_id", "'A' AS name"], "name")
+    refresh(lake, DEFAULT_CLOCK, [COMPETITION])
+    land(2, ["2 AS competition_id", "'B' AS Name"], "name", "venue")
+    land(3, ["3L AS competition_id", "'C' AS competition_name", "7 AS note"], "name")
+    refresh(lake, DEFAULT_CLOCK, [COMPETITION])
+    land(4, ["4L AS competition_id", "'D' AS name"], "name")
+    refresh(lake, DEFAULT_CLOCK, [COMPETITION])
+
+    layers = Medallion(Lakehouse(spark, lake.root), COMPETITION)
+    assert rows_of(layers.gold.read(), "competition_name") == [("A",), ("B",), ("C",), ("D",)]
+    assert rows_of(layers.bronze.read().dropna(subset="note"), "name", "note") == [("C", "7")]
+    assert rows_of(layers.bronze.drift.read(), "column_name", "change", "found") == [
+        ("competition_id", "retyped", "int"),
+        ("name", "renamed", "competition_name"),
+        ("note", "new", "int"),
+        ("venue", "missing", None),
+    ]
+    land(5, [], "name")
+    with pytest.raises(PySparkException, match="competition_id, name or competition_name"):
+        refresh(lake, DEFAULT_CLOCK, [COMPETITION])
+
+
+def test_an_untracked_column_opens_no_version_but_reaches_gold(land):
+    entity = replace(MEMBER, untracked=("address_id",))
+    land(entity, member(1, "A", 1) | {"address_id": 10})
+    layers = land(entity, member(1, " A", 5) | {"address_id": 20})
+    assert rows_of(layers.silver.read(), *VERSIONS) == [(1, january(1), None, "A")]
+    assert rows_of(layers.gold.read(), "address_id") == [(20,)]
+    assert land(entity, member(1, "B", 3)).silver.read().count() == 3
+
+
+def test_other_sessions_read_gold_by_name_as_last_published(spark, land, lake):
+    def names():
+        return rows_of(spark.newSession().table("published.members"), "last_name")
+
+    land(MEMBER, member(1, "A", 1), member(2, "B", 1))
+    publish_gold(lake, "published")
+    land(MEMBER, member(2, "C", 2), member(3, "D", 2))
+    assert names() == [("A",), ("B",)]
+    publish_gold(lake, "published")
+    assert names() == [("A",), ("C",), ("D",)]
+
+
 def test_every_entity_is_published_with_its_own_values_and_its_parents_keys(spark, lake, small_dir):
     list(replay(FeedArchive(spark, small_dir), lake.landing, ENTITY_FEEDS, waves=1))
     refresh(lake, DEFAULT_CLOCK)

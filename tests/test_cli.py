@@ -7,6 +7,7 @@ import pytest
 from tests.support import rows_of
 from varve.cli import main
 from varve.model.feeds import COMPETITIONS, PAYMENTS
+from varve.sources.archive import FeedArchive
 
 
 def test_queries_are_listed_with_what_they_return(capsys):
@@ -39,7 +40,9 @@ def test_runs_outside_the_night_export_to_folders_of_their_own(lake, unruly_dir)
         (COMPETITIONS, "complete-competitions", "completed"),
         (PAYMENTS, "settlement", "paid"),
     ):
-        history, export = f"{feed.name}/2025-03-02", f"{feed.name}/2025-03-03/{owner}"
+        earlier = FeedArchive(lake.spark, unruly_dir).rows(feed).where("drop_date < '2025-03-03'")
+        history = {f"{feed.name}/{day}/history" for (day,) in rows_of(earlier, "drop_date")}
+        export = f"{feed.name}/2025-03-03/{owner}"
         landed = set(rows_of(lake.landing.read(feed), lake.landing.source_folder(feed), "status"))
-        assert {folder for folder, _ in landed} == {history, export}
+        assert {folder for folder, _ in landed} == {*history, export}
         assert {row for row in landed if row[0] == export} == {(export, status)}

@@ -6,13 +6,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from varve.catalog import all_queries
 from varve.jobs.competitions import complete_competitions
+from varve.jobs.intake import load_history
 from varve.jobs.members import relocate_members
 from varve.jobs.night import Night
 from varve.jobs.registration import register_fields
@@ -30,8 +31,11 @@ from varve.model.feeds import (
 )
 from varve.plans import backfill, medallion
 from varve.plans.bootstrap import bootstrap
-from varve.plans.nightly import load_history, run_night
-from varve.plans.views import register_views
+from varve.plans.catch_up import run_nights
+from varve.plans.nightly import run_night
+from varve.plans.publication import publish_results
+from varve.plans.views import publish_gold, register_views
+from varve.plans.weather import land_weather
 from varve.session import build_session
 from varve.sources.archive import FeedArchive
 from varve.sources.lakehouse import Lakehouse
@@ -40,6 +44,7 @@ from varve.sources.lakehouse import Lakehouse
 OCCASIONAL_JOBS = {
     "complete-competitions": (complete_competitions, [COMPETITIONS]),
     "adjust-results": (adjust_delivered_results, [RESULTS]),
+    "publish-results": (publish_results, [RESULTS]),
     "relocate-members": (relocate_members, [MEMBERS]),
     "register-fields": (register_fields, [PARTICIPATION, WAITLIST]),
 }
@@ -63,6 +68,23 @@ def _night(options: argparse.Namespace) -> None:
     run_night(_open_night(options, options.date))
 
 
+def _nights(options: argparse.Namespace) -> None:
+    """Catch up on a range of nights, each on the rows that had arrived by then."""
+    lake = _lakehouse(options)
+    counts = run_nights(lake, FeedArchive(lake.spark, options.data), options.first, options.last)
+    _deliver(counts.orderBy("run_date", "entity"), options)
+
+
+def _weather(options: argparse.Namespace) -> None:
+    """Land all new or changed weather readings, however old, and ingest them into bronze."""
+    land_weather(_open_night(options, options.date))
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Enter the gold tables, as they are now, in the catalog under a schema."""
+    publish_gold(_lakehouse(options), options.schema)
+
+
 def _job(options: argparse.Namespace) -> None:
     """Run a job that is not part of the night. It exports to a subfolder of its own."""
     job, feeds = OCCASIONAL_JOBS[options.name]
@@ -129,7 +151,7 @@ def _open_night(options: argparse.Namespace, run_date: date, *feeds: Feed) -> Ni
     lake = _lakehouse(options)
     night = Night(lake, FeedArchive(lake.spark, options.data).until(run_date), run_date)
     for feed in feeds:
-        load_history(night, feed)
+        load_history(lake, night.archive.until(run_date - timedelta(1)), feed)
     return night
 
 
@@ -160,6 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     seeding = add("bootstrap", _bootstrap, data, lake)
     seeding.add_argument("--date", type=date.fromisoformat, default=SEED_DATE, help="of the drop")
     add("night", _night, data, lake, day)
+    add("nights", _nights, data, lake, span, result)
+    add("weather", _weather, data, lake, day)
+    add("publish", _publish, lake).add_argument("--schema", required=True, help="in the catalog")
     add("job", _job, data, lake, day).add_argument("name", choices=OCCASIONAL_JOBS)
     refreshing = add("refresh", _refresh, lake)
     refreshing.add_argument("--max-bytes-per-batch", type=int, help="split a large backlog")

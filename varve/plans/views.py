@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from varve.model.entities import ENTITIES
+from collections.abc import Sequence
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from varve.files import Files
+from varve.model.entities import ENTITIES, RANKED_RESULT, Entity
 from varve.model.feeds import CLUB_SPORTS, DELIVERED_FEEDS, WEATHER_EXPORTS
+from varve.operators.shape import labelled
+from varve.plans.medallion import deliver_and_refresh
+from varve.session import concurrently
+from varve.sources.archive import FeedArchive
 from varve.sources.lakehouse import Lakehouse
+from varve.sources.replay import landed_between
 from varve.streaming.bronze import Bronze
 from varve.streaming.gold import Gold
 from varve.streaming.silver import Silver
 
+PUBLISHED = (*ENTITIES, RANKED_RESULT)
+SECOND_REFRESH_FROM = date(2025, 3, 2)
+
 
 def register_views(lake: Lakehouse) -> list[str]:
     """Create a temporary view `<layer>_<name>` of each table that exists; return their names.
@@ -20,7 +36,8 @@ def register_views(lake: Lakehouse) -> list[str]:
         base, bronze = lake.base(feed), Bronze(lake, feed)
         sources[f"base_{feed.name}"] = (base, base.read)
         sources[f"bronze_{feed.name}"] = (bronze.log, bronze.read)
-    for entity in ENTITIES:
+        sources[f"drift_{feed.name}"] = (bronze.drift, bronze.drift.read)
+    for entity in PUBLISHED:
         silver, gold = Silver(lake, entity), Gold(lake, entity)
         sources[f"silver_{entity.name}"] = (silver.table, silver.read)
         sources[f"quarantine_{entity.name}"] = (silver.quarantine, silver.quarantine.read)
@@ -31,3 +48,50 @@ def register_views(lake: Lakehouse) -> list[str]:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return sorted(views)
+
+
+def publish_gold(lake: Lakehouse, schema: str, entities: Sequence[Entity] = PUBLISHED) -> None:
+    """Enter each gold table that exists in the catalog, as `<schema>.<entity>`, as it is now.
+
+    Each name is a permanent view in plain SQL over the table's Parquet folders, so readers need
+    none of this library and nothing is copied. Call this again after a refresh. The folders never
+    change and a view is replaced in one step, so readers see a table as before or as after.
+    """
+    spark, quoted = lake.spark, f"`{schema.replace('`', '``')}`"
+    folder = Files(spark, lake.root).absolute(f"{lake.root}/catalog")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted} LOCATION :folder", {"folder": folder})
+
+    def publish(entity: Entity) -> None:
+        table, name = Gold(lake, entity).table, f"{quoted}.{entity.name}"
+        if table.exists():
+            verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+            spark.sql(f"{verb} VIEW {name} AS {table.as_sql()}")
+
+    concurrently(spark, publish, entities)
+
+
+def gold_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session that reads gold by name sees inserted and updated by a small refresh."""
+    archive, lake = FeedArchive(spark, data_dir), Lakehouse.temporary(spark)
+    schema, readings = f"gold_{uuid4().hex}", []
+    try:
+        for span in ((None, SECOND_REFRESH_FROM), (SECOND_REFRESH_FROM, None)):
+            deliver_and_refresh(lake, archive, landed_between(*span))
+            publish_gold(lake, schema)
+            statements = [f"SELECT * FROM {schema}.{entity.name}" for entity in ENTITIES]
+            readings.append(concurrently(spark, spark.newSession().sql, statements))
+        changes = {each.name: _changes(each, *seen) for each, *seen in zip(ENTITIES, *readings)}
+        return lake.log("reports", "gold_changes").append(labelled("entity", changes))
+    finally:
+        spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+
+
+def _changes(entity: Entity, before: DataFrame, after: DataFrame) -> DataFrame:
+    key = [entity.gold_name(name) for name in entity.feed.key]
+    old, new = before.select(*key, F.struct("*").alias("old")), F.struct("*").alias("new")
+    return old.join(after.select(*key, new), key, "full").selectExpr(
+        "count(old) AS rows_before",
+        "count(new) AS rows_after",
+        "count_if(old IS NULL) AS inserted_rows",
+        "count_if(old != new) AS updated_rows",
+    )
