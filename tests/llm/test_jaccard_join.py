@@ -10,10 +10,11 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, assert_clashes_intact, documents, fold, prose, words_of
 from tests.support import rows_of
-from varve.llm import signature_tree
+from varve.llm import jaccard_join, signature_tree
 from varve.llm.arrays import Ragged
-from varve.llm.jaccard_join import TileSize, drop_near_duplicates, link_documents, similar_documents
+from varve.llm.jaccard_join import drop_near_duplicates, link_documents, similar_documents
 from varve.llm.shingles import Similarity
+from varve.llm.tiles import TileSize, summarise_pairs
 
 TINY_TILES = TileSize(sets=8, shingles=600)
 
@@ -66,11 +67,27 @@ def rows():
     [(Similarity(), TileSize()), (Similarity(), TINY_TILES), (Similarity(2, 50), TINY_TILES)],
 )
 def test_components_and_link_counts_equal_brute_force(spark, rows, similarity, tile):
-    linked = link_documents(documents(spark, rows + rows[::7]), similarity, tile)
+    linked = link_documents(documents(spark, rows + rows[::7]), similarity, tile, count_links=True)
     found = rows_of(linked, "doc_id", "n_shingles", "component_id", "n_links")
     assert found == brute_force(rows, similarity)
 
 
+def test_components_stay_exact_when_crowds_are_connected_first(spark, rows):
+    with patch.object(jaccard_join, "CROWD_TILES", 1):
+        linked = link_documents(documents(spark, rows), tile=TINY_TILES)
+    found = rows_of(linked, "doc_id", "n_shingles", "component_id")
+    assert found == [row[:3] for row in brute_force(rows, Similarity())]
+
+
+def test_a_crowd_of_near_copies_costs_a_few_visits_each(spark):
+    page = prose(random.Random(5), 150)
+    docs = documents(spark, ((n, f"{page} number {n}") for n in range(3000)))
+    with patch.object(jaccard_join, "summarise_pairs", wraps=summarise_pairs) as meet:
+        linked = link_documents(docs, tile=TileSize(sets=32))
+    assert rows_of(linked, "component_id") == [(0,)] * 3000
+    assert sum(call.args[0].count() for call in meet.call_args_list) <= 3 * 3000
+
+
 def test_pairs_are_those_between_different_sets(spark, rows):
     members, pairs = similar_documents(documents(spark, rows), tile=TINY_TILES)
     firsts = {frozenset(shingles_of(text)): doc_id for doc_id, text in reversed(rows)}

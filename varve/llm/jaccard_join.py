@@ -2,7 +2,7 @@
 
 1. Documents with the same set of shingles are joined as one, under the least of their ids.
 2. The filters of `shingles` leave only the sets that could be similar to another.
-3. Those are sorted so that like lies near like, and cut into tiles of bounded size.
+3. Those are sorted so that like lies near like, and cut into `tiles` of bounded size.
 4. Two tiles meet, in one task, with those of their sets whose prefixes share a shingle. Each side
    becomes a signature tree, and a dual traversal finds the similar pairs.
 
@@ -16,75 +16,57 @@ document whose text is null or has no words.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.arrays import Ragged
 from varve.llm.bloom import may_be_in
-from varve.llm.documents import text_hash, texts_of
+from varve.llm.documents import except_keys, text_hash, texts_of
 from varve.llm.sharing import store
 from varve.llm.shingles import FINGERPRINT, Similarity, count_unshared, describe_sets, prefixed_sets
-from varve.llm.signature_tree import similar_pairs
+from varve.llm.tiles import TileSize, find_pairs, in_tiles, likeness, summarise_pairs, with_hosts
 from varve.operators.components import connected_components
 from varve.operators.dedup import first_per_key, latest_with_summary
 from varve.operators.joins import lookup
-from varve.operators.ordering import running_total
+from varve.operators.shape import union_all
 
 NEAR_COPIES = Similarity()
-SORT_KEY_SHINGLES = 4
-
-
-@dataclass(frozen=True)
-class TileSize:
-    """A tile holds at most so many sets, and beyond its last set at most so many shingles."""
-
-    sets: int = 512
-    shingles: int = 1 << 18
-
-
 DEFAULT_TILE = TileSize()
+# Sets are a crowd if their rivals would fill this many tiles. Then it pays to deal them this often.
+CROWD_TILES = 16
+CROWD_DEALS = 2
 
 
 def link_documents(
-    docs: DataFrame, similarity: Similarity = NEAR_COPIES, tile: TileSize = DEFAULT_TILE
+    docs: DataFrame,
+    similarity: Similarity = NEAR_COPIES,
+    tile: TileSize = DEFAULT_TILE,
+    count_links: bool = False,
 ) -> DataFrame:
     """A row for each document, with `doc_id`, `text_hash`, its `n_rows`, and:
 
         n_shingles: the size of its set.
         component_id: the least id that it can reach from one similar document to the next.
-        n_links: how many other documents it is similar to.
+        n_links: with `count_links`, how many other documents it is similar to. Every two different
+            sets in a group of near copies must then be compared, however large the group is.
     """
     documents, sets = _documents_and_sets(docs, similarity)
-    meetings = _meetings(_candidates(docs, sets, similarity), tile)
-
-    def summarise(meeting: pa.Table) -> pa.Table:
-        meeting, (left, right, _) = _join_tiles(meeting, similarity.percent)
-        ids, n_copies = meeting["doc_id"].to_numpy(), meeting["n_copies"].to_numpy()
-        n_links = np.zeros(len(ids), np.int64)
-        np.add.at(n_links, left, n_copies[right])
-        np.add.at(n_links, right, n_copies[left])
-        columns = {"doc_id": ids, "root": ids[_roots(len(ids), left, right)], "n_links": n_links}
-        return pa.table(columns).filter(n_links > 0)
-
-    found = store(meetings.applyInArrow(summarise, "doc_id bigint, root bigint, n_links bigint"))
-    roots = connected_components(found.select("doc_id", "root")).toDF("doc_id", "root")
-    links = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    linked = sets.join(roots, "doc_id", "left").join(links, "doc_id", "left").select(
-        *FINGERPRINT,
-        F.coalesce("root", "doc_id").alias("root"),
-        (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
-    )
-    return lookup(documents, linked, *FINGERPRINT).select(
+    candidates = _candidates(docs, sets, similarity)
+    linked, counted = sets.select(*FINGERPRINT, "doc_id", "n_copies"), []
+    if count_links:
+        links = store(summarise_pairs(_visitors(candidates, tile), similarity.percent))
+        totals = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+        linked = linked.join(totals, "doc_id", "left")
+        counted = ["zeroifnull(n_links) + zeroifnull(n_copies - 1) AS n_links"]
+    else:
+        links = _connect(candidates, similarity.percent, tile)
+    linked = linked.join(_components(links), "doc_id", "left").withColumnRenamed("doc_id", "set_id")
+    return lookup(documents, linked, *FINGERPRINT).selectExpr(
         "doc_id",
         "text_hash",
         "n_rows",
         "n_shingles",
-        F.coalesce("root", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        "coalesce(root, set_id, doc_id) AS component_id",
+        *counted,
     )
 
 
@@ -97,19 +79,11 @@ def similar_documents(
         pairs: `left_id` < `right_id` of each two similar sets, and their `jaccard`.
     """
     documents, sets = _documents_and_sets(docs, similarity)
-    meetings = _meetings(_candidates(docs, sets, similarity), tile)
-
-    def spell_out(meeting: pa.Table) -> pa.Table:
-        meeting, pairs = _join_tiles(meeting, similarity.percent)
-        ids, sizes = (meeting[name].to_numpy()[pairs[:2]] for name in ("doc_id", "n_shingles"))
-        jaccard = pairs[2] / (sizes.sum(0) - pairs[2])
-        return pa.table({"left_id": ids.min(0), "right_id": ids.max(0), "jaccard": jaccard})
-
-    named = sets.select(*FINGERPRINT, F.col("doc_id").alias("set_id"))
-    members = lookup(documents, named, *FINGERPRINT)
+    visitors = _visitors(_candidates(docs, sets, similarity), tile)
+    members = lookup(documents, sets.selectExpr(*FINGERPRINT, "doc_id AS set_id"), *FINGERPRINT)
     return (
         members.select("doc_id", F.coalesce("set_id", "doc_id").alias("set_id")),
-        meetings.applyInArrow(spell_out, "left_id bigint, right_id bigint, jaccard double"),
+        find_pairs(visitors, similarity.percent),
     )
 
 
@@ -158,43 +132,34 @@ def _candidates(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return store(prefixed_sets(chosen, similarity).join(undecided.drop("text_hash"), "doc_id"))
 
 
-def _meetings(candidates: DataFrame, size: TileSize) -> GroupedData:
-    """The candidates, with their `tile`, grouped by each pair of tiles that they are needed in."""
-    # Similar sets mostly agree on the greatest hashes behind their prefixes, as on a min-hash.
-    behind_prefix = F.slice("shared", F.col("n_prefix") + 1, F.size("shared"))
-    weighed = candidates.select(
-        "doc_id",
-        F.slice(F.sort_array(behind_prefix, asc=False), 1, SORT_KEY_SHINGLES).alias("likeness"),
-        F.greatest(F.size("shared"), F.lit(-(-size.shingles // size.sets))).alias("weight"),
-    )
-    tiles = running_total(weighed, ["likeness", "doc_id"], "weight", "reach").select(
-        "doc_id", "reach", F.expr(f"(reach - weight) DIV {size.shingles}").alias("tile")
+def _connect(candidates: DataFrame, percent: int, size: TileSize) -> DataFrame:
+    """Links from `doc_id` to `root` that connect the same sets as all similar pairs do.
+
+    Sets with very many rivals are first dealt into tiles in a few different ways, and compared only
+    within each tile. That connects most of a crowd of near copies at a cost in proportion to its
+    size. The exact join that follows can skip the pairs that are already connected.
+    """
+    crowded = candidates.where(F.col("n_rivals") > CROWD_TILES * size.sets)
+    if crowded.isEmpty():
+        return summarise_pairs(_visitors(candidates, size), percent).drop("n_links")
+
+    deals = (
+        in_tiles(crowded, size, likeness(deal), F.xxhash64(F.lit(deal), "doc_id")).withColumns(
+            dict.fromkeys(["tile", "host"], F.col("tile") * CROWD_DEALS + deal)
+        )
+        for deal in range(CROWD_DEALS)
     )
-    placed = store(candidates.join(tiles, "doc_id"))
-
-    prefix = F.explode(F.slice("shared", 1, F.col("n_prefix"))).alias("shingle")
-    postings = placed.select("doc_id", "tile", prefix)
-    holders = postings.select("shingle", F.col("tile").alias("host")).distinct()
-    visits = lookup(postings, holders, "shingle", how="inner").select("doc_id", "host").distinct()
-    visitors = placed.join(visits, "doc_id")
-    return visitors.groupBy(F.least("tile", "host"), F.greatest("tile", "host"))
-
-
-def _join_tiles(meeting: pa.Table, percent: int) -> tuple[pa.Table, np.ndarray]:
-    """The sets of one tile, or of two, in order, and the `similar_pairs` among them."""
-    meeting = meeting.sort_by("reach")
-    tiles = meeting["tile"].to_numpy()
-    n_left = int((tiles < tiles[-1]).sum()) or None
-    sets, sizes = Ragged.of_arrow(meeting["shared"]), meeting["n_shingles"].to_numpy()
-    return meeting, similar_pairs(sets, sizes, percent, n_left)
-
-
-def _roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each node of a small graph, the least node that it can reach."""
-    roots = np.arange(n_nodes)
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
+    known = _components(summarise_pairs(union_all(deals), percent))
+    # Sets that are still on their own get tiles of their own, so that a crowd has few to visit.
+    tiled = in_tiles(candidates.join(known, "doc_id", "left"), size, "root", likeness())
+    found = summarise_pairs(with_hosts(tiled, group=F.coalesce("root", "doc_id")), percent)
+    return known.unionByName(found.drop("n_links"))
+
+
+def _visitors(candidates: DataFrame, size: TileSize) -> DataFrame:
+    return with_hosts(in_tiles(candidates, size, likeness()))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """The least `root` that each `doc_id` reaches, unless that is itself."""
+    return connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")

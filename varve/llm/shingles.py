@@ -115,6 +115,7 @@ def prefixed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         doc_id, n_shingles: which set, and its full size.
         shared: its shingles that other sets hold too, the rarest first.
         n_prefix: how many of those are in its prefix, which begins with the unshared ones.
+        n_rivals: how many sets hold the commonest shingle of its prefix.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +130,18 @@ def prefixed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ranked = (
         lookup(postings, shared, "shingle", how="inner")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
     )
-    n_prefix = similarity.slack() + 1 - (F.col("n_shingles") - F.size("shared"))
+    n_prefix = similarity.slack() + 1 - (F.col("n_shingles") - F.size("ranked"))
     sized = ranked.join(sets.drop("shingles"), "doc_id")
-    return sized.withColumn("n_prefix", n_prefix.cast("int")).where("n_prefix > 0")
+    prefixed = sized.withColumn("n_prefix", n_prefix.cast("int")).where("n_prefix > 0")
+    return prefixed.selectExpr(
+        "doc_id",
+        "n_shingles",
+        "ranked.shingle AS shared",
+        "n_prefix",
+        "element_at(ranked, n_prefix).count AS n_rivals",
+    )
 
 
 def _in_buckets(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
