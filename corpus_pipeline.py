@@ -17,7 +17,7 @@ from varve.llm.line_dedup import drop_repeated_lines
 from varve.llm.mixing import mix
 from varve.llm.quality_classifier import score_quality
 from varve.llm.queries import MIX_TOKEN_SHARE, held_out_of_classifier, mix_margins
-from varve.llm.sharing import store
+from varve.session import scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each is written as Parquet, and read back by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = f"{scratch_folder(spark)}/{name}"
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
