@@ -3,32 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.federation import is_official
 from varve.jobs.night import Night
 from varve.jobs.results import rank, results_of_starters
 from varve.model.calendar import end_of_day
 from varve.model.entities import END_AT, RANKED_RESULT, START_AT
-from varve.model.feeds import COMPETITIONS, PARTICIPATION, RESULTS, SPORT_TYPES
-from varve.operators.shape import clean_text
+from varve.model.feeds import COMPETITIONS, PARTICIPATION, RESULTS, SPORT_TYPES, Feed
+from varve.operators.joins import found_in
+from varve.operators.shape import clean_text, union_all
 from varve.plans.medallion import Medallion
 from varve.session import materialize
-from varve.sources.archive import FeedArchive
+from varve.sources.archive import FeedArchive, current_rows
 from varve.sources.lakehouse import Lakehouse
+from varve.sources.replay import landed_between
 
 JOB = "publication"
 RUN_DATES = tuple(date(2025, 3, day) for day in (2, 3, 8, 9))
 
 
-def standings(archive: FeedArchive, day: date) -> DataFrame:
-    """Every result, with its `position` if its competition has ended, and `is_official`."""
-    results = materialize(archive.current(RESULTS))
+def standings(archive: FeedArchive, day: date, since: date | None = None) -> DataFrame:
+    """Results, each with its `position` if its competition has ended, and `is_official`.
+
+    With the day of an earlier run, only those for which anything may have changed `since`.
+    """
+    if since is None:
+        results, entries = archive.current(RESULTS), archive.current(PARTICIPATION)
+    else:
+        results, entries = _affected(archive, since, day)
+    results = materialize(results.select(*RESULTS.columns))
     placed = results_of_starters(
         results,
-        archive.current(PARTICIPATION),
+        entries,
         archive.current(COMPETITIONS).where(F.col("end_date") < day),
         archive.current(SPORT_TYPES),
     )
@@ -38,24 +49,31 @@ def standings(archive: FeedArchive, day: date) -> DataFrame:
 
 
 def publish_results(night: Night, owner: str | None = None) -> None:
-    """Rank all that has arrived, and carry what differs from the last run to `ranked_results`.
+    """Rank what has arrived, and carry what differs from the last run to `ranked_results`.
 
     A late sheet moves everyone behind it, and results turn official by the calendar alone, so a run
-    may have changes although nothing has landed. They also go to the base table of results.
+    may have changes although nothing has landed. They also go to the base table of results. Runs
+    must come in the order of their dates; one that was stopped is finished by the next.
     """
-    layers, clock = Medallion(night.lake, RANKED_RESULT), end_of_day(night.run_date)
+    if night.run_date.isoformat() in night.lake.finished(JOB):
+        return
+    layers = Medallion(night.lake, RANKED_RESULT)
 
     def plan() -> DataFrame:
-        current = standings(night.archive.landed_by(night.run_date), night.run_date)
-        if not night.lake.journal(JOB).exists():
-            return current
-        layers.refresh(clock)  # The run before may have been stopped short of gold.
-        current = materialize(current)
+        archive = night.archive.landed_by(night.run_date)
+        if not (runs := night.lake.journal(JOB).commits()):
+            return standings(archive, night.run_date)
+        if (since := date.fromisoformat(runs[-1].tag)) > night.run_date:
+            raise ValueError(f"results have already been published for {since}")
+        if since.isoformat() not in night.lake.finished(JOB):
+            publish_results(replace(night, run_date=since), owner)
+        current = materialize(standings(archive, night.run_date, since))
         changed = clean_text(current).subtract(layers.gold.read().select(current.columns))
         return current.join(changed, RESULTS.id, "left_semi")
 
     night.publish(JOB, RESULTS, night.decide(JOB, plan), owner)
-    layers.refresh(clock)
+    layers.refresh(end_of_day(night.run_date))
+    night.lake.mark_finished(JOB, night.run_date.isoformat())
 
 
 def results_publication(
@@ -72,3 +90,38 @@ def results_publication(
         f"{END_AT} AS valid_to",
         *(f"{RANKED_RESULT.silver_names[name]} AS {name}" for name in shown),
     )
+
+
+def _affected(archive: FeedArchive, since: date, day: date) -> tuple[DataFrame, DataFrame]:
+    """The new results, and all current results and entries of competitions that may have changed.
+
+    Every version of a record is followed, since it changes the competition that it leaves, too.
+    """
+
+    def arrived(feed: Feed) -> DataFrame:
+        return archive.rows(feed).where(landed_between(since + timedelta(1), None))
+
+    def versions(feed: Feed, on: str, *others: DataFrame) -> DataFrame:
+        return found_in(archive.rows(feed), _stored_ids(on, *others), on)
+
+    def current(feed: Feed, on: str, others: DataFrame) -> DataFrame:
+        ever_there = versions(feed, feed.id, versions(feed, on, others))
+        return found_in(current_rows(ever_there, feed), others, on)
+
+    sheets = versions(RESULTS, RESULTS.id, arrived(RESULTS))
+    has_ended = F.col("end_date").between(since, day - timedelta(1))
+    contests = _stored_ids(
+        COMPETITIONS.id,
+        versions(PARTICIPATION, PARTICIPATION.id, sheets, arrived(PARTICIPATION)),
+        versions(COMPETITIONS, SPORT_TYPES.id, arrived(SPORT_TYPES)),
+        arrived(COMPETITIONS),
+        archive.rows(COMPETITIONS).where(has_ended | (is_official(day) != is_official(since))),
+    )
+    entries = materialize(current(PARTICIPATION, COMPETITIONS.id, contests))
+    results = current(RESULTS, PARTICIPATION.id, entries)
+    return current_rows(union_all([results, sheets]), RESULTS), entries
+
+
+def _stored_ids(name: str, *parts: DataFrame) -> DataFrame:
+    """Stored, so that Spark sees when they are few, and then need not shuffle a whole feed."""
+    return materialize(union_all(part.select(name) for part in parts).distinct())
