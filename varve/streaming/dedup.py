@@ -28,7 +28,7 @@ from varve.session import materialize
 from varve.sources.archive import FeedArchive, with_key
 from varve.sources.lakehouse import Lakehouse
 from varve.sources.replay import replay
-from varve.sources.tables import StoredTable
+from varve.sources.tables import AppendOnlyTable, Commit
 from varve.streaming.batches import drain
 
 MAX_DELAY_DAYS = 7
@@ -47,13 +47,18 @@ def stored_matches(arrivals: DataFrame, stored: DataFrame, key: Sequence[str]) -
     return stored.select("*", identity).join(arrivals.select(identity), "_key", "left_semi")
 
 
-def first_arrivals(batch: DataFrame, seen: StoredTable, key: Sequence[str]) -> DataFrame:
-    """The first landed row of each key of the batch that `seen` does not hold."""
+def first_arrivals(
+    batch: DataFrame,
+    seen: AppendOnlyTable,
+    key: Sequence[str],
+    among: Sequence[Commit] | None = None,
+) -> DataFrame:
+    """The first landed row of each key that is not yet in `seen`, or `among` its writes."""
     arrivals = first_per_key(batch, key, LANDING_ORDER)
-    if not seen.exists():
+    if not (commits := seen.commits() if among is None else among):
         return arrivals
     arrivals = materialize(arrivals)
-    known = stored_matches(arrivals, seen.read(), key).select("_key")
+    known = stored_matches(arrivals, seen.read_commits(*commits), key).select("_key")
     return arrivals.join(known, F.struct(*key) == F.col("_key"), "left_anti")
 
 
@@ -77,7 +82,8 @@ class BoundedDedup:
 
     Rows that land more than `max_delay_days` after their drop go to a side table unexamined. So
     once the stream, which must come in order of arrival, is that far past a drop, its keys are
-    forgotten.
+    forgotten. No key is stored twice: `remembered` only says which writes of kept rows hold each
+    open drop, and a batch looks its keys up in those.
     """
 
     def __init__(self, lake: Lakehouse, feed: Feed, max_delay_days: int = MAX_DELAY_DAYS) -> None:
@@ -86,7 +92,7 @@ class BoundedDedup:
         self.key = [*feed.key, DROP_DATE]
         self.kept = lake.log("on_time", feed.name)
         self.late = lake.log("late", feed.name)
-        self.remembered = lake.table("remembered", feed.name, self.key)
+        self.remembered = lake.table("remembered", feed.name, [DROP_DATE])
         self._checkpoint = lake.checkpoint("on_time", feed.name)
 
     def consume(self, stream: DataFrame) -> None:
@@ -95,14 +101,19 @@ class BoundedDedup:
     def apply(self, batch: DataFrame, tag: str) -> None:
         is_late = landing_delay() > self.max_delay_days
         late = self.late.append(batch.where(is_late), tag)
-        fresh = first_arrivals(batch.where(~is_late), self.remembered, self.key)
+        fresh = first_arrivals(batch.where(~is_late), self.kept, self.key, self._open_writes())
         kept = self.kept.append(fresh, tag)
 
         today = kept.union(late).select(F.to_date(F.max(LANDED_AT))).scalar()
         still_open = F.coalesce(F.datediff(today, DROP_DATE) <= self.max_delay_days, F.lit(True))
-        new_keys = kept.select(self.key)
-        keys = self.remembered.read_or_empty(like=new_keys).union(new_keys)
-        self.remembered.overwrite(keys.where(still_open), tag)
+        new_drops = kept.select(DROP_DATE, F.lit(tag).alias("write")).distinct()
+        drops = self.remembered.read_or_empty(like=new_drops).union(new_drops)
+        self.remembered.overwrite(drops.where(still_open).coalesce(1), tag)
+
+    def _open_writes(self) -> list[Commit]:
+        rows = self.remembered.read().collect() if self.remembered.exists() else []
+        tags = {row.write for row in rows}
+        return [commit for commit in self.kept.commits() if commit.tag in tags]
 
 
 def stream_dedup_key(spark: SparkSession, data_dir: str) -> DataFrame:
