@@ -49,6 +49,12 @@ def test_a_very_long_conversation_comes_whole_in_parts(spark, as_if_large):
     assert whole == "".join(f"[user]{text};" for _, text in long)
 
 
+def test_a_flood_of_turns_with_one_number_is_cut_into_parts_too(spark):
+    turns = [(1, turn, "user", str(n)) for turn in (None, 0) for n in range(125)]
+    found = format_chats(chats(spark, turns * 2), PLAIN, turns_per_part=100)
+    assert rows_of(found, "part", "n_turns") == [(0, 100), (1, 100), (2, 50)]
+
+
 def test_nulls_and_ties_have_a_fixed_order(spark):
     turns = [(1, None, "user", "first"), (1, 0, None, None), (1, 1, "user", "b")]
     turns += [(1, 1, "assistant", "a"), (None, 0, "user", "lost"), (2, -5, "user", LONG_TEXT)]

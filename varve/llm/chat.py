@@ -3,12 +3,13 @@
 A log that saves the whole conversation at every request holds it many times over, each copy a
 prefix of the next. A rolling hash names every prefix of every conversation, so these snapshots
 fall to one anti-join, and no conversation is ever compared with another. Everything here is
-built-in DataFrame functions, and the texts are shuffled once.
+built-in DataFrame functions.
 
 The input has a row for each turn: `conv_id`, an integer `turn`, `role` and `text`. Only the order
 of the turn numbers matters. Repeated rows count once, turns without a number come first, and turns
 with the same number are ordered by role and then by the MD5 of their text. A null role is
-"unknown", and a null text is empty. Rows without a `conv_id` belong to no conversation.
+"unknown", and a null text is empty. Rows without a `conv_id` belong to no conversation. Texts
+are never cut, other columns are ignored, and no turns give no rows.
 """
 
 from __future__ import annotations
@@ -46,19 +47,26 @@ def format_chats(
 ) -> DataFrame:
     """Render each conversation that is no prefix of another; of equal ones, that of the least id.
 
-    So that no row grows without bound, each span of `turns_per_part` turn numbers is a row:
+    So that no row grows without bound, every `turns_per_part` turns are a row of their own:
 
-        conv_id, part: the conversation, and the span's number. The parts in order are its text.
+        conv_id, part: the conversation, and a number from 0. The parts in order are its text.
         n_turns, n_copies: the turns in this part, and how often the whole was logged.
         text: the rendered turns.
         trained_spans: the `start` and `stop`, in code points from 0, of each trained turn's text.
     """
-    turns = _turns(conversations, turns_per_part)
-    prefixes = store(_prefix_hashes(turns.drop("text").distinct()))
+    turns = _turns(conversations)
+    part = F.expr(f"(position - 1) DIV {turns_per_part}")
+    numbered = number_rows(
+        turns.drop("text").distinct(), TURN_ORDER, "position", by=["conv_id"], size="n_turns"
+    ).withColumn("part", part)
+    prefixes = store(_prefix_hashes(numbered))
     parts = prefixes.select("conv_id", "part").distinct()
     kept = lookup(parts, _maximal(prefixes), "conv_id", how="inner")
 
-    gathered = turns.groupBy("conv_id", "part").agg(
+    # Few turns lie beyond a first part. Once they are stored Spark can tell, and broadcasts them.
+    overflow = store(numbered.where("part > 0").select(_turn_id(), "part"))
+    placed = lookup(turns.select("*", _turn_id()), overflow, "turn_id").fillna(0, ["part"])
+    gathered = placed.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_set(F.struct(*TURN_ORDER, "text"))).alias("turns")
     )
     rendered = F.transform("turns", lambda turn: _render(turn, template))
@@ -72,24 +80,26 @@ def format_chats(
     )
 
 
-def _turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
+def _turns(conversations: DataFrame) -> DataFrame:
     turns = conversations.where(F.isnotnull("conv_id")).select(
         "conv_id",
-        F.greatest(F.expr(f"bigint(turn) DIV {turns_per_part}"), F.lit(0)).alias("part"),
         F.col("turn").cast("bigint"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         valid_text("text").alias("text"),
     )
-    return turns.withColumn("digest", F.md5("text"))
+    return turns.withColumn("digest", F.unhex(F.md5("text")))
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
+def _turn_id() -> Column:
+    return F.struct("conv_id", *TURN_ORDER).alias("turn_id")
+
+
+def _prefix_hashes(numbered: DataFrame) -> DataFrame:
     """For each turn, 128 bits that name its conversation up to there, and whether it `is_last`.
 
     The hash rolls on by XOR with a hash of each turn and its position. XOR can be regrouped, so a
     long conversation is hashed in blocks side by side, and each then takes in those before it.
     """
-    numbered = number_rows(turns, TURN_ORDER, "position", by=["conv_id"], size="n_turns")
     steps = numbered.select(
         "conv_id",
         "part",
