@@ -20,6 +20,7 @@ MAX_REPEAT_PERCENT = 50
 N_TREES = 100
 TREE_SIZE = 256
 ANOMALY_STEP = 2**-12
+ROWS_PER_TASK = 10_000
 
 
 def apply_rules(
@@ -56,7 +57,9 @@ def apply_rules(
     anomaly = F.lit(0.0)
     if len(examples):
         anomaly = _anomaly(grow_forest(examples, n_trees, TREE_SIZE, seed), measures)
-    scored = store(statistics.withColumn("anomaly", anomaly))
+    # The rows are small but costly to score, so their size is no guide to the number of tasks.
+    n_tasks = statistics.count() // ROWS_PER_TASK + 1
+    scored = store(statistics.repartition(n_tasks).withColumn("anomaly", anomaly))
 
     histogram = Histogram.of(scored.where("NOT base_failed"), -F.col("anomaly"), ANOMALY_STEP)
     share = histogram.best_share_to_reject()
