@@ -92,6 +92,13 @@ def test_a_given_share_is_rejected_alike_at_any_partitioning(spark, rows, labels
     assert 0.09 * len(rows) <= sum(not accepted for *_, accepted in one) <= 0.1 * len(rows)
 
 
+def test_stated_preferences_and_a_share_need_no_labels(spark, rows):
+    pairs = [(n, n // 5 * 5) for n in range(N_LABELLED)] + [(None, 5), (1, 123_456), (5, 1)]
+    preferences = spark.createDataFrame(pairs, "better_id bigint, worse_id bigint")
+    scored = score_quality(documents(spark, rows), labels_of(spark, []), preferences, 0.2)
+    assert rows_of(scored, "doc_id", "accepted") == [(n, is_good(n)) for n, _ in rows]
+
+
 @pytest.mark.parametrize("given", [[], [(9004, 0)], [(9004, 1)]])
 def test_without_both_kinds_of_label_everything_is_accepted(spark, given):
     scored = score_quality(documents(spark, ODD_ROWS[:-1]), labels_of(spark, given))

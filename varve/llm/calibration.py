@@ -30,15 +30,19 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return store(lookup(text_statistics(docs), agreed, "doc_id"))
 
 
-def sample_of(
+def sample_of(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
+    """At most `size` rows, drawn by their key: the same ones, in order, at any partitioning."""
+    lot = draw(seed, *key)
+    # About twice the sample is let through, so that the rest is never sorted or shuffled.
+    return rows.where(lot * rows.count() < 2 * size + 100).orderBy(lot, *key).limit(size)
+
+
+def examples_of(
     statistics: DataFrame, label: int, features: Sequence[Column], size: int, seed: int
 ) -> np.ndarray:
-    """The features of at most `size` rows with the label; the same rows at any partitioning."""
+    """The features of at most `size` rows with the label."""
     rows = statistics.where(F.col("label") == label)
-    lot = draw(seed, "doc_id", "text_hash")
-    # About twice the sample is let through, so that the rest is never sorted or shuffled.
-    likely = rows.where(lot * rows.count() < 2 * size + 100)
-    chosen = likely.orderBy(lot, "text_hash").limit(size).select(F.array(*features))
+    chosen = sample_of(rows, ["doc_id", "text_hash"], size, seed).select(F.array(*features))
     return matrix_of(chosen.toArrow().column(0), len(features))
 
 

@@ -86,8 +86,9 @@ def find_overlaps(
     Words are runs of letters and digits, in lower case. An item that is shorter than the window
     must be there whole, with as many substitutions as the masks tolerate at its length. One that
     is shorter than every mask is no evidence and matches nothing; nor do null and empty texts.
-    Repeated rows on either side count once, and null is an id like any other. Pass the result to
-    `documents.without` to filter the documents.
+    Repeated rows on either side count once, and null is an id like any other. Texts are read
+    whole, other columns are ignored, and an empty table on either side gives no rows. Pass the
+    result to `documents.without` to filter the documents.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text"))
     wanted = store(_seeds_of(items.distinct(), seeds))

@@ -4,6 +4,8 @@ A table of documents has an integer `doc_id` and a `text`. Operators read those
 of their own, so no other column can clash with the ones that they make. Decisions find their way
 back by the id together with a hash of the text: rows without an id, and different texts under one
 id, each get their own, and repeated rows get the same.
+
+Every operator reads whole texts, however long, and gives no rows for a table without any.
 """
 
 from __future__ import annotations

@@ -11,7 +11,8 @@ unless `similar_documents` asks for it.
 
 Rows that share an id are one document; if their texts differ, the one with the most shingles
 stands for it. The rows without an id are one document too. It is similar to nothing, and nor is a
-document whose text is null or has no words.
+document whose text is null or has no words. A pair exactly on the threshold is similar. Texts are
+read whole, other columns are ignored, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -84,7 +84,8 @@ class LanguageModel:
     """A trained model. `counts` has each training `token` by its 64-bit hash, and its `count`.
 
     The tokens of a text are its words, with A-Z in lower case, and then one end. A word is a run of
-    anything but ASCII white space. A null text is empty, and so has only the end.
+    anything but ASCII white space. A null text is empty, and so has only the end. Texts are read
+    whole and other columns are ignored. A model of no rows knows no token, but still scores.
     """
 
     counts: DataFrame

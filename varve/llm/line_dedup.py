@@ -43,7 +43,8 @@ def keep_bitmaps(
     and with A-Z in lower case; keys are told apart by 128 bits of hash. A key of at least
     `min_length` code points that is found under at least `min_documents` ids loses all its lines,
     except under the greatest of those ids. Rows that share an id count as one document. So do all
-    rows without an id, and that document is the least.
+    rows without an id, and that document is the least. Texts are read whole, other columns are
+    ignored, and no rows give no rows.
     """
     order = [*KEY, F.desc("doc_id")]
     # Stored, because finding the ranges reads the rows once more.

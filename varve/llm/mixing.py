@@ -86,7 +86,8 @@ def calibrate(
     whole and falls short. Where targets contradict each other, the last margin is met best.
 
     Null is a value like any other. A row without tokens is never sampled. Repeated rows count each
-    time, and are sampled together or not at all.
+    time, and are sampled together or not at all. Other columns may have any names, and no rows
+    give no rows.
     """
     if not margins or not 0 < token_share <= 1:
         raise ValueError("give at least one margin, and a token share above 0 and at most 1")

@@ -14,16 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.draws import DEFAULT_SEED
-from varve.llm.arrays import sigmoid
+from varve.llm.arrays import matrix_of, sigmoid
 from varve.llm.calibration import (
     BAD,
     GOOD,
     MAX_PER_LABEL,
     Histogram,
+    examples_of,
     labelled_statistics,
     sample_of,
 )
 from varve.llm.statistics import shares
+from varve.operators.joins import lookup
 
 PASS_SCORE = 0.3
 PAIRS_PER_EXAMPLE = 8
@@ -37,6 +39,7 @@ HALF_EVIDENCE_WORDS = 30
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
+    preferences: DataFrame | None = None,
     reject_share: float | None = None,
     pass_score: float = PASS_SCORE,
     max_per_label: int = MAX_PER_LABEL,
@@ -49,19 +52,27 @@ def score_quality(
         accepted: whether the score reaches `pass_score`.
 
     `labels` has `doc_id` and `quality`; a document with 1 is preferred to one with 0. The weights
-    are fitted to pairs among at most `max_per_label` documents of each kind. The threshold is the
-    `reject_share` quantile of all rows' merits; equal merits stay together, above it. By default
-    the share is the one that agrees best with all the labels. Unless there are labels of both
-    kinds, all merits are 0 and so everything is accepted.
+    are fitted to pairs among at most `max_per_label` documents of each kind, and to at most eight
+    times as many stated `preferences`, each a `better_id` and a `worse_id`. Without any pairs, all
+    merits are 0.
+
+    The threshold is the `reject_share` quantile of all rows' merits; equal merits stay together,
+    above it. By default the share is the one that agrees best with all the labels, or 0 unless
+    they are of both kinds.
 
     A null text is scored like an empty one. Repeated rows are each returned, and a row without an
-    id is scored but never learned from. Pass the rows that are not accepted to
-    `documents.without` to filter the documents.
+    id is scored but never learned from. Texts are read whole, other columns are ignored, and no
+    rows give no rows. Pass the rows that are not accepted to `documents.without` to drop them.
     """
     statistics = labelled_statistics(docs, labels)
     features = _features()
-    good, bad = (sample_of(statistics, kind, features, max_per_label, seed) for kind in (GOOD, BAD))
-    weights = fit_bradley_terry(preference_differences(good, bad, seed))
+    good, bad = (examples_of(statistics, n, features, max_per_label, seed) for n in (GOOD, BAD))
+    differences = [_paired_differences(good, bad, seed)]
+    if preferences is not None:
+        pairs = preferences.select("better_id", "worse_id").dropna()
+        pairs = sample_of(pairs, pairs.columns, PAIRS_PER_EXAMPLE * max_per_label, seed)
+        differences.append(_stated_differences(pairs, statistics, features))
+    weights = fit_bradley_terry(np.concatenate(differences))
     merit = sum(feature * weight for feature, weight in zip(features, weights.tolist()))
     ranked = statistics.select("doc_id", "text_hash", "label", merit.alias("merit"))
 
@@ -74,16 +85,6 @@ def score_quality(
     return ranked.drop("label").withColumns({"score": score, "accepted": score >= pass_score})
 
 
-def preference_differences(better: np.ndarray, worse: np.ndarray, seed: int) -> np.ndarray:
-    """Pair every row with a few of the other kind, and subtract the worse from the better."""
-    if not (len(better) and len(worse)):
-        return better[:0]
-    random = np.random.default_rng(seed)
-    n_pairs = PAIRS_PER_EXAMPLE * max(len(better), len(worse))
-    winners, losers = np.arange(n_pairs) % len(better), random.permutation(n_pairs) % len(worse)
-    return better[winners] - worse[losers]
-
-
 def fit_bradley_terry(differences: np.ndarray, penalty: float = RIDGE_PENALTY) -> np.ndarray:
     """The weights of least mean logistic loss, given each winner's features less its loser's."""
     n_pairs, width = max(len(differences), 1), differences.shape[1]
@@ -99,6 +100,27 @@ def fit_bradley_terry(differences: np.ndarray, penalty: float = RIDGE_PENALTY) -
     return weights
 
 
+def _paired_differences(better: np.ndarray, worse: np.ndarray, seed: int) -> np.ndarray:
+    """Pair every row with a few of the other kind, and subtract the worse from the better."""
+    if not (len(better) and len(worse)):
+        return better[:0]
+    random = np.random.default_rng(seed)
+    n_pairs = PAIRS_PER_EXAMPLE * max(len(better), len(worse))
+    winners, losers = np.arange(n_pairs) % len(better), random.permutation(n_pairs) % len(worse)
+    return better[winners] - worse[losers]
+
+
+def _stated_differences(
+    pairs: DataFrame, statistics: DataFrame, features: list[Column]
+) -> np.ndarray:
+    """The better one's features less the worse one's, for each pair of known documents."""
+    by_id = statistics.groupBy("doc_id").agg(F.max(F.array(*features)))
+    for side in ("better", "worse"):
+        pairs = lookup(pairs, by_id.toDF(f"{side}_id", side), f"{side}_id", how="inner")
+    found = pairs.toArrow().sort_by([("better_id", "ascending"), ("worse_id", "ascending")])
+    return matrix_of(found["better"], len(features)) - matrix_of(found["worse"], len(features))
+
+
 def _features() -> list[Column]:
     """Each share, damped in short texts where it may be chance. All lie from 0 to 1."""
     evidence = F.col("n_words") / (F.col("n_words") + HALF_EVIDENCE_WORDS)

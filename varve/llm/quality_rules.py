@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.draws import DEFAULT_SEED
 from varve.llm.arrays import matrix_of
-from varve.llm.calibration import GOOD, MAX_PER_LABEL, Histogram, labelled_statistics, sample_of
+from varve.llm.calibration import GOOD, MAX_PER_LABEL, Histogram, examples_of, labelled_statistics
 from varve.llm.isolation_forest import IsolationForest, grow_forest
 from varve.llm.sharing import store
 from varve.llm.statistics import shares
@@ -46,14 +46,15 @@ def apply_rules(
 
     A null or empty text has no words and fails. Repeated rows are each returned, equal texts are
     judged alike, and a row without an id is judged but never learned from. Pass the rows that are
-    not kept to `documents.without` to filter the documents.
+    not kept to `documents.without` to filter the documents. Texts are read whole, other columns
+    are ignored, and no rows give no rows.
     """
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < min_words) | repetitive
     statistics = labelled_statistics(docs, labels).withColumn("base_failed", failed)
     measures = list(shares().values())
 
-    examples = sample_of(statistics.where("NOT base_failed"), GOOD, measures, max_examples, seed)
+    examples = examples_of(statistics.where("NOT base_failed"), GOOD, measures, max_examples, seed)
     anomaly = F.lit(0.0)
     if len(examples):
         anomaly = _anomaly(grow_forest(examples, n_trees, TREE_SIZE, seed), measures)

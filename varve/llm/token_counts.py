@@ -39,6 +39,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     read where this function is called. The counts are that library's, without truncation, padding
     or tokens added at the ends; the string of a special token counts as one. A null or empty text
     has no bytes and no tokens. Ids are only passed through, and repeated rows are each returned.
+    Other columns are ignored, and no rows give no rows.
     """
     # A worker keeps its copy, and so what that has remembered, from one task to the next.
     counter = broadcast(docs.sparkSession, TokenCounter(tokenizer_file))

@@ -36,7 +36,8 @@ class UrlFilter:
             rule: the host and path of the rule that wins, or null.
             verdict: that rule's, or else `default`.
 
-        A URL that is null or has no "://" has an empty host and path, which no rule fits.
+        A URL that is null or has no "://" has an empty host and path, which no rule fits. Each
+        row is judged by its own whole URL alone, so repeats and other columns make no difference.
         """
 
         @F.arrow_udf("rule string, blocks boolean")
