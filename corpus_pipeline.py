@@ -3,10 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds
 `labels` and `benchmark`. It returns documents with all the columns that it was given, whatever
 their names, and no rows for no rows.
+
+    python corpus_pipeline.py <folder of tables> <new output folder>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from varve.llm.line_dedup import drop_repeated_lines
 from varve.llm.mixing import mix
 from varve.llm.quality_classifier import score_quality
 from varve.llm.queries import MIX_TOKEN_SHARE, held_out_of_classifier, mix_margins
-from varve.session import scratch_folder, scratch_scope
+from varve.session import build_session, scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the Parquet tables documents, labels, benchmark")
+    parser.add_argument("output", help="new folder to write the training mix to")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
