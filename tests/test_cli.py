@@ -46,3 +46,13 @@ def test_runs_outside_the_night_export_to_folders_of_their_own(lake, unruly_dir)
         landed = set(rows_of(lake.landing.read(feed), lake.landing.source_folder(feed), "status"))
         assert {folder for folder, _ in landed} == {*history, export}
         assert {row for row in landed if row[0] == export} == {(export, status)}
+
+
+def test_published_results_and_weather_can_be_queried(spark, lake, small_dir, capsys):
+    run = ["--data", small_dir, "--root", lake.root, "--date", "2025-03-03"]
+    main(["job", "publish-results", *run])
+    main(["weather", *run])
+    main(["publish", "--root", lake.root, "--schema", "federation"])
+    assert not spark.table("federation.ranked_results").where("is_official").isEmpty()
+    main(["sql", "--root", lake.root, "SELECT count(*) > 0 FROM bronze_club_weather_daily"])
+    assert "true" in capsys.readouterr().out

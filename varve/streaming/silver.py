@@ -13,7 +13,7 @@ from varve.operators.expectations import enforce, set_aside
 from varve.operators.history import VALID_FROM, VALID_TO, as_of, change_history, full_history
 from varve.operators.pruning import near_keys_of
 from varve.operators.shape import clean_text
-from varve.session import materialize
+from varve.session import materialize, scratch_scope
 from varve.sources.lakehouse import Lakehouse
 from varve.sources.tables import AppendOnlyTable
 from varve.streaming.batches import drain, empty_batch
@@ -69,7 +69,8 @@ class Silver:
     def follow(self, bronze: AppendOnlyTable) -> None:
         """Merge each write to bronze that silver has not seen."""
         for commit, tag in bronze.unseen_by(self.table):
-            self.apply(bronze.read_commits(commit), tag, few_repeats=True)
+            with scratch_scope():
+                self.apply(bronze.read_commits(commit), tag, few_repeats=True)
 
     def apply(self, batch: DataFrame, tag: str, few_repeats: bool = False) -> None:
         """Merge one batch. A row without its business key that gets this far aborts it.
