@@ -5,7 +5,7 @@ from itertools import groupby
 
 import pytest
 
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_rows
 from varve.operators import history
 
 STATES = "key int, day int, value string, note string"
@@ -72,10 +72,13 @@ def test_lookup_by_time_is_inclusive_at_the_start_and_keeps_misses(spark):
     ]
 
 
-def test_no_fact_is_compared_with_the_versions_of_a_long_history(spark):
-    versions = spark.range(1000).selectExpr("1 key", "id * 3 valid_from", "id * 3 + 2 valid_to")
-    facts = spark.range(6000).selectExpr("1 AS key", "id DIV 2 AS at")
+@pytest.mark.usefixtures("as_if_large")
+def test_facts_meet_a_few_eras_of_a_long_history_and_not_every_version(spark):
+    one_key = "id DIV 10000 AS key"
+    versions = spark.range(1000).selectExpr(one_key, "id * 3 valid_from", "id * 3 + 2 valid_to")
+    facts = spark.range(6000).selectExpr(one_key, "id DIV 2 AS at")
     found = history.as_of(facts, versions, "key", at="at")
     expected = [(at, at // 3 * 3 if at % 3 < 2 else None) for at in range(3000)]
     assert_same_rows(rows_of(found, "at", "valid_from"), expected * 2)
-    assert not [line for line in plan_of(found).splitlines() if "Join" in line and "valid_" in line]
+    n_eras = shuffled_rows(history.as_of(facts, versions, "key", at="at")) - 6000 - 1000
+    assert n_eras == 32

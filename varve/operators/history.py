@@ -15,9 +15,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from varve.operators.joins import lookup
+from varve.operators.joins import lookup_where
 from varve.operators.ordering import SLICE, in_slices
-from varve.operators.shape import union_all
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -132,30 +131,31 @@ def change_log(
     )
 
 
-def valid_at(time: str) -> Column:
-    """Whether a version was valid at the time in the named column."""
+def valid_at(time: str, version: Column | None = None) -> Column:
+    """Whether a version, by default the row itself, was valid at the time in the named column."""
     at = F.col(time)
-    return (F.col(VALID_FROM) <= at) & (F.isnull(VALID_TO) | (at < F.col(VALID_TO)))
+    start, end = (F.col(n) if version is None else version[n] for n in (VALID_FROM, VALID_TO))
+    return (start <= at) & (end.isNull() | (at < end))
 
 
 def as_of(rows: DataFrame, history: DataFrame, *on: str, at: str) -> DataFrame:
     """Give each row its key's version that was valid at its own time, or nulls if none was.
 
-    No row is compared with versions. Each key's different times are sorted in among its versions
-    and take the last one before them, and the rows then find their answer by an equi-join.
+    A key's n versions are cut into about √n eras of as many each. A row joins the era that it falls
+    in and searches only that, so 1,000 versions cost it 64 comparisons, and no further shuffle.
     """
     columns = [name for name in history.columns if name not in on]
-    starts = history.select(*on, F.col(VALID_FROM).alias(at), F.struct(*columns).alias("_version"))
-    asked = rows.select(*on, at).dropna().distinct().withColumn("_asked", F.lit(True))
-    so_far = Window.partitionBy(*on).orderBy(at, "_asked").rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        union_all([starts, asked])
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-        .where("_asked")
-        .select(*on, at, "_version.*")
-        .where(valid_at(at))
+    timeline = _timeline(on, VALID_FROM)
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    era = F.ceil(F.row_number().over(timeline) / F.sqrt(F.count("*").over(whole)))
+    eras = history.withColumn("_era", era).groupBy(*on, "_era").agg(
+        F.min(VALID_FROM).alias(VALID_FROM),
+        F.max_by(VALID_TO, VALID_FROM).alias(VALID_TO),
+        F.collect_list(F.struct(*columns)).alias("_versions"),
     )
-    return lookup(rows, answers, *on, at).select(*rows.columns, *columns)
+    valid = F.filter("_versions", lambda version: valid_at(at, version))
+    found = lookup_where(rows, eras, *on, condition=valid_at(at))
+    return found.withColumn("_version", F.get(valid, 0)).select(*rows.columns, "_version.*")
 
 
 def snapshots(history: DataFrame, days: Sequence[date]) -> DataFrame:
