@@ -14,8 +14,8 @@ from varve.session import CHECKPOINT_SETTING, build_session
 from varve.sources.buckets import BUCKETS_SETTING
 from varve.sources.lakehouse import Lakehouse
 
-# Tests run thousands of tiny plans, for which the JVM's optimising compiler never pays.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+# Tests run thousands of tiny plans, each of which is compiled to code of its own.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
 
 
 @pytest.fixture(scope="session")
