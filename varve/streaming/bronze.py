@@ -69,7 +69,7 @@ class Bronze:
         """
 
         def take(listed: DataFrame, tag: str) -> None:
-            sizes = dict(listed.coalesce(1).collect())
+            sizes = dict(listed.collect())
             layouts = find_layouts(self._landing.spark, list(sizes))
             rows = self._landing.unite(self.feed, layouts)
             self._report_drift(layouts, tag)
