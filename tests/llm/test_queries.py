@@ -86,6 +86,25 @@ def test_long_documents_are_over_the_token_limit(spark, small_dir):
     assert {(row.over_limit, row.n_tokens > 2048) for row in rows} == {(True, True), (False, False)}
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.source_mix,
+        queries.benchmark_contamination,
+        queries.near_duplicate_groups,
+        queries.document_token_counts,
+        queries.quality_scores,
+        queries.deduplicated_lines,
+        queries.quality_rule_verdicts,
+        queries.language_model_scores,
+    ],
+)
+def test_a_corpus_without_a_single_word_gets_a_row_for_each_document(spark, tmp_path, query):
+    rows = [(1, None), (2, ""), (3, " \n")]
+    data_dir = write_corpus(tmp_path, rows, labels=[(1, 0), (2, 1), (3, None)], items=rows)
+    assert [row[0] for row in rows_of(query(spark, data_dir))] == [1, 2, 3]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     generator = random.Random(11)
     item = prose(generator, 30)
