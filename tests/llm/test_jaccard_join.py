@@ -79,12 +79,13 @@ def test_components_stay_exact_when_crowds_are_connected_first(spark, rows):
     assert found == [row[:3] for row in brute_force(rows, Similarity())]
 
 
-def test_a_crowd_of_near_copies_costs_a_few_visits_each(spark):
+def test_crowds_of_near_copies_and_near_misses_cost_a_few_visits_each(spark):
     page = prose(random.Random(5), 150)
-    docs = documents(spark, ((n, f"{page} number {n}") for n in range(3000)))
+    endings = (" ".join(f"{n}.{i}" for i in range(36 if n % 2 else 2)) for n in range(3000))
+    docs = documents(spark, enumerate(f"{page} {ending}" for ending in endings))
     with patch.object(jaccard_join, "summarise_pairs", wraps=summarise_pairs) as meet:
         linked = link_documents(docs, tile=TileSize(sets=32))
-    assert rows_of(linked, "component_id") == [(0,)] * 3000
+    assert rows_of(linked, "doc_id", "component_id") == [(n, n * (n % 2)) for n in range(3000)]
     assert sum(call.args[0].count() for call in meet.call_args_list) <= 3 * 3000
 
 

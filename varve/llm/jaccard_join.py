@@ -51,15 +51,15 @@ def link_documents(
             sets in a group of near copies must then be compared, however large the group is.
     """
     documents, sets = _documents_and_sets(docs, similarity)
-    candidates = _candidates(docs, sets, similarity)
+    candidates, percent = _candidates(docs, sets, similarity), similarity.percent
     linked, counted = sets.select(*FINGERPRINT, "doc_id", "n_copies"), []
     if count_links:
-        links = store(summarise_pairs(_visitors(candidates, tile), similarity.percent))
+        links = store(summarise_pairs(_visitors(candidates, percent, tile), percent))
         totals = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
         linked = linked.join(totals, "doc_id", "left")
         counted = ["zeroifnull(n_links) + zeroifnull(n_copies - 1) AS n_links"]
     else:
-        links = _connect(candidates, similarity.percent, tile)
+        links = _connect(candidates, percent, tile)
     linked = linked.join(_components(links), "doc_id", "left").withColumnRenamed("doc_id", "set_id")
     return lookup(documents, linked, *FINGERPRINT).selectExpr(
         "doc_id",
@@ -80,7 +80,7 @@ def similar_documents(
         pairs: `left_id` < `right_id` of each two similar sets, and their `jaccard`.
     """
     documents, sets = _documents_and_sets(docs, similarity)
-    visitors = _visitors(_candidates(docs, sets, similarity), tile)
+    visitors = _visitors(_candidates(docs, sets, similarity), similarity.percent, tile)
     members = lookup(documents, sets.selectExpr(*FINGERPRINT, "doc_id AS set_id"), *FINGERPRINT)
     return (
         members.select("doc_id", F.coalesce("set_id", "doc_id").alias("set_id")),
@@ -142,7 +142,7 @@ def _connect(candidates: DataFrame, percent: int, size: TileSize) -> DataFrame:
     """
     crowded = candidates.where(F.col("n_rivals") > CROWD_TILES * size.sets)
     if crowded.isEmpty():
-        return summarise_pairs(_visitors(candidates, size), percent).drop("n_links")
+        return summarise_pairs(_visitors(candidates, percent, size), percent).drop("n_links")
 
     deals = (
         in_tiles(crowded, size, likeness(deal), F.xxhash64(F.lit(deal), "doc_id")).withColumns(
@@ -153,12 +153,12 @@ def _connect(candidates: DataFrame, percent: int, size: TileSize) -> DataFrame:
     known = _components(summarise_pairs(union_all(deals), percent))
     # Sets that are still on their own get tiles of their own, so that a crowd has few to visit.
     tiled = in_tiles(candidates.join(known, "doc_id", "left"), size, "root", likeness())
-    found = summarise_pairs(with_hosts(tiled, group=F.coalesce("root", "doc_id")), percent)
+    found = summarise_pairs(with_hosts(tiled, percent, group=F.coalesce("root", "doc_id")), percent)
     return known.unionByName(found.drop("n_links"))
 
 
-def _visitors(candidates: DataFrame, size: TileSize) -> DataFrame:
-    return with_hosts(in_tiles(candidates, size, likeness()))
+def _visitors(candidates: DataFrame, percent: int, size: TileSize) -> DataFrame:
+    return with_hosts(in_tiles(candidates, size, likeness()), percent)
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -51,28 +51,41 @@ def in_tiles(sets: DataFrame, size: TileSize, *order: Column | str) -> DataFrame
     return sets.join(tiles, "doc_id")
 
 
-def with_hosts(tiled: DataFrame, group: Column | None = None) -> DataFrame:
-    """A row for each set and each `host` tile in which some prefix shares a shingle with its own.
+def with_hosts(tiled: DataFrame, percent: int, group: Column | None = None) -> DataFrame:
+    """A row for each set and each `host` tile that could hold a set similar to it.
 
-    Sets of one `group` need not meet. So a shingle sends the sets of its largest group only to
-    the tiles in which other sets hold it.
+    Two similar sets have their first common shingle in their prefixes, and enough shingles left
+    from there on. That is checked against the best that each tile has for the shingle. Sets of one
+    `group` need not meet.
     """
     tiled = store(tiled)
-    prefix = F.explode(F.slice("shared", 1, F.col("n_prefix"))).alias("shingle")
-    postings = holders = tiled.select("doc_id", "tile", prefix)
-    on = ["shingle"]
+    prefix = F.posexplode(F.slice("shared", 1, F.col("n_prefix"))).alias("position", "shingle")
+    postings = (
+        tiled.withColumns({"n_shared": F.size("shared"), "group": F.lit(group)})
+        .select("doc_id", "tile", "group", "n_shingles", "n_shared", prefix)
+        .withColumn("n_ahead", F.col("n_shared") - F.col("position"))
+    )
+    bounds = [F.max("n_ahead").alias("most_ahead"), F.min("n_shingles").alias("least_size")]
+    overlap = F.least("n_ahead", "most_ahead")
+    could_link = 100 * overlap >= percent * (F.col("n_shingles") + F.col("least_size") - overlap)
+
+    holders, on = postings, ["shingle"]
     if group is not None:
-        postings = tiled.select("doc_id", "tile", prefix, group.alias("group"))
-        sizes = postings.groupBy("shingle", "group").count()
-        largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "group")).alias("largest"))
-        is_inside = F.col("group") == F.col("largest.group")
-        postings = store(lookup(postings, largest, "shingle").withColumn("is_inside", is_inside))
-        visited_by = F.when(F.col("is_inside"), F.lit([False])).otherwise(F.lit([False, True]))
-        holders = postings.withColumn("is_inside", F.explode(visited_by))
-        on.append("is_inside")
-    hosts = holders.select(*on, F.col("tile").alias("host")).distinct()
-    visits = lookup(postings, hosts, *on, how="inner").select("doc_id", "host").distinct()
-    return tiled.join(visits, "doc_id")
+        by_group = postings.groupBy("shingle", "group").agg(
+            F.count("*").alias("size"),
+            F.max("n_ahead").alias("n_ahead"),
+            F.min("n_shingles").alias("n_shingles"),
+        )
+        largest = F.max(F.struct("size", "group"))["group"].alias("largest")
+        marked = lookup(postings, by_group.groupBy("shingle").agg(largest, *bounds), "shingle")
+        inside = (F.col("group") == F.col("largest")).alias("inside")
+        postings = store(marked.where(could_link).select(*postings.columns, inside))
+        # A shingle sends the sets of its largest group only to tiles in which other sets hold it.
+        visited_by = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
+        holders, on = postings.withColumn("inside", F.explode(visited_by)), ["shingle", "inside"]
+    hosts = holders.groupBy(*on, F.col("tile").alias("host")).agg(*bounds)
+    visits = lookup(postings, hosts, *on, how="inner").where(could_link)
+    return tiled.join(visits.select("doc_id", "host").distinct(), "doc_id")
 
 
 def find_pairs(visitors: DataFrame, percent: int) -> DataFrame:
@@ -114,8 +127,10 @@ def _meetings(visitors: DataFrame) -> GroupedData:
 def _join_tiles(meeting: pa.Table, percent: int) -> tuple[pa.Table, np.ndarray]:
     """The sets of one tile, or of two, in order, and the `similar_pairs` among them."""
     meeting = meeting.sort_by("reach")
-    tiles = meeting["tile"].to_numpy()
-    n_left = int((tiles < tiles[-1]).sum()) or None
+    tiles, hosts = meeting["tile"].to_numpy(), meeting["host"].to_numpy()
+    n_left = None if tiles[0] == hosts[0] else int((tiles < hosts).sum())
+    if n_left in (0, len(tiles)):
+        return meeting, np.zeros((3, 0), np.int64)  # Nobody came from the other tile.
     sets, sizes = Ragged.of_arrow(meeting["shared"]), meeting["n_shingles"].to_numpy()
     return meeting, similar_pairs(sets, sizes, percent, n_left)
 
