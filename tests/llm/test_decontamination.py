@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, assert_clashes_intact, documents, prose, with_clashes
 from tests.support import rows_of
-from varve.llm import bloom
+from varve.llm import bloom, decontamination
 from varve.llm.decontamination import DEFAULT_SEEDS, SpacedSeeds, find_overlaps
 from varve.llm.documents import without
 
@@ -57,11 +57,60 @@ def test_overlaps_equal_brute_force_even_if_the_filter_is_full(spark, filter_bit
     assert found == brute_force(rows, items) and 15 < len(found) < 60
 
 
-def test_any_two_substitutions_are_tolerated_and_no_three(spark):
+def overlapping_words(overlaps):
+    return {(doc_id, n) for doc_id, _, first, last, *_ in overlaps for n in range(first, last + 1)}
+
+
+@pytest.mark.parametrize("max_places", [0, 3])
+def test_crowded_seeds_find_the_same_words_as_brute_force(spark, max_places):
+    generator = random.Random(8)
+
+    def words(count):
+        return [f"w{generator.randrange(4)}" for _ in range(count)]
+
+    phrased = [
+        words(generator.choice([0, 1, 4])) + ITEM[:8] + words(generator.choice([0, 2, 6]))
+        for _ in range(30)
+    ]
+    items = [(n or None, " ".join(item)) for n, item in enumerate(phrased[1:] + phrased[:1] * 5)]
+    items = [(item_id, item) for item_id, item in items if len(item.split()) > 8]
+    rows = []
+    for doc_id in range(150):
+        leak = [w if generator.random() > 0.15 else "other" for w in generator.choice(phrased)]
+        rows.append((doc_id, " ".join(words(doc_id % 3) + leak[doc_id % 2 :] + words(doc_id % 4))))
+
+    found = find_overlaps(documents(spark, rows), benchmark(spark, items), max_places=max_places)
+    found = rows_of(found, *COLUMNS)
+    expected = [overlap for item in items for overlap in brute_force(rows, [item])]
+    assert overlapping_words(found) == overlapping_words(expected)
+    assert {row[:2] for row in found} < {row[:2] for row in expected}
+    assert 30 < len({row[0] for row in found}) < 130
+
+
+def test_a_stock_phrase_does_not_pair_every_text_with_every_item(spark):
+    def phrased(kind, n):
+        return " ".join([*ITEM[:9], *(f"{kind}{n}x{step}" for step in range(9))])
+
+    items = benchmark(spark, [(n, phrased("item", n)) for n in range(400)])
+    rows = [(n, phrased("text" if n != 7 else "item", n)) for n in range(400)]
+    join, joined = decontamination._hits, []
+
+    def recorded(found, wanted):
+        joined.append(join(found, wanted))
+        return joined[-1]
+
+    with patch.object(decontamination, "_hits", recorded):
+        found = find_overlaps(documents(spark, rows), items)
+    assert rows_of(found, *COLUMNS) == [(7, 7, 0, 17, 0, 0)]
+    assert sum(hits.count() for hits in joined) < 400
+
+
+@pytest.mark.parametrize("max_places", [0, decontamination.MAX_PLACES_PER_SEED])
+def test_any_two_substitutions_are_tolerated_and_no_three(spark, max_places):
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = (" ".join("x" if n in at else word for n, word in enumerate(ITEM)) for at in changes)
     items = benchmark(spark, [(1, " ".join(ITEM))])
-    found = find_overlaps(documents(spark, enumerate(texts)), items)
+    found = find_overlaps(documents(spark, enumerate(texts)), items, max_places=max_places)
     assert rows_of(found, "doc_id") == [(n,) for n, at in enumerate(changes) if len(at) == 2]
 
 

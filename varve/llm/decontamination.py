@@ -4,13 +4,17 @@ A spaced seed hashes the words under the 1s of a mask and ignores those under it
 survives a substitution there. Seeds of the texts are joined to those of the benchmark, and the
 words around each hit are then compared. A Bloom filter of bounded size keeps nearly all seeds that
 cannot hit out of the shuffle; a benchmark that overfills it only makes the join larger.
+
+A stock phrase may be in a large share of both the items and the texts. Its seeds are widened to
+masks over a whole window, which only true overlaps share, so no text is compared with all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, product
 from string import punctuation
 
 import numpy as np
@@ -21,15 +25,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.arrays import Ragged, lists_of, matrix_of
+from varve.llm.arrays import Ragged, lists_of, matrix_of, mix
 from varve.llm.bloom import BloomFilter
 from varve.llm.documents import texts_of, valid_text
 from varve.llm.sharing import broadcast, store
 from varve.llm.text import WHITESPACE, chunks, hashed_words, utf8, word_table
+from varve.operators.dedup import first_per_key
 from varve.operators.joins import lookup
 
 PLAIN_WORDS = word_table(WHITESPACE + punctuation)
 OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
+MAX_PLACES_PER_SEED = 256
+PLACE = ("item_id", "position")
 
 
 @dataclass(frozen=True)
@@ -65,6 +72,18 @@ class SpacedSeeds:
                     return count - 1
         return self.substitutions
 
+    def widenings(self, mask: str, length: int) -> Iterator[tuple[range, list[int]]]:
+        """Each window of `length` that holds a seed, with each least set of words that must match.
+
+        Words are counted from `lead` before the seed.
+        """
+        own, tolerated = {self.lead + step for step in _steps(mask)}, self.tolerated(length)
+        for start in range(self.lead + len(mask) - length, self.lead + 1):
+            window = range(start, start + length)
+            free = [word for word in window if word not in own]
+            for ignored in combinations(free, min(tolerated, len(free))):
+                yield window, [word for word in window if word not in ignored]
+
 
 def _steps(mask: str) -> list[int]:
     return [step for step, flag in enumerate(mask) if flag == "1"]
@@ -74,7 +93,10 @@ DEFAULT_SEEDS = SpacedSeeds()
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = DEFAULT_SEEDS,
+    max_places: int = MAX_PLACES_PER_SEED,
 ) -> DataFrame:
     """A row for each place where a text overlaps an item of `benchmark` (`item_id`, `text`):
 
@@ -89,13 +111,14 @@ def find_overlaps(
     Repeated rows on either side count once, and null is an id like any other. Texts are read
     whole, other columns are ignored, and an empty table on either side gives no rows. Pass the
     result to `documents.without` to filter the documents.
+
+    Where a seed occurs in more than `max_places` places of the benchmark, the first of the places
+    that match the same words of a text stands for the rest. Every overlapping word is still found.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text"))
     wanted = store(_seeds_of(items.distinct(), seeds))
-    sieve = broadcast(docs.sparkSession, BloomFilter.of(wanted, "seed"))
-    found = _seeds_of(texts_of(docs), seeds, sieve).drop("n_words")
-    theirs = {name: f"item_{name}" for name in ("position", "n_words", "around")}
-    hits = lookup(found, wanted.withColumnsRenamed(theirs), "seed", how="inner")
+    found = _seeds_of(texts_of(docs), seeds, _sieve(wanted)).drop("mask", "length")
+    hits = _bounded_hits(found, wanted, seeds, max_places)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tolerated = np.array([seeds.tolerated(length) for length in range(seeds.window + 1)])
@@ -113,10 +136,70 @@ def find_overlaps(
     return overlaps.drop("shift")
 
 
+def _bounded_hits(
+    found: DataFrame, wanted: DataFrame, seeds: SpacedSeeds, max_places: int
+) -> DataFrame:
+    """Pair each seed of the texts with a number of places that does not grow with the benchmark.
+
+    The places of a crowded seed count once where the words around them are equal. If that still
+    leaves too many, the seed is widened on both sides.
+    """
+    sparse, crowded = _split_crowded(wanted, max_places)
+    if crowded.isEmpty():
+        return _hits(found, wanted)
+    different = store(first_per_key(crowded, ["seed", "length", "around"], PLACE))
+    thinned, crowded = _split_crowded(different, max_places)
+    wide = store(first_per_key(_widened(crowded, seeds), ["seed"], PLACE))
+    found = store(found)
+    asking = lookup(found, crowded.select("seed", "mask", "length").distinct(), "seed", how="inner")
+    wide_hits = _hits(_widened(asking, seeds, _sieve(wide)).drop("mask", "length"), wide)
+    return _hits(found, sparse.unionByName(thinned)).unionByName(wide_hits)
+
+
+def _split_crowded(places: DataFrame, max_places: int) -> tuple[DataFrame, DataFrame]:
+    """The places of the seeds that have at most `max_places`, and those of the others."""
+    crowded = places.groupBy("seed").count().where(F.col("count") > max_places)
+    return tuple(lookup(places, crowded, "seed", how=how) for how in ("left_anti", "left_semi"))
+
+
+def _hits(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    theirs = {name: f"item_{name}" for name in ("position", "around")}
+    return lookup(found, wanted.drop("mask").withColumnsRenamed(theirs), "seed", how="inner")
+
+
+def _sieve(wanted: DataFrame) -> Broadcast:
+    return broadcast(wanted.sparkSession, BloomFilter.of(wanted, "seed"))
+
+
+def _widened(places: DataFrame, seeds: SpacedSeeds, sieve: Broadcast | None = None) -> DataFrame:
+    """Replace each `seed` by those of its widenings that lie within the text and pass the sieve."""
+
+    def widen_alike(alike: pa.RecordBatch, mask: str, length: int) -> Iterator[pa.RecordBatch]:
+        around = matrix_of(alike["around"], seeds.lead + seeds.window).view(np.uint64)
+        narrow = mix(alike["seed"].to_numpy().view(np.uint64) + length)
+        for salt, (window, compared) in enumerate(seeds.widenings(mask, length)):
+            hashes = reduce(lambda so_far, n: mix(so_far + around[:, n]), compared, narrow + salt)
+            at = sieve.value.find(hashes) if sieve else np.arange(len(hashes))
+            at = at[around[at, window.start : window.stop].all(1)]
+            if len(at):
+                wide = pa.array(hashes[at].view(np.int64))
+                yield alike.take(at).set_column(alike.schema.get_field_index("seed"), "seed", wide)
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, lengths = batch["mask"].to_numpy(), batch["length"].to_numpy()
+            for number, length in product(np.unique(numbers), np.unique(lengths).tolist()):
+                if len(alike := batch.filter((numbers == number) & (lengths == length))):
+                    yield from widen_alike(alike, seeds.masks[number], length)
+
+    return places.mapInArrow(widen, places.schema)
+
+
 def _seeds_of(texts: DataFrame, seeds: SpacedSeeds, sieve: Broadcast | None = None) -> DataFrame:
     """Replace `text` by each `seed` that passes the sieve, its `position` and the words `around`.
 
     Those run from `lead` words before the position to a window after it, with 0 outside the text.
+    `mask` is the number of the seed's mask, and `length` that of the words in the text's windows.
     """
     others = texts.drop("text").schema
 
@@ -133,12 +216,13 @@ def _seeds_of(texts: DataFrame, seeds: SpacedSeeds, sieve: Broadcast | None = No
                 made = {name: chunk[name].take(rows) for name in others.names} | {
                     "seed": hashes[at].view(np.int64),
                     "position": at - starts,
-                    "n_words": stops - starts,
+                    "mask": np.full(len(at), number),
+                    "length": np.minimum(stops - starts, seeds.window),
                     "around": lists_of(words.values.take(near, mode="clip") * inside),
                 }
                 yield pa.record_batch(made).filter(at + len(mask) <= stops)
 
-    added = "seed bigint, position bigint, n_words bigint, around array<bigint>"
+    added = "seed bigint, position bigint, mask bigint, length bigint, around array<bigint>"
     return texts.mapInArrow(cut, f"{others.toDDL()}, {added}")
 
 
@@ -151,7 +235,7 @@ def _verify(hits: pa.RecordBatch, seeds: SpacedSeeds, tolerated: np.ndarray) ->
     """The hits around which some window matches, with the words that such windows span."""
     width = seeds.lead + seeds.window
     ours, theirs = (matrix_of(hits[name], width) for name in ("around", "item_around"))
-    length = np.minimum(hits["item_n_words"].to_numpy(), seeds.window)
+    length = hits["length"].to_numpy()
 
     def count_by_window(flags: np.ndarray) -> np.ndarray:
         in_use = np.arange(seeds.window) < length[:, None, None]
