@@ -5,9 +5,9 @@ import re
 
 import pytest
 
-from tests.llm.corpus import fold, with_clashes
+from tests.llm.corpus import assert_clashes_intact, fold, with_clashes
 from tests.support import assert_same_rows, plan_of, rows_of
-from varve.llm.url_filter import index_rules
+from varve.llm.url_filter import index_rules, judge_pages
 
 ODD_URLS = [
     *(None, "", "no scheme.org/x", "://", "http://", "http://a", "http://a?b/a", "http://a#/a"),
@@ -16,13 +16,25 @@ ODD_URLS = [
 ]
 
 
-def judged(spark, rules, urls, default="allow", **options):
+def tables(spark, rules, urls):
     table = spark.createDataFrame(rules, "host string, path string, verdict string").coalesce(1)
     pages = with_clashes(spark.createDataFrame([(url,) for url in urls], "url string").coalesce(2))
+    return pages, table
+
+
+def judged(spark, rules, urls, default="allow", **options):
+    pages, table = tables(spark, rules, urls)
     verdict = index_rules(table, **options).judge(default=default)
     return pages.select("url", verdict.alias("judged")).select("url", "judged.*")
 
 
+def joined(spark, rules, urls, default="allow"):
+    found = judge_pages(*tables(spark, rules, urls), default=default, max_indexed_rules=-1)
+    assert "Python" not in plan_of(found).replace("applySchemaToPythonRDD", "")
+    assert_clashes_intact(found.select("row.*"))
+    return found.select("row.url", "host", "path", "rule", "verdict")
+
+
 def brute_force(rules, url):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (fold(parts[1]), parts[2]) if parts else ("", "")
@@ -35,8 +47,7 @@ def brute_force(rules, url):
     return url, host, path, rule, verdict
 
 
-@pytest.mark.parametrize("options", [{}, {"digest_bits": 2, "rows_per_shard": 9}])
-def test_verdicts_equal_brute_force(spark, options):
+def random_rules_and_urls():
     generator = random.Random(3)
 
     def host():
@@ -47,15 +58,28 @@ def test_verdicts_equal_brute_force(spark, options):
 
     rules = [(host(), path(), generator.choice(["allow", "block"])) for _ in range(60)]
     urls = [*ODD_URLS, *ODD_URLS, *(f"https://{host()}{path()}?q=/a" for _ in range(400))]
+    return rules, urls
+
+
+@pytest.mark.parametrize("options", [{}, {"digest_bits": 2, "rows_per_shard": 9}])
+def test_verdicts_equal_brute_force(spark, options):
+    rules, urls = random_rules_and_urls()
     found = judged(spark, rules * 2, urls, **options)
     assert_same_rows(rows_of(found), (brute_force(rules, url) for url in urls))
     assert "Exchange" not in plan_of(found)
 
 
-def test_rules_that_fit_nothing_leave_the_default(spark):
+def test_rules_too_many_to_index_are_joined_with_the_same_verdicts(spark, as_if_large):
+    rules, urls = random_rules_and_urls()
+    found = joined(spark, rules * 2, urls)
+    assert_same_rows(rows_of(found), (brute_force(rules, url) for url in urls))
+
+
+@pytest.mark.parametrize("judge", [judged, joined])
+def test_rules_that_fit_nothing_leave_the_default(spark, judge):
     useless = [(None, "/", "allow"), ("a", "/", None), ("a", ".b", "allow"), ("a.b/", "", "allow")]
     for rules in ([], useless):
-        found = judged(spark, rules, ["x://a.b/", "x://a/", None], default="block")
+        found = judge(spark, rules, ["x://a.b/", "x://a/", None], default="block")
         assert rows_of(found, "rule", "verdict") == [(None, "block")] * 3
 
 

@@ -24,7 +24,7 @@ from varve.llm.mixing import Margin, calibrate, vocabulary_topic
 from varve.llm.quality_classifier import score_quality
 from varve.llm.quality_rules import apply_rules
 from varve.llm.token_counts import count_tokens
-from varve.llm.url_filter import ALLOW, BLOCK, index_rules
+from varve.llm.url_filter import ALLOW, BLOCK, judge_pages
 
 MIX_TOKEN_SHARE = 0.5
 N_TOPICS = 8
@@ -73,9 +73,8 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the rule that fits them best, and whether it is allowed."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    pages = read_table(spark, data_dir, "pages")
-    judged = pages.select("page_id", index_rules(rules).judge("url").alias("judged"))
-    return judged.select("page_id", "judged.*")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_pages(pages, rules).select("row.page_id", "host", "path", "rule", "verdict")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Allowing and blocking URLs by rules on hosts and paths, without shuffling the pages."""
+"""Allowing and blocking URLs by rules on hosts and paths.
+
+The rules become a sorted digest array that every executor maps into memory, so pages are judged
+where they are read. Rules that are too many for an executor's disk are joined to the pages instead.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.digest_array import ROWS_PER_SHARD, DigestArray, build_digest_array
+from varve.llm.digest_array import MAX_ROWS, ROWS_PER_SHARD, DigestArray, build_digest_array
 from varve.llm.documents import valid_text
+from varve.llm.sharing import store
+from varve.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+ADDRESS = ("host", "path")
+# A rule takes up to two rows of the index: its own, and that of its host.
+MAX_INDEXED_RULES = MAX_ROWS // 2
 
 
 @dataclass(frozen=True)
@@ -44,12 +53,8 @@ class UrlFilter:
         def winning_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
             return self._winners(hosts.to_pylist(), paths.to_pylist())
 
-        host = _fold(F.regexp_extract(valid_text(url), HOST_AND_PATH, 1))
-        path = F.regexp_extract(valid_text(url), HOST_AND_PATH, 2)
-        winner = winning_rule(host, path)
-        verdict = F.when(winner["blocks"], BLOCK).when(~winner["blocks"], ALLOW).otherwise(default)
-        fields = {"host": host, "path": path, "rule": winner["rule"], "verdict": verdict}
-        return F.struct(*(column.alias(name) for name, column in fields.items()))
+        address = _host_and_path(url)
+        return F.struct(*address, *_rule_and_verdict(winning_rule(*address), default))
 
     def _winners(self, hosts: list[str], paths: list[str]) -> pa.Array:
         domains = [(row, name) for row, host in enumerate(hosts) for name in self._domains(host)]
@@ -77,6 +82,29 @@ class UrlFilter:
             yield host[dot + 1 :]
 
 
+def judge_pages(
+    pages: DataFrame,
+    rules: DataFrame,
+    url: str = "url",
+    default: str = ALLOW,
+    max_indexed_rules: int = MAX_INDEXED_RULES,
+) -> DataFrame:
+    """Each row of `pages` packed into `row`, with the four fields of `UrlFilter.judge`.
+
+    `rules` are those of `index_rules`, in any number. Up to `max_indexed_rules` are indexed, and
+    more are joined, which shuffles the pages but gives the same rows. Repeated pages are each
+    returned, their columns may have any names, and no pages give no rows.
+    """
+    row = F.struct("*").alias("row")
+    if rules.count() <= max_indexed_rules:
+        judged = pages.select(row, index_rules(rules).judge(url, default).alias("judged"))
+        return judged.select("row", "judged.*")
+    located = pages.select(row, *_host_and_path(url))
+    winners = _joined_winners(located.select(*ADDRESS).distinct(), _usable(rules))
+    judged = lookup(located, winners, *ADDRESS)
+    return judged.select("row", *ADDRESS, *_rule_and_verdict(F.col("winner"), default))
+
+
 def index_rules(
     rules: DataFrame, rows_per_shard: int = ROWS_PER_SHARD, digest_bits: int = 64
 ) -> UrlFilter:
@@ -85,6 +113,30 @@ def index_rules(
     A null path is empty, and so fits every path. Repeated rules count once. A rule without a
     host or a verdict is left out, as is one that no URL can fit. Any other verdict is an error.
     """
+    rules = _usable(rules)
+    entries = build_digest_array(_entries(rules), rows_per_shard, digest_bits)
+    return UrlFilter(entries, _longest_host(rules))
+
+
+def _joined_winners(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The `winner` for each `host` and `path` that a rule fits, found by two joins."""
+    entries = store(_entries(rules))
+    # Each dot in this tail of the host begins a domain that is short enough to have rules.
+    labels = F.split(F.expr(f"right(concat('.', host), {_longest_host(rules) + 1})"), r"\.")
+    names = F.transform(
+        F.slice(labels, 2, F.size(labels)),
+        lambda _, n: F.array_join(F.slice(labels, n + 2, F.size(labels)), "."),
+    )
+    listed = lookup(addresses.withColumn("key", F.explode(names)), entries, "key", how="inner")
+    starts = F.transform("path_lengths", lambda length: F.concat("key", F.left("path", length)))
+    asked = listed.select(*ADDRESS, F.length("key").alias("reach"), F.explode(starts).alias("key"))
+    fitting = lookup(asked, entries.where(F.isnotnull("blocks")), "key", how="inner")
+    rank = F.struct(F.length("key"), "blocks", "reach", F.col("key").alias("rule"))
+    return fitting.groupBy(*ADDRESS).agg(F.max(rank).alias("winner"))
+
+
+def _usable(rules: DataFrame) -> DataFrame:
+    """The `host` and `path` of each rule that a URL can fit, and whether it `blocks`."""
     unknown = F.raise_error(F.concat(F.lit("not a verdict: "), "verdict"))
     blocks = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict") == BLOCK)
     rules = rules.where(F.isnotnull("verdict")).select(
@@ -92,16 +144,32 @@ def index_rules(
         valid_text("path").alias("path"),
         blocks.otherwise(unknown).alias("blocks"),
     )
-    rules = rules.where(F.col("host").rlike(r"^[^/]+\z") & F.col("path").rlike(r"^(/|\z)"))
+    return rules.where(F.col("host").rlike(r"^[^/]+\z") & F.col("path").rlike(r"^(/|\z)"))
+
+
+def _entries(rules: DataFrame) -> DataFrame:
+    """A row for each `key` to look up, which is a host, or a host and a path."""
     # A host's entry says how long its rules' paths are, so only those prefixes are looked up.
     hosts = rules.select(F.col("host").alias("key"), F.length("path").alias("path_length"))
     wholes = rules.select(F.concat("host", "path").alias("key"), "blocks")
     by_key = hosts.unionByName(wholes, allowMissingColumns=True).groupBy("key")
-    entries = by_key.agg(
+    return by_key.agg(
         F.collect_set("path_length").alias("path_lengths"), F.bool_or("blocks").alias("blocks")
     )
-    (longest_host,) = rules.agg(F.zeroifnull(F.max(F.length("host")))).first()
-    return UrlFilter(build_digest_array(entries, rows_per_shard, digest_bits), longest_host)
+
+
+def _longest_host(rules: DataFrame) -> int:
+    return rules.agg(F.zeroifnull(F.max(F.length("host")))).first()[0]
+
+
+def _host_and_path(url: str) -> tuple[Column, Column]:
+    host, path = (F.regexp_extract(valid_text(url), HOST_AND_PATH, group) for group in (1, 2))
+    return _fold(host).alias("host"), path.alias("path")
+
+
+def _rule_and_verdict(winner: Column, default: str) -> tuple[Column, Column]:
+    verdict = F.when(winner["blocks"], BLOCK).when(~winner["blocks"], ALLOW).otherwise(default)
+    return winner["rule"].alias("rule"), verdict.alias("verdict")
 
 
 def _fold(host: Column) -> Column:
