@@ -32,7 +32,7 @@ def tokens_by(rows, margin, weight):
     return totals
 
 
-def test_all_margins_are_met(docs):
+def test_all_margins_are_met(docs, caplog):
     targets = {
         "source": {"web": 0.4, "books": 0.4, None: 0.2},
         "lang": {"en": 0.5, "de": 0.5},
@@ -46,6 +46,18 @@ def test_all_margins_are_met(docs):
         assert tokens_by(rows, name, "probability") == pytest.approx(wanted, rel=0.003)
         assert tokens_by(rows, name, "sampled") == pytest.approx(wanted, rel=0.12)
     assert all(0 < row.probability <= 1 for row in rows)
+    assert "not all met" not in caplog.text
+
+
+def test_contradicting_margins_are_reported_and_the_last_is_met(docs, caplog):
+    margins = {
+        "first": Margin("lang", {"en": 3, "de": 1}),
+        "last": Margin("lang", {"en": 1, "de": 1}),
+    }
+    rows = calibrate(docs, margins, token_share=0.2, max_sweeps=2).collect()
+    tokens = tokens_by(rows, "last", "probability")
+    assert tokens["en"] == pytest.approx(tokens["de"])
+    assert "not all met after 2 sweeps" in caplog.text
 
 
 def test_a_scarce_source_is_taken_whole_and_an_unlisted_one_not_at_all(docs):

@@ -7,6 +7,7 @@ Everything here is built-in DataFrame functions, and a column may have any numbe
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -25,6 +26,8 @@ CELLS_PER_TASK = 200_000
 WORD = r"[^\x20\x09-\x0D]+"
 LONG_WORD = r"\p{L}{7,}"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Margin:
@@ -83,7 +86,8 @@ def calibrate(
 
     In expectation the sample has `token_share` of all tokens and meets every margin, to within
     `tolerance` of each target. No document is repeated, so a value with too few tokens is taken
-    whole and falls short. Where targets contradict each other, the last margin is met best.
+    whole and falls short. Where targets contradict each other, the last margin is met best,
+    and a warning is logged if `max_sweeps` do not settle the weights.
 
     Null is a value like any other. A row without tokens is never sampled. Repeated rows count each
     time, and are sampled together or not at all. Other columns may have any names, and no rows
@@ -140,6 +144,8 @@ def _rake(
         cells = store(reduce(lambda fit, name: _rescale(fit, name, targets[name]), margins, start))
         if cells.where(F.col("change") > tolerance).isEmpty():
             break
+    else:
+        log.warning("the margins %s are not all met after %d sweeps", list(margins), max_sweeps)
     return cells.select("cell", _probability("weight").alias("probability"))
 
 
