@@ -13,6 +13,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._scala = getattr(spark._jvm, "scala.Predef")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,9 +24,11 @@ class Files:
         """The sorted entries of a folder that Spark would read; none if the folder is missing."""
         if not self.exists(folder):
             return []
-        entries = self._system.listStatus(self._path(folder))
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        paths = self._file_util.stat2Paths(self._system.listStatus(self._path(folder)))
+        # The paths leave the JVM as one text, since a call for each would take far longer.
+        listing = self._scala.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def size(self, path: str) -> int:
         """The bytes of a file, or of all the files below a folder."""

@@ -26,6 +26,7 @@ from varve.model.feeds import (
     Feed,
 )
 from varve.operators.shape import ddl, union_all
+from varve.session import concurrently
 from varve.sources.layouts import Layout, find_layouts
 
 LAST_ROW = 2**63 - 1
@@ -179,9 +180,12 @@ class LandingZone:
 
     def _move_in(self, staged: str, folder: str) -> None:
         """Add staged files to a folder. Their names are unique to the job that wrote them."""
+
+        def move(name: str) -> None:
+            self._files.move(f"{staged}/{name}", f"{folder}/{name}")
+
         if self._files.exists(folder):
-            for name in self._files.names(staged):
-                self._files.move(f"{staged}/{name}", f"{folder}/{name}")
+            concurrently(self.spark, move, self._files.names(staged))
         else:
             self._files.move(staged, folder)
 
