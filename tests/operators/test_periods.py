@@ -58,3 +58,48 @@ def test_the_latest_begun_period_covers_a_day(spark, stays):
         return max(rivals)[1] if rivals else None
 
     assert_same_rows(rows_of(found, "key", "day", "id"), [(*day, winner(*day)) for day in days])
+
+
+@pytest.mark.parametrize("max_paired", [0, 10, periods.MAX_PAIRED_PERIODS])
+def test_pairs_and_tree_agree_on_nested_open_and_broken_periods(spark, as_if_large, max_paired):
+    dice = random.Random(9)
+    stays, days = [], []
+    for n_days, key in enumerate([*range(40), None]):
+        days += [(key, FIRST + timedelta(n)) for n in dice.sample(range(60), n_days)]
+        days += [(key, None)] * (n_days % 2)
+        for _ in range(dice.randrange(12)):
+            start = FIRST + timedelta(dice.randrange(-5, 60))
+            end = dice.choice([None, *(start + timedelta(n) for n in (-3, -1, 0, 2, 9, 30, 70))])
+            stays.append((key, start if dice.random() > 0.05 else None, end, len(stays)))
+    found = periods.covering_period(
+        spark.createDataFrame(days, "key int, day date"),
+        spark.createDataFrame(stays * 2, SCHEMA),
+        "key",
+        day="day",
+        tie_break="id",
+        max_paired=max_paired,
+    )
+
+    def winner(key, day):
+        own = [stay for stay in stays if None not in (key, day, stay[1]) and stay[0] == key]
+        rivals = [(start, n, end) for _, start, end, n in own if start <= day <= (end or day)]
+        return max(rivals, default=(None, None, None))
+
+    columns = ("key", "day", "start_date", "id", "end_date")
+    assert_same_rows(rows_of(found, *columns), [(*day, *winner(*day)) for day in days])
+
+
+def test_periods_are_cut_to_the_spells_of_a_long_history(spark, stays):
+    stays = [*stays, (1, FIRST - timedelta(9), FIRST + timedelta(400), -1), (3, FIRST, FIRST, -2)]
+    starts = [(key, FIRST + timedelta(n)) for key in (1, 2) for n in range(0, 300, 3 * key)]
+    spells = [(key, start, start + timedelta(1), 0) for key, start in starts]
+    parts = periods.intersect_periods(
+        spark.createDataFrame(stays, SCHEMA), spark.createDataFrame(spells, SCHEMA), "key"
+    )
+    expected = [
+        (key, max(start, first), min(end, last), n)
+        for key, start, end, n in stays
+        for other, first, last, _ in spells
+        if key == other and start <= last and first <= end
+    ]
+    assert_same_rows(rows_of(parts), expected)

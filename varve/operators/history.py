@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from varve.operators.joins import lookup_where
 from varve.operators.ordering import SLICE, in_slices
+from varve.operators.periods import in_eras
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -144,15 +145,7 @@ def as_of(rows: DataFrame, history: DataFrame, *on: str, at: str) -> DataFrame:
     A key's n versions are cut into about √n eras of as many each. A row joins the era that it falls
     in and searches only that, so 1,000 versions cost it 64 comparisons, and no further shuffle.
     """
-    columns = [name for name in history.columns if name not in on]
-    timeline = _timeline(on, VALID_FROM)
-    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    era = F.ceil(F.row_number().over(timeline) / F.sqrt(F.count("*").over(whole)))
-    eras = history.withColumn("_era", era).groupBy(*on, "_era").agg(
-        F.min(VALID_FROM).alias(VALID_FROM),
-        F.max_by(VALID_TO, VALID_FROM).alias(VALID_TO),
-        F.collect_list(F.struct(*columns)).alias("_versions"),
-    )
+    eras = in_eras(history, on, VALID_FROM, VALID_TO, into="_versions")
     valid = F.filter("_versions", lambda version: valid_at(at, version))
     found = lookup_where(rows, eras, *on, condition=valid_at(at))
     return found.withColumn("_version", F.get(valid, 0)).select(*rows.columns, "_version.*")

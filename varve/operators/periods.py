@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from varve.functions.values import holds
 from varve.operators.dedup import latest_per_key
-from varve.operators.joins import lookup_where
+from varve.operators.joins import found_in, lookup_where, missing_from
+from varve.operators.shape import union_all
+from varve.session import materialize
 
 START = "start_date"
 END = "end_date"
+MAX_PAIRED_PERIODS = 64
 
 
 def by_start_day(periods: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -54,12 +57,37 @@ def merge_periods(periods: DataFrame, by: Sequence[str], **amounts: Column) -> D
     )
 
 
+def in_eras(spans: DataFrame, on: Sequence[str], start: str, end: str, into: str) -> DataFrame:
+    """Gather each key's n spans, which do not overlap, `into` about √n lists of as many each.
+
+    An era has the `start` of its first span and the `end` of its last. A row that is joined to the
+    eras searches only those that it falls in, instead of being compared with every span.
+    """
+    columns = [name for name in spans.columns if name not in on]
+    timeline = Window.partitionBy(*on).orderBy(start)
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    era = F.ceil(F.row_number().over(timeline) / F.sqrt(F.count("*").over(whole)))
+    eras = spans.withColumn("_era", era).groupBy(*on, "_era").agg(
+        F.min(start).alias(start),
+        F.max_by(end, start).alias(end),
+        F.collect_list(F.struct(*columns)).alias(into),
+    )
+    return eras.drop("_era")
+
+
 def intersect_periods(periods: DataFrame, spells: DataFrame, *on: str) -> DataFrame:
     """The parts of each period that lie within its key's spells, which do not overlap."""
+
+    def meets(first: Column, last: Column) -> Column:
+        return (F.col(START) <= last) & (first <= F.col(END))
+
     limits = spells.select(*on, F.col(START).alias("_from"), F.col(END).alias("_through"))
-    meet = (F.col(START) <= F.col("_through")) & (F.col("_from") <= F.col(END))
+    eras = in_eras(limits, on, "_from", "_through", into="_spells")
+    in_era = meets(F.col("_from"), F.col("_through"))
+    met = F.filter("_spells", lambda spell: meets(spell["_from"], spell["_through"]))
     return (
-        lookup_where(periods, limits, *on, condition=meet, how="inner")
+        lookup_where(periods, eras, *on, condition=in_era, how="inner")
+        .select(*periods.columns, F.inline(met))
         .withColumns({START: F.greatest(START, "_from"), END: F.least(END, "_through")})
         .select(periods.columns)
     )
@@ -94,20 +122,104 @@ def count_by_day(periods: DataFrame, by: Sequence[str], day: str, count: str) ->
 
 
 def covering_period(
-    days: DataFrame, periods: DataFrame, *on: str, day: str, tie_break: str
+    days: DataFrame,
+    periods: DataFrame,
+    *on: str,
+    day: str,
+    tie_break: str,
+    max_paired: int = MAX_PAIRED_PERIODS,
 ) -> DataFrame:
     """Give each key and `day`, which occur once, the period that covers it, or nulls.
 
     Of several, the one that began last wins, and then the one with the greatest `tie_break`.
+
+    A day is compared with at most `max_paired` periods. Keys with more are resolved in a tree,
+    which gives the same rows but costs more for a short history.
+    """
+    crowded = materialize(periods.groupBy(*on).count().where(F.col("count") > max_paired))
+    sides = (days, _contenders(periods, on, tie_break))
+    if crowded.isEmpty():
+        return _cover_by_pairs(*sides, on, day, tie_break)
+    few = _cover_by_pairs(*(missing_from(side, crowded, *on) for side in sides), on, day, tie_break)
+    many = _cover_by_tree(*(found_in(side, crowded, *on) for side in sides), on, day, tie_break)
+    return few.unionByName(many)
+
+
+def _cover_by_pairs(
+    days: DataFrame, periods: DataFrame, on: Sequence[str], day: str, tie_break: str
+) -> DataFrame:
+    covers = (F.col(START) <= F.col(day)) & (F.isnull(END) | (F.col(day) <= F.col(END)))
+    matches = lookup_where(days, periods, *on, condition=covers)
+    return latest_per_key(matches, [*on, day], [START, tie_break])
+
+
+def _cover_by_tree(
+    days: DataFrame, periods: DataFrame, on: Sequence[str], day: str, tie_break: str
+) -> DataFrame:
+    """Take a key's n days as the leaves of a binary tree.
+
+    Each period bids for the about 2 log n nodes that make it up, and each day takes the best bid
+    above it.
     """
-    distinct = latest_per_key(periods, [*on, START, END], [tie_break])
+    details = [name for name in periods.columns if name not in on]
+    bid = F.struct(START, tie_break, F.struct(*details).alias("period")).alias("_bid")
+    bids = periods.select(*on, START, END, bid)
+    nodes = _day_ranges(days, bids, on, day).withColumn("_node", F.explode(_tree_nodes()))
+    best = F.max("_bid").over(Window.partitionBy(*on, "_node"))
+    offers = nodes.withColumn("_bid", best).where(F.isnotnull("_day"))
+    won = offers.groupBy(*on, "_day").agg(F.max("_bid").alias("_bid"))
+    return won.select("_day.*", "_bid.period.*")
+
+
+def _contenders(periods: DataFrame, on: Sequence[str], tie_break: str) -> DataFrame:
+    """The periods that cover some day, less those that another with the same start always beats."""
+    real = periods.dropna(subset=[*on, START]).where(~holds(F.col(END) < F.col(START)))
+    distinct = latest_per_key(real, [*on, START, END], [tie_break])
     # Among periods that begin together, a shorter one matters only if it beats all longer ones.
     longest_first = Window.partitionBy(*on, START).orderBy(F.desc_nulls_first(END))
-    contenders = (
+    return (
         distinct.withColumn("_best", F.max(tie_break).over(longest_first))
         .where(F.col(tie_break) == F.col("_best"))
         .drop("_best")
     )
-    covers = (F.col(START) <= F.col(day)) & (F.isnull(END) | (F.col(day) <= F.col(END)))
-    matches = lookup_where(days, contenders, *on, condition=covers)
-    return latest_per_key(matches, [*on, day], [START, tie_break])
+
+
+def _day_ranges(days: DataFrame, bids: DataFrame, on: Sequence[str], day: str) -> DataFrame:
+    """A row for each `_day` and each `_bid`, with a key's `_n_days` numbered from 0 in order.
+
+    A bid covers the numbers from `_first` to before `_stop`, and a day's own is `_stop` - 1.
+    """
+
+    def mark(date: str, turn: Column | int) -> Column:
+        return F.struct(F.col(date).alias("_date"), F.lit(turn).alias("_turn"))
+
+    # On one date, starts come before the day and ends after it. A null day follows even open ends.
+    day_mark = mark(day, F.when(F.isnull(day), 3).otherwise(1))
+    marks = union_all(
+        [
+            days.select(*on, F.struct("*").alias("_day"), F.inline(F.array(day_mark))),
+            bids.select(*on, "_bid", F.inline(F.array(mark(START, 0), mark(END, 2)))),
+        ]
+    )
+    timeline = Window.partitionBy(*on).orderBy(F.asc_nulls_last("_date"), "_turn")
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = marks.withColumns(
+        {"_n_passed": F.count("_day").over(timeline), "_n_days": F.count("_day").over(whole)}
+    )
+    ranges = counted.groupBy(*on, "_day", "_bid", "_n_days").agg(
+        F.min("_n_passed").alias("_first"), F.max("_n_passed").alias("_stop")
+    )
+    return ranges.where("_day IS NOT NULL OR _first < _stop")
+
+
+def _tree_nodes() -> Column:
+    """The nodes above a day, or the outermost ones of each level that lie within a bid's range.
+
+    The leaf of day i is node n + i, and the parent of node k is k // 2.
+    """
+    levels = "sequence(0, CAST(ceil(log2(_n_days)) AS int))"
+    above = f"transform({levels}, level -> shiftright(_n_days + _stop - 1, level))"
+    left = "shiftright(_n_days + _first - 1, level) + 1"
+    right = "shiftright(_n_days + _stop, level) - 1"
+    outermost = f"if({left} <= {right}, array_distinct(array({left}, {right})), array())"
+    return F.expr(f"if(_bid IS NULL, {above}, flatten(transform({levels}, level -> {outermost})))")
