@@ -76,6 +76,24 @@ def test_an_exponent_of_zero_evens_out_alike_at_any_partitioning(docs):
     assert_clashes_intact(sample)
 
 
+def test_probabilities_do_not_depend_on_the_order_of_summing(docs, as_if_large, configure):
+    margins = {name: Margin(name, exponent=0.6) for name in ("source", "lang")}
+    margins["site"] = Margin(F.col("doc_id") % 97, exponent=0.3)
+    outcomes = []
+    for n_partitions in ("3", "7"):
+        configure({"spark.sql.shuffle.partitions": n_partitions})
+        mixed = calibrate(docs, margins, token_share=0.3, max_sweeps=2)
+        outcomes.append({tuple(row) for row in mixed.select("cell", "probability").collect()})
+    assert len(outcomes[0] ^ outcomes[1]) == 0
+
+
+@pytest.mark.parametrize("unit", [1e-30, 1e30])
+def test_weights_may_be_in_any_unit(docs, unit):
+    margins = {"lang": Margin("lang", {"en": 3 * unit, "de": unit})}
+    tokens = tokens_by(calibrate(docs, margins, token_share=0.2).collect(), "lang", "probability")
+    assert tokens["en"] == pytest.approx(3 * tokens["de"]) and tokens["de"] > 0
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "none"])
 def test_everything_with_words_is_in_a_sample_of_everything(spark, rows):
     mixed = calibrate(documents(spark, rows), {"topic": Margin(vocabulary_topic(4))}, token_share=1)

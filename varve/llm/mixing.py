@@ -154,14 +154,17 @@ def _targets(cells: DataFrame, name: str, margin: Margin, budget: float) -> Data
     totals = cells.groupBy(_value(name)).agg(F.sum("tokens").alias("tokens"))
     weight = margin.weight(F.col("value")[name], F.col("tokens"))
     weights = store(totals.select("value", weight.alias("target")))
-    (whole,) = weights.agg(F.sum("target")).first()
-    return weights.withColumn("target", F.col("target") * (budget / whole if whole else 0.0))
+    (greatest,) = weights.agg(F.max("target")).first()
+    relative = F.col("target") / (greatest or 1.0)
+    (whole,) = weights.agg(_exact_sum(relative)).first()
+    return weights.withColumn("target", relative * (budget / whole if whole else 0.0))
 
 
 def _rescale(cells: DataFrame, name: str, targets: DataFrame) -> DataFrame:
     """Scale the weights so that one margin is met, and note the `change` in probability."""
     before = _probability("weight")
-    expected = cells.groupBy(_value(name)).agg(F.sum(F.col("tokens") * before).alias("expected"))
+    in_sample = _exact_sum(F.col("tokens") * before).alias("expected")
+    expected = cells.groupBy(_value(name)).agg(in_sample)
     factors = expected.join(targets, "value").select(
         "value", F.zeroifnull(F.try_divide("target", "expected")).alias("factor")
     )
@@ -171,6 +174,11 @@ def _rescale(cells: DataFrame, name: str, targets: DataFrame) -> DataFrame:
     return scaled.select("cell", "tokens", weight.alias("weight"), change.alias("change"))
 
 
+def _exact_sum(amount: Column) -> Column:
+    """A sum that is the same in any order, so that work done again draws the same sample."""
+    return F.sum(amount.cast("decimal(38, 20)")).cast("double")
+
+
 def _value(name: str) -> Column:
     """A cell's value for one margin, wrapped so that nulls join."""
     return F.struct(F.col("cell")[name].alias(name)).alias("value")
