@@ -1,8 +1,9 @@
-"""Token counts equal the lengths of what the tokenizers library encodes."""
+"""Token counts equal the lengths of what each vocabulary's own library encodes."""
 
 import json
 import os
 import random
+from base64 import b64decode
 from collections import Counter
 from pathlib import Path
 
@@ -10,13 +11,20 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, junk, prose
-from varve.llm.token_counts import TokenCounter, count_merges, count_tokens
+from varve.llm.token_counts import SPLIT_PATTERN, count_merges, count_tokens, counter_for
 
 SNIPPETS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "it's", "'LL", "  ", "\n", "\x1c"]
 TEXTS = st.lists(st.sampled_from(SNIPPETS) | st.text(max_size=12), max_size=8).map("".join)
+# Libraries follow different versions of Unicode, so they may disagree on unassigned code points.
+ASSIGNED = st.text(st.characters(exclude_categories=["Cn", "Cs"]), max_size=12)
+MARKS = st.sampled_from([*SNIPPETS, "<s>", "</s>", "<unk>", "<0x41>", "▁", " " * 37])
+ASSIGNED_TEXTS = st.lists(MARKS | ASSIGNED, max_size=8).map("".join)
+OTHER_FORMATS = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -29,7 +37,7 @@ def encoded_length(tokenizer, text):
 
 
 def test_any_text_is_counted_as_the_library_counts_it(tokenizer_file):
-    counter, tokenizer = TokenCounter(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    counter, tokenizer = counter_for(tokenizer_file), Tokenizer.from_file(tokenizer_file)
 
     @settings(database=None, deadline=None, max_examples=300)
     @given(st.lists(TEXTS, min_size=1, max_size=4))
@@ -50,6 +58,44 @@ def test_every_row_is_counted_whole(spark, tokenizer_file):
     assert count_tokens(documents(spark, []), tokenizer_file).count() == 0
 
 
+def encoder_of(path, pattern=SPLIT_PATTERN):
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    return Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode
+
+
+@pytest.mark.parametrize("name", OTHER_FORMATS)
+def test_rank_files_and_piece_models_count_any_text_as_their_libraries_do(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    counter, encode = counter_for(path), encoder_of(path)
+
+    @settings(database=None, deadline=None, max_examples=1000)
+    @given(ASSIGNED_TEXTS)
+    def check(text):
+        assert counter.count(text) == len(encode(text))
+
+    check()
+
+
+@pytest.mark.parametrize("name", OTHER_FORMATS)
+def test_rank_files_and_piece_models_count_every_row_whole(spark, name):
+    path, generator = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(6)
+    rows = [*ODD_ROWS, (1, prose(generator, 500)), (2, junk(generator, 500))]
+    counts, encode = count_tokens(documents(spark, rows), path), encoder_of(path)
+    assert Counter(map(tuple, counts.select("doc_id", "n_tokens").collect())) == Counter(
+        (n, len(encode(text or ""))) for n, text in rows
+    )
+
+
+def test_a_rank_file_follows_the_given_split_pattern():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    text, digit_by_digit = "from 2000 to 2010", r"(\p{N})|(\P{N}+)"
+    n_tokens = counter_for(path, digit_by_digit).count(text)
+    assert n_tokens == len(encoder_of(path, digit_by_digit)(text)) > counter_for(path).count(text)
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert count_merges("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
     assert count_merges("abc", {("a", "b"): 0, ("b", "c"): 1, ("ab", "c"): 2}) == 2
@@ -63,4 +109,4 @@ def test_options_that_would_change_the_counts_are_refused(tokenizer_file, tmp_pa
     described["model"]["dropout"] = 0.5
     (tmp_path / "changed.json").write_text(json.dumps(described))
     with pytest.raises(ValueError, match="dropout"):
-        TokenCounter(str(tmp_path / "changed.json"))
+        counter_for(str(tmp_path / "changed.json"))

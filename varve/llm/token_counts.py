@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from base64 import b64decode
 from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -12,7 +13,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from varve.llm.arrays import Ragged
@@ -30,19 +33,29 @@ UNSUPPORTED_MODEL_OPTIONS = (
     "byte_fallback",
     "ignore_merges",
 )
+# The usual cut before byte-level merges: English endings, letters, digits, other signs and spaces.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The place before the mark that a SentencePiece model writes for a space.
+WORD_START = re.compile("(?<=[^▁])(?=▁)")
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, split_pattern: str = SPLIT_PATTERN
+) -> DataFrame:
     """For each row, `doc_id`, `text_hash`, `n_bytes` of UTF-8 and `n_tokens` of its whole text.
 
-    `tokenizer_file` is a byte-pair model in the JSON format of the `tokenizers` library; it is
-    read where this function is called. The counts are that library's, without truncation, padding
-    or tokens added at the ends; the string of a special token counts as one. A null or empty text
-    has no bytes and no tokens. Ids are only passed through, and repeated rows are each returned.
-    Other columns are ignored, and no rows give no rows.
+    `tokenizer_file` is a byte-pair model; it is read where this function is called. The counts are
+    those of its library, without truncation, padding or tokens added at the ends:
+
+        .json: `tokenizers`. The string of a special token counts as one.
+        .model: `sentencepiece`, with byte fallback. Special strings are ordinary text.
+        .tiktoken: `tiktoken`. The file has only ranks, so texts are cut by `split_pattern`.
+
+    A null or empty text has no bytes and no tokens. Ids are only passed through, and repeated rows
+    are each returned. Other columns are ignored, and no rows give no rows.
     """
     # A worker keeps its copy, and so what that has remembered, from one task to the next.
-    counter = broadcast(docs.sparkSession, TokenCounter(tokenizer_file))
+    counter = broadcast(docs.sparkSession, counter_for(tokenizer_file, split_pattern))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
@@ -56,7 +69,19 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return texts_of(docs).mapInArrow(count, schema)
 
 
-def count_merges(symbols: Iterable[str], ranks: dict[tuple[str, str], int]) -> int:
+def counter_for(
+    tokenizer_file: str, split_pattern: str = SPLIT_PATTERN
+) -> TokenCounter | RankFileCounter | PieceModelCounter:
+    """The counter for the format that the file's suffix names; JSON unless it names another."""
+    match Path(tokenizer_file).suffix:
+        case ".tiktoken":
+            return RankFileCounter(tokenizer_file, split_pattern)
+        case ".model":
+            return PieceModelCounter(tokenizer_file)
+    return TokenCounter(tokenizer_file)
+
+
+def count_merges(symbols: Iterable[str], ranks: dict[tuple[str, str], float]) -> int:
     """Merge the adjacent pair of lowest rank, leftmost first, until none is left; count them.
 
     The symbols form a linked list between two empty ones, and a heap holds the pairs. An entry is
@@ -134,6 +159,69 @@ class TokenCounter:
         return len(symbols) - count_merges(symbols, self._ranks)
 
 
+class RankFileCounter:
+    """Counts by a file of base64 tokens and their ranks. Bytes are held as Latin-1 characters."""
+
+    def __init__(self, tokenizer_file: str, split_pattern: str) -> None:
+        lines = filter(None, map(bytes.split, Path(tokenizer_file).read_bytes().splitlines()))
+        self._tokens = {b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
+        self._ranks = _pair_ranks(self._tokens)
+        self._pattern = regex.compile(split_pattern)
+        self._piece_counts: dict[str, int] = {}
+
+    def count(self, text: str) -> int:
+        pieces = [found[0] for found in self._pattern.finditer(text)]
+        return sum(_remembered(self._count_piece, pieces, self._piece_counts))
+
+    def count_all(self, texts: pa.Array) -> np.ndarray:
+        return np.fromiter(map(self.count, texts.to_pylist()), np.int64)
+
+    def _count_piece(self, piece: str) -> int:
+        symbols = piece.encode().decode("latin-1")
+        return 1 if symbols in self._tokens else len(symbols) - count_merges(symbols, self._ranks)
+
+
+class PieceModelCounter:
+    """Counts by a SentencePiece model, in which the pair of highest score merges first."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self._model = model = SentencePieceProcessor(model_proto=Path(tokenizer_file).read_bytes())
+        ids = range(model.get_piece_size())
+        special = (model.is_control, model.is_unknown, model.is_byte)
+        ordinary = (n for n in ids if not any(is_special(n) for is_special in special))
+        self._tokens = {model.id_to_piece(n): -model.get_score(n) for n in ordinary}
+        self._ranks = _pair_ranks(self._tokens)
+        self._word_by_word = not any(map(WORD_START.search, self._tokens))
+        self._piece_counts: dict[str, int] = {}
+        # The library does not say what kind a model is, so it is tried on its own vocabulary.
+        probe = "".join(self._tokens).replace("▁", " ")
+        if not any(map(model.is_byte, ids)) or self.count(probe) != len(model.encode(probe)):
+            raise ValueError("not a plain byte-pair model with byte fallback")
+        self._piece_counts.clear()
+
+    def count(self, text: str) -> int:
+        marked = self._model.normalize(text)
+        pieces = WORD_START.split(marked) if self._word_by_word else [marked]
+        return sum(_remembered(self._count_piece, pieces, self._piece_counts))
+
+    def count_all(self, texts: pa.Array) -> np.ndarray:
+        return np.fromiter(map(self.count, texts.to_pylist()), np.int64)
+
+    def _count_piece(self, piece: str) -> int:
+        n_symbols = sum(1 if symbol in self._tokens else len(symbol.encode()) for symbol in piece)
+        return n_symbols - count_merges(piece, self._ranks)
+
+
+def _pair_ranks(tokens: dict[str, float]) -> dict[tuple[str, str], float]:
+    """Where a model lists no merges, any two symbols that spell a token merge at its rank."""
+    return {
+        (token[:cut], token[cut:]): rank
+        for token, rank in tokens.items()
+        for cut in range(1, len(token))
+        if all(len(half) == 1 or half in tokens for half in (token[:cut], token[cut:]))
+    }
+
+
 def _remembered(count: Callable[[str], int], texts: list[str], known: dict[str, int]) -> list[int]:
     """Count each text unless it is `known`, which takes in short texts for as long as it has room.
 
