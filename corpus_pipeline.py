@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.llm.decontamination import find_overlaps
+from varve.llm.decontamination import contaminated_texts
 from varve.llm.documents import read_table, without
 from varve.llm.jaccard_join import drop_near_duplicates
 from varve.llm.line_dedup import drop_repeated_lines
@@ -42,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text overlaps a benchmark item. Null and empty texts stay."""
-    return without(docs, find_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    return without(docs, contaminated_texts(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,9 +8,15 @@ from unittest.mock import patch
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, assert_clashes_intact, documents, prose, with_clashes
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 from varve.llm import bloom, decontamination
-from varve.llm.decontamination import DEFAULT_SEEDS, SpacedSeeds, find_overlaps
+from varve.llm.decontamination import (
+    DEFAULT_SEEDS,
+    SpacedSeeds,
+    contaminated_texts,
+    find_overlaps,
+    summarise_overlaps,
+)
 from varve.llm.documents import without
 
 COLUMNS = ("doc_id", "item_id", "first_word", "last_word", "item_first_word", "n_substituted")
@@ -57,12 +63,15 @@ def test_overlaps_equal_brute_force_even_if_the_filter_is_full(spark, filter_bit
     assert found == brute_force(rows, items) and 15 < len(found) < 60
 
 
-def overlapping_words(overlaps):
-    return {(doc_id, n) for doc_id, _, first, last, *_ in overlaps for n in range(first, last + 1)}
+def summaries(overlaps):
+    for doc_id in {row[0] for row in overlaps}:
+        own = [row for row in overlaps if row[0] == doc_id]
+        first_item = min((row[1] for row in own if row[1] is not None), default=None)
+        yield doc_id, len(own), max(last - first + 1 for _, _, first, last, *_ in own), first_item
 
 
 @pytest.mark.parametrize("max_places", [0, 3])
-def test_crowded_seeds_find_the_same_words_as_brute_force(spark, max_places):
+def test_crowded_seeds_find_the_same_overlaps_as_brute_force(spark, max_places):
     generator = random.Random(8)
 
     def words(count):
@@ -79,12 +88,27 @@ def test_crowded_seeds_find_the_same_words_as_brute_force(spark, max_places):
         leak = [w if generator.random() > 0.15 else "other" for w in generator.choice(phrased)]
         rows.append((doc_id, " ".join(words(doc_id % 3) + leak[doc_id % 2 :] + words(doc_id % 4))))
 
-    found = find_overlaps(documents(spark, rows), benchmark(spark, items), max_places=max_places)
-    found = rows_of(found, *COLUMNS)
+    tables = documents(spark, rows), benchmark(spark, items)
+    found = rows_of(find_overlaps(*tables, max_places=max_places), *COLUMNS)
     expected = [overlap for item in items for overlap in brute_force(rows, [item])]
-    assert overlapping_words(found) == overlapping_words(expected)
-    assert {row[:2] for row in found} < {row[:2] for row in expected}
+    assert_same_rows(found, expected)
     assert 30 < len({row[0] for row in found}) < 130
+    summarised = summarise_overlaps(*tables, max_places=max_places).drop("text_hash")
+    assert_same_rows(rows_of(summarised), summaries(expected))
+
+
+def test_every_item_that_shares_a_template_is_counted_without_a_row_for_each_pair(spark):
+    n_items, template = decontamination.MAX_PLACES_PER_SEED + 1, " ".join(ITEM)
+    items = [(n, f"{template} a{n} b{n} c{n} d{n} e{n}") for n in range(n_items)]
+    rows = [(n, f"{'before ' * n}{template}") for n in range(50)] + [(None, items[-1][1])]
+    tables = documents(spark, [*rows, (50, "clean")]), benchmark(spark, items)
+    spell_out = decontamination._for_members
+
+    with patch.object(decontamination, "_for_members", wraps=spell_out) as spelled:
+        found = rows_of(summarise_overlaps(*tables).drop("text_hash"))
+    assert found == [(None, n_items, 18, 0), *((n, n_items, 13, 0) for n in range(50))]
+    assert sum(spell_out(*call.args).count() for call in spelled.call_args_list) < 3 * n_items
+    assert rows_of(contaminated_texts(*tables), "doc_id") == [row[:1] for row in found]
 
 
 def test_a_stock_phrase_does_not_pair_every_text_with_every_item(spark):

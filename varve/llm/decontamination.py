@@ -7,6 +7,8 @@ cannot hit out of the shuffle; a benchmark that overfills it only makes the join
 
 A stock phrase may be in a large share of both the items and the texts. Its seeds are widened to
 masks over a whole window, which only true overlaps share, so no text is compared with all of them.
+Places that match the same words form a group. A text is matched with a group once, and a table of
+each group's members gives back every item.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.arrays import Ragged, lists_of, matrix_of, mix
@@ -36,7 +38,11 @@ from varve.operators.joins import lookup
 PLAIN_WORDS = word_table(WHITESPACE + punctuation)
 OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 MAX_PLACES_PER_SEED = 256
+MEMBERS_PER_PART = 256
 PLACE = ("item_id", "position")
+TEXT = ("doc_id", "text_hash")
+# `shift` is a word's position in the text less that of the word against it in the item.
+SPAN = ("shift", "first_word", "last_word")
 
 
 @dataclass(frozen=True)
@@ -73,7 +79,7 @@ class SpacedSeeds:
         return self.substitutions
 
     def widenings(self, mask: str, length: int) -> Iterator[tuple[range, list[int]]]:
-        """Each window of `length` that holds a seed, with each least set of words that must match.
+        """Each window of `length` that holds a seed, with each set of words that is a match.
 
         Words are counted from `lead` before the seed.
         """
@@ -81,8 +87,9 @@ class SpacedSeeds:
         for start in range(self.lead + len(mask) - length, self.lead + 1):
             window = range(start, start + length)
             free = [word for word in window if word not in own]
-            for ignored in combinations(free, min(tolerated, len(free))):
-                yield window, [word for word in window if word not in ignored]
+            for count in range(tolerated + 1):
+                for ignored in combinations(free, count):
+                    yield window, [word for word in window if word not in ignored]
 
 
 def _steps(mask: str) -> list[int]:
@@ -109,61 +116,198 @@ def find_overlaps(
     must be there whole, with as many substitutions as the masks tolerate at its length. One that
     is shorter than every mask is no evidence and matches nothing; nor do null and empty texts.
     Repeated rows on either side count once, and null is an id like any other. Texts are read
-    whole, other columns are ignored, and an empty table on either side gives no rows. Pass the
-    result to `documents.without` to filter the documents.
+    whole, other columns are ignored, and an empty table on either side gives no rows.
 
-    Where a seed occurs in more than `max_places` places of the benchmark, the first of the places
-    that match the same words of a text stands for the rest. Every overlapping word is still found.
+    The places of a seed that has more than `max_places` in the benchmark are matched in groups.
+    That changes the plan, but not the rows. A passage in many texts and many items gives a row for
+    each pair; `summarise_overlaps` and `contaminated_texts` do without spelling those out.
+    """
+    overlaps, crowds = _match(docs, benchmark, seeds, max_places)
+    if crowds:
+        overlaps = overlaps.unionByName(_for_members(crowds.matches, crowds.members))
+    item_first_word = (F.col("first_word") - F.col("shift")).alias("item_first_word")
+    return _merged(overlaps, *TEXT, "item_id").select(
+        *TEXT, "item_id", "first_word", "last_word", item_first_word, "n_substituted"
+    )
+
+
+def contaminated_texts(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = DEFAULT_SEEDS,
+    max_places: int = MAX_PLACES_PER_SEED,
+) -> DataFrame:
+    """Each `doc_id` and `text_hash` of `find_overlaps`, once, as `documents.without` takes them."""
+    direct, crowds = _match(docs, benchmark, seeds, max_places)
+    texts = direct.select(*TEXT)
+    return (texts.unionByName(crowds.matches.select(*TEXT)) if crowds else texts).distinct()
+
+
+def summarise_overlaps(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = DEFAULT_SEEDS,
+    max_places: int = MAX_PLACES_PER_SEED,
+) -> DataFrame:
+    """For each `doc_id` and `text_hash` that has rows in `find_overlaps`:
+
+        n_overlaps: how many it has.
+        longest_overlap: the most words that one of them spans.
+        first_item: their least `item_id`.
+    """
+    direct, crowds = _match(docs, benchmark, seeds, max_places)
+    if not crowds:
+        return _totals(_merged(direct, *TEXT, "item_id").select(*TEXT, *_tally()), *TEXT)
+
+    # Large groups are spelled out once for all the texts that match them in the same pattern.
+    is_large = F.col("group.size") > max_places
+    texts, patterns = _patterns(crowds.matches.where(is_large))
+    shared = store(_merged(_for_members(patterns, crowds.members), "pattern", "item_id"))
+    by_pattern = _totals(shared.select("pattern", *_tally()), "pattern")
+    inherited = lookup(texts, by_pattern, "pattern").select("text.*", *by_pattern.columns[1:])
+
+    # A text's other overlaps are either new, or lengthen one that its pattern has counted.
+    own = direct.unionByName(_for_members(crowds.matches.where(~is_large), crowds.members))
+    own = lookup(_merged(own, *TEXT, "item_id").withColumn("text", F.struct(*TEXT)), texts, "text")
+    own = own.withColumns({name: F.col(name) - F.zeroifnull("origin") for name in SPAN})
+    key = F.struct("pattern", "item_id", "shift").alias("key")
+    own = lookup(own.select("*", key), shared.select(key, F.struct(*SPAN).alias("counted")), "key")
+    first = F.least("first_word", "counted.first_word")
+    last = F.greatest("last_word", "counted.last_word")
+    own = own.withColumns({"first_word": first, "last_word": last})
+    return _totals(own.select(*TEXT, *_tally(F.isnull("counted"))).unionByName(inherited), *TEXT)
+
+
+@dataclass(frozen=True)
+class _Crowds:
+    """The `matches` of texts with a `group` each, and each group's `members`.
+
+    A match holds for every member's `item_id`, at its `shift` less the member's `offset`.
+    """
+
+    matches: DataFrame
+    members: DataFrame
+
+
+def _match(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, max_places: int
+) -> tuple[DataFrame, _Crowds | None]:
+    """The matches of texts with single items, and with groups if any seed is crowded.
+
+    Each seed of the texts meets a number of rows that does not grow with the benchmark. The places
+    of a crowded seed are a group where the words around them are equal. If that still leaves too
+    many, the seed is widened on both sides, and the places of each widening are a group.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text"))
     wanted = store(_seeds_of(items.distinct(), seeds))
     found = _seeds_of(texts_of(docs), seeds, _sieve(wanted)).drop("mask", "length")
-    hits = _bounded_hits(found, wanted, seeds, max_places)
+    sparse, crowded = _split_crowded(wanted, max_places)
+    if crowded.isEmpty():
+        return _verified(_hits(found, wanted), seeds, "item_id"), None
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tolerated = np.array([seeds.tolerated(length) for length in range(seeds.window + 1)])
-        return (_verify(batch, seeds, tolerated) for batch in batches)
+    found = store(found)
+    alike, varied = map(store, _split_crowded(crowded, max_places, "length", "around"))
+    contexts, context_members = _grouped(alike)
+    wide, wide_members = _grouped(_widened(varied, seeds))
+    asking = lookup(found, varied.select("seed", "mask", "length").distinct(), "seed", how="inner")
+    asking = _widened(asking, seeds, _sieve(wide)).drop("length", "n_substituted")
+    by_window = _hits(asking, wide).where("checksum = item_checksum").selectExpr(
+        *TEXT,
+        "group",
+        "position - item_position AS shift",
+        "position AS first_word",
+        "position + length - 1 AS last_word",
+        "n_substituted",
+    )
+    matches = _verified(_hits(found, contexts), seeds, "group").unionByName(by_window)
+    members = context_members.unionByName(wide_members).distinct()
+    crowds = _Crowds(store(_merged(matches, *TEXT, "group")), store(members))
+    return _verified(_hits(found, sparse), seeds, "item_id"), crowds
 
-    pair = ("doc_id", "text_hash", "item_id")
-    columns = (*pair, "shift", "first_word", "last_word", "n_substituted")
-    verified = hits.mapInArrow(verify, ", ".join(f"{name} bigint" for name in columns))
-    overlaps = verified.groupBy(*pair, "shift").agg(
+
+def _grouped(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row with a `group` for the places that agree in all else, and the groups' members.
+
+    A group is named by its `size` and a 128-bit hash of its members. Their offsets count from the
+    least position, so all the seeds of a passage that the same items share have the same group.
+    """
+    key = places.drop(*PLACE).columns
+    places = store(places.distinct())
+    starts = places.groupBy(*key).agg(F.min("position").alias("start"))
+    offset = F.col("position") - F.col("start")
+    hashes = (F.bit_xor(F.xxhash64(F.lit(n), "item_id", offset)).alias(f"hash_{n}") for n in (0, 1))
+    group = F.struct(F.count("*").alias("size"), *hashes).alias("group")
+    groups = store(lookup(places, starts, *key, how="inner").groupBy(*key, "start").agg(group))
+    members = lookup(places, first_per_key(groups, ["group"], key), *key, how="inner")
+    return (
+        groups.withColumnRenamed("start", "position"),
+        members.select("group", "item_id", offset.alias("offset")),
+    )
+
+
+def _for_members(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace each `group` by its members. A large one is joined in parts, which tasks share."""
+    last_part = F.expr(f"group.size DIV {MEMBERS_PER_PART}")
+    asking = matches.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+    parted = members.withColumn("part", F.pmod(F.xxhash64("item_id", "offset"), last_part + 1))
+    joined = lookup(asking, parted, "group", "part", how="inner").drop("group", "part")
+    return joined.withColumn("shift", F.col("shift") - F.col("offset")).drop("offset")
+
+
+def _patterns(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `text` with its `pattern` and `origin`, and each pattern's matches from there on."""
+    by_text = matches.groupBy(F.struct(*TEXT).alias("text")).agg(
+        F.min("first_word").alias("origin"),
+        F.sort_array(F.collect_list(F.struct("group", *SPAN, "n_substituted"))).alias("matches"),
+    )
+
+    def from_origin(match: Column) -> Column:
+        span = ((match[name] - F.col("origin")).alias(name) for name in SPAN)
+        return F.struct(*(match[name].alias(name) for name in ("group", "n_substituted")), *span)
+
+    by_text = by_text.withColumn("matches", F.transform("matches", from_origin))
+    by_text = store(by_text.withColumn("pattern", F.unhex(F.sha2(F.to_json("matches"), 256))))
+    patterns = by_text.select("pattern", F.inline("matches")).distinct()
+    return by_text.drop("matches"), patterns
+
+
+def _merged(matches: DataFrame, *by: str) -> DataFrame:
+    return matches.groupBy(*by, "shift").agg(
         F.min("first_word").alias("first_word"),
         F.max("last_word").alias("last_word"),
-        F.min(F.col("first_word") - F.col("shift")).alias("item_first_word"),
         F.min("n_substituted").alias("n_substituted"),
     )
-    return overlaps.drop("shift")
 
 
-def _bounded_hits(
-    found: DataFrame, wanted: DataFrame, seeds: SpacedSeeds, max_places: int
-) -> DataFrame:
-    """Pair each seed of the texts with a number of places that does not grow with the benchmark.
+def _tally(counts: Column | bool = True) -> tuple[Column, Column, Column]:
+    """What one overlap adds to the `_totals`."""
+    return (
+        F.lit(counts).cast("bigint").alias("n_overlaps"),
+        (F.col("last_word") - F.col("first_word") + 1).alias("longest_overlap"),
+        F.col("item_id").alias("first_item"),
+    )
 
-    The places of a crowded seed count once where the words around them are equal. If that still
-    leaves too many, the seed is widened on both sides.
-    """
-    sparse, crowded = _split_crowded(wanted, max_places)
-    if crowded.isEmpty():
-        return _hits(found, wanted)
-    different = store(first_per_key(crowded, ["seed", "length", "around"], PLACE))
-    thinned, crowded = _split_crowded(different, max_places)
-    wide = store(first_per_key(_widened(crowded, seeds), ["seed"], PLACE))
-    found = store(found)
-    asking = lookup(found, crowded.select("seed", "mask", "length").distinct(), "seed", how="inner")
-    wide_hits = _hits(_widened(asking, seeds, _sieve(wide)).drop("mask", "length"), wide)
-    return _hits(found, sparse.unionByName(thinned)).unionByName(wide_hits)
+
+def _totals(tallies: DataFrame, *by: str) -> DataFrame:
+    return tallies.groupBy(*by).agg(
+        F.sum("n_overlaps").alias("n_overlaps"),
+        F.max("longest_overlap").alias("longest_overlap"),
+        F.min("first_item").alias("first_item"),
+    )
 
 
-def _split_crowded(places: DataFrame, max_places: int) -> tuple[DataFrame, DataFrame]:
-    """The places of the seeds that have at most `max_places`, and those of the others."""
-    crowded = places.groupBy("seed").count().where(F.col("count") > max_places)
+def _split_crowded(places: DataFrame, max_places: int, *by: str) -> tuple[DataFrame, DataFrame]:
+    """The places of the seeds that have at most `max_places`, and those of the others.
+
+    Places that agree in the columns `by`, if any are given, count as one.
+    """
+    counted = places.select("seed", *by).distinct() if by else places
+    crowded = counted.groupBy("seed").count().where(F.col("count") > max_places)
     return tuple(lookup(places, crowded, "seed", how=how) for how in ("left_anti", "left_semi"))
 
 
 def _hits(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    theirs = {name: f"item_{name}" for name in ("position", "around")}
+    theirs = {name: f"item_{name}" for name in ("position", "around", "checksum")}
     return lookup(found, wanted.drop("mask").withColumnsRenamed(theirs), "seed", how="inner")
 
 
@@ -172,18 +316,31 @@ def _sieve(wanted: DataFrame) -> Broadcast:
 
 
 def _widened(places: DataFrame, seeds: SpacedSeeds, sieve: Broadcast | None = None) -> DataFrame:
-    """Replace each `seed` by those of its widenings that lie within the text and pass the sieve."""
+    """Replace each `seed` by those of its widenings that lie within the text and pass the sieve.
+
+    `position` becomes that of the window, of which the widening ignores `n_substituted` words.
+    A `checksum` of the other words takes the place of those `around`, to confirm a hit.
+    """
+    others = places.drop("seed", "position", "mask", "length", "around").schema
 
     def widen_alike(alike: pa.RecordBatch, mask: str, length: int) -> Iterator[pa.RecordBatch]:
         around = matrix_of(alike["around"], seeds.lead + seeds.window).view(np.uint64)
-        narrow = mix(alike["seed"].to_numpy().view(np.uint64) + length)
-        for salt, (window, compared) in enumerate(seeds.widenings(mask, length)):
-            hashes = reduce(lambda so_far, n: mix(so_far + around[:, n]), compared, narrow + salt)
+        positions = alike["position"].to_numpy()
+        for window, compared in seeds.widenings(mask, length):
+            shape = sum(1 << (word - window.start) for word in (*compared, window.stop))
+            salt = mix(np.array([shape], np.uint64))
+            hashes = reduce(lambda so_far, n: mix(so_far + around[:, n]), compared, salt)
             at = sieve.value.find(hashes) if sieve else np.arange(len(hashes))
             at = at[around[at, window.start : window.stop].all(1)]
             if len(at):
-                wide = pa.array(hashes[at].view(np.int64))
-                yield alike.take(at).set_column(alike.schema.get_field_index("seed"), "seed", wide)
+                made = {name: alike[name].take(at) for name in others.names} | {
+                    "seed": hashes[at].view(np.int64),
+                    "checksum": around[np.ix_(at, compared)].sum(1).view(np.int64),
+                    "position": positions[at] - seeds.lead + window.start,
+                    "length": np.full(len(at), length),
+                    "n_substituted": np.full(len(at), length - len(compared)),
+                }
+                yield pa.record_batch(made)
 
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +349,8 @@ def _widened(places: DataFrame, seeds: SpacedSeeds, sieve: Broadcast | None = No
                 if len(alike := batch.filter((numbers == number) & (lengths == length))):
                     yield from widen_alike(alike, seeds.masks[number], length)
 
-    return places.mapInArrow(widen, places.schema)
+    added = "seed bigint, checksum bigint, position bigint, length bigint, n_substituted bigint"
+    return places.mapInArrow(widen, f"{others.toDDL()}, {added}")
 
 
 def _seeds_of(texts: DataFrame, seeds: SpacedSeeds, sieve: Broadcast | None = None) -> DataFrame:
@@ -231,7 +389,21 @@ def _plain_words(texts: pa.Array) -> Ragged:
     return hashed_words(utf8(plain), PLAIN_WORDS)
 
 
-def _verify(hits: pa.RecordBatch, seeds: SpacedSeeds, tolerated: np.ndarray) -> pa.RecordBatch:
+def _verified(hits: DataFrame, seeds: SpacedSeeds, partner: str) -> DataFrame:
+    """The hits that are matches, each with its text and the column that names its `partner`."""
+    pair = hits.select(*TEXT, partner).schema
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tolerated = np.array([seeds.tolerated(length) for length in range(seeds.window + 1)])
+        return (_verify(batch, seeds, tolerated, pair.names) for batch in batches)
+
+    added = ", ".join(f"{name} bigint" for name in (*SPAN, "n_substituted"))
+    return hits.mapInArrow(verify, f"{pair.toDDL()}, {added}")
+
+
+def _verify(
+    hits: pa.RecordBatch, seeds: SpacedSeeds, tolerated: np.ndarray, pair: list[str]
+) -> pa.RecordBatch:
     """The hits around which some window matches, with the words that such windows span."""
     width = seeds.lead + seeds.window
     ours, theirs = (matrix_of(hits[name], width) for name in ("around", "item_around"))
@@ -245,7 +417,7 @@ def _verify(hits: pa.RecordBatch, seeds: SpacedSeeds, tolerated: np.ndarray) ->
     n_substituted = np.where(outside, width, count_by_window(ours != theirs))
     matches = n_substituted <= tolerated[length, None]
     position = hits["position"].to_numpy()
-    verified = {name: hits[name] for name in ("doc_id", "text_hash", "item_id")} | {
+    verified = {name: hits[name] for name in pair} | {
         "shift": position - hits["item_position"].to_numpy(),
         "first_word": position - seeds.lead + matches.argmax(1),
         "last_word": position - matches[:, ::-1].argmax(1) + length - 1,

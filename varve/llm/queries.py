@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm.chat import format_chats
-from varve.llm.decontamination import find_overlaps
+from varve.llm.decontamination import summarise_overlaps
 from varve.llm.documents import in_fold, read_table, with_decisions
 from varve.llm.jaccard_join import link_documents
 from varve.llm.language_model import LanguageModel
@@ -80,12 +80,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document overlaps the benchmark, in how many places, and at most how far."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    overlaps = find_overlaps(docs, read_table(spark, data_dir, "benchmark"))
-    found = overlaps.groupBy("doc_id", "text_hash").agg(
-        F.count("*").alias("n_overlaps"),
-        F.max(F.col("last_word") - F.col("first_word") + 1).alias("longest_overlap"),
-        F.min("item_id").alias("first_item"),
-    )
+    found = summarise_overlaps(docs, read_table(spark, data_dir, "benchmark"))
     return with_decisions(docs, found).select(
         "row.doc_id",
         F.isnotnull("n_overlaps").alias("contaminated"),
