@@ -81,6 +81,13 @@ def test_exactly_the_documents_that_quote_the_benchmark_are_contaminated(spark,
     assert found == [(doc_id, any(item in text for item in items)) for doc_id, text in docs]
 
 
+def test_each_document_gets_its_number_of_links_and_not_the_size_of_its_group(spark, tmp_path):
+    chain = [" ".join(f"w{n}" for n in range(start, start + 44)) for start in (0, 3, 6)]
+    data_dir = write_corpus(tmp_path, [*enumerate([*chain, chain[2], "alone", None], 1)])
+    found = rows_of(queries.near_duplicate_groups(spark, data_dir).drop("n_shingles"))
+    assert found == [(1, 1, 1), (2, 1, 3), (3, 1, 2), (4, 1, 2), (5, 5, 0), (6, 6, 0)]
+
+
 def test_long_documents_are_over_the_token_limit(spark, small_dir):
     rows = queries.document_token_counts(spark, small_dir).collect()
     assert {(row.over_limit, row.n_tokens > 2048) for row in rows} == {(True, True), (False, False)}

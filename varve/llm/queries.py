@@ -90,9 +90,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of shingles, and the least id in its group of near copies."""
-    linked = link_documents(read_table(spark, data_dir, "documents"))
-    return linked.select("doc_id", "n_shingles", "component_id")
+    """Each document's group of near copies, and how many documents it is similar to."""
+    linked = link_documents(read_table(spark, data_dir, "documents"), count_links=True)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def document_token_counts(

@@ -36,6 +36,9 @@ reached(doc_id, other_id) AS (
     UNION
     SELECT r.doc_id, l.other_id FROM reached r JOIN links l ON l.doc_id = r.other_id
 )
-SELECT doc_id, n_shingles, min(other_id) AS component_id
-FROM sizes JOIN reached USING (doc_id)
-GROUP BY doc_id, n_shingles
+SELECT
+    doc_id,
+    n_shingles,
+    (SELECT min(other_id) FROM reached r WHERE r.doc_id = s.doc_id) AS component_id,
+    (SELECT count(*) FROM links l WHERE l.doc_id = s.doc_id) AS n_links
+FROM sizes s
