@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, fold, prose, words_of
 from tests.support import assert_same_rows, rows_of
 from varve.llm.language_model import LanguageModel, ModelSize
-from varve.llm.log_bilinear import LogBilinear
+from varve.llm.log_bilinear import FAMILY, LogBilinear
 
 
 def tokens_of(text):
@@ -23,6 +24,13 @@ def random_network(n_tokens):
     return LogBilinear(generator.normal(0, 0.5, start.table.shape), start.noise)
 
 
+def two_level_network(n_lower, spread=0.5):
+    generator = np.random.default_rng(1)
+    upper, lower = generator.integers(1, 9, 3), generator.integers(1, 9, n_lower)
+    start = LogBilinear.untrained(upper, context=1, width=3, seed=1, lower=lower)
+    return replace(start, table=generator.normal(0, spread, start.table.shape))
+
+
 def test_base_scores_equal_brute_force_however_many_counts_tasks_hold(spark):
     generator = random.Random(10)
     training = ODD_ROWS + [(n, prose(generator, n)) for n in range(60)]
@@ -61,6 +69,15 @@ def test_the_model_learns_word_order(spark):
     assert shuffled.score < ordered.base_score < 5 * ordered.score
 
 
+def test_the_model_learns_the_order_of_words_that_it_does_not_name(spark):
+    words = [f"n{n % 30}" for n in range(300)]
+    training = documents(spark, [(n, " ".join(words)) for n in range(900)])
+    model = LanguageModel.train(training, ModelSize(named_tokens=1, held_tokens=0))
+    texts = enumerate(map(" ".join, (words, random.Random(10).sample(words, 300))))
+    ordered, shuffled = model.score(documents(spark, texts)).orderBy("doc_id").collect()
+    assert shuffled.score < ordered.base_score < 2 * ordered.score
+
+
 def test_all_next_tokens_share_a_probability_of_one(spark):
     words = "a a a a b b b c c d e".split()
     size = ModelSize(named_tokens=3, context=1, n_averagings=0, held_tokens=3)
@@ -98,3 +115,32 @@ def test_the_gradient_is_that_of_the_noise_contrastive_objective():
     nudges = 1e-6 * np.eye(network.table.size).reshape(-1, *network.table.shape)
     slopes = [(objective(network.table + n) - objective(network.table - n)) / 2e-6 for n in nudges]
     assert network.gradient(examples, drawn).ravel() == pytest.approx(slopes, abs=1e-5)
+
+
+@pytest.mark.parametrize("spread", [0.5, 20])
+def test_the_lower_tokens_share_all_of_their_parent_after_every_context(spread):
+    n_lower = FAMILY + 5
+    network = two_level_network(n_lower, spread)
+    every_example = np.array(list(np.ndindex(3 + n_lower, 3 + n_lower)))
+    lifts = np.exp(network.log_lifts(every_example)).reshape(3 + n_lower, -1)
+    assert (lifts[:, :3] == 1).all() and lifts[:, 3:] @ network.noise[3:] == pytest.approx(1)
+
+
+def test_the_gradient_adds_up_the_objectives_of_both_levels():
+    network, generator = two_level_network(4), np.random.default_rng(2)
+    examples = generator.integers(0, 7, (12, 2))
+    upper, lower = generator.integers(0, 3, (2, 4)), generator.integers(3, 7, (2, 4))
+
+    def objective(table):
+        total = 0
+        for n, (before, last) in enumerate(examples):
+            predicted = (table[before] + (before > 2) * table[2])[:-1] @ table[14:, :-1]
+            odds = np.exp(table[7:14] @ [*predicted, 1]) / (4 * network.noise)
+            steps = [(min(last, 2), upper[n // 6]), (last, lower[n // 6])]
+            for target, noise in steps[: 1 + (last > 2)]:
+                total += np.log(odds[target] / (1 + odds[target])) - np.log1p(odds[noise]).sum()
+        return total
+
+    nudges = 1e-6 * np.eye(network.table.size).reshape(-1, *network.table.shape)
+    slopes = [(objective(network.table + n) - objective(network.table - n)) / 2e-6 for n in nudges]
+    assert network.gradient(examples, upper, lower).ravel() == pytest.approx(slopes, abs=1e-5)

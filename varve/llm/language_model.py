@@ -1,8 +1,9 @@
 """Scoring texts by a neural language model that is trained on the corpus itself.
 
-The network knows the commonest tokens by name, and all others as one class, whose probability is
-shared out by their counts. So every token of the corpus is counted and has its own probability,
-and the probabilities after any context sum to 1, with one share left for unseen tokens.
+The network knows the commonest tokens by name, and each of the others by a bucket of its hash,
+which has its own vectors as context and as target. A bucket's probability is shared out by its
+tokens' counts. So every token of the corpus is counted and has its own probability, and the
+probabilities after any context sum to 1, with one share left for unseen tokens.
 
 The counts are a table that grows with the corpus. Tasks hold only a bounded number of the highest,
 which covers most of any text; the other tokens are joined to the table.
@@ -34,17 +35,20 @@ from varve.operators.joins import lookup
 END = 0
 CHUNK_BYTES = 1 << 22
 LEAST_SQUARES = 1e-3
+# Weighted changes are summed in whole steps, so that the order of the rows makes no difference.
+STEPS_PER_UNIT = 1 << 10
 
 
 @dataclass(frozen=True)
 class ModelSize:
     """How large a model is, and how it is trained.
 
-    named_tokens: how many tokens the network tells apart.
+    named_tokens: how many tokens have vectors that they share with no other.
     context, width: how many tokens it looks back, and the length of its vectors.
     n_averagings: the training texts are learned from in this many parts, one after another. Each
         task trains a copy on its share of a part, and the copies are averaged.
     held_tokens: how many counts each task holds. It changes the plan, but not the scores.
+    buckets: how many vectors all the other tokens are hashed to.
     """
 
     named_tokens: int = 2048
@@ -52,6 +56,7 @@ class ModelSize:
     width: int = 16
     n_averagings: int = 3
     held_tokens: int = 500_000
+    buckets: int = 1 << 15
 
 
 DEFAULT_SIZE = ModelSize()
@@ -59,19 +64,24 @@ DEFAULT_SIZE = ModelSize()
 
 @dataclass(frozen=True)
 class CommonTokens:
-    """The hashes and counts of the commonest tokens. The first `n_named` are the network's own."""
+    """The hashes and counts of the commonest tokens. The first `n_named` are the network's own.
+
+    `by_bucket` has the network's number for the other tokens, by the remainder of their hash.
+    """
 
     hashes: pd.Index
     counts: np.ndarray
     n_named: int
+    by_bucket: np.ndarray
 
-    def examples(self, places: Ragged, context: int) -> np.ndarray:
-        """A row of context and target for each token, given by its place here or else -1.
+    def examples(self, tokens: Ragged, places: Ragged, context: int) -> np.ndarray:
+        """A row of context and target for each token, given with its place here or else -1.
 
         The end, which has place 0, also stands for what comes before a text.
         """
         is_named = (places.values >= 0) & (places.values < self.n_named)
-        numbers = Ragged(np.where(is_named, places.values, self.n_named), places.offsets)
+        hashed = self.by_bucket[tokens.values % len(self.by_bucket)]
+        numbers = Ragged(np.where(is_named, places.values, hashed), places.offsets)
         windows = sliding_window_view(numbers.padded(before=context).values, context + 1)
         return windows[np.arange(len(numbers.values)) + context * numbers.rows]
 
@@ -107,11 +117,11 @@ class LanguageModel:
         # There are at most the square root of twice as many different counts as there are tokens.
         by_count = counts.groupBy("count").agg(F.count("*")).collect()
         n_tokens, n_distinct = sum(count * n for count, n in by_count), sum(n for _, n in by_count)
-        common = _common_tokens(counts, by_count, size)
+        common, buckets = _vocabulary(counts, by_count, size)
         shared = broadcast(docs.sparkSession, common)
 
         weights = _class_weights(common, n_tokens + n_distinct + 1)
-        network = LogBilinear.untrained(weights, size.context, size.width, seed)
+        network = LogBilinear.untrained(weights, size.context, size.width, seed, buckets)
         for number in range(size.n_averagings):
             part = texts.where(F.pmod(F.xxhash64("doc_id"), size.n_averagings) == number)
             network = _train_copies(part, network, shared, [seed, number])
@@ -125,19 +135,21 @@ class LanguageModel:
             score: the log10 of its probability by the model.
         """
         scored = store(self._score_common(docs).withColumn("row", F.monotonically_increasing_id()))
-        uncommon = scored.select("row", F.explode("uncommon").alias("token"))
-        counted = lookup(uncommon, self.counts, "token", how="inner")
+        listed = F.inline(F.arrays_zip("uncommon", "lifts")).alias("token", "lift")
+        counted = lookup(scored.select("row", listed), self.counts, "token", how="inner")
         rest = counted.groupBy("row").agg(
-            F.count("*").alias("n_rest"), _exact_sum(F.log10(F.col("count") + 1)).alias("rest")
+            F.count("*").alias("n_rest"),
+            _exact_sum(F.log10(F.col("count") + 1)).alias("rest"),
+            _exact_sum(F.col("lift")).alias("lift"),
         )
         log_rest, log_whole = F.zeroifnull("rest"), math.log10(self._smoothed_total)
-        return scored.drop("uncommon").join(rest, "row", "left").select(
+        return scored.drop("uncommon", "lifts").join(rest, "row", "left").select(
             "doc_id",
             "text_hash",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("n_rest")).alias("n_known"),
             (F.col("log_counts") + log_rest - F.col("n_tokens") * log_whole).alias("base_score"),
-            (F.col("score") + log_rest).alias("score"),
+            (F.col("score") + log_rest + F.zeroifnull("lift")).alias("score"),
         )
 
     @property
@@ -146,7 +158,10 @@ class LanguageModel:
         return self.n_tokens + self.n_distinct + 1
 
     def _score_common(self, docs: DataFrame) -> DataFrame:
-        """Score as if the tokens that tasks do not hold were unseen; list them as `uncommon`."""
+        """Score as if the tokens that tasks do not hold were unseen; list them as `uncommon`.
+
+        `lifts` has what the context adds to the score of each, if it was seen after all.
+        """
         shared, network = self.common, self.network
         log_unnamed = math.log10(_class_weights(shared.value, self._smoothed_total)[-1])
 
@@ -155,24 +170,28 @@ class LanguageModel:
             for chunk in chunks(batches, CHUNK_BYTES):
                 tokens = _tokens(chunk["text"])
                 places = common.places(tokens)
-                examples = common.examples(places, network.context)
-                counts = np.where(places.values < 0, 0, common.counts[places.values])
+                examples = common.examples(tokens, places, network.context)
+                uncommon = places.values < 0
+                counts = np.where(uncommon, 0, common.counts[places.values])
                 log_counts = np.log10(counts + 1)
-                in_class = np.where(examples[:, -1] == common.n_named, log_counts - log_unnamed, 0)
+                lifts = Ragged(network.log_lifts(examples) / math.log(10), tokens.offsets)
+                in_class = np.where(examples[:, -1] >= common.n_named, log_counts - log_unnamed, 0)
+                in_class += np.where(uncommon, 0, lifts.values)
                 scores = network.log_probabilities(examples) / math.log(10) + in_class
                 columns = {name: chunk[name] for name in ("doc_id", "text_hash")} | {
                     "n_tokens": tokens.lengths,
                     "n_known": tokens.total(counts > 0),
                     "log_counts": tokens.total(log_counts),
                     "score": tokens.total(scores),
-                    "uncommon": tokens.where(places.values < 0).to_arrow(),
+                    "uncommon": tokens.where(uncommon).to_arrow(),
+                    "lifts": lifts.where(uncommon).to_arrow(),
                 }
                 yield pa.record_batch(columns)
 
         return texts_of(docs).mapInArrow(
             score,
             "doc_id bigint, text_hash bigint, n_tokens bigint, n_known bigint, "
-            "log_counts double, score double, uncommon array<bigint>",
+            "log_counts double, score double, uncommon array<bigint>, lifts array<double>",
         )
 
 
@@ -191,8 +210,13 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _common_tokens(counts: DataFrame, by_count: list[tuple], size: ModelSize) -> CommonTokens:
-    """The end, the named tokens, and all those down to the least count that tasks have room for."""
+def _vocabulary(
+    counts: DataFrame, by_count: list[tuple], size: ModelSize
+) -> tuple[CommonTokens, np.ndarray]:
+    """The end, the named tokens, and all those down to the least count that tasks have room for.
+
+    With them comes the weight of each bucket that has tokens: their counts, each raised by one.
+    """
     descending = sorted(by_count, reverse=True)
     reached = zip(descending, accumulate(n for _, n in descending))
     too_rare = next((count for (count, _), n in reached if n > size.held_tokens), 0)
@@ -201,7 +225,14 @@ def _common_tokens(counts: DataFrame, by_count: list[tuple], size: ModelSize) ->
     named = named.toArrow().to_pandas() if descending else only_end
     held = counts.where(F.col("count") > too_rare).toArrow().to_pandas()
     both = pd.concat([named, held]).drop_duplicates("token")
-    return CommonTokens(pd.Index(both["token"]), both["count"].to_numpy(), len(named))
+
+    sums = counts.groupBy(F.pmod("token", size.buckets)).agg(F.sum(F.col("count") + 1)).toArrow()
+    weights = np.zeros(size.buckets, np.int64)
+    weights[sums[0].to_numpy()] = sums[1].to_numpy()
+    np.subtract.at(weights, named["token"].to_numpy() % size.buckets, named["count"].to_numpy() + 1)
+    by_bucket = len(named) + np.where(weights > 0, np.cumsum(weights > 0), 0)
+    common = CommonTokens(pd.Index(both["token"]), both["count"].to_numpy(), len(named), by_bucket)
+    return common, weights[weights > 0]
 
 
 def _class_weights(common: CommonTokens, whole: int) -> np.ndarray:
@@ -222,20 +253,28 @@ def _train_copies(
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         n_seen = 0
         for chunk in chunks(batches, CHUNK_BYTES):
-            examples = common.examples(common.places(_tokens(chunk["text"])), copy.context)
+            tokens = _tokens(chunk["text"])
+            examples = common.examples(tokens, common.places(tokens), copy.context)
             copy.learn(examples, squares, random)
             n_seen += len(examples)
         if n_seen:
-            rows = np.arange(len(copy.table))
-            columns = [rows, np.full_like(rows, n_seen), *copy.table.T]
+            changes = copy.table - network.table
+            # Every copy sends row 0, which thus has the total of the tokens seen.
+            rows = np.union1d(0, np.flatnonzero(changes.any(1)))
+            columns = [rows, np.full_like(rows, n_seen), *changes[rows].T]
             yield pa.record_batch(columns, ["row", "n_seen", *weights])
 
     schema = "row bigint, n_seen bigint, " + ", ".join(f"{name} float" for name in weights)
-    means = (_exact_sum(F.col("n_seen") * F.col(name)) / F.sum("n_seen") for name in weights)
-    averaged = texts.mapInArrow(train, schema).groupBy("row").agg(*means).toArrow().sort_by("row")
-    if not len(averaged):
+    scale = F.col("n_seen").cast("double") * STEPS_PER_UNIT
+    steps = (F.sum((scale * F.col(name)).cast("bigint")).alias(name) for name in weights)
+    by_row = texts.mapInArrow(train, schema).groupBy("row")
+    summed = store(by_row.agg(F.sum("n_seen").alias("n_seen"), *steps)).toArrow()
+    if not len(summed):
         return network
-    return replace(network, table=np.column_stack(averaged.columns[1:]).astype(np.float32))
+    rows, n_seen, *sums = (column.to_numpy() for column in summed.columns)
+    table = network.table.copy()
+    table[rows] += np.column_stack(sums) / n_seen.max() / STEPS_PER_UNIT
+    return replace(network, table=table)
 
 
 def _exact_sum(amount: Column) -> Column:

@@ -3,6 +3,9 @@
 The vectors of the last few tokens are mapped linearly to a predicted vector, and a token's logit
 is the product of that with its own vector, plus its bias. Training only has to tell real tokens
 from a few drawn ones. Scoring normalises over all tokens, so its probabilities are true ones.
+
+Tokens that are too many for one softmax form a lower level. The upper level predicts that one of
+them comes, and the lower one which, by a softmax within the token's family.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ NOISE_TOKENS = 16
 LEARNING_RATE = 0.05
 INITIAL_SPREAD = 0.1
 LOGITS_AT_ONCE = 1 << 17
+# Single precision holds the exponential of any number up to this size.
+SAFE_LOGIT = 60
+FAMILY = 128
+NO_TOKENS = np.empty(0)
 
 
 @dataclass(frozen=True)
@@ -30,19 +37,25 @@ class LogBilinear:
 
     All weights are rows of one `table`: a vector for each token as context, another for each token
     as target, and then the linear map. The last column holds the targets' biases.
+
+    The last `n_lower` tokens are the lower level, with frequencies among themselves. The token
+    before them is their parent in the upper level, and its vector as context is added to theirs.
     """
 
     table: np.ndarray
     noise: np.ndarray
+    n_lower: int = 0
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, context: int, width: int, seed: int) -> LogBilinear:
-        """A model that starts out by predicting the tokens' frequencies."""
-        noise = counts / counts.sum()
-        shape = (2 * len(counts) + context * width, width + 1)
+    def untrained(
+        cls, counts: np.ndarray, context: int, width: int, seed: int, lower: np.ndarray = NO_TOKENS
+    ) -> LogBilinear:
+        """A model that starts out by predicting the frequencies of upper and `lower` tokens."""
+        noise = np.append(counts / counts.sum(), lower / lower.sum())
+        shape = (2 * len(noise) + context * width, width + 1)
         table = np.random.default_rng(seed).normal(0, INITIAL_SPREAD, shape).astype(np.float32)
-        model = cls(table, noise)
-        model._targets[:] = 0
+        table[len(counts) : 2 * len(noise)] = 0
+        model = cls(table, noise, len(lower))
         model._targets[:, -1] = np.log(noise)
         return model
 
@@ -57,54 +70,69 @@ class LogBilinear:
         """
         n_groups = math.ceil(len(examples) / GROUP)
         order = np.resize(random.permutation(len(examples)), n_groups * GROUP)
-        drawn = random.choice(len(self.noise), (n_groups, NOISE_TOKENS), p=self.noise)
+        drawn = [
+            random.choice(level, (n_groups, NOISE_TOKENS), p=self.noise[level])
+            for level in np.split(np.arange(len(self.noise)), [self._parent + 1])
+            if len(level)
+        ]
         for start in range(0, len(order), BATCH):
-            batch = examples[order[start : start + BATCH]]
-            gradient = self.gradient(batch, drawn[start // GROUP :][: len(batch) // GROUP])
-            squares += gradient**2
-            self.table[:] += LEARNING_RATE * gradient / np.sqrt(squares)
+            batch = examples.take(order[start : start + BATCH], 0)
+            groups = slice(start // GROUP, (start + BATCH) // GROUP)
+            rows, gradient = self._row_gradients(batch, [level[groups] for level in drawn])
+            squares[rows] = summed = squares.take(rows, 0) + gradient**2
+            self.table[rows] = self.table.take(rows, 0) + LEARNING_RATE * gradient / np.sqrt(summed)
 
-    def gradient(self, examples: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-        """The gradient of the log-likelihood of telling each target from its group's `drawn`."""
-        n_tokens, n_columns = len(self.noise), self.table.shape[1]
-        contexts, targets = examples[:, :-1], examples[:, -1]
-        inputs, predicted = self._predict(contexts)
-        grouped = predicted.reshape(len(drawn), -1, n_columns)
-        real, fake = self._targets[targets], self._targets[drawn]
-        by_chance = np.log(drawn.shape[1] * self.noise, dtype=np.float32)
-        pull = sigmoid(by_chance[targets] - np.einsum("ij,ij->i", predicted, real))[:, None]
-        push = sigmoid(grouped @ fake.mT - by_chance[drawn][:, None])
-        to_predicted = (pull * real - (push @ fake).reshape(predicted.shape))[:, :-1]
+    def gradient(self, examples: np.ndarray, *drawn: np.ndarray) -> np.ndarray:
+        """The gradient of the log-likelihood of telling each target from its group's `drawn`.
 
+        Those are given for each level.
+        """
+        rows, values = self._row_gradients(examples, list(drawn))
         gradient = np.zeros_like(self.table)
-        to_inputs = (to_predicted @ self._map.T).reshape(-1, n_columns - 1)
-        gradient[:n_tokens, :-1] = _sum_by_token(contexts, to_inputs, n_tokens)
-        pushed = _sum_by_token(drawn, (push.mT @ grouped).reshape(-1, n_columns), n_tokens)
-        pulled = _sum_by_token(targets, pull * predicted, n_tokens)
-        gradient[n_tokens : 2 * n_tokens] = pulled - pushed
-        gradient[2 * n_tokens :, :-1] = inputs.T @ to_predicted
+        gradient[rows] = values
         return gradient
 
     def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each row's last token's probability after the others."""
-        shape = (len(self.noise),) * self.context
-        which, numbers = pd.factorize(np.ravel_multi_index(examples[:, :-1].T, shape))
-        _, predicted = self._predict(np.column_stack(np.unravel_index(numbers, shape)))
-        at_once, all_targets = LOGITS_AT_ONCE // len(self.noise) + 1, self._targets.T.copy()
-        normalisers = np.empty(len(predicted))
-        for start in range(0, len(predicted), at_once):
-            logits = predicted[start : start + at_once] @ all_targets
-            highest = logits.max(1)
-            logits -= highest[:, None]
-            normalisers[start : start + at_once] = highest + np.log(np.exp(logits, logits).sum(1))
+        """The natural logarithm of each row's last token's probability after the others.
 
-        scores = -normalisers[which]
+        A lower token gets that of its parent, and `log_lifts` has its own part.
+        """
+        which = 0
+        for column in examples[:, :-1].T:
+            which, distinct = pd.factorize(which * len(self.noise) + column)
+        holders = np.empty(len(distinct), np.int64)
+        holders[which] = np.arange(len(examples))
+        _, predicted = self._predict(examples[holders, :-1])
+        targets = np.minimum(examples[:, -1], self._parent)
+
+        scores = -_normalisers(predicted, self._targets[: self._parent + 1])[which]
         for start in range(0, len(examples), BATCH):
             batch = slice(start, start + BATCH)
-            real = self._targets[examples[batch, -1]]
-            scores[batch] += np.einsum("ij,ij->i", predicted[which[batch]], real)
+            real = self._targets.take(targets[batch], 0)
+            scores[batch] += np.einsum("ij,ij->i", predicted.take(which[batch], 0), real)
         return scores
 
+    def log_lifts(self, examples: np.ndarray) -> np.ndarray:
+        """The logarithm of a lower target's share of its parent over its frequency; 0 for others.
+
+        Each `FAMILY` of lower tokens in a row has the share that their frequencies add up to.
+        """
+        lifts, targets = np.zeros(len(examples)), examples[:, -1]
+        lower = np.flatnonzero(targets > self._parent)
+        families = (targets[lower] - self._parent - 1) // FAMILY
+        for number, members in pd.Series(families).groupby(families).indices.items():
+            at, first = lower[members], self._parent + 1 + number * FAMILY
+            family = slice(first, first + FAMILY)
+            _, predicted = self._predict(examples[at, :-1])
+            logits = np.einsum("ij,ij->i", predicted, self._targets.take(targets[at], 0))
+            usual = np.log(self.noise[targets[at]] / self.noise[family].sum())
+            lifts[at] = logits - _normalisers(predicted, self._targets[family]) - usual
+        return lifts
+
+    @property
+    def _parent(self) -> int:
+        return len(self.noise) - self.n_lower - 1
+
     @property
     def _targets(self) -> np.ndarray:
         return self.table[len(self.noise) : 2 * len(self.noise)]
@@ -115,11 +143,62 @@ class LogBilinear:
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each context's vectors side by side, and what they predict with a 1 for the bias."""
-        inputs = self.table[contexts, :-1].reshape(len(contexts), -1)
+        vectors, inherited = self.table.take(contexts, 0), self.table[self._parent]
+        vectors += np.stack([np.zeros_like(inherited), inherited]).take(contexts > self._parent, 0)
+        inputs = vectors[..., :-1].reshape(len(contexts), -1)
         predicted = np.ones((len(contexts), self.table.shape[1]), self.table.dtype)
         predicted[:, :-1] = inputs @ self._map
         return inputs, predicted
 
+    def _row_gradients(
+        self, examples: np.ndarray, drawn: list[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the table that the examples touch, and the `gradient` in those."""
+        n_tokens, n_columns = len(self.noise), self.table.shape[1]
+        contexts, last = examples[:, :-1], examples[:, -1]
+        inputs, predicted = self._predict(contexts)
+        grouped = predicted.reshape(len(drawn[0]), -1, n_columns)
+        levels = (np.minimum(last, self._parent), last >= 0), (last, last > self._parent)
+        to_predicted, touched, changes = np.zeros_like(predicted), [], []
+        for (targets, in_level), noise in zip(levels, drawn):
+            real, fake = self._targets.take(targets, 0), self._targets.take(noise, 0)
+            real_by_chance, fake_by_chance = (
+                np.log(noise.shape[1] * self.noise[at], dtype=np.float32) for at in (targets, noise)
+            )
+            pull = sigmoid(real_by_chance - np.einsum("ij,ij->i", predicted, real)) * in_level
+            push = sigmoid(grouped @ fake.mT - fake_by_chance[:, None])
+            push *= in_level.reshape(len(noise), -1, 1).astype(push.dtype)
+            to_predicted += pull[:, None] * real - (push @ fake).reshape(predicted.shape)
+            pulled = (pull[:, None] * predicted).compress(in_level, 0)
+            touched += [n_tokens + targets[in_level], n_tokens + noise.ravel()]
+            changes += [pulled, -(push.mT @ grouped).reshape(-1, n_columns)]
+
+        # The 1 that stands against the biases is a constant.
+        to_predicted[:, -1] = 0
+        to_inputs = np.zeros((contexts.size, n_columns), self.table.dtype)
+        to_inputs[:, :-1] = (to_predicted[:, :-1] @ self._map.T).reshape(contexts.size, -1)
+        inherits = (contexts > self._parent).reshape(1, -1).astype(to_inputs.dtype)
+        touched += [contexts.ravel(), [self._parent], np.arange(2 * n_tokens, len(self.table))]
+        changes += [to_inputs, inherits @ to_inputs, inputs.T @ to_predicted]
+        which, rows = pd.factorize(np.concatenate(touched))
+        summed = _sum_by_token(which, np.concatenate(changes), len(rows))
+        return rows, summed.astype(self.table.dtype)
+
+
+def _normalisers(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the logarithm of the summed exponentials of its logits."""
+    at_once, columns = LOGITS_AT_ONCE // len(targets) + 1, targets.T.copy()
+    sums, ones = np.empty(len(predicted)), np.ones(len(targets), targets.dtype)
+    with np.errstate(all="ignore"):
+        for start in range(0, len(predicted), at_once):
+            logits = predicted[start : start + at_once] @ columns
+            sums[start : start + at_once] = np.exp(logits, logits) @ ones
+        normalisers = np.log(sums)
+    # Training keeps the sums near 1, so few need this slower way, which cannot overflow.
+    for row in np.flatnonzero(~(np.abs(normalisers) < SAFE_LOGIT)):
+        normalisers[row] = np.logaddexp.reduce(predicted[row] @ columns, dtype=np.float64)
+    return normalisers
+
 
 def _sum_by_token(tokens: np.ndarray, rows: np.ndarray, n_tokens: int) -> np.ndarray:
     width = rows.shape[1]
