@@ -1,7 +1,9 @@
 """The longest fitting rule wins, also when digests collide. All URLs are made up."""
 
+import pickle
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -69,6 +71,23 @@ def test_verdicts_equal_brute_force(spark, options):
     assert "Exchange" not in plan_of(found)
 
 
+def test_the_index_goes_from_task_to_task_without_being_collected(spark):
+    rules = [(f"host{n}.org", "/", "block") for n in range(1000)]
+    urls = [f"x://host{n}.org/" for n in range(0, 1100, 50)]
+    frame = type(spark.range(0))
+    collect, collected = frame.collect, []
+
+    def recorded(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    context = spark.sparkContext
+    with patch.object(frame, "collect", recorded), patch.object(context, "addFile") as served:
+        found = judged(spark, rules, urls, rows_per_shard=700)
+    assert len(pickle.dumps(collected)) < 1000 and not served.called
+    assert_same_rows(rows_of(found), (brute_force(rules, url) for url in urls))
+
+
 def test_rules_too_many_to_index_are_joined_with_the_same_verdicts(spark, as_if_large):
     rules, urls = random_rules_and_urls()
     found = joined(spark, rules * 2, urls)

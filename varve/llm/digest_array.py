@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -26,11 +26,12 @@ from varve.session import scratch_folder
 SPARK_HASH_SEED = 42
 ROWS_PER_SHARD = 500_000
 MAX_ROWS = 200_000_000
+FILE_END = "\n"
 
 
 @dataclass(frozen=True)
 class DigestArray:
-    """The names of the files that Spark has been told to give every executor, present or future."""
+    """Each shard's path on a shared disk, or the name under which Spark gives it to executors."""
 
     shards: tuple[str, ...]
     digest_bits: int
@@ -42,7 +43,7 @@ class DigestArray:
         shard_numbers, spelled = digests % len(self.shards), pa.array(keys, pa.string())
         found = []
         for number, name in enumerate(self.shards):
-            shard = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).read_all()
+            shard = _mapped(name)
             stored, asked = shard["digest"].to_numpy(), np.flatnonzero(shard_numbers == number)
             first = np.searchsorted(stored, digests[asked])
             n_equal = np.searchsorted(stored, digests[asked], side="right") - first
@@ -57,7 +58,7 @@ class DigestArray:
 def build_digest_array(
     rows: DataFrame, rows_per_shard: int = ROWS_PER_SHARD, digest_bits: int = 64
 ) -> DigestArray:
-    """Sort rows that are unique by `key` into Arrow files, one task for each file.
+    """Sort rows that are unique by `key` into Arrow files, which tasks write to shared space.
 
     Every executor's disk must hold them, so more than `MAX_ROWS` are refused.
     """
@@ -71,16 +72,36 @@ def build_digest_array(
     def sort(number: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         return pa.table({"number": [number[0].as_py()], "content": [_as_file(shard)]})
 
-    by_shard = rows.groupBy(F.pmod("digest", n_shards))
-    files = store(by_shard.applyInArrow(sort, "number bigint, content binary"))
-    empty = _as_file(rows.limit(0).toArrow())
     folder = scratch_folder(spark)
-    names = tuple(f"digests-{uuid4().hex}.arrow" for _ in range(n_shards))
-    for number, name in enumerate(names):
-        found = files.where(F.col("number") == number).first()
-        Files(spark, folder).write(f"{folder}/{name}", found.content if found else empty)
-        spark.sparkContext.addFile(Files(spark, folder).absolute(f"{folder}/{name}"))
-    return DigestArray(names, digest_bits)
+    files = Files(spark, folder)
+    by_shard = rows.groupBy(F.pmod("digest", n_shards))
+    contents = by_shard.applyInArrow(sort, "number bigint, content binary")
+    # The text writer reaches any file system, and writes a value's bytes as they are, then its end.
+    writer = contents.withColumn("content", F.col("content").cast("string")).write
+    writer.partitionBy("number").text(f"{folder}/sorted", compression="none", lineSep=FILE_END)
+
+    empty = _as_file(rows.limit(0).toArrow()) + FILE_END.encode()
+    paths = [files.absolute(f"{folder}/digests-{uuid4().hex}.arrow") for _ in range(n_shards)]
+    for number, path in enumerate(paths):
+        part = f"{folder}/sorted/number={number}"
+        if written := files.names(part):
+            files.move(f"{part}/{written[0]}", path)
+        else:
+            files.write(path, empty)
+    return DigestArray(tuple(_offered(spark, path) for path in paths), digest_bits)
+
+
+def _offered(spark: SparkSession, path: str) -> str:
+    """A file on a shared disk is mapped where it lies. From other stores, executors fetch it."""
+    if path.startswith("file:"):
+        return path.removeprefix("file:")
+    spark.sparkContext.addFile(path)
+    return path.rpartition("/")[2]
+
+
+def _mapped(shard: str) -> pa.Table:
+    file = pa.memory_map(shard if "/" in shard else SparkFiles.get(shard))
+    return pa.ipc.open_file(file.read_buffer(file.size() - len(FILE_END))).read_all()
 
 
 def _as_file(rows: pa.Table) -> bytes:
