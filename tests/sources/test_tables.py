@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import rows_of, scanned_rows, shuffled_rows
+from tests.support import plan_of, rows_of, scanned_rows, shuffled_rows
 from varve.sources import tables
 from varve.sources.buckets import BUCKETS_SETTING
 from varve.sources.tables import ConcurrentWriteError, InvalidKeysError, KeyedTable
@@ -149,3 +149,12 @@ def test_an_empty_bucketed_table_keeps_its_columns(spark, lake, pairs, configure
     table = lake.table("test", "bucketed", ["key"])
     table.overwrite(pairs())
     assert KeyedTable(spark, table.folder, ["key"]).read().columns == ["value", "key"]
+
+
+def test_a_small_table_is_read_without_a_shuffle_or_a_scan_for_each_change(table, pairs):
+    for value in "cdefg":
+        table.upsert(pairs((value, 2)))
+    counted = table.read().groupBy("value").count()
+    assert shuffled_rows(counted) == 0
+    assert plan_of(table.read()).count("FileScan") == 3
+    assert rows_of(counted) == [("a", 1), ("g", 1)]
