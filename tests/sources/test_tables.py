@@ -158,3 +158,16 @@ def test_a_small_table_is_read_without_a_shuffle_or_a_scan_for_each_change(table
     assert shuffled_rows(counted) == 0
     assert plan_of(table.read()).count("FileScan") == 3
     assert rows_of(counted) == [("a", 1), ("g", 1)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_changes_too_many_to_broadcast_do_not_shuffle_the_snapshot(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "FEW_CHANGES_BYTES", 0)
+    monkeypatch.setattr(tables, "FEW_KEYS", 0)
+    table = lake.table("test", "numbers", ["id"])
+    table.upsert(spark.range(20_000).selectExpr("id", "'old' AS value"))
+    table.upsert(spark.range(0, 30_000, 100).selectExpr("int(id) AS id", "'new' AS value"))
+    whole, some = table.read(), table.read_keys_of(spark.range(0, 20_000, 50))
+    assert shuffled_rows(whole) < 2000 and shuffled_rows(some) < 4000
+    assert rows_of(whole.groupBy("value").count()) == [("new", 300), ("old", 19_800)]
+    assert rows_of(some.groupBy("value").count()) == [("new", 200), ("old", 200)]

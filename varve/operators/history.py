@@ -9,7 +9,7 @@ row per day, however often the key was delivered. For finer sequences use `long_
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +23,7 @@ VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 VERSION_NO = "version_no"
 N_STATES = "n_states"
+VERSION_MARKS = (VALID_FROM, VALID_TO, "_state_no", "_continues")
 
 
 def full_history(states: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
@@ -32,30 +33,41 @@ def full_history(states: DataFrame, key: Sequence[str], sequence: str) -> DataFr
 
 
 def change_history(
-    states: DataFrame, key: Sequence[str], sequence: str, untracked: Sequence[str] = ()
+    states: DataFrame,
+    key: Sequence[str],
+    sequence: str,
+    untracked: Sequence[str] = (),
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One version for each run of equal states, with its `version_no` and `n_states`.
 
     All columns are compared but the key, the sequence and the `untracked` ones, which show their
     value in the version's last state. Null equals only null.
+
+    To keep the states as well, pass `store`. It is given them with `VERSION_MARKS` added, and
+    returns them as stored. The versions' spans and values are read off those without a shuffle.
     """
     if unknown := set(untracked) - set(states.columns):
         raise ValueError(f"cannot leave unknown columns untracked: {sorted(unknown)}")
     values = [name for name in states.columns if name not in (*key, sequence)]
     tracked = F.struct(*(name for name in values if name not in untracked))
     timeline = _timeline(key, sequence)
-    last_states = states.withColumns(
+    marked = states.withColumns(
         {
             VALID_TO: F.lead(sequence).over(timeline),
-            "_began": F.first(sequence).over(timeline),
             "_state_no": F.row_number().over(timeline).cast("bigint"),
             "_continues": F.lead(tracked).over(timeline).eqNullSafe(tracked),
         }
-    ).where("NOT _continues")
+    )
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    last_change = F.max(F.when(~F.col("_continues"), F.col(VALID_TO))).over(earlier)
+    began = F.first(sequence).over(timeline)
+    marked = marked.withColumn(VALID_FROM, F.coalesce(last_change, began))
+    last_states = (store(marked) if store else marked).where("NOT _continues")
     return last_states.select(
         *key,
         F.row_number().over(timeline).alias(VERSION_NO),
-        F.coalesce(F.lag(VALID_TO).over(timeline), "_began").alias(VALID_FROM),
+        VALID_FROM,
         VALID_TO,
         (F.col("_state_no") - F.lag("_state_no", default=0).over(timeline)).alias(N_STATES),
         *values,

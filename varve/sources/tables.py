@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from varve.files import Files
 from varve.operators.pruning import FEW_KEYS, survey_keys
 from varve.operators.shape import union_all
+from varve.operators.sieve import sift
 from varve.session import gathered
 from varve.sources.buckets import configured_buckets, read_bucketed, write_bucketed
 
@@ -174,7 +175,7 @@ class StoredTable(ABC):
             if self._files.names(folder):
                 return n_buckets
             rows = rows.limit(0)  # Empty buckets have no file, but the schema needs one.
-        elif kind in (FOLDED, COMPACTED):
+        elif kind == FOLDED:
             rows = rows.repartitionByRange(*self.key)
         if self.key:
             rows = rows.sortWithinPartitions(*self.key)
@@ -255,7 +256,11 @@ class KeyedTable(StoredTable):
             return rows.limit(0)
         near, n_keys = survey_keys(rows, self.key[0])
         nearby, wanted = self._numbered(live).where(near), rows.select(self.key)
-        wanted = F.broadcast(wanted) if n_keys <= FEW_KEYS else wanted.distinct()
+        if n_keys <= FEW_KEYS:
+            wanted = F.broadcast(wanted)
+        else:
+            nearby, _ = sift(nearby, wanted, self.key)
+            wanted = wanted.distinct()
         found = nearby.join(wanted, self.key, "left_semi")
         return (self._last_written(found) if len(live) > 1 else found).drop("_commit")
 
@@ -264,7 +269,10 @@ class KeyedTable(StoredTable):
         return self.read_commits(*self.live_commits()).select(self.key)
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot in the order of its keys, which is cheaper to read."""
+        """Rewrite the table as one snapshot, which is cheaper to read.
+
+        Rows are written by the tasks that read them, so files keep the ranges of keys they had.
+        """
         if len(self.live_commits()) > 1:
             self._commit(self.read(), COMPACTED, "")
 
@@ -301,7 +309,11 @@ class KeyedTable(StoredTable):
         elif len(commits) > 1:
             last_change = changes.groupBy(*self.key).agg(F.max("_commit").alias("_commit"))
             standing = changes.join(last_change, [*self.key, "_commit"], "left_semi")
-        untouched = rows.join(F.broadcast(changes) if are_few else changes, self.key, "left_anti")
+        if are_few:
+            untouched = rows.join(F.broadcast(changes), self.key, "left_anti")
+        else:
+            in_doubt, cleared = sift(rows, changes, self.key)
+            untouched = cleared.unionByName(in_doubt.join(changes, self.key, "left_anti"))
         return union_all([untouched.select(rows.columns), standing.drop("_commit")])
 
     def _merge(

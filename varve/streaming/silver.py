@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.keys import foreign_key, surrogate_key
@@ -10,7 +12,14 @@ from varve.model.entities import END_AT, START_AT, Entity
 from varve.model.feeds import DROP_DATE
 from varve.operators.dedup import latest_per_key
 from varve.operators.expectations import enforce, set_aside
-from varve.operators.history import VALID_FROM, VALID_TO, as_of, change_history, full_history
+from varve.operators.history import (
+    VALID_FROM,
+    VALID_TO,
+    VERSION_MARKS,
+    as_of,
+    change_history,
+    full_history,
+)
 from varve.operators.pruning import near_keys_of
 from varve.operators.shape import clean_text
 from varve.session import materialize, scratch_scope
@@ -53,7 +62,7 @@ class Silver:
     def __init__(self, lake: Lakehouse, entity: Entity) -> None:
         self.entity = entity
         # The business key keeps files in the order of ids, and composite keys with one hash apart.
-        key = [*(entity.silver_names[name] for name in entity.feed.key), entity.surrogate_key]
+        key = [entity.silver_names[name] for name in entity.feed.key]
         self.table = lake.table("silver", entity.name, key)
         self.states = lake.table("silver_states", entity.name, key) if entity.untracked else None
         self.quarantine = lake.log("quarantine", entity.name)
@@ -82,16 +91,16 @@ class Silver:
         checked = enforce(self._without_keyless(batch, tag), self.entity.feed.key_rules)
         arrivals = prepare(checked, self.entity, DROP_DATE, *POSITION_IN_DROP)
         arrivals = self._with_parents(arrivals.withColumnRenamed(DROP_DATE, START_AT))
-        known = (self.states or self.table).read_keys_of(arrivals).drop(END_AT)
-        candidates = arrivals.unionByName(known, allowMissingColumns=True)
+        known = (self.states or self.table).read_keys_of(arrivals).drop(END_AT, *VERSION_MARKS)
+        whole, hashed = arrivals.unionByName(known, allowMissingColumns=True), self._hashed_keys()
+        candidates = whole.drop(*hashed)
         if few_repeats:
             deal = candidates.repartition if self.table.exists() else candidates.repartitionByRange
             candidates = deal(*self.table.key)
         states = latest_per_key(candidates, [*self.table.key, START_AT], POSITION_IN_DROP)
-        versions = self._versions(states, tag)
-        self.table.replace_groups(
-            versions.withColumnsRenamed({VALID_FROM: START_AT, VALID_TO: END_AT}), tag
-        )
+        versions = self._versions(states, tag).withColumns(hashed)
+        spans = versions.withColumnsRenamed({VALID_FROM: START_AT, VALID_TO: END_AT})
+        self.table.replace_groups(spans.select(*whole.columns, END_AT), tag)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*POSITION_IN_DROP)
@@ -108,6 +117,15 @@ class Silver:
         )
         return as_of(rows, versions, by, at=at).drop(VALID_FROM, VALID_TO)
 
+    def _hashed_keys(self) -> dict[str, Column]:
+        """The keys that follow from a row's ids. They do not compress, so they are added last."""
+        entity = self.entity
+        return {entity.surrogate_key: surrogate_key(*self.table.key)} | {
+            name: foreign_key(entity.silver_names[column])
+            for column, name in entity.foreign_keys.items()
+            if column not in entity.looked_up
+        }
+
     def _with_parents(self, arrivals: DataFrame) -> DataFrame:
         """Look up the parents' versions of each row's day, and clear the keys that find none."""
         for column, parent in self._parents.items():
@@ -123,11 +141,10 @@ class Silver:
         entity, untracked = self.entity, list(POSITION_IN_DROP)
         for column in entity.untracked:
             untracked.append(entity.silver_names[column])
-            untracked += [entity.foreign_keys[column]] if column in entity.parents else []
+            untracked += [entity.foreign_keys[column]] if column in entity.looked_up else []
         untracked += map(entity.parent_since, entity.looked_up)
-        stored = self.states.replace_groups(states, tag)
-        versions = change_history(stored, self.table.key, START_AT, untracked)
-        return versions.select(*stored.withColumnRenamed(START_AT, VALID_FROM).columns, VALID_TO)
+        store = partial(self.states.replace_groups, tag=tag)
+        return change_history(states, self.table.key, START_AT, untracked, store)
 
     def _without_keyless(self, batch: DataFrame, tag: str) -> DataFrame:
         if not self.entity.feed.key_may_be_null:
