@@ -10,12 +10,13 @@ from datetime import date, datetime, time
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from varve.expected import expand
 from varve.model.calendar import SEED_DATE
@@ -123,6 +124,26 @@ def scanned_rows(frame: DataFrame) -> int:
     return _measured(frame, "Scan parquet", "numOutputRows")
 
 
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, has the bytes that each of its stages shuffled."""
+    context, group, sizes = spark.sparkContext._jsc.sc(), uuid4().hex, []
+
+    def last_stage() -> int:
+        spark.sparkContext.setJobGroup(group, "")
+        spark.range(1).collect()
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds)
+
+    first = last_stage()
+    yield sizes
+    for stage in range(first, last_stage()):
+        if context.statusTracker().getStageInfo(stage).isDefined():
+            sizes.append(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes())
+
+
 def _measured(frame: DataFrame, step: str, metric: str) -> int:
     def below(node) -> int:
         if node.nodeName().endswith("QueryStage"):

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.operators.shape import union_all
+from varve.session import materialize
+
 BLOCK_BITS = 19
 WORDS_PER_BLOCK = 4
 
@@ -30,3 +33,15 @@ def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame
     passes = F.expr(f"coalesce({all_set}, false)")
     own = ("_hash", *sieve.columns)
     return probed.where(passes).drop(*own), probed.where(~passes).drop(*own)
+
+
+def split_contested(
+    rows: DataFrame, key: Sequence[str], *others: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, here or in `others`, and those that do not.
+
+    Only the keys are shuffled to find out.
+    """
+    keys = union_all(part.select(*key) for part in (rows, *others))
+    counted = keys.groupBy(*key).agg(F.count("*").alias("_rows"))
+    return sift(rows, materialize(counted.where("_rows > 1").select(*key), gather=True), key)

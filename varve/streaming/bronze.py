@@ -15,11 +15,12 @@ from varve.model.feeds import DROP_DATE, DROP_ROW, FOLDER_DATE, LANDED_AT, Feed
 from varve.operators.dedup import latest_per_key
 from varve.operators.expectations import broken_rules
 from varve.operators.shape import union_all
-from varve.session import gathered, materialize
+from varve.operators.sieve import split_contested
+from varve.session import ONE_TASK_BYTES, gathered, materialize
 from varve.sources.lakehouse import Lakehouse
 from varve.sources.layouts import Drift, Layout, find_layouts
 from varve.streaming.batches import drain, empty_batch
-from varve.streaming.dedup import first_arrivals, stored_matches
+from varve.streaming.dedup import first_arrivals, stored_matches, stored_nearby
 
 INGEST_TS = "_ingest_ts"
 INGEST_DATE = "_ingest_date"
@@ -71,15 +72,17 @@ class Bronze:
         def take(listed: DataFrame, tag: str) -> None:
             sizes = dict(listed.collect())
             layouts = find_layouts(self._landing.spark, list(sizes))
-            rows = gathered(self._landing.unite(self.feed, layouts), sum(sizes.values()))
+            n_bytes = sum(sizes.values())
+            rows = gathered(self._landing.unite(self.feed, layouts), n_bytes)
+            is_large = n_bytes > ONE_TASK_BYTES
             self._report_drift(layouts, tag)
-            n_parts = math.ceil(sum(sizes.values()) / (max_bytes_per_batch or math.inf))
+            n_parts = math.ceil(n_bytes / (max_bytes_per_batch or math.inf))
             if (n_parts := min(n_parts, len(sizes))) <= 1:
-                self.apply(rows, tag, clock)
+                self.apply(rows, tag, clock, is_large)
                 return
             for first, last in _arrival_spans(rows, n_parts):
                 part = rows.where(F.to_date(LANDED_AT).between(first, last))
-                self.apply(part, f"{tag}-{first}-{last}", clock)
+                self.apply(part, f"{tag}-{first}-{last}", clock, is_large)
 
         drain(self._landing.new_files(self.feed), self._checkpoint, take)
         if not self.log.exists():
@@ -91,10 +94,14 @@ class Bronze:
         if not self.log.exists():
             self.apply(empty_batch(stream), "empty", clock)
 
-    def apply(self, batch: DataFrame, tag: str, clock: datetime) -> None:
-        """Append a batch's new rows, and a receipt that counts all its rows by drop date."""
+    def apply(self, batch: DataFrame, tag: str, clock: datetime, is_large: bool = False) -> None:
+        """Append a batch's new rows, and a receipt that counts all its rows by drop date.
+
+        Of a batch that `is_large`, only the rows that have a rival for their key are shuffled.
+        """
         self.receipts.append(batch.groupBy(DROP_DATE).agg(F.count("*").alias("landed_rows")), tag)
-        warned = self._admit(batch).withColumn(WARNINGS, broken_rules(self.feed.rules))
+        admitted = self._admit_many(batch) if is_large else self._admit(batch)
+        warned = admitted.withColumn(WARNINGS, broken_rules(self.feed.rules))
         stamped = with_ingest_columns(warned, clock)
         if commits := self.log.commits():
             # The table is read in the schema of its last write, so that must never narrow.
@@ -118,6 +125,14 @@ class Bronze:
         admitted = batch if self.keep_repeats else first_arrivals(batch, self.log, self.feed.key)
         return admitted.withColumn(IS_CORRECTION, F.lit(False))
 
+    def _admit_many(self, batch: DataFrame) -> DataFrame:
+        if self.keep_repeats:
+            return self._admit(batch)
+        key = [*self.feed.key, DROP_DATE] if self.feed.versioned else self.feed.key
+        stored = [stored_nearby(batch, self.log.read(), key)[0]] if self.log.exists() else []
+        contested, alone = split_contested(batch, key, *stored)
+        return alone.withColumn(IS_CORRECTION, F.lit(False)).unionByName(self._admit(contested))
+
     def _new_states(self, batch: DataFrame) -> DataFrame:
         key = [*self.feed.key, DROP_DATE]
         states = latest_per_key(batch, key, POSITION_IN_DROP)

@@ -35,20 +35,28 @@ from varve.streaming.batches import drain
 MAX_DELAY_DAYS = 7
 
 
+def stored_nearby(
+    arrivals: DataFrame, stored: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """The stored rows within the arrivals' range of days and ids, and the number of arrivals."""
+    extremes = (F.struct(F.min(name), F.max(name)) for name in key)
+    n_arrivals, *ranges = arrivals.agg(F.count("*"), *extremes).first()
+    for name, (least, greatest) in zip(key, ranges):
+        stored = stored.where(F.col(name).between(least, greatest) | F.isnull(name))
+    return stored, n_arrivals
+
+
 def stored_matches(arrivals: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that share a key with `arrivals`, where null matches null.
 
     Only stored files within the arrivals' range of days and ids are read. When the arrivals are
     few, their keys are broadcast and the stored rows are not shuffled.
     """
-    extremes = (F.struct(F.min(name), F.max(name)) for name in key)
-    n_arrivals, *ranges = arrivals.agg(F.count("*"), *extremes).first()
-    for name, (least, greatest) in zip(key, ranges):
-        stored = stored.where(F.col(name).between(least, greatest) | F.isnull(name))
+    nearby, n_arrivals = stored_nearby(arrivals, stored, key)
     identity = F.struct(*key).alias("_key")
     wanted = arrivals.select(identity)
     wanted = F.broadcast(wanted) if n_arrivals <= FEW_KEYS else wanted
-    return stored.select("*", identity).join(wanted, "_key", "left_semi")
+    return nearby.select("*", identity).join(wanted, "_key", "left_semi")
 
 
 def first_arrivals(
