@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, shuffled_bytes
+from tests.support import files_under, rows_of, shuffled_bytes
+from varve.jobs.intake import load_history
 from varve.model.feeds import MEMBERS
 from varve.operators.shape import conform
 from varve.plans.medallion import DEFAULT_CLOCK
+from varve.sources.archive import FeedArchive
 from varve.streaming.bronze import Bronze
 
 DAY = date(2025, 1, 1)
@@ -38,3 +40,16 @@ def test_bronze_shuffles_only_the_rows_that_have_a_rival(spark, lake):
         assert 0 < sum(sizes) < NAME_BYTES / 4
     counts = bronze.log.read().groupBy("_is_correction", "drop_row").agg(F.count("*"))
     assert rows_of(counts) == [(False, 1, 2 * N_MEMBERS), (True, 2, 3)]
+
+
+def test_history_is_landed_and_loaded_without_shuffling_its_large_drops(spark, lake, tmp_path):
+    archive, later = FeedArchive(spark, str(tmp_path)), date(2025, 1, 2)
+    renamed = members(spark, last=10, row=2, day=later)
+    members(spark).union(renamed).write.parquet(archive.path(MEMBERS.name))
+    with shuffled_bytes(spark) as sizes:
+        load_history(lake, archive, MEMBERS)
+    assert 0 < sum(sizes) < NAME_BYTES / 4
+    assert len(files_under(lake.landing.folder(MEMBERS, later))) == 1
+    assert lake.landing.read(MEMBERS).count() == N_MEMBERS + 10
+    shown = ("member_id", "last_name")
+    assert rows_of(lake.base(MEMBERS).read(), *shown) == rows_of(archive.current(MEMBERS), *shown)
