@@ -2,13 +2,16 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import files_under, rows_of, shuffled_bytes
 from varve.jobs.intake import load_history
+from varve.model.entities import MEMBER
 from varve.model.feeds import MEMBERS
 from varve.operators.shape import conform
 from varve.plans.medallion import DEFAULT_CLOCK
+from varve.plans.views import _changes
 from varve.sources.archive import FeedArchive
 from varve.streaming.bronze import Bronze
 
@@ -53,3 +56,19 @@ def test_history_is_landed_and_loaded_without_shuffling_its_large_drops(spark, l
     assert lake.landing.read(MEMBERS).count() == N_MEMBERS + 10
     shown = ("member_id", "last_name")
     assert rows_of(lake.base(MEMBERS).read(), *shown) == rows_of(archive.current(MEMBERS), *shown)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_two_readings_of_a_table_are_compared_without_shuffling_its_values(spark, lake):
+    def changes(*rows):
+        return spark.createDataFrame(list(rows), "member_id bigint, email string, phone string")
+
+    table = lake.table("test", "members", ["member_id"])
+    table.overwrite(members(spark).select("member_id", "last_name", "email", "phone"))
+    table.upsert(changes((1, "x", None), (2, "x", None)))
+    before = spark.sql(table.as_sql())
+    table.upsert(changes((1, None, "x"), (2, "x", None), (-1, None, None)))
+    with shuffled_bytes(spark) as sizes:
+        counts = rows_of(_changes(MEMBER, before, spark.sql(table.as_sql())))
+    assert counts == [(N_MEMBERS, N_MEMBERS + 1, 1, 1)]
+    assert 0 < sum(sizes) < NAME_BYTES / 2

@@ -88,10 +88,15 @@ def gold_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _changes(entity: Entity, before: DataFrame, after: DataFrame) -> DataFrame:
     key = [entity.gold_name(name) for name in entity.feed.key]
-    old, new = before.select(*key, F.struct("*").alias("old")), F.struct("*").alias("new")
-    return old.join(after.select(*key, new), key, "full").selectExpr(
+    return _digests(before, key, "old").join(_digests(after, key, "new"), key, "full").selectExpr(
         "count(old) AS rows_before",
         "count(new) AS rows_after",
         "count_if(old IS NULL) AS inserted_rows",
         "count_if(old != new) AS updated_rows",
     )
+
+
+def _digests(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Each row's key and a 64-bit hash of its values. A hash skips nulls, so they are flagged."""
+    parts = (part for column in rows.columns for part in (F.isnull(column), F.col(column)))
+    return rows.select(*key, F.xxhash64(*parts).alias(name))

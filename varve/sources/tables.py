@@ -43,6 +43,9 @@ MIN_COMPACTION_BYTES = 16 << 20
 FEW_CHANGES_BYTES = 4 << 20
 """The keys of change sets up to this size are sent to every task that reads the snapshot."""
 
+MAX_HINTED_KEYS = 2_000_000
+"""A statement asks that the keys of the change sets be broadcast if they are at most this many."""
+
 COMMIT_OF_FILE = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
 
 
@@ -234,12 +237,15 @@ class KeyedTable(StoredTable):
         paths = (self._files.absolute(self._path(commit)) for commit in live)
         sources = [f"parquet.`{path.replace('`', '``')}`" for path in paths]
         same_key = " AND ".join(f"later.`{name}` = own.`{name}`" for name in self.key)
+        are_few = len(live) > 1 and self.read_commits(*live[1:]).count() <= MAX_HINTED_KEYS
         parts = []
         for number, commit in enumerate(live):
+            hint = "/*+ BROADCAST(later) */ " if are_few and commit != live[-1] else ""
             held = self.read_commits(commit).columns
             values = (f"`{name}`" if name in held else f"NULL AS `{name}`" for name in columns)
             unless = (f" ANTI JOIN {later} later ON {same_key}" for later in sources[number + 1 :])
-            parts.append(f"SELECT {', '.join(values)} FROM {sources[number]} own{''.join(unless)}")
+            source = f"{sources[number]} own{''.join(unless)}"
+            parts.append(f"SELECT {hint}{', '.join(values)} FROM {source}")
         return "\nUNION ALL\n".join(parts)
 
     def keep_current(self, part: DataFrame) -> Callable[[], DataFrame]:
