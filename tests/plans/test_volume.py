@@ -5,13 +5,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import files_under, rows_of, shuffled_bytes
+from tests.support import assert_matches_sql, files_under, plan_of, rows_of, shuffled_bytes
+from varve.expected import expected_sql
 from varve.jobs.intake import load_history
 from varve.model.entities import MEMBER
 from varve.model.feeds import MEMBERS
 from varve.operators.shape import conform
 from varve.plans.medallion import DEFAULT_CLOCK
 from varve.plans.views import _changes
+from varve.reports import quality
 from varve.sources.archive import FeedArchive
 from varve.streaming.bronze import Bronze
 
@@ -72,3 +74,13 @@ def test_two_readings_of_a_table_are_compared_without_shuffling_its_values(spark
         counts = rows_of(_changes(MEMBER, before, spark.sql(table.as_sql())))
     assert counts == [(N_MEMBERS, N_MEMBERS + 1, 1, 1)]
     assert 0 < sum(sizes) < NAME_BYTES / 2
+
+
+def test_the_lateness_report_takes_more_tasks_for_more_rows(spark, unruly_dir, monkeypatch):
+    archive = FeedArchive(spark, unruly_dir)
+    n_rows = sum(archive.rows(feed).count() for feed in quality.BUSIEST_FEEDS)
+    per_task = n_rows // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", per_task)
+    report = quality.landing_lateness_report(spark, unruly_dir)
+    assert plan_of(report).count(f", {n_rows // per_task + 1}), REPARTITION_BY_NUM") == 2
+    assert_matches_sql(report, expected_sql(quality.landing_lateness_report), unruly_dir)

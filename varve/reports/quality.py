@@ -24,6 +24,11 @@ BUSIEST_FEEDS = (
 )
 ADMITTED_ONCE = (feeds.ADDRESSES, feeds.CLUBS, feeds.COMPETITIONS, feeds.RESULTS)
 
+# Rows of a few numbers shuffle so compactly that partitions cut by bytes would not fit in memory.
+ROWS_PER_TASK = 250_000
+# The rows of one id in one drop are counted in up to this many shares, each by a task of its own.
+SHARES_PER_ID = 1024
+
 
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed rows pass and break each warning rule of each feed."""
@@ -42,21 +47,34 @@ def landing_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
             DROP_DATE, F.col(feed.id).alias("id"), DROP_ROW, landing_delay().alias("delay")
         )
 
-    distinct_rows = (
-        labelled("table_name", {feed.name: deliveries(feed) for feed in BUSIEST_FEEDS})
-        .groupBy("table_name", DROP_DATE, "id", DROP_ROW)
+    rows = labelled("table_name", {feed.name: deliveries(feed) for feed in BUSIEST_FEEDS})
+    n_tasks = max(rows.count() // ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    record = ("table_name", DROP_DATE, "id")
+    totals = [F.sum(name).alias(name) for name in ("copies", "different", "late")]
+    totals.append(F.max("delay").alias("delay"))
+    records = (
+        rows.withColumn("share", F.pmod(F.xxhash64(DROP_ROW), SHARES_PER_ID))
+        .repartition(n_tasks, *record, "share")
+        .groupBy(*record, "share", DROP_ROW)
         .agg(
             F.count("*").alias("copies"),
+            F.lit(1).alias("different"),
             F.count_if(F.col("delay") > 0).alias("late"),
             F.max("delay").alias("delay"),
         )
+        .groupBy(*record, "share")
+        .agg(*totals)
+        .repartition(n_tasks, *record)
+        .groupBy(*record)
+        .agg(*totals)
     )
-    return distinct_rows.groupBy("table_name", DROP_DATE).agg(
+    has_id = F.isnotnull("id")
+    return records.groupBy("table_name", DROP_DATE).agg(
         F.sum("copies").alias("n_rows"),
-        sum_or_zero(F.when(F.isnull("id"), F.col("copies"))).alias("null_id_rows"),
-        F.count_distinct("id").alias("n_ids"),
-        sum_or_zero(F.when(F.isnotnull("id"), F.col("copies") - 1)).alias("repeated_rows"),
-        (F.count("id") - F.count_distinct("id")).alias("superseded_rows"),
+        sum_or_zero(F.when(~has_id, F.col("copies"))).alias("null_id_rows"),
+        F.count("id").alias("n_ids"),
+        sum_or_zero(F.when(has_id, F.col("copies") - F.col("different"))).alias("repeated_rows"),
+        sum_or_zero(F.when(has_id, F.col("different") - 1)).alias("superseded_rows"),
         F.sum("late").alias("late_rows"),
         F.max("delay").alias("max_delay_days"),
     )
