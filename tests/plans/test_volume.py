@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, files_under, plan_of, rows_of, shuffled_bytes
 from varve.expected import expected_sql
+from varve.files import Files
 from varve.jobs.intake import load_history
 from varve.model.entities import MEMBER
 from varve.model.feeds import MEMBERS
 from varve.operators.shape import conform
-from varve.plans.medallion import DEFAULT_CLOCK
+from varve.plans.medallion import DEFAULT_CLOCK, refresh
 from varve.plans.views import _changes
 from varve.reports import quality
 from varve.sources.archive import FeedArchive
@@ -84,3 +85,10 @@ def test_the_lateness_report_takes_more_tasks_for_more_rows(spark, unruly_dir, m
     report = quality.landing_lateness_report(spark, unruly_dir)
     assert plan_of(report).count(f", {n_rows // per_task + 1}), REPARTITION_BY_NUM") == 2
     assert_matches_sql(report, expected_sql(quality.landing_lateness_report), unruly_dir)
+
+
+def test_every_layer_is_stored_compactly(spark, lake):
+    lake.landing.deliver(MEMBERS, members(spark))
+    refresh(lake, DEFAULT_CLOCK, [MEMBER])
+    for layer in ("landing", "bronze", "silver", "gold"):
+        assert Files(spark, lake.root).size(f"{lake.root}/{layer}") < 0.75 * NAME_BYTES

@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+COMPRESSION = "zstd"
+"""The codec of landed files and stored tables. Every row is written once for each layer."""
+
 
 class Files:
     """The Hadoop file system that holds `location`."""

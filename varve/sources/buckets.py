@@ -14,6 +14,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from varve.files import COMPRESSION
+
 BUCKETS_SETTING = "spark.varve.snapshotBuckets"
 
 
@@ -26,7 +28,7 @@ def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], n_buckets:
     """Write one sorted file per bucket into an empty folder."""
     writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key)
     with _table_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=folder)
+        writer.saveAsTable(name, format="parquet", path=folder, compression=COMPRESSION)
 
 
 def read_bucketed(

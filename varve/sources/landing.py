@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from varve.files import Files
+from varve.files import COMPRESSION, Files
 from varve.functions.ingest import folder_date
 from varve.functions.values import holds
 from varve.model.feeds import (
@@ -80,7 +80,7 @@ class LandingZone:
         """Replace the content of one day's, or one owner's, folder. No rows write nothing."""
         if even_if_empty or not rows.isEmpty():
             staged = self._files.temporary_folder(f"{self.root}/_staging")
-            rows.write.mode("append").parquet(staged)
+            rows.write.mode("append").parquet(staged, compression=COMPRESSION)
             self._swap_in(staged, self.folder(feed, day, owner))
 
     def export_drops(self, feed: Feed, rows: DataFrame, owner: Column | None = None) -> None:
@@ -181,7 +181,7 @@ class LandingZone:
             moved = labelled.where(moves).hint("rebalance", "drop")
             labelled = labelled.where(~holds(moves)).union(moved)
         content = labelled.drop(DROP_DATE, *left_out)
-        content.write.mode("append").partitionBy("drop").parquet(staging)
+        content.write.mode("append").partitionBy("drop").parquet(staging, compression=COMPRESSION)
         table = f"{self.root}/{feed.name}"
         return [
             (f"{staging}/{name}", f"{table}/{name.removeprefix('drop=').replace('+', '/', 1)}")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.files import Files
+from varve.files import COMPRESSION, Files
 from varve.operators.pruning import FEW_KEYS, survey_keys
 from varve.operators.shape import union_all
 from varve.operators.sieve import sift
@@ -182,7 +182,7 @@ class StoredTable(ABC):
             rows = rows.repartitionByRange(*self.key)
         if self.key:
             rows = rows.sortWithinPartitions(*self.key)
-        rows.write.mode("append").parquet(folder)
+        rows.write.mode("append").parquet(folder, compression=COMPRESSION)
         return 0
 
 
