@@ -23,6 +23,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def release_memory() -> None:
+    """Give the memory of freed arrays back to the system.
+
+    An executor keeps its idle Python workers, and each would go on holding the most it ever took.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # NumPy draws on the same allocator.
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 

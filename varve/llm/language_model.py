@@ -134,7 +134,8 @@ class LanguageModel:
             base_score: the log10 of its probability by the counts alone, each raised by one.
             score: the log10 of its probability by the model.
         """
-        scored = store(self._score_common(docs).withColumn("row", F.monotonically_increasing_id()))
+        numbered = self._score_common(docs).withColumn("row", F.monotonically_increasing_id())
+        scored = store(numbered, small_batches=False)
         listed = F.inline(F.arrays_zip("uncommon", "lifts")).alias("token", "lift")
         counted = lookup(scored.select("row", listed), self.counts, "token", how="inner")
         rest = counted.groupBy("row").agg(
@@ -268,7 +269,8 @@ def _train_copies(
     scale = F.col("n_seen").cast("double") * STEPS_PER_UNIT
     steps = (F.sum((scale * F.col(name)).cast("bigint")).alias(name) for name in weights)
     by_row = texts.mapInArrow(train, schema).groupBy("row")
-    summed = store(by_row.agg(F.sum("n_seen").alias("n_seen"), *steps)).toArrow()
+    totals = by_row.agg(F.sum("n_seen").alias("n_seen"), *steps)
+    summed = store(totals, small_batches=False).toArrow()
     if not len(summed):
         return network
     rows, n_seen, *sums = (column.to_numpy() for column in summed.columns)

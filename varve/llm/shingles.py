@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.arrays import Ragged, mix
+from varve.llm.arrays import Ragged, mix, release_memory
 from varve.llm.sharing import store
 from varve.llm.text import chunks, hashed_words, utf8
 from varve.operators.joins import lookup
@@ -97,6 +97,7 @@ def count_unshared(texts: DataFrame, n_shingles: int, similarity: Similarity) ->
     def add_up(bucket: pa.Table) -> pa.Table:
         holders, counts = (Ragged.of_arrow(bucket[name]).values for name in ("holders", "counts"))
         totals = pd.Series(counts, dtype=np.int64).groupby(holders).sum()
+        release_memory()
         return pa.table({"doc_id": totals.index, "n_unshared": totals})
 
     return (

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from varve.llm.arrays import GOLDEN, Ragged, mix
+from varve.llm.arrays import GOLDEN, Ragged, mix, release_memory
 
 WHITESPACE = " \t\n\v\f\r"
 CHUNK_BYTES = 1 << 20
@@ -29,12 +29,16 @@ FOLDED_WORDS = word_table(fold_case=True)
 def chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds at most `size` bytes of text and one row."""
+    """Cut batches between rows, so that each holds at most `size` bytes of text and one row.
+
+    After the last, the memory that the work on them has freed is released.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         numbers = np.cumsum(lengths, dtype=np.int64) // size
         for start, stop in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
             yield batch.slice(start, stop - start)
+    release_memory()
 
 
 def utf8(texts: pa.Array) -> Ragged:
