@@ -144,3 +144,23 @@ def test_the_gradient_adds_up_the_objectives_of_both_levels():
     nudges = 1e-6 * np.eye(network.table.size).reshape(-1, *network.table.shape)
     slopes = [(objective(network.table + n) - objective(network.table - n)) / 2e-6 for n in nudges]
     assert network.gradient(examples, upper, lower).ravel() == pytest.approx(slopes, abs=1e-5)
+
+
+@pytest.mark.parametrize(("context", "spread"), [(1, 0.5), (2, 0.5), (3, 0.5), (2, 3)])
+def test_probabilities_equal_a_plain_softmax(context, spread):
+    generator = np.random.default_rng(3)
+    start = LogBilinear.untrained(np.ones(600), context, width=3, seed=1)
+    table = generator.normal(0, spread, start.table.shape).astype(np.float32)
+    examples = generator.integers(0, 600, (2000, context + 1))
+    predicted = table[examples[:, :-1], :-1].reshape(2000, -1).astype(float) @ table[1200:, :-1]
+    logits = predicted @ table[600:1200, :-1].T + table[600:1200, -1]
+    expected = logits[np.arange(2000), examples[:, -1]] - np.logaddexp.reduce(logits, 1)
+    found = replace(start, table=table).log_probabilities(examples)
+    assert found == pytest.approx(expected, abs=2e-5 * spread**3)
+
+
+def test_exponentials_are_taken_for_each_token_and_not_for_each_context(monkeypatch):
+    network, exp, sizes = random_network(100), np.exp, []
+    monkeypatch.setattr(np, "exp", lambda given, *out: sizes.append(given.size) or exp(given, *out))
+    network.log_probabilities(np.array(list(np.ndindex(100, 100, 1))))
+    assert sum(sizes) == 2 * 100 * 100

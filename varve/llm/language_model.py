@@ -34,6 +34,8 @@ from varve.operators.joins import lookup
 
 END = 0
 CHUNK_BYTES = 1 << 22
+# Scoring does part of its work once for each different token of a chunk.
+SCORING_CHUNK_BYTES = 10 << 20
 LEAST_SQUARES = 1e-3
 # Weighted changes are summed in whole steps, so that the order of the rows makes no difference.
 STEPS_PER_UNIT = 1 << 10
@@ -168,7 +170,7 @@ class LanguageModel:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = shared.value
-            for chunk in chunks(batches, CHUNK_BYTES):
+            for chunk in chunks(batches, SCORING_CHUNK_BYTES):
                 tokens = _tokens(chunk["text"])
                 places = common.places(tokens)
                 examples = common.examples(tokens, places, network.context)

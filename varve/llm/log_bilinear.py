@@ -27,6 +27,10 @@ INITIAL_SPREAD = 0.1
 LOGITS_AT_ONCE = 1 << 17
 # Single precision holds the exponential of any number up to this size.
 SAFE_LOGIT = 60
+TARGETS_AT_ONCE = 256
+PAIRS_AT_ONCE = 256
+# The commonest halves of contexts meet so many others that it pays to multiply them with all.
+COMMON_HALVES = 32
 FAMILY = 128
 NO_TOKENS = np.empty(0)
 
@@ -97,19 +101,18 @@ class LogBilinear:
 
         A lower token gets that of its parent, and `log_lifts` has its own part.
         """
-        which = 0
-        for column in examples[:, :-1].T:
-            which, distinct = pd.factorize(which * len(self.noise) + column)
-        holders = np.empty(len(distinct), np.int64)
-        holders[which] = np.arange(len(examples))
-        _, predicted = self._predict(examples[holders, :-1])
-        targets = np.minimum(examples[:, -1], self._parent)
-
-        scores = -_normalisers(predicted, self._targets[: self._parent + 1])[which]
+        contexts, targets = examples[:, :-1], np.minimum(examples[:, -1], self._parent)
+        far_of, far = self._halves(contexts, slice(0, self.context - 1))
+        near_of, near = self._halves(contexts, slice(self.context - 1, self.context))
+        far[:, -1] = 1
+        pairs, which = np.unique(far_of * len(near) + near_of, return_inverse=True)
+        upper = self._targets[: self._parent + 1]
+
+        scores = -_paired_normalisers(far, near, *np.divmod(pairs, len(near)), upper)[which]
         for start in range(0, len(examples), BATCH):
             batch = slice(start, start + BATCH)
-            real = self._targets.take(targets[batch], 0)
-            scores[batch] += np.einsum("ij,ij->i", predicted.take(which[batch], 0), real)
+            predicted = far.take(far_of[batch], 0) + near.take(near_of[batch], 0)
+            scores[batch] += np.einsum("ij,ij->i", predicted, upper.take(targets[batch], 0))
         return scores
 
     def log_lifts(self, examples: np.ndarray) -> np.ndarray:
@@ -150,6 +153,23 @@ class LogBilinear:
         predicted[:, :-1] = inputs @ self._map
         return inputs, predicted
 
+    def _halves(self, contexts: np.ndarray, places: slice) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each context's tokens in these places, and what each adds to a prediction.
+
+        The commonest come first.
+        """
+        which = np.zeros(len(contexts), np.int64)
+        for column in contexts[:, places].T:
+            which, _ = pd.factorize(which * len(self.noise) + column)
+        by_count = np.argsort(-np.bincount(which), kind="stable")
+        holders = np.empty(len(by_count), np.int64)
+        holders[which] = np.arange(len(contexts))
+        inputs, predicted = self._predict(contexts[holders[by_count]])
+        width, added = self._map.shape[1], np.zeros_like(predicted)
+        own = slice(places.start * width, places.stop * width)
+        added[:, :-1] = inputs[:, own] @ self._map[own]
+        return np.argsort(by_count)[which], added
+
     def _row_gradients(
         self, examples: np.ndarray, drawn: list[np.ndarray]
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -200,6 +220,44 @@ def _normalisers(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return normalisers
 
 
+def _paired_normalisers(
+    far: np.ndarray, near: np.ndarray, far_of: np.ndarray, near_of: np.ndarray, targets: np.ndarray
+) -> np.ndarray:
+    """The `_normalisers` of the predicted vectors `far[far_of] + near[near_of]`.
+
+    The exponential of a sum is the product of its halves' exponentials. So those are taken once for
+    each half, of which there are far fewer than pairs, and a pair costs only a dot product.
+    """
+    common_far = far_of < COMMON_HALVES
+    common_near = (near_of < COMMON_HALVES) & ~common_far
+    rare = ~(common_far | common_near)
+    rare_far, rare_near = far_of[rare], near_of[rare]
+    sums, rare_sums = np.empty(len(far_of)), np.zeros(len(rare_far))
+    dots = np.empty(len(rare_far), targets.dtype)
+    by_far = by_near = far_sizes = near_sizes = np.float64(0)
+    with np.errstate(all="ignore"):
+        for block in np.array_split(targets, max(len(targets) // TARGETS_AT_ONCE, 1)):
+            left, right, ones = far @ block.T, near @ block.T, np.ones(len(block), block.dtype)
+            far_sizes += np.exp(left, left) @ ones
+            near_sizes += np.exp(right, right) @ ones
+            by_far += right @ left[:COMMON_HALVES].T
+            by_near += left @ right[:COMMON_HALVES].T
+            for start in range(0, len(dots), PAIRS_AT_ONCE):
+                some = slice(start, start + PAIRS_AT_ONCE)
+                np.vecdot(left.take(rare_far[some], 0), right.take(rare_near[some], 0), dots[some])
+            rare_sums += dots
+            del left, right
+        sums[common_far] = by_far[near_of[common_far], far_of[common_far]]
+        sums[common_near] = by_near[far_of[common_near], near_of[common_near]]
+        sums[rare] = rare_sums
+        normalisers = np.log(sums)
+        # A factor that fell to zero matters only if the other one is huge compared with the sum.
+        least = math.exp(-SAFE_LOGIT) * (1 + far_sizes[far_of] + near_sizes[near_of])
+        unsafe = ~(np.isfinite(sums) & (sums > least))
+    normalisers[unsafe] = _normalisers(far[far_of[unsafe]] + near[near_of[unsafe]], targets)
+    return normalisers
+
+
 def _sum_by_token(tokens: np.ndarray, rows: np.ndarray, n_tokens: int) -> np.ndarray:
     width = rows.shape[1]
     cells = tokens.reshape(-1, 1) * width + np.arange(width)
