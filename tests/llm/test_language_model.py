@@ -6,11 +6,12 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, fold, prose, words_of
 from tests.support import assert_same_rows, rows_of
-from varve.llm.language_model import LanguageModel, ModelSize
+from varve.llm.language_model import LanguageModel, ModelSize, _tokens
 from varve.llm.log_bilinear import FAMILY, LogBilinear
 
 
@@ -164,3 +165,58 @@ def test_exponentials_are_taken_for_each_token_and_not_for_each_context(monkeypa
     monkeypatch.setattr(np, "exp", lambda given, *out: sizes.append(given.size) or exp(given, *out))
     network.log_probabilities(np.array(list(np.ndindex(100, 100, 1))))
     assert sum(sizes) == 2 * 100 * 100
+
+
+def test_a_context_is_normalised_once_however_many_partitions_hold_it(spark):
+    n_exponentials = spark.sparkContext.accumulator(0)
+
+    class CountingTable(np.ndarray):
+        def __array_wrap__(self, result, context=None, return_scalar=False):
+            if context and context[0] is np.exp:
+                n_exponentials.add(result.size)
+            return super().__array_wrap__(result, context, return_scalar)
+
+    text = " ".join(f"n{n}" for n in range(40))
+    model = LanguageModel.train(documents(spark, [(1, text)]), ModelSize(n_averagings=0))
+    network = replace(model.network, table=model.network.table.view(CountingTable))
+
+    def work(n_copies):
+        before, ids = n_exponentials.value, spark.range(n_copies, numPartitions=n_copies)
+        copies = ids.selectExpr("id AS doc_id", f"'{text}' AS text")
+        assert len(replace(model, network=network).score(copies).collect()) == n_copies
+        return n_exponentials.value - before
+
+    assert work(6) == work(1) > 0
+
+
+@pytest.mark.parametrize(("context", "small_tiles"), [(1, False), (2, True), (3, False)])
+def test_each_text_gets_its_own_normalisers_back(spark, monkeypatch, context, small_tiles):
+    generator = random.Random(10)
+    rows = ODD_ROWS + [(n, prose(generator, n)) for n in range(60)]
+    docs = documents(spark, rows).repartition(3)
+    model = LanguageModel.train(docs, ModelSize(100_000, context, width=3, n_averagings=0))
+    table = np.random.default_rng(3).normal(0, 1, model.network.table.shape)
+    network, common = replace(model.network, table=table), model.common.value
+    if small_tiles:
+        monkeypatch.setattr("varve.llm.normalisers.CONTEXTS_PER_TILE", model.n_tokens / 12)
+        monkeypatch.setattr("varve.llm.normalisers.LONGEST_SIDE", 2)
+        monkeypatch.setattr("varve.llm.normalisers.BYTES_AT_ONCE", 400)
+        monkeypatch.setattr("varve.llm.sharing.SMALL_BATCH_BYTES", 200)
+
+    def expected(text):
+        tokens = _tokens(pa.array([text], pa.string()))
+        examples = common.examples(tokens, common.places(tokens), context)
+        return float(network.log_probabilities(examples).sum()) / math.log(10)
+
+    found = rows_of(replace(model, network=network).score(docs), "doc_id", "score")
+    assert_same_rows(found, ((n, expected(text)) for n, text in rows))
+
+
+@pytest.mark.parametrize("factors_at_once", [50_000, 1 << 20])
+def test_common_and_rare_contexts_are_normalised_alike(monkeypatch, factors_at_once):
+    monkeypatch.setattr("varve.llm.log_bilinear.FACTORS_AT_ONCE", factors_at_once)
+    network, contexts = random_network(600), np.random.default_rng(3).zipf(1.2, (9000, 2)) % 600
+    table = network.table
+    predicted = table[contexts, :-1].reshape(9000, -1) @ table[1200:, :-1]
+    logits = predicted @ table[600:1200, :-1].T + table[600:1200, -1]
+    assert network.log_normalisers(contexts) == pytest.approx(np.logaddexp.reduce(logits, 1))

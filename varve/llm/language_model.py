@@ -25,9 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.draws import DEFAULT_SEED
-from varve.llm.arrays import Ragged
+from varve.llm.arrays import Ragged, lists_of, matrix_of
 from varve.llm.documents import texts_of
 from varve.llm.log_bilinear import LogBilinear
+from varve.llm.normalisers import pack, summed_normalisers
 from varve.llm.sharing import broadcast, store
 from varve.llm.text import chunks, hashed_words, utf8
 from varve.operators.joins import lookup
@@ -39,6 +40,8 @@ SCORING_CHUNK_BYTES = 10 << 20
 LEAST_SQUARES = 1e-3
 # Weighted changes are summed in whole steps, so that the order of the rows makes no difference.
 STEPS_PER_UNIT = 1 << 10
+# A copy's changes to this many rows of the table are shuffled as one record.
+ROWS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ class CommonTokens:
         """
         is_named = (places.values >= 0) & (places.values < self.n_named)
         hashed = self.by_bucket[tokens.values % len(self.by_bucket)]
-        numbers = Ragged(np.where(is_named, places.values, hashed), places.offsets)
+        numbers = Ragged(np.where(is_named, places.values, hashed).astype(np.int32), places.offsets)
         windows = sliding_window_view(numbers.padded(before=context).values, context + 1)
         return windows[np.arange(len(numbers.values)) + context * numbers.rows]
 
@@ -138,6 +141,7 @@ class LanguageModel:
         """
         numbered = self._score_common(docs).withColumn("row", F.monotonically_increasing_id())
         scored = store(numbered, small_batches=False)
+        normalisers = store(summed_normalisers(scored, self.network))
         listed = F.inline(F.arrays_zip("uncommon", "lifts")).alias("token", "lift")
         counted = lookup(scored.select("row", listed), self.counts, "token", how="inner")
         rest = counted.groupBy("row").agg(
@@ -146,13 +150,15 @@ class LanguageModel:
             _exact_sum(F.col("lift")).alias("lift"),
         )
         log_rest, log_whole = F.zeroifnull("rest"), math.log10(self._smoothed_total)
-        return scored.drop("uncommon", "lifts").join(rest, "row", "left").select(
+        whole = scored.drop("uncommon", "lifts", "contexts").join(normalisers, "row")
+        normalised = F.col("score") - F.col("normalisers")
+        return whole.join(rest, "row", "left").select(
             "doc_id",
             "text_hash",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("n_rest")).alias("n_known"),
             (F.col("log_counts") + log_rest - F.col("n_tokens") * log_whole).alias("base_score"),
-            (F.col("score") + log_rest + F.zeroifnull("lift")).alias("score"),
+            (normalised + log_rest + F.zeroifnull("lift")).alias("score"),
         )
 
     @property
@@ -163,7 +169,8 @@ class LanguageModel:
     def _score_common(self, docs: DataFrame) -> DataFrame:
         """Score as if the tokens that tasks do not hold were unseen; list them as `uncommon`.
 
-        `lifts` has what the context adds to the score of each, if it was seen after all.
+        `lifts` has what the context adds to the score of each, if it was seen after all. The score
+        is still to be normalised, for which the `contexts` come with it.
         """
         shared, network = self.common, self.network
         log_unnamed = math.log10(_class_weights(shared.value, self._smoothed_total)[-1])
@@ -180,7 +187,7 @@ class LanguageModel:
                 lifts = Ragged(network.log_lifts(examples) / math.log(10), tokens.offsets)
                 in_class = np.where(examples[:, -1] >= common.n_named, log_counts - log_unnamed, 0)
                 in_class += np.where(uncommon, 0, lifts.values)
-                scores = network.log_probabilities(examples) / math.log(10) + in_class
+                scores = network.logits(examples) / math.log(10) + in_class
                 columns = {name: chunk[name] for name in ("doc_id", "text_hash")} | {
                     "n_tokens": tokens.lengths,
                     "n_known": tokens.total(counts > 0),
@@ -188,13 +195,15 @@ class LanguageModel:
                     "score": tokens.total(scores),
                     "uncommon": tokens.where(uncommon).to_arrow(),
                     "lifts": lifts.where(uncommon).to_arrow(),
+                    "contexts": pack(examples[:, :-1], tokens.offsets, network),
                 }
                 yield pa.record_batch(columns)
 
         return texts_of(docs).mapInArrow(
             score,
             "doc_id bigint, text_hash bigint, n_tokens bigint, n_known bigint, "
-            "log_counts double, score double, uncommon array<bigint>, lifts array<double>",
+            "log_counts double, score double, uncommon array<bigint>, lifts array<double>, "
+            "contexts binary",
         )
 
 
@@ -248,7 +257,7 @@ def _train_copies(
     texts: DataFrame, network: LogBilinear, shared: Broadcast, seed: list[int]
 ) -> LogBilinear:
     """Train a copy in each partition, and average the copies by the tokens that they saw."""
-    weights = [f"weight_{number}" for number in range(network.table.shape[1])]
+    n_rows, width = network.table.shape
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, copy = shared.value, replace(network, table=network.table.copy())
@@ -264,23 +273,43 @@ def _train_copies(
             changes = copy.table - network.table
             # Every copy sends row 0, which thus has the total of the tokens seen.
             rows = np.union1d(0, np.flatnonzero(changes.any(1)))
-            columns = [rows, np.full_like(rows, n_seen), *changes[rows].T]
-            yield pa.record_batch(columns, ["row", "n_seen", *weights])
-
-    schema = "row bigint, n_seen bigint, " + ", ".join(f"{name} float" for name in weights)
-    scale = F.col("n_seen").cast("double") * STEPS_PER_UNIT
-    steps = (F.sum((scale * F.col(name)).cast("bigint")).alias(name) for name in weights)
-    by_row = texts.mapInArrow(train, schema).groupBy("row")
-    totals = by_row.agg(F.sum("n_seen").alias("n_seen"), *steps)
+            blocks, lengths = np.unique(rows // ROWS_PER_BLOCK, return_counts=True)
+            columns = {
+                "block": blocks,
+                "n_seen": np.full_like(blocks, n_seen),
+                "rows": Ragged.of_lengths(rows, lengths).to_arrow(),
+                "changes": Ragged.of_lengths(changes[rows].ravel(), lengths * width).to_arrow(),
+            }
+            yield pa.record_batch(columns)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, steps = np.zeros(n_rows, np.int64), np.zeros((n_rows, width), np.int64)
+        for batch in batches:
+            columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for _, n_seen, rows, changes in zip(*columns):
+                weighted = changes.reshape(-1, width) * np.float64(n_seen * STEPS_PER_UNIT)
+                seen[rows] += n_seen
+                steps[rows] += weighted.astype(np.int64)
+        rows = np.flatnonzero(seen)
+        yield pa.record_batch({"row": rows, "n_seen": seen[rows], "steps": lists_of(steps[rows])})
+
+    schema = "block bigint, n_seen bigint, rows array<bigint>, changes array<float>"
+    by_block = texts.mapInArrow(train, schema).repartition("block")
+    totals = by_block.mapInArrow(add_up, "row bigint, n_seen bigint, steps array<bigint>")
     summed = store(totals, small_batches=False).toArrow()
     if not len(summed):
         return network
-    rows, n_seen, *sums = (column.to_numpy() for column in summed.columns)
+    rows, n_seen = summed["row"].to_numpy(), summed["n_seen"].to_numpy()
     table = network.table.copy()
-    table[rows] += np.column_stack(sums) / n_seen.max() / STEPS_PER_UNIT
+    table[rows] += matrix_of(summed["steps"], width) / n_seen.max() / STEPS_PER_UNIT
     return replace(network, table=table)
 
 
 def _exact_sum(amount: Column) -> Column:
-    """A sum to twelve decimals that does not depend on the order in which rows arrive."""
-    return F.sum(amount.cast("decimal(28, 12)")).cast("double")
+    """A sum to twelve decimals that does not depend on the order in which rows arrive.
+
+    Whole and partial steps are summed apart, so that even the longest text cannot overflow.
+    """
+    steps = amount * 2.0**20
+    parts = F.rint((steps - F.floor(steps)) * 2.0**20).cast("bigint")
+    return (F.sum(F.floor(steps)) + F.sum(parts) / 2.0**20) / 2.0**20

@@ -11,12 +11,13 @@ them comes, and the lower one which, by a softmax within the token's family.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
-import pandas as pd
 
-from varve.llm.arrays import sigmoid
+from varve.llm.arrays import Ragged, run_starts, sigmoid
 
 BATCH = 2048
 # Each group of this many examples is contrasted with the same drawn tokens.
@@ -27,14 +28,29 @@ INITIAL_SPREAD = 0.1
 LOGITS_AT_ONCE = 1 << 17
 # Single precision holds the exponential of any number up to this size.
 SAFE_LOGIT = 60
-TARGETS_AT_ONCE = 256
-PAIRS_AT_ONCE = 256
-# The commonest halves of contexts meet so many others that it pays to multiply them with all.
-COMMON_HALVES = 32
+FACTORS_AT_ONCE = 20 << 20
+PAIRS_AT_ONCE = 64
+# A matrix product gives about this many pairs for what one context costs by itself.
+PAIRS_PER_CONTEXT = 4
 FAMILY = 128
 NO_TOKENS = np.empty(0)
 
 
+@dataclass(frozen=True)
+class Halves:
+    """What some of context `i`'s tokens add to its prediction is `vectors[which[i]]`.
+
+    The vectors come in descending order of their `counts` of contexts.
+    """
+
+    vectors: np.ndarray
+    counts: np.ndarray
+    which: np.ndarray
+
+    def at(self, contexts: slice | np.ndarray) -> np.ndarray:
+        return self.vectors.take(self.which[contexts], 0)
+
+
 @dataclass(frozen=True)
 class LogBilinear:
     """A model over tokens numbered from 0, whose frequencies are `noise`.
@@ -79,19 +95,26 @@ class LogBilinear:
             for level in np.split(np.arange(len(self.noise)), [self._parent + 1])
             if len(level)
         ]
+        by_chance = self._log_chances(NOISE_TOKENS)
         for start in range(0, len(order), BATCH):
             batch = examples.take(order[start : start + BATCH], 0)
             groups = slice(start // GROUP, (start + BATCH) // GROUP)
-            rows, gradient = self._row_gradients(batch, [level[groups] for level in drawn])
-            squares[rows] = summed = squares.take(rows, 0) + gradient**2
-            self.table[rows] = self.table.take(rows, 0) + LEARNING_RATE * gradient / np.sqrt(summed)
+            rows, steps = self._row_gradients(batch, [level[groups] for level in drawn], by_chance)
+            summed = squares.take(rows, 0)
+            summed += np.square(steps)
+            _put_rows(squares, rows, summed)
+            steps *= LEARNING_RATE
+            steps /= np.sqrt(summed, summed)
+            steps += self.table.take(rows, 0)
+            _put_rows(self.table, rows, steps)
 
     def gradient(self, examples: np.ndarray, *drawn: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling each target from its group's `drawn`.
 
         Those are given for each level.
         """
-        rows, values = self._row_gradients(examples, list(drawn))
+        by_chance = self._log_chances(drawn[0].shape[1])
+        rows, values = self._row_gradients(examples, list(drawn), by_chance)
         gradient = np.zeros_like(self.table)
         gradient[rows] = values
         return gradient
@@ -101,35 +124,40 @@ class LogBilinear:
 
         A lower token gets that of its parent, and `log_lifts` has its own part.
         """
-        contexts, targets = examples[:, :-1], np.minimum(examples[:, -1], self._parent)
-        far_of, far = self._halves(contexts, slice(0, self.context - 1))
-        near_of, near = self._halves(contexts, slice(self.context - 1, self.context))
-        far[:, -1] = 1
-        pairs, which = np.unique(far_of * len(near) + near_of, return_inverse=True)
-        upper = self._targets[: self._parent + 1]
-
-        scores = -_paired_normalisers(far, near, *np.divmod(pairs, len(near)), upper)[which]
+        return self.logits(examples) - self.log_normalisers(examples[:, :-1])
+
+    def logits(self, examples: np.ndarray) -> np.ndarray:
+        """The `log_probabilities` before their contexts' `log_normalisers` are taken off."""
+        logits, (far, near) = np.empty(len(examples)), self._halves(examples[:, :-1])
         for start in range(0, len(examples), BATCH):
             batch = slice(start, start + BATCH)
-            predicted = far.take(far_of[batch], 0) + near.take(near_of[batch], 0)
-            scores[batch] += np.einsum("ij,ij->i", predicted, upper.take(targets[batch], 0))
-        return scores
+            targets = self._targets.take(np.minimum(examples[batch, -1], self._parent), 0)
+            logits[batch] = np.einsum("ij,ij->i", far.at(batch) + near.at(batch), targets)
+        return logits
+
+    def log_normalisers(self, contexts: np.ndarray) -> np.ndarray:
+        """For each context, the logarithm of the summed exponentials of all upper logits."""
+        return _paired_normalisers(*self._halves(contexts), self._targets[: self._parent + 1])
 
     def log_lifts(self, examples: np.ndarray) -> np.ndarray:
         """The logarithm of a lower target's share of its parent over its frequency; 0 for others.
 
         Each `FAMILY` of lower tokens in a row has the share that their frequencies add up to.
         """
-        lifts, targets = np.zeros(len(examples)), examples[:, -1]
-        lower = np.flatnonzero(targets > self._parent)
-        families = (targets[lower] - self._parent - 1) // FAMILY
-        for number, members in pd.Series(families).groupby(families).indices.items():
-            at, first = lower[members], self._parent + 1 + number * FAMILY
-            family = slice(first, first + FAMILY)
-            _, predicted = self._predict(examples[at, :-1])
-            logits = np.einsum("ij,ij->i", predicted, self._targets.take(targets[at], 0))
-            usual = np.log(self.noise[targets[at]] / self.noise[family].sum())
-            lifts[at] = logits - _normalisers(predicted, self._targets[family]) - usual
+        lifts, lower = np.zeros(len(examples)), np.flatnonzero(examples[:, -1] > self._parent)
+        families, order = _sorted((examples[lower, -1] - self._parent - 1) // FAMILY)
+        lower = lower[order]
+        examples = examples.take(lower, 0)
+        far, near = self._halves(examples[:, :-1])
+        for members in _runs(families):
+            first = self._parent + 1 + families[members.start] * FAMILY
+            family, noise = (each[first : first + FAMILY] for each in (self._targets, self.noise))
+            far_of, near_of, which = _different_pairs(far.which[members], near.which[members])
+            predicted = far.vectors.take(far_of, 0) + near.vectors.take(near_of, 0)
+            own = examples[members, -1] - first
+            logits = np.einsum("ij,ij->i", predicted.take(which, 0), family.take(own, 0))
+            usual = np.log(noise / noise.sum())[own]
+            lifts[lower[members]] = logits - _normalisers(predicted, family)[which] - usual
         return lifts
 
     @property
@@ -144,65 +172,96 @@ class LogBilinear:
     def _map(self) -> np.ndarray:
         return self.table[2 * len(self.noise) :, :-1]
 
-    def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each context's vectors side by side, and what they predict with a 1 for the bias."""
-        vectors, inherited = self.table.take(contexts, 0), self.table[self._parent]
-        vectors += np.stack([np.zeros_like(inherited), inherited]).take(contexts > self._parent, 0)
-        inputs = vectors[..., :-1].reshape(len(contexts), -1)
-        predicted = np.ones((len(contexts), self.table.shape[1]), self.table.dtype)
-        predicted[:, :-1] = inputs @ self._map
-        return inputs, predicted
+    def _log_chances(self, n_drawn: int) -> np.ndarray:
+        """The logarithm of how often each token is expected among this many drawn ones."""
+        return np.log(n_drawn * self.noise, dtype=np.float32)
 
-    def _halves(self, contexts: np.ndarray, places: slice) -> tuple[np.ndarray, np.ndarray]:
-        """A number for each context's tokens in these places, and what each adds to a prediction.
+    def _halves(self, contexts: np.ndarray) -> tuple[Halves, Halves]:
+        """Each prediction in two halves: the far one, and the near one that the last token gives.
 
-        The commonest come first.
+        The 1 that stands against the biases is in the far half.
         """
-        which = np.zeros(len(contexts), np.int64)
-        for column in contexts[:, places].T:
-            which, _ = pd.factorize(which * len(self.noise) + column)
-        by_count = np.argsort(-np.bincount(which), kind="stable")
-        holders = np.empty(len(by_count), np.int64)
-        holders[which] = np.arange(len(contexts))
-        inputs, predicted = self._predict(contexts[holders[by_count]])
-        width, added = self._map.shape[1], np.zeros_like(predicted)
-        own = slice(places.start * width, places.stop * width)
-        added[:, :-1] = inputs[:, own] @ self._map[own]
-        return np.argsort(by_count)[which], added
+        far = self._half(contexts, 0, self.context - 1)
+        far.vectors[:, -1] = 1
+        return far, self._half(contexts, self.context - 1, self.context)
+
+    def _half(self, contexts: np.ndarray, start: int, stop: int) -> Halves:
+        which = contexts[:, start].astype(int) if start < stop else np.zeros(len(contexts), int)
+        for place in range(start + 1, stop):
+            *_, which = _different_pairs(which, contexts[:, place])
+        counts = np.bincount(which)
+        by_count = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        holders, ranks = np.empty((2, len(counts)), np.int32)
+        holders[which], ranks[by_count] = np.arange(len(contexts)), np.arange(len(by_count))
+        tokens = contexts[holders[by_count], start:stop]
+
+        inputs, width = self.table.take(tokens, 0)[..., :-1], self._map.shape[1]
+        inputs[tokens > self._parent] += self.table[self._parent, :-1]
+        own = self._map[start * width : stop * width]
+        vectors = np.zeros((len(tokens), width + 1), self.table.dtype)
+        vectors[:, :-1] = inputs.reshape(len(tokens), len(own)) @ own
+        return Halves(vectors, counts[by_count], ranks.take(which))
 
     def _row_gradients(
-        self, examples: np.ndarray, drawn: list[np.ndarray]
+        self, examples: np.ndarray, drawn: list[np.ndarray], by_chance: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the table that the examples touch, and the `gradient` in those."""
-        n_tokens, n_columns = len(self.noise), self.table.shape[1]
+        n_tokens, width, parent = len(self.noise), self._map.shape[1], self._parent
         contexts, last = examples[:, :-1], examples[:, -1]
-        inputs, predicted = self._predict(contexts)
-        grouped = predicted.reshape(len(drawn[0]), -1, n_columns)
-        levels = (np.minimum(last, self._parent), last >= 0), (last, last > self._parent)
-        to_predicted, touched, changes = np.zeros_like(predicted), [], []
-        for (targets, in_level), noise in zip(levels, drawn):
-            real, fake = self._targets.take(targets, 0), self._targets.take(noise, 0)
-            real_by_chance, fake_by_chance = (
-                np.log(noise.shape[1] * self.noise[at], dtype=np.float32) for at in (targets, noise)
-            )
-            pull = sigmoid(real_by_chance - np.einsum("ij,ij->i", predicted, real)) * in_level
-            push = sigmoid(grouped @ fake.mT - fake_by_chance[:, None])
-            push *= in_level.reshape(len(noise), -1, 1).astype(push.dtype)
-            to_predicted += pull[:, None] * real - (push @ fake).reshape(predicted.shape)
-            pulled = (pull[:, None] * predicted).compress(in_level, 0)
-            touched += [n_tokens + targets[in_level], n_tokens + noise.ravel()]
-            changes += [pulled, -(push.mT @ grouped).reshape(-1, n_columns)]
-
-        # The 1 that stands against the biases is a constant.
-        to_predicted[:, -1] = 0
-        to_inputs = np.zeros((contexts.size, n_columns), self.table.dtype)
-        to_inputs[:, :-1] = (to_predicted[:, :-1] @ self._map.T).reshape(contexts.size, -1)
-        inherits = (contexts > self._parent).reshape(1, -1).astype(to_inputs.dtype)
-        touched += [contexts.ravel(), [self._parent], np.arange(2 * n_tokens, len(self.table))]
-        changes += [to_inputs, inherits @ to_inputs, inputs.T @ to_predicted]
-        which, rows = pd.factorize(np.concatenate(touched))
-        summed = _sum_by_token(which, np.concatenate(changes), len(rows))
-        return rows, summed.astype(self.table.dtype)
+        inherited, maps = self.table[parent, :-1], self._map.reshape(-1, width, width)
+
+        # A context's vector has no bias, so that column can flag those that inherit the parent's.
+        inputs = self.table.take(contexts, 0)
+        inputs[..., -1] = contexts > parent
+        inputs = inputs.reshape(len(examples), -1)
+        wide = np.zeros((len(maps), width + 1, width + 1), self.table.dtype)
+        wide[:, :-1, :-1], wide[:, -1, :-1] = maps, inherited @ maps
+        predicted = inputs @ wide.reshape(-1, width + 1)
+        predicted[:, -1] = 1
+
+        shared = np.column_stack([*drawn, np.full(len(drawn[0]), parent)])
+        map_rows = np.arange(2 * n_tokens, len(self.table))
+        touched = n_tokens + last, n_tokens + shared.ravel(), contexts.ravel(), [parent], map_rows
+        edges = list(accumulate(map(len, touched), initial=0))
+        changes = np.empty((edges[-1], width + 1), self.table.dtype)
+        to_own, to_shared, to_inputs, to_parent, to_map = (changes[a:b] for a, b in pairwise(edges))
+
+        own, others = self._targets.take(last, 0), self._targets.take(shared, 0)
+        others[..., -1] -= by_chance[shared]
+        to_shared[:], to_predicted = _contrast(predicted, others, drawn[0].shape[1], last > parent)
+        to_own[:] = sigmoid(by_chance.take(last) - np.einsum("ij,ij->i", predicted, own))[:, None]
+        own *= to_own
+        to_predicted += own
+        to_own *= predicted
+
+        # The flags, and the 1 that stands against the biases, are constants.
+        to_predicted[:, -1] = wide[:, -1] = 0
+        np.matmul(to_predicted, wide.reshape(-1, width + 1).T, to_inputs.reshape(inputs.shape))
+        to_wide = (inputs.T @ to_predicted).reshape(wide.shape)
+        to_parent[:] = np.einsum("pij,pj->i", wide, to_wide[:, -1])
+        to_map[:] = (to_wide[:, :-1] + inherited[:, None] * to_wide[:, -1:]).reshape(to_map.shape)
+        return _sum_by_row(np.concatenate(touched), changes, len(self.table))
+
+
+def _contrast(
+    predicted: np.ndarray, shared: np.ndarray, n_upper: int, is_lower: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients in the targets that each group shares, and from those in the predictions.
+
+    The `shared` vectors give log-odds against chance. All examples meet the first `n_upper`, which
+    were drawn from the upper level. Those of a lower token also meet that level's, and last the
+    parent, which is their real target in the upper level.
+    """
+    n_groups, _, n_columns = shared.shape
+    grouped, halved = predicted.reshape(n_groups, -1, n_columns), 0.5 * shared
+    # Twice the slope at log-odds of x is tanh(-x / 2) - 1, or + 1 for a real target.
+    slopes = -halved @ grouped.mT
+    np.tanh(slopes, slopes)
+    slopes -= 1
+    slopes[:, -1] += 2
+    slopes[:, n_upper:] *= is_lower.reshape(n_groups, 1, -1).astype(slopes.dtype)
+    to_shared, to_predicted = 0.5 * (slopes @ grouped), slopes.mT @ halved
+    return to_shared.reshape(-1, n_columns), to_predicted.reshape(-1, n_columns)
 
 
 def _normalisers(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -220,45 +279,118 @@ def _normalisers(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return normalisers
 
 
-def _paired_normalisers(
-    far: np.ndarray, near: np.ndarray, far_of: np.ndarray, near_of: np.ndarray, targets: np.ndarray
-) -> np.ndarray:
-    """The `_normalisers` of the predicted vectors `far[far_of] + near[near_of]`.
+def _paired_normalisers(far: Halves, near: Halves, targets: np.ndarray) -> np.ndarray:
+    """The `_normalisers` of all contexts, given by their halves.
 
     The exponential of a sum is the product of its halves' exponentials. So those are taken once for
     each half, of which there are far fewer than pairs, and a pair costs only a dot product.
     """
-    common_far = far_of < COMMON_HALVES
-    common_near = (near_of < COMMON_HALVES) & ~common_far
-    rare = ~(common_far | common_near)
-    rare_far, rare_near = far_of[rare], near_of[rare]
-    sums, rare_sums = np.empty(len(far_of)), np.zeros(len(rare_far))
+    # The commonest halves meet so many others that it pays to multiply them with all.
+    n_far = np.count_nonzero(far.counts * PAIRS_PER_CONTEXT >= len(near.counts))
+    n_near = np.count_nonzero(near.counts * PAIRS_PER_CONTEXT >= len(far.counts))
+    rare = np.flatnonzero((far.which >= n_far) & (near.which >= n_near))
+    rare_far, rare_near, which = _different_pairs(far.which[rare], near.which[rare])
+    stacks = [(at, rare_far[at[:, 0]], rare_near[at]) for at in _equal_runs(rare_far)]
+
+    n_halves = len(far.counts) + len(near.counts)
+    n_blocks = min(n_halves * len(targets) // FACTORS_AT_ONCE + 1, len(targets))
+    by_far = by_near = rare_sums = far_sizes = near_sizes = np.float64(0)
     dots = np.empty(len(rare_far), targets.dtype)
-    by_far = by_near = far_sizes = near_sizes = np.float64(0)
     with np.errstate(all="ignore"):
-        for block in np.array_split(targets, max(len(targets) // TARGETS_AT_ONCE, 1)):
-            left, right, ones = far @ block.T, near @ block.T, np.ones(len(block), block.dtype)
-            far_sizes += np.exp(left, left) @ ones
-            near_sizes += np.exp(right, right) @ ones
-            by_far += right @ left[:COMMON_HALVES].T
-            by_near += left @ right[:COMMON_HALVES].T
-            for start in range(0, len(dots), PAIRS_AT_ONCE):
-                some = slice(start, start + PAIRS_AT_ONCE)
-                np.vecdot(left.take(rare_far[some], 0), right.take(rare_near[some], 0), dots[some])
+        for block in np.array_split(targets, n_blocks):
+            left, right = _exponentials(far.vectors, block), _exponentials(near.vectors, block)
+            far_sizes += left @ np.ones(len(block), block.dtype)
+            near_sizes += right @ np.ones(len(block), block.dtype)
+            by_far += left[:n_far] @ right.T
+            by_near += left[n_far:] @ right[:n_near].T
+            for at, owners, partners in stacks:
+                dots[at] = np.matvec(right.take(partners, 0), left.take(owners, 0))
             rare_sums += dots
             del left, right
-        sums[common_far] = by_far[near_of[common_far], far_of[common_far]]
-        sums[common_near] = by_near[far_of[common_near], near_of[common_near]]
-        sums[rare] = rare_sums
-        normalisers = np.log(sums)
+        cells = np.where(
+            far.which < n_far,
+            far.which * np.int64(len(near.counts)),
+            (far.which - n_far) * np.int64(n_near) + by_far.size,
+        )
+        cells += near.which
+        cells[rare] = which + np.int64(by_far.size + by_near.size)
+        sums = np.concatenate([by_far, by_near, rare_sums], axis=None)
+        normalisers = np.log(sums, sums).take(cells)
         # A factor that fell to zero matters only if the other one is huge compared with the sum.
-        least = math.exp(-SAFE_LOGIT) * (1 + far_sizes[far_of] + near_sizes[near_of])
-        unsafe = ~(np.isfinite(sums) & (sums > least))
-    normalisers[unsafe] = _normalisers(far[far_of[unsafe]] + near[near_of[unsafe]], targets)
+        far_least = np.log1p(2 * far_sizes) - SAFE_LOGIT
+        near_least = np.log1p(2 * near_sizes) - SAFE_LOGIT
+    safe = (normalisers > far_least[far.which]) & (normalisers > near_least[near.which])
+    unsafe = np.flatnonzero(~(safe & np.isfinite(normalisers)))
+    normalisers[unsafe] = _normalisers(far.at(unsafe) + near.at(unsafe), targets)
     return normalisers
 
 
-def _sum_by_token(tokens: np.ndarray, rows: np.ndarray, n_tokens: int) -> np.ndarray:
-    width = rows.shape[1]
-    cells = tokens.reshape(-1, 1) * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel(), n_tokens * width).reshape(n_tokens, width)
+def _exponentials(vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    logits = vectors @ targets.T
+    return np.exp(logits, logits)
+
+
+def _different_pairs(
+    left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two sides of each different pair of numbers, and which of those each given pair is."""
+    n_right = np.int64(right.max(initial=0)) + 1
+    keys, order = _sorted(left * n_right + right)
+    starts, which = run_starts(keys), np.empty(len(keys), np.int32)
+    which[order] = np.cumsum(starts, dtype=np.int32) - 1
+    left, right = np.divmod(keys[starts], n_right)
+    return left.astype(np.int32), right.astype(np.int32), which
+
+
+def _equal_runs(values: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of sorted values, as matrices of at most `PAIRS_AT_ONCE` with one value a row."""
+    runs = Ragged(values, np.append(np.flatnonzero(run_starts(values)), len(values)))
+    firsts = np.flatnonzero(runs.positions % PAIRS_AT_ONCE == 0)
+    lengths, order = _sorted(np.diff(firsts, append=len(values)))
+    for run in _runs(lengths):
+        length = lengths[run.start]
+        alike, step = firsts[order[run], None] + np.arange(length), PAIRS_AT_ONCE // length
+        yield from (alike[start : start + step] for start in range(0, len(alike), step))
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers from 0 up in ascending order, and the place that each came from."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    # Sorting numbers that carry their places is several times faster than sorting the places.
+    packed = np.left_shift(keys, bits, dtype=np.int64)
+    order = np.arange(len(keys))
+    packed |= order
+    packed.sort()
+    np.bitwise_and(packed, (1 << bits) - 1, order)
+    packed >>= bits
+    return packed, order
+
+
+def _runs(values: np.ndarray) -> list[slice]:
+    edges = [*np.flatnonzero(run_starts(values)), len(values)]
+    return [slice(start, stop) for start, stop in pairwise(edges)]
+
+
+def _sum_by_row(
+    rows: np.ndarray, changes: np.ndarray, n_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The different `rows`, and the sum of the `changes` to each, which are overwritten.
+
+    Most rows come once, so only the repeats are added, to one change that stands for their row.
+    """
+    places, place_of, width = np.arange(len(rows)), np.empty(n_rows, np.int64), changes.shape[1]
+    place_of[rows] = places
+    holders = place_of[rows]
+    kept, repeats = np.flatnonzero(holders == places), np.flatnonzero(holders != places)
+    cells = holders[repeats] * width + np.arange(width)[:, None]
+    np.add.at(changes.reshape(-1), cells.ravel(), changes.take(repeats, 0).T.ravel())
+    return rows[kept], changes.take(kept, 0)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`table[rows] = values`, but copying each row in one piece, which is several times faster."""
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(rows, values.view(whole_row))
